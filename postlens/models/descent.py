@@ -1,0 +1,120 @@
+"""Minimise a penalised softplus loss, for several models in the same passes over the data.
+
+Logistic regression and the smoothed hinge loss are both of this form. Each model follows a path of
+stages and starts each from the end of the last, which takes far fewer passes than separate fits.
+"""
+
+import logging
+import sys
+from collections.abc import Generator, Sequence
+from dataclasses import dataclass
+from typing import NamedTuple
+
+import numpy as np
+from pyspark import cloudpickle
+
+from postlens.models import lbfgs
+from postlens.models.blocks import Block, PackedSet
+from postlens.models.linear import LinearModel
+from postlens.models.passes import Models, Outcome, Turn, models_in_training
+
+# Tasks receive this module's code with their closure, so executors need no copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+logger = logging.getLogger(__name__)
+
+# Keeps a step finite where every example lies on a flat part of the loss.
+_MIN_BEND = 1e-6
+
+
+class Totals(NamedTuple):
+    """What a pass tells about a model as a whole."""
+
+    loss: float
+    n_fitted: float
+    n_held: float
+    n_held_correct: float
+
+
+@dataclass(frozen=True)
+class Stage:
+    """Half the squared weights plus ``c * sum(width * softplus((target - margin) / width))``.
+
+    The intercept is not penalised. Examples of the fold ``held_out`` are only measured.
+    """
+
+    c: float
+    tolerance: float
+    target: float = 0.0
+    width: float = 1.0
+    held_out: int = -1
+
+    def __call__(self, block: Block, weights: np.ndarray) -> tuple[list[np.ndarray], Totals]:
+        """The block's share of the loss, its gradient and its Hessian diagonal."""
+        columns = block.columns.astype(np.intp)
+        margins = np.add.reduceat(weights.astype(np.float64).take(columns) * block.values, block.row_starts)
+        held = block.folds == self.held_out
+        cost = np.where(held, 0.0, self.c)
+        excess = (self.target - margins) / self.width
+        decay = np.exp(-np.abs(excess))
+        loss = self.width * (np.log1p(decay) + np.maximum(excess, 0))
+        slope = np.where(excess > 0, 1, decay) / (1 + decay)
+        bend = np.maximum(slope * (1 - slope), _MIN_BEND) / self.width
+        lengths = np.diff(block.row_starts, append=len(columns))
+        sums = [
+            np.bincount(columns, np.repeat(-cost * slope, lengths) * block.values),
+            np.bincount(columns, np.repeat(cost * bend, lengths) * np.square(block.values)),
+        ]
+        is_fake = block.values[block.row_starts] < 0
+        correct = (margins > 0) | ((margins == 0) & is_fake)
+        return sums, Totals((cost * loss).sum(), (~held).sum(), held.sum(), (held & correct).sum())
+
+
+def _follow(path: Sequence[Stage], max_iterations: int, extrapolate: bool) -> Generator[Turn, Outcome, list[Totals]]:
+    """Yield one model's work and move for each pass. Returns the totals at the end of each stage."""
+    ends = []
+    for stage in path:
+        search = lbfgs.minimize(stage.tolerance, max_iterations, extrapolate and len(ends) >= 2)
+        move = next(search)
+        while True:
+            outcome = yield stage, move
+            totals = Totals(*outcome.totals.tolist())
+            try:
+                move = search.send(lbfgs.Reading.of(totals.loss, outcome.report))
+            except StopIteration as finished:
+                if not finished.value:
+                    logger.warning("%s did not converge within %d iterations", stage, max_iterations)
+                break
+        ends.append(totals)
+    return ends
+
+
+def _descend(
+    models: Models, paths: Sequence[Sequence[Stage]], max_iterations: int, extrapolate: bool
+) -> list[list[Totals]]:
+    followers = [_follow(path, max_iterations, extrapolate) for path in paths]
+    turns = [Turn(model, *next(follower)) for model, follower in enumerate(followers)]
+    ends, n_passes = {}, 0
+    while turns:
+        finished_turns, turns = zip(turns, models.run_pass(turns), strict=True), []
+        n_passes += 1
+        for turn, outcome in finished_turns:
+            try:
+                turns.append(Turn(turn.model, *followers[turn.model].send(outcome)))
+            except StopIteration as finished:
+                ends[turn.model] = finished.value
+    logger.info("fitted %d stages in %d passes", sum(map(len, paths)), n_passes)
+    return [ends[model] for model in range(len(paths))]
+
+
+def fit_path(data: PackedSet, path: Sequence[Stage], max_iterations: int) -> LinearModel:
+    """The model at the end of ``path``."""
+    with models_in_training(data, lbfgs.Iterate) as models:
+        _descend(models, [path], max_iterations, extrapolate=False)
+        return data.model(models.weights())
+
+
+def trace_paths(data: PackedSet, paths: Sequence[Sequence[Stage]], max_iterations: int) -> list[list[Totals]]:
+    """The totals at the optimum of every stage of every path. A path's stages should be evenly spaced."""
+    with models_in_training(data, lbfgs.Iterate, len(paths)) as models:
+        return _descend(models, paths, max_iterations, extrapolate=True)

@@ -1,0 +1,137 @@
+"""L-BFGS for weights that may be spread over many tasks.
+
+This is the vector-free form (Chen, Wang and Zhou, "Large-scale L-BFGS using MapReduce", 2014). An
+:class:`Iterate` holds the vectors for one slice of the terms and reports only their dot products;
+:func:`minimize` sees the sums of those and decides the next move. The Hessian's diagonal serves as
+preconditioner, which matters for text: term frequencies span orders of magnitude.
+"""
+
+import sys
+from collections.abc import Callable, Generator
+from dataclasses import dataclass
+from math import isqrt
+from operator import methodcaller
+
+import numpy as np
+from pyspark import cloudpickle
+
+# Tasks receive this module's code with their closure, so executors need no copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+HISTORY = 5
+_MIN_CURVATURE = 1e-12
+# A change of the objective below this share of it is lost in the arithmetic.
+_NOISE = 1e-12
+
+Move = Callable[["Iterate"], None]
+
+
+class Iterate:
+    """One model's weights over a slice of the terms, under the penalty of half their squared length."""
+
+    def __init__(self, is_term: np.ndarray):
+        self.weights = np.zeros(len(is_term), np.float32)
+        self._penalised = is_term
+        self._last_optimum = self._gradient = self._curvature = self.weights
+        self._weights_before = self._gradient_before = self.weights
+        self._steps: list[np.ndarray] = []
+        self._changes: list[np.ndarray] = []
+
+    def restart(self, extrapolate: bool) -> None:
+        """Turn to a new objective, from where the last two optima point if ``extrapolate``."""
+        optimum, self._steps, self._changes = self.weights, [], []
+        if extrapolate:
+            self.weights = 2 * optimum - self._last_optimum
+        self._last_optimum = optimum
+
+    def advance(self, on_steps: list[float], on_slopes: list[float]) -> None:
+        """Step by a mix of earlier steps and of the preconditioned gradient changes and gradient."""
+        step = _mix(on_slopes, [*self._changes, self._gradient]) / self._curvature + _mix(on_steps, self._steps)
+        self._weights_before, self._gradient_before = self.weights, self._gradient
+        self.weights = self.weights + step
+        self._steps = [*self._steps[1 - HISTORY :], step]
+        self._changes = self._changes[1 - HISTORY :]
+
+    def shorten(self, share: float) -> None:
+        """Take back all but ``share`` of the last step."""
+        self._steps[-1] = share * self._steps[-1]
+        self._changes.pop()
+        self.weights = self._weights_before + self._steps[-1]
+
+    def absorb(self, sums: np.ndarray) -> np.ndarray:
+        """Take in the loss's gradient and Hessian diagonal, and return what a :class:`Reading` needs."""
+        pull = self.weights * self._penalised
+        gradient = pull + sums[0]
+        if self._steps:
+            self._changes.append(gradient - self._gradient_before)
+        self._gradient = gradient
+        self._curvature = np.maximum(self._penalised + sums[1], _MIN_CURVATURE)
+        slopes = np.stack([*self._changes, gradient])
+        products = np.vstack([*self._steps, slopes / self._curvature]) @ slopes.T
+        return np.append(np.square(pull, dtype=np.float64).sum() / 2, products)
+
+
+def _mix(factors: list[float], vectors: list[np.ndarray]) -> np.ndarray:
+    return sum(factor * vector for factor, vector in zip(factors, vectors, strict=True))
+
+
+@dataclass(frozen=True)
+class Reading:
+    """The objective at the current weights, and the dot products of the optimiser's vectors."""
+
+    objective: float
+    penalty: float
+    steps_by_slopes: np.ndarray
+    slopes_by_slopes: np.ndarray
+
+    @classmethod
+    def of(cls, loss: float, reports: np.ndarray) -> "Reading":
+        """Combine the total loss with the sum of what :meth:`Iterate.absorb` returned for each slice."""
+        n_steps = isqrt((len(reports) - 1) // 2)
+        products = reports[1:].reshape(2 * n_steps + 1, n_steps + 1)
+        return cls(loss + reports[0], reports[0], products[:n_steps], products[n_steps:])
+
+    def is_negligible(self, gain: float, tolerance: float) -> bool:
+        """Whether lowering the objective by ``gain`` is not worth another pass."""
+        return bool(gain <= max(tolerance * self.penalty, _NOISE * self.objective))
+
+    def next_step(self) -> tuple[Move, float]:
+        """The quasi-Newton step, by the two-loop recursion on coefficients, and the decrease it predicts."""
+        cross, inner = self.steps_by_slopes, self.slopes_by_slopes
+        pairs = [i for i in range(len(cross)) if cross[i, i] > 0]
+        on_steps, on_slopes = np.zeros(len(cross)), np.append(np.zeros(len(cross)), -1.0)
+        alphas = {}
+        for i in reversed(pairs):
+            alphas[i] = cross[i] @ on_slopes / cross[i, i]
+            on_slopes[i] -= alphas[i]
+        if pairs:
+            on_slopes *= cross[pairs[-1], pairs[-1]] / inner[pairs[-1], pairs[-1]]
+        for i in pairs:
+            on_steps[i] += alphas[i] - (inner[i] @ on_slopes + cross[:, i] @ on_steps) / cross[i, i]
+        gain = -(inner[-1] @ on_slopes + cross[:, -1] @ on_steps) / 2
+        return methodcaller("advance", on_steps.tolist(), on_slopes.tolist()), float(gain)
+
+
+def minimize(tolerance: float, max_iterations: int, extrapolate: bool) -> Generator[Move, Reading, bool]:
+    """Yield moves and receive the reading after each. Returns whether the search converged.
+
+    It has when the predicted decrease is at most ``tolerance`` times the penalty, which leaves the
+    weights with a relative error of about the square root of ``tolerance``.
+    """
+    best = yield methodcaller("restart", extrapolate)
+    move, gain = best.next_step()
+    converged = best.is_negligible(gain, tolerance)
+    for _ in range(max_iterations):
+        if converged:
+            break
+        trial = yield move
+        if trial.objective < best.objective:
+            best = trial
+            move, gain = best.next_step()
+            converged = best.is_negligible(gain, tolerance)
+        else:
+            # The lowest point of the parabola through both ends of the step, within safe limits.
+            share = float(np.clip(gain / (trial.objective - best.objective + 2 * gain), 0.05, 0.5))
+            move, gain = methodcaller("shorten", share), gain * share
+            converged = best.is_negligible(gain, 0)
+    return converged

@@ -1,0 +1,243 @@
+"""One pass over the blocks for several models at once: send weights out, work, and sum by coordinate.
+
+Weights within the broadcast limit are held by the application and broadcast. Larger ones live in a
+table of slices; each block is then joined with just the weights that it uses, and no process ever
+holds a whole model.
+"""
+
+import sys
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass
+from math import ceil
+from typing import Any, NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from postlens.models.blocks import INTERCEPT, Block, PackedSet, blocks_in, packed, unpacked
+from postlens.plans.lookup import broadcast_limit
+from postlens.plans.staging import materialize
+
+# Tasks receive this module's code with their closure, so executors need no copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# Work on a block returns two rows of sums over the block's coordinates and this many totals.
+N_TOTALS = 4
+_WEIGHT_BYTES = 4
+_MAX_SLICE_WEIGHTS = 1 << 20
+# Totals travel through the per-coordinate aggregation as pairs under negative coordinates.
+_TOTAL_COORDINATES = np.arange(-N_TOTALS // 2, 0)
+_SUMS = "coordinate long, sums array<double>"
+
+# Makes a model's state for some coordinates, given which of them are terms. A state has
+# ``weights`` and ``absorb(sums) -> report``; the reports of all slices are added up.
+NewState = Callable[[np.ndarray], Any]
+Work = Callable[[Block, np.ndarray], tuple[np.ndarray, np.ndarray]]
+
+
+@dataclass(frozen=True)
+class Turn:
+    """One model's part in a pass: ``move`` changes its state, then ``work`` runs on every block."""
+
+    model: int
+    work: Work
+    move: Callable[[Any], None] | None = None
+
+
+class Outcome(NamedTuple):
+    """The totals of all blocks and the report of the state, for one turn."""
+
+    totals: np.ndarray
+    report: np.ndarray
+
+
+def _moved(states: list, turns: Sequence[Turn]) -> np.ndarray:
+    for turn in turns:
+        if turn.move:
+            turn.move(states[turn.model])
+    return np.stack([states[turn.model].weights for turn in turns])
+
+
+def _worked(block: Block, weights: np.ndarray, turns: Sequence[Turn]) -> tuple[np.ndarray, np.ndarray]:
+    sums, totals = zip(*(turn.work(block, own) for turn, own in zip(turns, weights, strict=True)), strict=True)
+    return np.array(sums, np.float32), np.array(totals, np.float64)
+
+
+def _list_column(matrix: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1], matrix.ravel())
+
+
+def _matrix(rows: pa.Table, column: str) -> np.ndarray:
+    """A list column as a matrix with one column per row of ``rows``, in coordinate order."""
+    return rows.sort_by("coordinate")[column].combine_chunks().flatten().to_numpy().reshape(len(rows), -1).T
+
+
+def _as_rows(block: Block, sums: np.ndarray, totals: np.ndarray) -> pa.RecordBatch:
+    both = np.concatenate([totals.reshape(len(totals), 2, -1), sums], axis=2)
+    coordinates = np.concatenate([_TOTAL_COORDINATES, block.coordinates])
+    return pa.record_batch({"coordinate": coordinates, "sums": _list_column(both.reshape(-1, len(coordinates)).T)})
+
+
+def _from_rows(rows: pa.Table, has_totals: bool) -> tuple[np.ndarray, np.ndarray]:
+    both = _matrix(rows, "sums").reshape(-1, 2, len(rows))
+    if not has_totals:
+        return both.astype(np.float32), np.zeros((len(both), N_TOTALS))
+    totals, sums = np.split(both, [len(_TOTAL_COORDINATES)], axis=2)
+    return sums.astype(np.float32), totals.reshape(len(both), N_TOTALS)
+
+
+def _sum_by_coordinate(rows: DataFrame, n_turns: int) -> DataFrame:
+    sums = ", ".join(f"sum(sums[{i}])" for i in range(2 * n_turns))
+    return rows.groupBy("coordinate").agg(F.expr(f"array({sums})").alias("sums"))
+
+
+class BroadcastWeights:
+    """Models small enough for the application to hold."""
+
+    def __init__(self, data: PackedSet, new_state: NewState, n_models: int):
+        self._data = data
+        self._spark = data.blocks.sparkSession
+        is_term = np.arange(data.n_coordinates) != INTERCEPT
+        self._states = [new_state(is_term) for _ in range(n_models)]
+
+    def run_pass(self, turns: Sequence[Turn]) -> list[Outcome]:
+        """Run one turn of each of some models."""
+        weights = self._spark.sparkContext.broadcast(_moved(self._states, turns))
+
+        def results(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Block, np.ndarray, np.ndarray]]:
+            for block in blocks_in(batches):
+                yield block, *_worked(block, weights.value.take(block.coordinates, axis=1), turns)
+
+        few = self._data.n_uses * len(turns) * 2 * _WEIGHT_BYTES <= broadcast_limit(self._spark)
+        try:
+            sums, totals = (self._sum_here if few else self._sum_by_shuffle)(results, len(turns))
+        finally:
+            weights.destroy()
+        return [Outcome(totals[i], self._states[turn.model].absorb(sums[i])) for i, turn in enumerate(turns)]
+
+    def _sum_here(self, results: Callable, n_turns: int) -> tuple[np.ndarray, np.ndarray]:
+        def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for block, *result in results(batches):
+                yield pa.record_batch({"payload": packed((block.coordinates, *result))})
+
+        sums, totals = np.zeros((n_turns, 2, self._data.n_coordinates), np.float32), np.zeros((n_turns, N_TOTALS))
+        sent = self._data.blocks.mapInArrow(send, "payload binary").toArrow()
+        for coordinates, block_sums, block_totals in unpacked([sent]):
+            sums[:, :, coordinates] += block_sums
+            totals += block_totals
+        return sums, totals
+
+    def _sum_by_shuffle(self, results: Callable, n_turns: int) -> tuple[np.ndarray, np.ndarray]:
+        rows = self._data.blocks.mapInArrow(lambda batches: (_as_rows(*each) for each in results(batches)), _SUMS)
+        return _from_rows(_sum_by_coordinate(rows, n_turns).toArrow(), has_totals=True)
+
+    def weights(self, model: int = 0) -> DataFrame:
+        """A model's current ``(coordinate, weight)``."""
+        weights = self._states[model].weights
+        starts = np.arange(0, len(weights), _MAX_SLICE_WEIGHTS)
+        slices = pa.table({"start": starts, "weights": np.split(weights, starts[1:])})
+        cells = self._spark.createDataFrame(slices).select("start", F.posexplode("weights").alias("pos", "weight"))
+        return cells.select((F.col("start") + F.col("pos")).alias("coordinate"), "weight")
+
+    def close(self) -> None:
+        """Release the states."""
+        self._states.clear()
+
+
+class SlicedWeights:
+    """Models of any size. Their state is a table of slices, checkpointed after each pass."""
+
+    def __init__(self, data: PackedSet, new_state: NewState, n_models: int):
+        spark, n_coordinates = data.blocks.sparkSession, data.n_coordinates
+        width = ceil(min(_MAX_SLICE_WEIGHTS / n_models, n_coordinates / spark.sparkContext.defaultParallelism))
+
+        def new_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for start in (start for batch in batches for start in batch["id"].to_pylist()):
+                is_term = np.arange(start, min(start + width, n_coordinates)) != INTERCEPT
+                states = [new_state(is_term) for _ in range(n_models)]
+                yield pa.record_batch({"start": [start], "payload": packed((start, states))})
+
+        def list_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for number, block in zip(batch["block"], blocks_in([batch]), strict=True):
+                    used = block.coordinates
+                    yield pa.record_batch({"user": pa.repeat(number, len(used)), "coordinate": used})
+
+        self._width = width
+        self._slices = spark.range(0, n_coordinates, width).mapInArrow(new_slices, "start long, payload binary")
+        # Cached in the partitioning that each pass needs, so that only weights and sums are shuffled.
+        self._blocks = data.blocks.repartition("block").persist()
+        self._uses = data.blocks.mapInArrow(list_uses, "user long, coordinate long").repartition("coordinate").persist()
+
+    def _weights_after(self, turns: Sequence[Turn]) -> DataFrame:
+        def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for start, states in unpacked(batches):
+                weights = _moved(states, turns).T
+                yield pa.record_batch({"coordinate": start + np.arange(len(weights)), "weights": _list_column(weights)})
+
+        return self._slices.select("payload").mapInArrow(listed, "coordinate long, weights array<float>")
+
+    def run_pass(self, turns: Sequence[Turn]) -> list[Outcome]:
+        """Run one turn of each of some models."""
+
+        def work(blocks: pa.Table, weights: pa.Table) -> pa.Table:
+            (block,) = blocks_in([blocks])
+            return pa.table(_as_rows(block, *_worked(block, _matrix(weights, "weights"), turns)))
+
+        def absorb(slices: pa.Table, rows: pa.Table) -> pa.Table:
+            ((start, states),) = unpacked([slices])
+            _moved(states, turns)
+            sums, totals = _from_rows(rows, has_totals=start == 0)
+            outcomes = [np.append(totals[i], states[turn.model].absorb(sums[i])) for i, turn in enumerate(turns)]
+            return pa.table({"start": [start], "payload": packed((start, states)), "outcomes": [outcomes]})
+
+        routed = self._uses.join(self._weights_after(turns).hint("merge"), "coordinate")
+        rows = self._blocks.groupBy("block").cogroup(routed.groupBy("user")).applyInArrow(work, _SUMS)
+        coordinate = F.greatest("coordinate", F.lit(0))
+        sums = _sum_by_coordinate(rows, len(turns)).withColumn("slice", coordinate - coordinate % self._width)
+        self._slices = materialize(
+            self._slices.groupBy("start")
+            .cogroup(sums.groupBy("slice"))
+            .applyInArrow(absorb, "start long, payload binary, outcomes array<array<double>>")
+        )
+        return self._outcomes()
+
+    def _outcomes(self) -> list[Outcome]:
+        cells = (
+            self._slices.select(F.posexplode("outcomes").alias("turn", "outcome"))
+            .select("turn", F.posexplode("outcome"))
+            .groupBy("turn", "pos")
+            .agg(F.sum("col").alias("total"))
+            .toArrow()
+            .sort_by([("turn", "ascending"), ("pos", "ascending")])
+        )
+        outcomes = np.split(cells["total"].to_numpy(), np.flatnonzero(cells["pos"].to_numpy() == 0)[1:])
+        return [Outcome(outcome[:N_TOTALS], outcome[N_TOTALS:]) for outcome in outcomes]
+
+    def weights(self, model: int = 0) -> DataFrame:
+        """A model's current ``(coordinate, weight)``."""
+        listed = self._weights_after([Turn(model, work=None)])
+        return listed.select("coordinate", F.col("weights")[0].alias("weight"))
+
+    def close(self) -> None:
+        """Release the cached tables."""
+        self._blocks.unpersist()
+        self._uses.unpersist()
+
+
+Models = BroadcastWeights | SlicedWeights
+
+
+@contextmanager
+def models_in_training(data: PackedSet, new_state: NewState, n_models: int = 1) -> Iterator[Models]:
+    """``n_models`` fresh models over ``data``, kept wherever their size allows."""
+    fits = data.n_coordinates * n_models * _WEIGHT_BYTES <= broadcast_limit(data.blocks.sparkSession)
+    models = (BroadcastWeights if fits else SlicedWeights)(data, new_state, n_models)
+    try:
+        yield models
+    finally:
+        models.close()
