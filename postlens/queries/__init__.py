@@ -3,3 +3,31 @@
 A query that has to write something does so in a new folder under ``spark.checkpoint.dir``. To choose
 the output location, call the job in ``postlens.jobs`` or ``postlens.streaming`` that the query wraps.
 """
+
+from collections.abc import Callable
+from inspect import getmembers, isfunction
+
+from pyspark.sql import DataFrame, SparkSession
+
+from postlens.queries import (
+    evaluation,
+    examples,
+    features,
+    files,
+    jobs,
+    languages,
+    models,
+    profiling,
+    streams,
+    text,
+)
+
+
+def catalog() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every query, by the name of its function."""
+    return {
+        name: query
+        for module in (profiling, text, examples, features, languages, models, evaluation, jobs, files, streams)
+        for name, query in getmembers(module, isfunction)
+        if query.__module__ == module.__name__ and not name.startswith("_")
+    }
