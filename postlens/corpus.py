@@ -12,7 +12,6 @@ from postlens.operators.language import LanguageDetector
 from postlens.operators.lexicon import LEXICON_TABLES, Lexicon
 from postlens.operators.recipes import Recipe
 from postlens.plans.concurrency import map_together, together
-from postlens.plans.staging import materialize
 from postlens.schema import SPLITS, TEST, TRAIN
 from postlens.sources import post_files
 from postlens.sources.tables import read_table
@@ -51,7 +50,7 @@ class Corpus:
         files = {TRAIN: self.train_files, TEST: self.test_files}
         return self._once(
             "file_records",
-            lambda: {split: materialize(post_files.read_records(self.spark, at)) for split, at in files.items() if at},
+            lambda: {split: post_files.read_records(self.spark, at) for split, at in files.items() if at},
         )
 
     def _posts(self, split: str) -> DataFrame:

@@ -6,18 +6,20 @@ from pyspark.sql import functions as F
 from postlens.functions import patterns
 
 
-def _rules(word_markers: bool) -> dict[str, str]:
+def _rules(word_markers: bool) -> dict[str, tuple[str, str]]:
+    """Each rule's pattern, after some text that every match contains and that is much cheaper to find."""
     return {
-        "marker_handle": patterns.MARKER_HANDLE,
-        "marker_word": patterns.MARKER_AS_WORD if word_markers else patterns.MARKER_IN_BACKSPACES,
-        "handle_colon": patterns.HANDLE_COLON,
-        "hashtag": patterns.REPOST_HASHTAG,
-        "via": patterns.VIA_HANDLE,
+        "marker_handle": (" @", patterns.MARKER_HANDLE),
+        "marker_word": ("", patterns.MARKER_AS_WORD) if word_markers else ("\b", patterns.MARKER_IN_BACKSPACES),
+        "handle_colon": ("@", patterns.HANDLE_COLON),
+        "hashtag": ("#", patterns.REPOST_HASHTAG),
+        "via": (" @", patterns.VIA_HANDLE),
     }
 
 
-def _shows(text: Column | str, pattern: str) -> Column:
-    return F.coalesce(text, F.lit("")).rlike(pattern)
+def _shows(text: Column | str, clue: str, pattern: str) -> Column:
+    filled = F.coalesce(text, F.lit(""))
+    return filled.contains(clue) & filled.rlike(pattern)
 
 
 def repost_signs(text: Column | str, word_markers: bool = False) -> dict[str, Column]:
@@ -27,7 +29,7 @@ def repost_signs(text: Column | str, word_markers: bool = False) -> dict[str, Co
     without a handle counts only between two backspace characters, unless ``word_markers`` extends
     that to any marker that stands as a word.
     """
-    return {name: _shows(text, pattern) for name, pattern in _rules(word_markers).items()}
+    return {name: _shows(text, *rule) for name, rule in _rules(word_markers).items()}
 
 
 def is_repost(text: Column | str, word_markers: bool = False) -> Column:
@@ -37,4 +39,4 @@ def is_repost(text: Column | str, word_markers: bool = False) -> Column:
 
 def has_marker_word(text: Column | str) -> Column:
     """Whether a repost marker such as ``RT`` stands as a word of its own."""
-    return _shows(text, patterns.MARKER_AS_WORD)
+    return _shows(text, "", patterns.MARKER_AS_WORD)

@@ -18,11 +18,6 @@ def bigint(value: int) -> Column:
     return F.lit(value).cast("long")
 
 
-def ratio(numerator: Column, denominator: Column) -> Column:
-    """A quotient that is 0 where the denominator is."""
-    return F.coalesce(F.try_divide(numerator, denominator), F.lit(0.0))
-
-
 def as_rows(rows: Iterable[Mapping[str, Any]]) -> Column:
     """A generator that turns each input row into the given rows, such as one wide total into a report."""
     return F.inline(F.array(*(F.struct(*named(**row)) for row in rows)))

@@ -1,7 +1,5 @@
 """Ways to cut a text into an array of units. A null text gives an empty array."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -49,27 +47,3 @@ def char_bigrams(text: Column | str) -> Column:
 def word_grams(word: Column | str) -> Column:
     """The 1-, 2- and 3-grams of a word with a space on either side, except the lone spaces."""
     return F.concat(char_ngrams(word, 1), char_ngrams(_padded(word), 2), char_ngrams(_padded(word), 3))
-
-
-def bag_of(units: Column) -> Column:
-    """An array of ``(term, n)`` with each distinct unit and its count, sorted by term.
-
-    Measuring the runs of the sorted array keeps the count inside the row. It is about three times
-    faster than exploding and grouping, and needs no shuffle.
-    """
-
-    def runs(ordered: Column) -> Column:
-        ends = F.transform(ordered, lambda unit, i: F.when(unit == F.get(ordered, i + 1), 0).otherwise(i + 1))
-        return _let(F.array_remove(ends, 0), lambda ends: F.transform(ends, entry(ordered, ends)))
-
-    def entry(ordered: Column, ends: Column) -> Callable[[Column, Column], Column]:
-        return lambda end, i: F.struct(
-            F.get(ordered, end - 1).alias("term"), (end - F.coalesce(F.get(ends, i - 1), F.lit(0))).alias("n")
-        )
-
-    return _let(F.sort_array(units), runs)
-
-
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with ``value`` computed once per row, even where ``body`` uses it in a lambda."""
-    return F.transform(F.array(value), body)[0]

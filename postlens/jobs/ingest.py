@@ -42,7 +42,6 @@ def append_posts(commit: Commit, posts: DataFrame) -> None:
 
 def take_delivery(commit: Commit, records: DataFrame, apply: Apply = append_posts) -> None:
     """Hand the accepted records to ``apply``, quarantine the others and enter their files in the ledger."""
-    records = materialize(records)
     together(
         records.sparkSession,
         lambda: apply(commit, post_files.accepted(records)),

@@ -1,14 +1,15 @@
 """Questions about a recipe's Naive Bayes model that take several fits, or several ways of scoring."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postlens.corpus import Corpus
 from postlens.functions.fields import event, merged_label
-from postlens.functions.shapes import as_rows, bigint, named, stack
+from postlens.functions.shapes import as_rows, bigint, stack
 from postlens.models import bayes
+from postlens.models.variants import Variant, VariantModels
 from postlens.operators import metrics
 from postlens.operators.features import to_bags
 from postlens.operators.holdout import stratified_folds
@@ -17,12 +18,16 @@ from postlens.plans.concurrency import together
 from postlens.plans.numbering import top_rows
 from postlens.plans.staging import materialize, spread
 
+_OVERALL = ("n_test", "accuracy", "f1_fake", "f1_real")
 _PER_GROUP = ("n_test", *metrics.COUNTS, "accuracy", "f1_fake")
 
 
 def bayes_predictions(corpus: Corpus, recipe: Recipe) -> DataFrame:
     """Every test post with its merged label, both scores and the prediction of the recipe's model."""
-    return bayes.fit_multinomial(corpus.training_set(recipe)).predict(corpus.test_bags(recipe))
+    model, test = together(
+        corpus.spark, lambda: bayes.fit_multinomial(corpus.training_set(recipe)), lambda: corpus.test_bags(recipe)
+    )
+    return model.predict(test)
 
 
 def telling_terms(corpus: Corpus, recipe: Recipe, limit: int = 50) -> DataFrame:
@@ -64,35 +69,32 @@ def metrics_by_language(corpus: Corpus, recipe: Recipe) -> DataFrame:
 
 def pruning_sweep(corpus: Corpus, recipe: Recipe, limits: Sequence[int] = (5, 10, 20, 100)) -> DataFrame:
     """Test scores under each limit, in percent of the examples, on how common a term may be."""
-    models, test = together(
-        corpus.spark,
-        lambda: bayes.fit_variants(
-            to_bags(corpus.training_examples(recipe)),
-            corpus.table("term_stop_words"),
-            [bayes.Variant(limit) for limit in limits],
-        ),
-        lambda: materialize(corpus.test_bags(recipe)),
+    bags = materialize(to_bags(corpus.training_examples(recipe)))
+    models = VariantModels.fit(bags, corpus.table("term_stop_words"), [Variant(limit) for limit in limits])
+    rows = (
+        {"max_df_percent": limit, "n_terms": bigint(fit.n_terms)} | metrics.measures(*_OVERALL, of=fit.prediction)
+        for limit, fit in zip(limits, models.fits, strict=True)
     )
-    rows = {
-        limit: metrics.measure(model.predict(test), "n_test", "accuracy", "f1_fake", "f1_real").select(
-            bigint(model.n_terms).alias("n_terms"), "*"
-        )
-        for limit, model in zip(limits, models, strict=True)
-    }
-    return stack("max_df_percent", rows)
+    return models.predict(corpus.test_bags(recipe)).agg(as_rows(rows))
 
 
 def cross_validate(corpus: Corpus, recipe: Recipe, n_folds: int = 5) -> DataFrame:
     """Accuracy on each non-empty stratified fold, with vocabulary and model learned from the other folds only."""
-    bags = to_bags(stratified_folds(materialize(corpus.training_examples(recipe)), n_folds))
-    variants = [bayes.Variant(recipe.max_df_percent, F.col("fold") != fold) for fold in range(n_folds)]
-    rows = {
-        fold: metrics.measure(model.predict(bags.where(F.col("fold") == fold)), "n_test", "accuracy").select(
-            *named(n_train=bigint(model.n_examples), n_terms=bigint(model.n_terms), n_held=F.col("n_test")), "accuracy"
-        )
-        for fold, model in enumerate(bayes.fit_variants(bags, corpus.table("term_stop_words"), variants))
-    }
-    return stack("fold", rows).where(F.col("n_held") > 0)
+    bags = stratified_folds(materialize(to_bags(corpus.training_examples(recipe))), n_folds)
+    variants = [Variant(recipe.max_df_percent, F.col("fold") != fold) for fold in range(n_folds)]
+    models = VariantModels.fit(bags, corpus.table("term_stop_words"), variants)
+
+    def of_fold(values: Iterable[Column]) -> Column:
+        return F.array(*values)[F.col("fold")]
+
+    held_out = models.predict(bags).withColumn("prediction", of_fold(F.col(fit.prediction) for fit in models.fits))
+    return metrics.measure(held_out, "n_test", "accuracy", by=["fold"]).select(
+        "fold",
+        of_fold(bigint(fit.n_examples) for fit in models.fits).alias("n_train"),
+        of_fold(bigint(fit.n_terms) for fit in models.fits).alias("n_terms"),
+        F.col("n_test").alias("n_held"),
+        "accuracy",
+    )
 
 
 def cleaning_effect(corpus: Corpus, recipe: Recipe) -> DataFrame:
@@ -102,12 +104,9 @@ def cleaning_effect(corpus: Corpus, recipe: Recipe) -> DataFrame:
     texts = {"raw": raw_examples(posts), "prepared": recipe.prepare(posts, corpus.lexicon)}
     predictions = model.predict(to_bags(stack("test_text", texts)))
     paired = predictions.groupBy("row_id", "label").pivot("test_text", list(texts)).agg(F.max("prediction"))
-    rows = []
-    for test_text in texts:
-        scores = metrics.measures(prediction=test_text)
-        rows.append(
-            {"test_text": test_text, "n_test": scores["n_test"]}
-            | {"n_flipped": F.count_if(F.col(test_text) != F.col("raw"))}
-            | {name: scores[name] for name in ("accuracy", "f1_fake", "f1_real")}
-        )
+    rows = (
+        {"test_text": text, "n_test": F.count("label"), "n_flipped": F.count_if(F.col(text) != F.col("raw"))}
+        | metrics.measures(*_OVERALL, of=text)
+        for text in texts
+    )
     return paired.agg(as_rows(rows))

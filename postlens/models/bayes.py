@@ -4,48 +4,18 @@ MLlib's ``NaiveBayes`` smooths the priors and gathers the whole model in one pro
 the definition nor a vocabulary that grows with the data.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
 from math import log
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postlens.functions.shapes import as_rows, bigint, named
-from postlens.operators.features import (
-    TrainingSet,
-    Weighting,
-    check_trainable,
-    idf,
-    term_rows,
-    term_rows_by_example,
-    unit_length,
-    without_stop_terms,
-)
+from postlens.functions.shapes import as_rows, named
 from postlens.models.linear import LinearModel
+from postlens.operators.features import TrainingSet, Weighting, raw_value, term_rows_by_example, unit_length
 from postlens.plans.lookup import Lookup
-from postlens.plans.staging import materialize_measured
 from postlens.schema import LABELS
 
 
-@dataclass(frozen=True)
-class Variant:
-    """One of several TF-IDF models fitted side by side: its pruning limit and the examples it learns from."""
-
-    max_df_percent: float
-    learns_from: Column | bool = True
-
-
-@dataclass(frozen=True)
-class _Fit:
-    """What is known of a model before its weights. ``tag`` ends the names of its columns in shared tables."""
-
-    tag: str
-    learns_from: Column
-    label_sizes: dict[str, int]
-    n_terms: int
-
-
 def smoothed_log_share(mass: Column, total: float, n_terms: int, alpha: float = 1.0) -> Column:
     """A term's multinomial weight, given its ``mass`` and the ``total`` of its label."""
     return F.ln((mass + alpha) / (total + alpha * n_terms))
@@ -56,71 +26,40 @@ def log_prior(label: str, label_sizes: dict[str, int]) -> float:
     return log(label_sizes[label] / sum(label_sizes.values()))
 
 
-def fit_multinomial(training: TrainingSet, alpha: float = 1.0) -> LinearModel:
-    """Multinomial Naive Bayes on the features of ``training``, with additive smoothing ``alpha``."""
-    training.check_trainable()
-    fits = [_Fit("", F.lit(True), training.label_sizes, training.n_terms)]
-    weighting = training.kind.weighting
-    if weighting is Weighting.TFIDF:
-        masses = _tfidf_masses(training.bags, training.terms.select("idf"), fits)
-    else:
-        counted = "n" if weighting is Weighting.COUNT else "df"
-        masses = training.vocabulary.select("term", "idf", *(F.col(f"{counted}_{x}").alias(x) for x in LABELS))
-    return _multinomials(masses, fits, weighting, alpha)[0]
-
+def tfidf_masses(bags: DataFrame, terms: Lookup, learns_from: dict[str, Column]) -> DataFrame:
+    """Per term and label, the sum of its TF-IDF values, for one or more models at once.
 
-def fit_variants(
-    bags: DataFrame, stop_terms: DataFrame, variants: Sequence[Variant], alpha: float = 1.0
-) -> list[LinearModel]:
-    """A multinomial TF-IDF model per variant, each with its own vocabulary, in the passes that one takes."""
-    learns_from = {f"_{i}": F.lit(variant.learns_from) for i, variant in enumerate(variants)}
-    bags, sizes = materialize_measured(
-        bags, **{x + tag: F.count_if(rows & (F.col("label") == x)) for tag, rows in learns_from.items() for x in LABELS}
-    )
-    label_sizes = {tag: {label: sizes[label + tag] for label in LABELS} for tag in learns_from}
-    idfs = {
-        f"idf{tag}": idf(F.count_if(rows), bigint(sum(label_sizes[tag].values())), variant.max_df_percent)
-        for (tag, rows), variant in zip(learns_from.items(), variants, strict=True)
-    }
-    counted = without_stop_terms(term_rows(bags).dropna(subset="term").groupBy("term").agg(*named(**idfs)), stop_terms)
-    terms = Lookup.of(counted, ["term"], **{name: F.count(name) for name in idfs})
-    fits = [_Fit(tag, rows, label_sizes[tag], terms.measures[f"idf{tag}"]) for tag, rows in learns_from.items()]
-    for fit in fits:
-        check_trainable(fit.label_sizes, fit.n_terms)
-    return _multinomials(_tfidf_masses(bags, terms, fits), fits, Weighting.TFIDF, alpha)
-
-
-def _tfidf_masses(bags: DataFrame, terms: Lookup, fits: Sequence[_Fit]) -> DataFrame:
-    """Per term, fit and label, the sum of the term's feature values."""
+    ``learns_from`` picks each model's examples under a tag. That tag ends the names of the model's
+    columns: its ``idf`` in ``terms``, and its ``fake`` and ``real`` masses in the result.
+    """
     values = term_rows_by_example(bags, terms, ["row_id"]).withColumns(
-        {f"value{fit.tag}": unit_length(F.col("n") * F.col(f"idf{fit.tag}"), ["row_id"]) for fit in fits}
+        {f"value{tag}": unit_length(raw_value(Weighting.TFIDF, f"idf{tag}"), ["row_id"]) for tag in learns_from}
     )
-    idfs = [f"idf{fit.tag}" for fit in fits]
     masses = {
-        label + fit.tag: F.sum(F.col(f"value{fit.tag}") * (fit.learns_from & (F.col("label") == label)).cast("int"))
-        for fit in fits
+        label + tag: F.sum(F.col(f"value{tag}") * (rows & (F.col("label") == label)).cast("int"))
+        for tag, rows in learns_from.items()
         for label in LABELS
     }
+    idfs = [f"idf{tag}" for tag in learns_from]
     return values.groupBy("term", *idfs).agg(*named(**masses)).dropna(how="all", subset=idfs)
 
 
-def _multinomials(masses: DataFrame, fits: Sequence[_Fit], weighting: Weighting, alpha: float) -> list[LinearModel]:
-    shared = Lookup.of(masses, ["term"], **{x + fit.tag: F.sum(x + fit.tag) for fit in fits for x in LABELS})
-
-    def model(fit: _Fit) -> LinearModel:
-        weights = {
-            f"score_{x}": smoothed_log_share(F.col(x + fit.tag), shared.measures[x + fit.tag], fit.n_terms, alpha)
-            for x in LABELS
-        }
-        return LinearModel(
-            shared.select(*named(idf=F.col(f"idf{fit.tag}"), **weights)),
-            {f"score_{label}": log_prior(label, fit.label_sizes) for label in LABELS},
-            weighting,
-            fit.n_terms,
-            sum(fit.label_sizes.values()),
-        )
-
-    return [model(fit) for fit in fits]
+def fit_multinomial(training: TrainingSet, alpha: float = 1.0) -> LinearModel:
+    """Multinomial Naive Bayes on the features of ``training``, with additive smoothing ``alpha``."""
+    training.check_trainable()
+    weighting = training.kind.weighting
+    if weighting is Weighting.TFIDF:
+        table = tfidf_masses(training.bags, training.terms.select("idf"), {"": F.lit(True)})
+    else:
+        counted = "n" if weighting is Weighting.COUNT else "df"
+        table = training.vocabulary.select("term", "idf", *(F.col(f"{counted}_{x}").alias(x) for x in LABELS))
+    masses = Lookup.of(table, ["term"], **{label: F.sum(label) for label in LABELS})
+    weights = (
+        smoothed_log_share(F.col(label), masses.measures[label], training.n_terms, alpha).alias(f"score_{label}")
+        for label in LABELS
+    )
+    biases = {f"score_{label}": log_prior(label, training.label_sizes) for label in LABELS}
+    return LinearModel(masses.select("idf", *weights), biases, weighting, training.n_terms, training.n_examples)
 
 
 def multinomial_parameters(model: LinearModel) -> DataFrame:

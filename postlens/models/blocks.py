@@ -32,7 +32,6 @@ _MIN_BLOCK_VALUES = 10_000
 _MAX_BLOCK_VALUES = 4_000_000
 
 
-@dataclass(frozen=True)
 class Block:
     """A bounded number of examples as compressed sparse rows, in a fixed pseudo-random order.
 
@@ -41,11 +40,34 @@ class Block:
     ``coordinates``, the sorted coordinates that occur in this block.
     """
 
-    coordinates: np.ndarray
-    row_starts: np.ndarray
-    columns: np.ndarray
-    values: np.ndarray
-    folds: np.ndarray
+    def __init__(
+        self,
+        coordinates: np.ndarray,
+        row_starts: np.ndarray,
+        columns: np.ndarray,
+        values: np.ndarray,
+        folds: np.ndarray,
+    ):
+        self.coordinates, self.row_starts, self.values, self.folds = coordinates, row_starts, values, folds
+        self.columns = columns.astype(np.intp)
+        self.is_fake = values[row_starts] < 0
+        self._rows = np.repeat(np.arange(len(row_starts)), np.diff(row_starts, append=len(values)))
+        # Reusing one buffer for all products halves their cost.
+        self._cells = np.empty(len(values))
+
+    def _times_values(self, factors: np.ndarray, positions: np.ndarray, power: int) -> np.ndarray:
+        cells = factors.astype(np.float64, copy=False).take(positions, out=self._cells, mode="clip")
+        for _ in range(power):
+            cells *= self.values
+        return cells
+
+    def margins(self, weights: np.ndarray) -> np.ndarray:
+        """Per example, the dot product of its values and ``weights``."""
+        return np.add.reduceat(self._times_values(weights, self.columns, 1), self.row_starts)
+
+    def column_sums(self, per_example: np.ndarray, power: int = 1) -> np.ndarray:
+        """Per coordinate, the sum of its values raised to ``power``, each times its example's factor."""
+        return np.bincount(self.columns, self._times_values(per_example, self._rows, power))
 
 
 def packed(value: Any) -> pa.Array:
@@ -72,15 +94,15 @@ def _pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     row_starts = np.flatnonzero(columns == 0)
     values = cells["value"].to_numpy() * cells["sign"].to_numpy()
     folds = cells["fold"].to_numpy()[row_starts]
-    block = Block(coordinates, row_starts, columns.astype(np.int32), values.astype(np.float32), folds)
+    payload = packed((coordinates, row_starts, columns.astype(np.int32), values.astype(np.float32), folds))
     yield pa.record_batch(
-        {"block": [TaskContext.get().partitionId()], "n_coordinates": [len(coordinates)], "payload": packed(vars(block))}
+        {"block": [TaskContext.get().partitionId()], "n_coordinates": [len(coordinates)], "payload": payload}
     )
 
 
 def blocks_in(batches: Iterable[pa.RecordBatch | pa.Table]) -> Iterator[Block]:
     """The blocks in rows of :attr:`PackedSet.blocks`."""
-    return (Block(**arrays) for arrays in unpacked(batches))
+    return (Block(*arrays) for arrays in unpacked(batches))
 
 
 @dataclass(frozen=True)

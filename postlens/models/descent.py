@@ -51,8 +51,7 @@ class Stage:
 
     def __call__(self, block: Block, weights: np.ndarray) -> tuple[list[np.ndarray], Totals]:
         """The block's share of the loss, its gradient and its Hessian diagonal."""
-        columns = block.columns.astype(np.intp)
-        margins = np.add.reduceat(weights.astype(np.float64).take(columns) * block.values, block.row_starts)
+        margins = block.margins(weights)
         held = block.folds == self.held_out
         cost = np.where(held, 0.0, self.c)
         excess = (self.target - margins) / self.width
@@ -60,17 +59,12 @@ class Stage:
         loss = self.width * (np.log1p(decay) + np.maximum(excess, 0))
         slope = np.where(excess > 0, 1, decay) / (1 + decay)
         bend = np.maximum(slope * (1 - slope), _MIN_BEND) / self.width
-        lengths = np.diff(block.row_starts, append=len(columns))
-        sums = [
-            np.bincount(columns, np.repeat(-cost * slope, lengths) * block.values),
-            np.bincount(columns, np.repeat(cost * bend, lengths) * np.square(block.values)),
-        ]
-        is_fake = block.values[block.row_starts] < 0
-        correct = (margins > 0) | ((margins == 0) & is_fake)
+        sums = [block.column_sums(-cost * slope), block.column_sums(cost * bend, power=2)]
+        correct = (margins > 0) | ((margins == 0) & block.is_fake)
         return sums, Totals((cost * loss).sum(), (~held).sum(), held.sum(), (held & correct).sum())
 
 
-def _follow(path: Sequence[Stage], max_iterations: int, extrapolate: bool) -> Generator[Turn, Outcome, list[Totals]]:
+def _follow(path: Sequence[Stage], max_iterations: int, extrapolate: bool) -> Generator[tuple, Outcome, list[Totals]]:
     """Yield one model's work and move for each pass. Returns the totals at the end of each stage."""
     ends = []
     for stage in path:

@@ -5,7 +5,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postlens.operators.features import Weighting, raw_value, term_rows
+from postlens.functions.shapes import named
+from postlens.operators.bags import term_rows
+from postlens.operators.features import Weighting, raw_value
 from postlens.plans.lookup import Lookup
 from postlens.schema import FAKE, REAL
 
@@ -13,6 +15,27 @@ from postlens.schema import FAKE, REAL
 TIE = 1e-9
 
 
+def linear_score(weight: Column, bias: float, weighting: Weighting, idf: str = "idf") -> Column:
+    """An example's score as an aggregate of its term rows. Without known terms it is the bias."""
+    value = raw_value(weighting, idf)
+    length = F.sqrt(F.sum(value * value)) if weighting is Weighting.TFIDF else 1.0
+    return bias + F.coalesce(F.sum(value * weight) / length, F.lit(0.0))
+
+
+def higher_scoring_label(score_fake: Column, score_real: Column) -> Column:
+    """The prediction of a model with one score per label."""
+    return F.when(score_real - score_fake > TIE, REAL).otherwise(FAKE)
+
+
+def per_example(bags: DataFrame, terms: Lookup, aggregates: dict[str, Column]) -> DataFrame:
+    """Replace ``bag`` by aggregates of its term rows joined with ``terms``.
+
+    With broadcast terms the sums are complete on the map side, so one row per example is shuffled.
+    """
+    example = [name for name in bags.columns if name != "bag"]
+    return terms.attach(term_rows(bags)).groupBy(*example).agg(*named(**aggregates))
+
+
 @dataclass(frozen=True)
 class LinearModel:
     """Scores of the form: bias plus the sum of feature value times weight.
@@ -29,28 +52,17 @@ class LinearModel:
     n_examples: int
 
     def score(self, bags: DataFrame) -> DataFrame:
-        """Replace ``bag`` by the scores. The other columns must identify an example.
-
-        An example without known terms scores the biases. With broadcast weights the sums are
-        complete on the map side, so only one row per example is shuffled.
-        """
-        value = raw_value(self.weighting)
-        length = F.sqrt(F.sum(value * value)) if self.weighting is Weighting.TFIDF else F.lit(1.0)
-        scores = [
-            (bias + F.coalesce(F.sum(value * F.col(name)) / length, F.lit(0.0))).alias(name)
-            for name, bias in self.biases.items()
-        ]
-        example = [name for name in bags.columns if name != "bag"]
-        return self.weights.attach(term_rows(bags)).groupBy(*example).agg(*scores)
+        """Replace ``bag`` by the scores. The other columns must identify an example."""
+        scores = {name: linear_score(F.col(name), bias, self.weighting) for name, bias in self.biases.items()}
+        return per_example(bags, self.weights, scores)
 
     def predict(self, bags: DataFrame) -> DataFrame:
         """Replace ``bag`` by the scores and a ``prediction``."""
-        return self.score(bags).withColumn("prediction", F.when(self._favours_real(), REAL).otherwise(FAKE))
-
-    def _favours_real(self) -> Column:
         if "score" in self.biases:
-            return F.col("score") > 0
-        return F.col("score_real") - F.col("score_fake") > TIE
+            prediction = F.when(F.col("score") > 0, REAL).otherwise(FAKE)
+        else:
+            prediction = higher_scoring_label(F.col("score_fake"), F.col("score_real"))
+        return self.score(bags).withColumn("prediction", prediction)
 
     def coefficients(self) -> DataFrame:
         """``(term, idf, weight, intercept)`` of a model with one score."""

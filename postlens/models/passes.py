@@ -121,13 +121,15 @@ class BroadcastWeights:
 
     def _sum_here(self, results: Callable, n_turns: int) -> tuple[np.ndarray, np.ndarray]:
         def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for block, *result in results(batches):
-                yield pa.record_batch({"payload": packed((block.coordinates, *result))})
+            for block, sums, totals in results(batches):
+                yield pa.record_batch({"payload": packed((block.coordinates, sums, totals))})
 
         sums, totals = np.zeros((n_turns, 2, self._data.n_coordinates), np.float32), np.zeros((n_turns, N_TOTALS))
         sent = self._data.blocks.mapInArrow(send, "payload binary").toArrow()
         for coordinates, block_sums, block_totals in unpacked([sent]):
-            sums[:, :, coordinates] += block_sums
+            for row in np.ndindex(n_turns, 2):
+                # An unpickled array has a dtype object of its own, which add.at handles 30 times slower.
+                np.add.at(sums[row], coordinates, block_sums[row].view(np.float32))
             totals += block_totals
         return sums, totals
 

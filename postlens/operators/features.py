@@ -1,6 +1,6 @@
 """Bags of terms, the vocabulary learned from them, and feature values in long form.
 
-Each example travels as one row with a ``bag`` of ``(term, n)``. The vocabulary is a table, never a
+Each example travels as one row with a ``bag`` of its terms. The vocabulary is a table, never a
 dictionary in one process, because it keeps growing with the data.
 """
 
@@ -15,6 +15,7 @@ from postlens.errors import TrainingError
 from postlens.functions import tokens
 from postlens.functions.fields import is_fake, is_real
 from postlens.functions.shapes import bigint, named
+from postlens.operators.bags import term_rows, with_bag
 from postlens.plans.lookup import Lookup
 from postlens.plans.numbering import number_rows
 from postlens.plans.staging import materialize_measured
@@ -45,7 +46,7 @@ BIGRAMS = FeatureKind(tokens.char_bigrams, Weighting.COUNT, uses_stop_terms=Fals
 
 def to_bags(examples: DataFrame, kind: FeatureKind = TFIDF) -> DataFrame:
     """Replace ``example_text`` by its ``bag``. Stop terms stay in, as no vocabulary will know them."""
-    return examples.withColumn("bag", tokens.bag_of(kind.units("example_text"))).drop("example_text")
+    return with_bag(examples, kind.units("example_text")).drop("example_text")
 
 
 def materialize_bags(examples: DataFrame, kind: FeatureKind) -> tuple[DataFrame, dict[str, int]]:
@@ -54,11 +55,6 @@ def materialize_bags(examples: DataFrame, kind: FeatureKind) -> tuple[DataFrame,
     return materialize_measured(to_bags(examples, kind), **sizes)
 
 
-def term_rows(bags: DataFrame) -> DataFrame:
-    """One row per example and distinct term. An example without terms keeps one row, with a null term."""
-    return bags.select("*", F.inline_outer("bag")).drop("bag")
-
-
 def idf(df: Column, n_examples: Column, max_df_percent: float) -> Column:
     """The smoothed inverse document frequency; null for a term that is unseen or too common."""
     kept = (df > 0) & (df * 100 <= n_examples * max_df_percent)
@@ -171,10 +167,11 @@ def term_rows_by_example(
     return terms.attach(term_rows(bags)).repartition(*partitioning)
 
 
-def raw_value(weighting: Weighting) -> Column:
+def raw_value(weighting: Weighting, idf: str = "idf") -> Column:
     """A term row's feature value before any scaling to unit length; null outside the vocabulary."""
-    values = {Weighting.COUNT: F.col("n"), Weighting.PRESENCE: F.lit(1), Weighting.TFIDF: F.col("n") * F.col("idf")}
-    return F.when(F.col("idf").isNotNull(), values[weighting].cast("double"))
+    if weighting is Weighting.TFIDF:
+        return F.col("n") * F.col(idf)
+    return F.when(F.col(idf).isNotNull(), F.col("n").cast("double") if weighting is Weighting.COUNT else 1.0)
 
 
 def feature_values(

@@ -16,7 +16,7 @@ from postlens.functions.tokens import letter_runs, word_grams
 from postlens.operators.holdout import stratified_folds
 from postlens.plans.lookup import Lookup
 from postlens.plans.numbering import rank_counts
-from postlens.plans.staging import materialize, spread
+from postlens.plans.staging import across_cores, materialize, spread
 
 UNKNOWN = "N/A"
 
@@ -30,10 +30,14 @@ def _usable(samples: DataFrame) -> DataFrame:
     return spread(samples).dropna(subset=["lang", "sample_text"])
 
 
+def _with_grams(words: DataFrame) -> DataFrame:
+    # Spark sizes tasks by bytes, but these few bytes turn into twenty times as many rows.
+    return across_cores(words, "_word").withColumn("gram", F.explode(word_grams("_word")))
+
+
 def _gram_counts(samples: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    words = samples.select(*by, "lang", F.explode(letter_runs("sample_text")).alias("word"))
-    counts = words.groupBy(*by, "lang", "word").count()
-    grams = counts.select(*by, "lang", "count", F.explode(word_grams("word")).alias("gram"))
+    words = samples.select(*by, "lang", F.explode(letter_runs("sample_text")).alias("_word"))
+    grams = _with_grams(words.groupBy(*by, "lang", "_word").count())
     return grams.groupBy(*by, "lang", "gram").agg(F.sum("count").alias("n"))
 
 
@@ -103,7 +107,7 @@ class LanguageDetector:
         sums = [F.sum(score).alias(score) for score in scores]
         texts = materialize(spread(rows).select(*others, letter_runs(strip_links(text)).alias("_words")))
         uses = texts.select(*others, F.explode_outer("_words").alias("_word"))
-        grams = uses.select(*by, "_word").dropna().distinct().withColumn("gram", F.explode(word_grams("_word")))
+        grams = _with_grams(uses.select(*by, "_word").dropna().distinct())
         words = Lookup.of(self.log_probs.attach(grams).groupBy(*by, "_word").agg(*sums), [*by, "_word"])
         scored = words.attach(uses).groupBy(*others).agg(*sums).withColumn("_best", F.array_max(F.array(*scores)))
         winners = [

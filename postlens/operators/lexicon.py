@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from postlens.functions.tokens import whitespace_tokens
 from postlens.operators.stop_words import rewrite_by_join
 from postlens.plans.lookup import Lookup
+from postlens.plans.numbering import top_rows
 
 # The input tables that Lexicon.of takes, in order.
 LEXICON_TABLES = ("stop_words", "noun_lemmas", "noun_exceptions")
@@ -36,6 +37,25 @@ NOUN_ENDINGS = (
 )
 
 
+def _lemma_candidates(nouns: DataFrame, exceptions: DataFrame) -> DataFrame:
+    """Each ``(token, lemma)`` in which the lemma is a noun that the token may stand for and does not beat."""
+    plurals, singulars = map(list, zip(*NOUN_ENDINGS, strict=True))
+    regular = (
+        nouns.select("lemma", F.inline(F.arrays_zip(F.lit(plurals), F.lit(singulars))).alias("plural", "singular"))
+        .where("endswith(lemma, singular)")
+        .selectExpr("left(lemma, length(lemma) - length(singular)) || plural AS token", "lemma")
+        .join(exceptions.select("form"), F.expr("token = form"), "left_anti")
+    )
+    dictionary = nouns.toDF("noun")
+    irregular = exceptions.select("form", "lemma").join(dictionary, F.expr("lemma = noun"), "left_semi")
+    beaten = F.expr("token = noun AND length(noun) <= length(lemma)")
+    return regular.union(irregular).join(dictionary, beaten, "left_anti")
+
+
+def _shortest(candidates: DataFrame) -> DataFrame:
+    return top_rows(candidates, ["token"], [F.length("lemma"), "lemma"], 1, "_rank").drop("_rank")
+
+
 def lemma_table(nouns: DataFrame, exceptions: DataFrame) -> DataFrame:
     """``(token, lemma)`` for every token whose lemma is not the token itself.
 
@@ -43,22 +63,7 @@ def lemma_table(nouns: DataFrame, exceptions: DataFrame) -> DataFrame:
     swap of one ending. Its lemma is the shortest candidate among ``nouns``; a tie goes to the token
     itself, and otherwise to the smallest. Working backwards from each noun finds all such tokens.
     """
-    lemma = F.col("lemma")
-    plurals = [
-        F.when(lemma.endswith(singular), F.concat(F.left(lemma, F.length(lemma) - len(singular)), F.lit(plural)))
-        for plural, singular in NOUN_ENDINGS
-    ]
-    regular = nouns.select(F.explode(F.array(lemma, *plurals)).alias("token"), lemma, F.lit(False).alias("listed"))
-    irregular = (
-        exceptions.select(F.col("form").alias("token"), lemma.alias("wanted"), F.lit(True).alias("listed"))
-        .join(nouns, F.col("wanted") == lemma, "left")
-        .drop("wanted")
-    )
-    itself, listed = lemma == F.col("token"), F.col("listed")
-    preference = F.when(lemma.isNotNull(), F.struct(F.length(lemma), ~itself, lemma))
-    best = F.when(F.max(listed), F.min(F.when(listed | itself, preference))).otherwise(F.min(preference))
-    candidates = regular.dropna(subset="token").unionByName(irregular)
-    return candidates.groupBy("token").agg(best["lemma"].alias("lemma")).where(~itself)
+    return _shortest(_lemma_candidates(nouns, exceptions))
 
 
 def token_lemmas(rows: DataFrame, tokens: Column, nouns: DataFrame, exceptions: DataFrame) -> DataFrame:
@@ -79,8 +84,7 @@ class Lexicon:
     def of(cls, stop_words: DataFrame, nouns: DataFrame, exceptions: DataFrame) -> "Lexicon":
         """Combine the word lists. A stop word is dropped before it could be lemmatised."""
         dropped = stop_words.select(F.col("word").alias("token"), F.lit("").alias("lemma"))
-        entries = lemma_table(nouns, exceptions).unionByName(dropped)
-        return cls(Lookup.of(entries.groupBy("token").agg(F.min("lemma").alias("lemma")), ["token"]))
+        return cls(Lookup.of(_shortest(_lemma_candidates(nouns, exceptions).union(dropped)), ["token"]))
 
     @cached_property
     def _shipped(self) -> Broadcast:

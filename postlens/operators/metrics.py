@@ -9,7 +9,7 @@ from itertools import product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postlens.functions.shapes import as_rows, named, ratio
+from postlens.functions.shapes import as_rows, named
 from postlens.plans.numbering import top_rows
 from postlens.schema import FAKE, LABELS, REAL
 
@@ -21,58 +21,55 @@ def pair_predictions(predictions: DataFrame, truth: DataFrame, keys: Sequence[st
     return predictions.join(truth.select(*keys, "label"), list(keys))
 
 
-def tally(prediction: str = "prediction", lenient: bool = False) -> dict[str, Column]:
-    """Aggregates for the hits and misses and the ratios between them, by name.
-
-    Rows that are neither fake nor real are skipped, or with ``lenient`` taken as negatives.
-    """
-    positive = F.col("label").eqNullSafe(FAKE)
-    negative = ~positive if lenient else F.col("label") == REAL
-    tp, fn = (F.count_if(positive & (F.col(prediction) == predicted)) for predicted in LABELS)
-    fp, tn = (F.count_if(negative & (F.col(prediction) == predicted)) for predicted in LABELS)
+def _tally(prediction: str, negative: str) -> dict[str, str]:
+    tp, fn = (f"count_if(label = '{FAKE}' AND {prediction} = '{predicted}')" for predicted in LABELS)
+    fp, tn = (f"count_if({negative} AND {prediction} = '{predicted}')" for predicted in LABELS)
     return {
         "tp": tp,
         "fp": fp,
         "tn": tn,
         "fn": fn,
-        "precision_fake": ratio(tp, tp + fp),
-        "recall_fake": ratio(tp, tp + fn),
-        "f1_fake": ratio(2 * tp, 2 * tp + fp + fn),
-        "f1_real": ratio(2 * tn, 2 * tn + fp + fn),
+        "precision_fake": _ratio(tp, f"{tp} + {fp}"),
+        "recall_fake": _ratio(tp, f"{tp} + {fn}"),
+        "f1_fake": _ratio(f"2 * {tp}", f"2 * {tp} + {fp} + {fn}"),
+        "f1_real": _ratio(f"2 * {tn}", f"2 * {tn} + {fp} + {fn}"),
     }
 
 
-def measures(prediction: str = "prediction") -> dict[str, Column]:
-    """Every measure as an aggregate, by name: the strict :func:`tally`, and these.
+def _ratio(numerator: str, denominator: str) -> str:
+    return f"coalesce(try_divide({numerator}, {denominator}), 0)"
+
+
+def measures(*names: str, of: str = "prediction", lenient: bool = False) -> dict[str, Column]:
+    """The named measures of the predictions in column ``of``, as aggregates.
 
-    ``n_test`` counts the labelled rows. ``accuracy`` is taken over them, so a stray label is always
-    a miss. ``tally_f1`` is the F1 of fake under the lenient tally.
+    - ``tp``, ``fp``, ``tn``, ``fn``, and from them ``precision_fake``, ``recall_fake``, ``f1_fake`` and
+      ``f1_real``, skip rows that are neither fake nor real, or with ``lenient`` take them as negatives.
+    - ``tally_f1`` is always the lenient ``f1_fake``.
+    - ``n_test`` counts the labelled rows. ``accuracy`` and ``accuracy_percent`` are taken over them,
+      so a stray label is always a miss.
     """
-    accuracy = ratio(F.count_if(F.col("label") == F.col(prediction)), F.count("label"))
-    return tally(prediction) | {
-        "n_test": F.count("label"),
+    strict_tally, lenient_tally = _tally(of, f"label = '{REAL}'"), _tally(of, f"label IS DISTINCT FROM '{FAKE}'")
+    accuracy = _ratio(f"count_if(label = {of})", "count(label)")
+    formulas = (lenient_tally if lenient else strict_tally) | {
+        "tally_f1": lenient_tally["f1_fake"],
+        "n_test": "count(label)",
         "accuracy": accuracy,
-        "accuracy_percent": 100 * accuracy,
-        "tally_f1": tally(prediction, lenient=True)["f1_fake"],
+        "accuracy_percent": f"100 * {accuracy}",
     }
+    return {name: F.expr(formulas[name]) for name in names}
 
 
 def measure(predictions: DataFrame, *names: str, by: Sequence[Column | str] = ()) -> DataFrame:
     """The named :func:`measures`, overall or for each group of ``by``."""
-    known = measures()
-    return predictions.groupBy(*by).agg(*named(**{name: known[name] for name in names}))
+    return predictions.groupBy(*by).agg(*named(**measures(*names)))
 
 
 def binary_report(predictions: DataFrame) -> DataFrame:
     """The tally of hits and misses under both ways of treating stray true labels."""
-    tallies = {"lenient": tally(lenient=True), "strict": tally()}
-    return predictions.agg(
-        as_rows(
-            {"tally": name, **{key: counted[key] for key in (*COUNTS, "precision_fake", "recall_fake")}}
-            | {"f1": counted["f1_fake"]}
-            for name, counted in tallies.items()
-        )
-    )
+    reported = (*COUNTS, "precision_fake", "recall_fake", "f1_fake")
+    rows = ({"tally": tally} | measures(*reported, lenient=tally == "lenient") for tally in ("lenient", "strict"))
+    return predictions.agg(as_rows(rows)).withColumnRenamed("f1_fake", "f1")
 
 
 def confusion_matrix(predictions: DataFrame) -> DataFrame:

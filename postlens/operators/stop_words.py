@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens.functions.shapes import bigint, named, union_all
-from postlens.functions.tokens import bag_of
+from postlens.operators.bags import term_rows, with_bag
 from postlens.plans.lookup import Lookup
 
 # Lone punctuation tokens that some recipes drop along with the stop words.
@@ -64,7 +64,8 @@ def remove_stop_words(rows: DataFrame, tokens: str, stop_words: DataFrame) -> Da
 def stop_word_hits(rows: DataFrame, tokens: Column, stop_words: DataFrame) -> DataFrame:
     """Per listed word: the lists that have it, the tokens that it removes and the rows that they are in."""
     listed = Lookup.of(stop_words.groupBy("word").agg(F.count_distinct("lang").alias("n_lists")), ["word"])
-    uses = listed.attach(rows.select(F.inline(bag_of(tokens)).alias("word", "n"))).dropna(subset="n_lists")
+    counted = term_rows(with_bag(rows, tokens)).select(F.col("term").alias("word"), "n")
+    uses = listed.attach(counted).dropna(subset="n_lists")
     return (
         uses.unionByName(listed.table, allowMissingColumns=True)
         .groupBy("word", "n_lists")

@@ -63,3 +63,10 @@ def spread(scan: DataFrame) -> DataFrame:
     size = sum(SharedPath(spark, unquote(file)).size() for file in files)
     tasks = min(cores, size // _BYTES_WORTH_A_TASK)
     return scan.repartition(tasks) if tasks > max(1, size // _SMALLEST_SCAN_SPLIT) else scan
+
+
+def across_cores(table: DataFrame, key: str) -> DataFrame:
+    """``table`` partitioned by an evenly spread ``key``, with work for every core however small it is."""
+    spark = table.sparkSession
+    partitions = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return table.repartition(partitions, key)

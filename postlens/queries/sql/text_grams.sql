@@ -11,7 +11,9 @@ WITH words AS (
     FROM (SELECT split, row_id, bare_text FROM all_posts
           UNION ALL SELECT 'sample', sample_id, sample_text FROM usable_samples)
 ),
-sized AS (SELECT *, unnest([1, 2, 3]) AS size FROM (SELECT split, row_id, ' ' || unnest(words) || ' ' AS padded FROM words))
+sized AS (
+    SELECT *, unnest([1, 2, 3]) AS size FROM (SELECT split, row_id, ' ' || unnest(words) || ' ' AS padded FROM words)
+)
 SELECT split, row_id, gram, count(*) AS n
 FROM (SELECT split, row_id, substr(padded, unnest(range(1, length(padded) - size + 2)), size) AS gram FROM sized)
 WHERE gram <> ' '

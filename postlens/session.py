@@ -8,6 +8,11 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a call site for every Column operation makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A job has hundreds of generated classes, and one that is evicted has to be compiled and warmed up again.
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Shuffled text is small for the work that follows it, so even a little is worth a task of its own.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
 }
 
 

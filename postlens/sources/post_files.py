@@ -18,6 +18,7 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import LongType, StructField, StructType
 
 from postlens.plans.numbering import number_rows
+from postlens.plans.staging import materialize
 from postlens.schema import POST_COLUMNS, POST_RECORD
 from postlens.sources.records import ENDS_IN_QUOTES, FIELD, QUOTED_BODY, assemble_records
 
@@ -80,7 +81,8 @@ def parse_records(records: DataFrame, schema: StructType = POST_RECORD) -> DataF
     for field in schema:
         if field.dataType.typeName() != "string":
             reason = reason.when(texts[field.name].isNotNull() & values[field.name].isNull(), f"bad_{field.name}")
-    return split.withColumns({**values, "reason": reason}).drop("_fields", "oversized")
+    # Otherwise a filter on the reason would be pushed down and split each record again for every field.
+    return materialize(split.withColumns({**values, "reason": reason}).drop("_fields", "oversized"))
 
 
 def _split_fields(record: Column) -> Column:

@@ -61,12 +61,11 @@ def count_hourly_fakes(feed: DataFrame, model: SavedModel, output: str, every: s
     """Keep ``hourly_fakes``: per event and hour of posting, the messages, those called fake and the late ones."""
     hour = ["event", "post_day", "post_hour"]
     late = F.col("received_at") > F.col("created_at") + F.expr(_LATE_AFTER)
-    messages = feed.dropna(subset=["image_ids", "created_at"]).select(
-        "feed_id", "post_text", event(), *named(post_day=F.to_date("created_at"), post_hour=F.hour("created_at"), late=late)
-    )
+    times = named(post_day=F.to_date("created_at"), post_hour=F.hour("created_at"), late=late)
+    messages = feed.dropna(subset=["image_ids", "created_at"]).select("feed_id", "post_text", event(), *times)
+    counts = named(n_messages=F.count("*"), n_fake=F.count_if(F.col("prediction") == FAKE), n_late=F.count_if("late"))
 
     def update(commit: Commit, batch: DataFrame) -> None:
-        counts = named(n_messages=F.count("*"), n_fake=F.count_if(F.col("prediction") == FAKE), n_late=F.count_if("late"))
         add_counts(commit, "hourly_fakes", model.predict(materialize(batch)).groupBy(*hour).agg(*counts), hour)
 
     return start(_once(messages), output, update, every)
