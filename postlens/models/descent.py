@@ -17,6 +17,7 @@ from postlens.models import lbfgs
 from postlens.models.blocks import Block, PackedSet
 from postlens.models.linear import LinearModel
 from postlens.models.passes import Models, Outcome, Turn, models_in_training
+from postlens.plans.concurrency import map_together
 
 # Tasks receive this module's code with their closure, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -25,6 +26,7 @@ logger = logging.getLogger(__name__)
 
 # Keeps a step finite where every example lies on a flat part of the loss.
 _MIN_BEND = 1e-6
+_PATHS_PER_PASS = 10
 
 
 class Totals(NamedTuple):
@@ -109,6 +111,15 @@ def fit_path(data: PackedSet, path: Sequence[Stage], max_iterations: int) -> Lin
 
 
 def trace_paths(data: PackedSet, paths: Sequence[Sequence[Stage]], max_iterations: int) -> list[list[Totals]]:
-    """The totals at the optimum of every stage of every path. A path's stages should be evenly spaced."""
-    with models_in_training(data, lbfgs.Iterate, len(paths)) as models:
-        return _descend(models, paths, max_iterations, extrapolate=True)
+    """The totals at the optimum of every stage of every path. A path's stages should be evenly spaced.
+
+    Many paths are traced in groups side by side, so that executors work on one group's pass while
+    the next steps of another are worked out.
+    """
+
+    def trace(group: Sequence[Sequence[Stage]]) -> list[list[Totals]]:
+        with models_in_training(data, lbfgs.Iterate, len(group)) as models:
+            return _descend(models, group, max_iterations, extrapolate=True)
+
+    groups = [paths[start : start + _PATHS_PER_PASS] for start in range(0, len(paths), _PATHS_PER_PASS)]
+    return [ends for group in map_together(data.blocks.sparkSession, trace, groups) for ends in group]

@@ -17,17 +17,16 @@ _BYTES_WORTH_A_TASK = 256 << 10
 
 
 def shared_folder(spark: SparkSession) -> SharedPath:
-    """This application's folder under ``spark.checkpoint.dir``.
+    """The folder that ``spark.checkpoint.dir`` names, made ready for checkpoints.
 
-    Only a local session may leave the setting out, and gets a temporary folder instead.
+    Only a local session may go without one, and gets a temporary folder instead.
     """
-    context = spark.sparkContext
+    context, configured = spark.sparkContext, spark.conf.get("spark.checkpoint.dir", None)
     if context.getCheckpointDir() is None:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
         if not configured and context.master.partition("[")[0] != "local":
             raise InputError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="postlens-"))
-    return SharedPath(spark, context.getCheckpointDir())
+    return SharedPath(spark, configured or context.getCheckpointDir())
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:

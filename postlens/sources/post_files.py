@@ -4,7 +4,7 @@ A field that starts with a double quote runs to the next undoubled one and may h
 breaks. Other quotes and backslashes are plain characters. Empty and missing fields are null, and
 nothing is trimmed. Records end in a line feed, with or without a carriage return before it.
 
-A very large file may also come as a folder ``file_name=<name>`` of parts whose names sort in order.
+A very large file may also come as a folder ``file_name=<name>.parts`` of parts whose names sort in order.
 """
 
 import re
@@ -27,7 +27,7 @@ HEADER = ("tweetId", "tweetText", "userId", "imageId(s)", "username", "timestamp
 
 # Spark pads part numbers to five digits, so more parts than this would not sort in order.
 _MAX_ORDERED_PARTS = 100_000
-_PARTS_PREFIX = "file_name="
+_PARTS_PREFIX, _PARTS_SUFFIX = "file_name=", ".parts"
 _GLOB_CHARACTER = re.compile(r"[\\{}\[\]*?]")
 
 
@@ -37,10 +37,12 @@ def scan_lines(reader: DataFrameReader | DataStreamReader, paths: str | Sequence
     path = F.col("_metadata.file_path")
     parent = F.substring_index(F.substring_index(path, "/", -2), "/", 1)
     # Besides being part of a URI, a parts folder's name was escaped by restore_files and by Spark.
-    parts_of = F.url_decode(_unquote(_unquote(F.substr(parent, F.lit(len(_PARTS_PREFIX) + 1)))))
+    escaped = F.substring(parent, len(_PARTS_PREFIX) + 1, F.length(parent) - len(_PARTS_PREFIX + _PARTS_SUFFIX))
+    parts_of = F.url_decode(_unquote(_unquote(escaped)))
+    has_parts = parent.startswith(_PARTS_PREFIX) & parent.endswith(_PARTS_SUFFIX)
     own_name = _unquote(F.substring_index(path, "/", -1))
     return text.select(
-        F.when(parent.startswith(_PARTS_PREFIX), parts_of).otherwise(own_name).alias("file_name"),
+        F.when(has_parts, parts_of).otherwise(own_name).alias("file_name"),
         path.alias("_path"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.col("value").alias("line"),
@@ -57,8 +59,8 @@ def list_files(spark: SparkSession, folder: str) -> dict[str, list[str]]:
     for uri in scan_lines(spark.read, folder).inputFiles():
         path = unquote(uri)
         parent, name = path.split("/")[-2:]
-        if parent.startswith(_PARTS_PREFIX):
-            name = unquote_plus(unquote(parent.removeprefix(_PARTS_PREFIX)))
+        if parent.startswith(_PARTS_PREFIX) and parent.endswith(_PARTS_SUFFIX):
+            name = unquote_plus(unquote(parent.removeprefix(_PARTS_PREFIX).removesuffix(_PARTS_SUFFIX)))
         files[name].append(_GLOB_CHARACTER.sub(r"\\\g<0>", path))
     return dict(sorted(files.items()))
 
@@ -160,6 +162,6 @@ def restore_files(post_lines: DataFrame, folder: str) -> None:
     Each file becomes a folder of parts, so that many tasks can share the writing of a large one.
     The files are added to any that ``folder`` already holds.
     """
-    named = post_lines.withColumn("file_name", F.url_encode("file_name"))
+    named = post_lines.withColumn("file_name", F.concat(F.url_encode("file_name"), F.lit(_PARTS_SUFFIX)))
     lines = _in_ordered_parts(named, "file_name", "line_id").select("file_name", "line_text")
     lines.write.mode("append").partitionBy("file_name").text(folder, lineSep="\n")

@@ -4,6 +4,10 @@ No job sets a watermark: a message or a redelivery counts correctly however late
 depends on the order or batching of arrivals. The price is one state entry per message, held in RocksDB.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -21,7 +25,12 @@ _LATE_AFTER = "INTERVAL 1 HOUR"
 
 
 def _once(messages: DataFrame) -> DataFrame:
-    return messages.dropDuplicates(["feed_id"])
+    """Each message once. Copies are thinned out before the shuffle, which a stream would not do by itself."""
+
+    def without_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (batch.take(np.unique(batch["feed_id"], return_index=True)[1]) for batch in batches)
+
+    return messages.mapInArrow(without_nearby_copies, messages.schema).dropDuplicates(["feed_id"])
 
 
 def score_messages(feed: DataFrame, model: SavedModel, output: str, every: str | None = None) -> StreamingQuery:

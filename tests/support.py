@@ -1,18 +1,22 @@
 """Helpers for building small tables and comparing results."""
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from postlens.queries import sql
 from postlens.schema import TABLES
+from postlens.sources.filesystem import SharedPath
 
 
 def frame(spark: SparkSession, schema: str, data: Iterable[Sequence]) -> DataFrame:
@@ -77,3 +81,21 @@ def assert_matches_sql(result: DataFrame, folder: str | Path, name: str) -> None
     assert actual.column_names == expected.column_names
     assert [field.type.id for field in actual.schema] == [field.type.id for field in expected.schema]
     assert_same_rows(*(zip(*table.to_pydict().values(), strict=True) for table in (actual, expected)))
+
+
+@contextmanager
+def stopped_before_commit() -> Iterator[None]:
+    """Expect the block to write its data, and stop it just before that would become visible."""
+    with patch.object(SharedPath, "create", side_effect=OSError("stopped")), pytest.raises(Exception, match="stopped"):
+        yield
+
+
+def feed_predictions(altered: Callable[..., str], folder: str, recipe: str) -> list[tuple]:
+    """``(feed_id, post_id, score_fake, score_real, prediction)`` by SQL, taking the messages as test posts."""
+    messages = {message["feed_id"]: message for message in read_records(folder, "post_feed")}
+    as_test = altered(test_posts=[{"row_id": feed_id, **message} for feed_id, message in messages.items()])
+    return [
+        (row["row_id"], messages[row["row_id"]]["post_id"], row["score_fake"], row["score_real"], row["prediction"])
+        for row in stated(as_test, "trial_predictions")
+        if (row["trial"], row["split"]) == (recipe, "test")
+    ]
