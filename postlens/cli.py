@@ -62,6 +62,14 @@ def _stream_training(run: Run) -> StreamingQuery:
     return training.train_bayes(posts, corpus.lexicon, corpus.table("term_stop_words"), run.output, run.every)
 
 
+def _query(run: Run) -> DataFrame:
+    return queries.catalog()[run.name](run.spark, run.input)
+
+
+def _show(run: Run) -> DataFrame:
+    return Store(run.spark, run.store).read(run.table)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="postlens", description="Profile, clean and classify social-media posts.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -123,8 +131,8 @@ def _parser() -> argparse.ArgumentParser:
     for name, job in {"stream-score": feed.score_messages, "stream-hourly": feed.count_hourly_fakes}.items():
         add_job(name, job, f"model {_STREAM}", lambda run: (run.arrivals(), run.saved_model(), run.output, run.every))
     add("stream-train", "Keep a word-count Naive Bayes model current.", f"input {_STREAM}", _stream_training)
-    add("query", "Print a ready-made query.", "name input", lambda run: queries.catalog()[run.name](run.spark, run.input))
-    add("show", "Print a table that a job wrote.", "store table", lambda run: Store(run.spark, run.store).read(run.table))
+    add("query", "Print the result of a ready-made query.", "name input", _query)
+    add("show", "Print a table that a job wrote.", "store table", _show)
     return parser
 
 

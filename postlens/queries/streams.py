@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens.corpus import Corpus
+from postlens.jobs.ingest import load_files
 from postlens.jobs.serving import SavedModel, train_and_save
 from postlens.operators.recipes import LIGHT
 from postlens.plans.concurrency import together
@@ -34,7 +35,9 @@ def stream_load_files(spark: SparkSession, folder: str, n_deliveries: int = 2) -
     for delivery in range(n_deliveries):
         restore_files(lines.where(F.pmod(F.crc32("file_name"), n_deliveries) == delivery), inbox)
         files.load_arriving_files(spark, inbox, output).awaitTermination()
-    return Store(spark, output).read("files")
+    stored = Store(spark, output).snapshot()
+    # A stream that saw no file has run no batch; the batch loader then creates the empty tables.
+    return (stored if stored.version else load_files(spark, inbox, output)).read("files")
 
 
 def stream_score_posts(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,7 +4,8 @@ A field that starts with a double quote runs to the next undoubled one and may h
 breaks. Other quotes and backslashes are plain characters. Empty and missing fields are null, and
 nothing is trimmed. Records end in a line feed, with or without a carriage return before it.
 
-A very large file may also come as a folder ``file_name=<name>.parts`` of parts whose names sort in order.
+A file is known by its name alone. A very large one may also come as a folder ``file_name=<name>.parts``
+of parts whose names sort in order.
 """
 
 import re
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import LongType, StructField, StructType
 
+from postlens.errors import InputError
 from postlens.plans.numbering import number_rows
 from postlens.plans.staging import materialize
 from postlens.schema import POST_COLUMNS, POST_RECORD
@@ -61,6 +63,8 @@ def list_files(spark: SparkSession, folder: str) -> dict[str, list[str]]:
         parent, name = path.split("/")[-2:]
         if parent.startswith(_PARTS_PREFIX) and parent.endswith(_PARTS_SUFFIX):
             name = unquote_plus(unquote(parent.removeprefix(_PARTS_PREFIX).removesuffix(_PARTS_SUFFIX)))
+        elif name in files:
+            raise InputError(f"{folder} holds more than one file named '{name}'")
         files[name].append(_GLOB_CHARACTER.sub(r"\\\g<0>", path))
     return dict(sorted(files.items()))
 

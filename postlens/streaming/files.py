@@ -14,9 +14,13 @@ def load_arriving_files(spark: SparkSession, inbox: str, output: str, every: str
     """Keep the tables ``posts``, ``quarantine`` and ``files`` as the batch loader does.
 
     A file, or a folder of parts, must appear in ``inbox`` whole, as it does when it is renamed into place.
+    A name that is already in the ledger is not loaded again, wherever it appears.
     """
 
     def update(commit: Commit, lines: DataFrame) -> None:
-        take_delivery(commit, post_files.parse_records(assemble_records(lines)))
+        records = post_files.parse_records(assemble_records(lines))
+        if "files" in commit:
+            records = records.join(commit.read("files"), "file_name", "left_anti")
+        take_delivery(commit, records)
 
     return start(post_files.scan_lines(spark.readStream, inbox), output, update, every)

@@ -108,7 +108,7 @@ def write_corpus(folder: Path) -> None:
     maker = _Maker()
     train, test = maker.posts(500), maker.posts(150)
     test[5]["image_ids"] = test[6]["image_ids"] = "eclipse_img_1"
-    stop_words = [("the", "en"), ("the", "en"), ("the", "de"), ("of", "en"), ("In ", "de"), ("...", "fr"), ("men", "da")]
+    stop_words = [("the", "en")] * 2 + [("the", "de"), ("of", "en"), ("In ", "de"), ("...", "fr"), ("men", "da")]
     nouns = "shark street city goose glass glasses fireman firemen wolf ax axe axis storm man s leaf leave".split()
     exceptions = [("geese", "goose")] * 2 + [("axes", "axis"), ("axes", "axe"), ("streets", "road"), ("rain", "rain")]
     tables = {

@@ -34,8 +34,9 @@ class Split:
 
 def load(folder: str, recipe: str, features: str = "tfidf") -> tuple[list[str], Split, Split]:
     """The sorted vocabulary and both splits, with features computed by SQL and not by Spark."""
+    trials = sql.statement("trial_features")
     source = {
-        "tfidf": f"SELECT split, row_id, term, weight FROM ({sql.statement('trial_features')}) WHERE trial = '{recipe}'",
+        "tfidf": f"SELECT split, row_id, term, weight FROM ({trials}) WHERE trial = '{recipe}'",
         "words": sql.statement("bag_of_words"),
         "bigrams": sql.statement("char_bigrams"),
     }[features]

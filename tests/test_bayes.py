@@ -20,7 +20,8 @@ TRAIN = [
 
 
 def training_set(spark, examples=TRAIN, kind=TFIDF, max_df_percent=40):
-    return TrainingSet.of(frame(spark, EXAMPLES, examples), frame(spark, "word string", [("the",)]), kind, max_df_percent)
+    stop_terms = frame(spark, "word string", [("the",)])
+    return TrainingSet.of(frame(spark, EXAMPLES, examples), stop_terms, kind, max_df_percent)
 
 
 def predict(spark, model, *texts):

@@ -54,7 +54,7 @@ def test_standard_job(corpus, awkward, store):
     (lenient,) = (row for row in stated(awkward, "binary_report") if row["tally"] == "lenient")
     assert scores.bayes_tally_f1 == pytest.approx(lenient["f1"])
     cells = [n for *_, n in rows(store.read("confusion_matrices"))]
-    assert cells == [scores[f"{model}_{count}"] for model in ("bayes", "logistic") for count in ("tp", "fn", "fp", "tn")]
+    assert cells == [scores[f"{model}_{cell}"] for model in ("bayes", "logistic") for cell in ("tp", "fn", "fp", "tn")]
     for report in ("column_info", "describe_strings", "label_counts", "event_counts", "language_counts", "first_posts"):
         assert_matches_sql(store.read(report), awkward, report)
 
@@ -171,7 +171,8 @@ def test_a_missing_half_written_or_damaged_model_is_refused(spark, corpus, store
 
 def test_a_second_run_replaces_the_holdout_table(spark, corpus, altered, store):
     publish.publish_holdout(corpus, store.root.uri)
-    publish.publish_holdout(Corpus(spark, altered(train_posts=[{"row_id": 5}], test_posts=[{"row_id": 1}])), store.root.uri)
+    smaller = altered(train_posts=[{"row_id": 5}], test_posts=[{"row_id": 1}])
+    publish.publish_holdout(Corpus(spark, smaller), store.root.uri)
     assert [row[:3] for row in rows(store.read("holdout"))] == [("test", 1, 1), ("train", 5, 0)]
     (folder,) = store.snapshot().folders("holdout")
     assert sorted(path.name for path in Path(folder).glob("split=*")) == ["split=test", "split=train"]
@@ -180,5 +181,5 @@ def test_a_second_run_replaces_the_holdout_table(spark, corpus, altered, store):
 def test_input_tables_must_have_their_columns_and_types(spark, altered, store):
     folder = altered()
     pq.write_table(pa.table({"row_id": [1], "post_id": [7e17]}), f"{folder}/test_posts.parquet")
-    with pytest.raises(InputError, match="post_id should be bigint but is double; post_text should be string but is miss"):
+    with pytest.raises(InputError, match="post_id should be bigint but is double; post_text .* is missing"):
         publish.publish_holdout(Corpus(spark, folder), store.root.uri)

@@ -12,7 +12,8 @@ def predictions(spark, pairs):
 
 def test_measures(spark):
     names = ("n_test", *metrics.COUNTS, "accuracy", "accuracy_percent", "precision_fake", "recall_fake", "f1_real")
-    assert_same_rows(rows(metrics.measure(predictions(spark, PAIRS), *names)), [(10, 4, 1, 3, 2, 0.7, 70.0, 0.8, 2 / 3, 2 / 3)])
+    expected = (10, 4, 1, 3, 2, 0.7, 70.0, 0.8, 2 / 3, 2 / 3)
+    assert_same_rows(rows(metrics.measure(predictions(spark, PAIRS), *names)), [expected])
 
 
 def test_stray_labels_count_only_in_the_lenient_tally(spark):

@@ -43,7 +43,8 @@ def test_event_counts(spark, folder):
 
 def test_many_distinct_values_over_many_partitions(spark):
     table = spark.range(0, 1_000_000, 1, 20).select((F.col("id") % 400_000).alias("value"))
-    assert rows(sketches.approx_column_profile(table, ["value"])) == [("value", 10**6, pytest.approx(400_000, rel=0.03))]
+    expected = ("value", 1_000_000, pytest.approx(400_000, rel=0.03))
+    assert rows(sketches.approx_column_profile(table, ["value"])) == [expected]
     assert rows(sketches.approx_column_profile(table.limit(0), ["value"])) == [("value", 0, 0)]
 
 

@@ -24,7 +24,8 @@ def lexicon(spark, stop=("the", "boxes"), nouns=NOUNS, exceptions=(("geese", "go
 
 
 def lemmatized(spark, words, texts, extra=()):
-    return [text for _, text in rows(words.lemmatize(frame(spark, "i int, text string", enumerate(texts)), "text", extra))]
+    table = frame(spark, "i int, text string", enumerate(texts))
+    return [text for _, text in rows(words.lemmatize(table, "text", extra))]
 
 
 def test_lemmatize_keeps_order_and_repeats(spark, either_join):
