@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from postlens import queries
 from postlens.corpus import Corpus
 from postlens.errors import PostlensError
-from postlens.jobs import classify, compare, ingest, profile, publish, serving
+from postlens.jobs import classify, compare, ingest, profile, publish, serving, word_lists
 from postlens.operators.recipes import RECIPES, STANDARD
 from postlens.session import build_session
 from postlens.sources.post_files import write_posts
@@ -30,6 +30,8 @@ _OPTIONS = {
     "recipes": {"choices": RECIPES, "nargs": "+", "default": list(RECIPES)},
     "max-files": {"type": int, "help": "take at most this many files per run or batch"},
     "every": {"help": "keep polling at this interval, such as '1 minute', and do not stop once caught up"},
+    "nouns": {"help": "text file whose lines start with a noun"},
+    "exceptions": {"help": "text file whose lines hold an irregular noun form and its lemmas"},
     "store": {"required": True, "help": "output folder of a job"},
     "table": {"required": True, "help": "name of a table in the store"},
     "name": {"required": True, "choices": queries.catalog(), "metavar": "QUERY", "help": "one of: %(choices)s"},
@@ -84,6 +86,12 @@ def _parser() -> argparse.ArgumentParser:
         purpose = (job.__doc__ or name).splitlines()[0].replace("``", "")
         add(name, purpose, options, lambda run: job(*arguments(run)))
 
+    add_job(
+        "init",
+        word_lists.write_starter_tables,
+        "output nouns exceptions",
+        lambda run: (run.spark, run.output, run.nouns, run.exceptions),
+    )
     for name, job in {
         "standard": classify.run_standard,
         "lowercase": classify.run_lowercase,

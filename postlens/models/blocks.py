@@ -9,6 +9,7 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -70,9 +71,9 @@ class Block:
         return np.bincount(self.columns, self._times_values(per_example, self._rows, power))
 
 
-def packed(value: Any) -> pa.Array:
-    """A one-cell binary column that holds ``value``."""
-    return pa.array([cloudpickle.dumps(value)], pa.binary())
+def packed(*values: Any) -> pa.Array:
+    """A binary column with one cell for each of ``values``."""
+    return pa.array([cloudpickle.dumps(value) for value in values], pa.binary())
 
 
 def unpacked(batches: Iterable[pa.RecordBatch | pa.Table]) -> Iterator[Any]:
@@ -85,16 +86,18 @@ def _pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     if not batches:
         return
     rows = pa.Table.from_batches(batches)
-    firsts = rows.group_by(["draw", "row_id", "sign", "fold"], use_threads=False).aggregate([])
-    intercepts = firsts.append_column("coordinate", pa.repeat(INTERCEPT, len(firsts)))
-    intercepts = intercepts.append_column("value", pa.repeat(1.0, len(firsts))).select(rows.column_names)
-    cells = pa.concat_tables([intercepts.cast(rows.schema), rows.drop_null()])
-    cells = cells.sort_by([("draw", "ascending"), ("row_id", "ascending"), ("coordinate", "ascending")])
-    coordinates, columns = np.unique(cells["coordinate"].to_numpy(), return_inverse=True)
-    row_starts = np.flatnonzero(columns == 0)
-    values = cells["value"].to_numpy() * cells["sign"].to_numpy()
-    folds = cells["fold"].to_numpy()[row_starts]
-    payload = packed((coordinates, row_starts, columns.astype(np.int32), values.astype(np.float32), folds))
+    draws, firsts, example = np.unique(rows["draw"].to_numpy(), return_index=True, return_inverse=True)
+    signs, folds = rows["sign"].to_numpy()[firsts], rows["fold"].to_numpy()[firsts]
+    known = rows["value"].is_valid()
+    cells = rows.select(["coordinate", "value"]).filter(known)
+    # Put in front, each example's intercept stays first under the stable sort.
+    example = np.concatenate([np.arange(len(draws)), example[known.to_numpy()]])
+    used = np.concatenate([np.full(len(draws), INTERCEPT), cells["coordinate"].to_numpy()])
+    values = np.concatenate([np.ones(len(draws), np.float32), cells["value"].to_numpy()]) * signs[example]
+    order = np.argsort(example, kind="stable")
+    coordinates = np.sort(pc.unique(used))
+    columns = pc.index_in(used[order], value_set=pa.array(coordinates)).to_numpy()
+    payload = packed((coordinates, np.flatnonzero(columns == 0), columns, values[order], folds))
     yield pa.record_batch(
         {"block": [TaskContext.get().partitionId()], "n_coordinates": [len(coordinates)], "payload": payload}
     )
@@ -158,10 +161,12 @@ def pack(training: TrainingSet, n_folds: int | None = None) -> Iterator[PackedSe
         ceil(n_values / _MAX_BLOCK_VALUES),
         min(ceil(n_values / _MIN_BLOCK_VALUES), spark.sparkContext.defaultParallelism),
     )
-    sign = F.when(is_real(), 1).otherwise(-1).cast("byte")
-    rows = feature_values(bags, vocabulary, training.kind.weighting, partitions=n_blocks).select(
-        "row_id", "fold", "coordinate", "value", *named(draw=F.hash("row_id", F.lit("draw")), sign=sign)
+    # Hashing one long is a permutation, so the draw identifies an example as well as shuffling it.
+    cell = named(
+        draw=F.xxhash64("row_id"), sign=F.when(is_real(), 1).otherwise(-1).cast("byte"), value=F.expr("float(value)")
     )
+    values = feature_values(bags, vocabulary, training.kind.weighting, partitions=n_blocks)
+    rows = values.select("fold", "coordinate", *cell)
     blocks, seen = materialize_measured(
         rows.mapInArrow(_pack_partition, "block long, n_coordinates long, payload binary"),
         n_uses=F.sum("n_coordinates"),

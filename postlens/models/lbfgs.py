@@ -91,10 +91,6 @@ class Reading:
         products = reports[1:].reshape(2 * n_steps + 1, n_steps + 1)
         return cls(loss + reports[0], reports[0], products[:n_steps], products[n_steps:])
 
-    def is_negligible(self, gain: float, tolerance: float) -> bool:
-        """Whether lowering the objective by ``gain`` is not worth another pass."""
-        return bool(gain <= max(tolerance * self.penalty, _NOISE * self.objective))
-
     def next_step(self) -> tuple[Move, float]:
         """The quasi-Newton step, by the two-loop recursion on coefficients, and the decrease it predicts."""
         cross, inner = self.steps_by_slopes, self.slopes_by_slopes
@@ -118,20 +114,19 @@ def minimize(tolerance: float, max_iterations: int, extrapolate: bool) -> Genera
     It has when the predicted decrease is at most ``tolerance`` times the penalty, which leaves the
     weights with a relative error of about the square root of ``tolerance``.
     """
-    best = yield methodcaller("restart", extrapolate)
-    move, gain = best.next_step()
-    converged = best.is_negligible(gain, tolerance)
+    best = trial = yield methodcaller("restart", extrapolate)
     for _ in range(max_iterations):
-        if converged:
-            break
-        trial = yield move
-        if trial.objective < best.objective:
-            best = trial
+        if trial is best:
             move, gain = best.next_step()
-            converged = best.is_negligible(gain, tolerance)
+            if gain <= tolerance * best.penalty:
+                return True
         else:
             # The lowest point of the parabola through both ends of the step, within safe limits.
             share = float(np.clip(gain / (trial.objective - best.objective + 2 * gain), 0.05, 0.5))
             move, gain = methodcaller("shorten", share), gain * share
-            converged = best.is_negligible(gain, 0)
-    return converged
+        if gain <= _NOISE * best.objective:
+            return True
+        trial = yield move
+        if trial.objective < best.objective:
+            best = trial
+    return False

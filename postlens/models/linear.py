@@ -6,8 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postlens.functions.shapes import named
-from postlens.operators.bags import term_rows
-from postlens.operators.features import Weighting, raw_value
+from postlens.operators.features import Weighting, joined_term_rows, raw_value
 from postlens.plans.lookup import Lookup
 from postlens.schema import FAKE, REAL
 
@@ -33,7 +32,7 @@ def per_example(bags: DataFrame, terms: Lookup, aggregates: dict[str, Column]) -
     With broadcast terms the sums are complete on the map side, so one row per example is shuffled.
     """
     example = [name for name in bags.columns if name != "bag"]
-    return terms.attach(term_rows(bags)).groupBy(*example).agg(*named(**aggregates))
+    return joined_term_rows(bags, terms).groupBy(*example).agg(*named(**aggregates))
 
 
 @dataclass(frozen=True)

@@ -6,11 +6,11 @@ holds a whole model.
 """
 
 import sys
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import closing
 from dataclasses import dataclass
 from math import ceil
-from typing import Any, NamedTuple
+from typing import NamedTuple, Protocol
 
 import numpy as np
 import pyarrow as pa
@@ -25,18 +25,26 @@ from postlens.plans.staging import materialize
 # Tasks receive this module's code with their closure, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Work on a block returns two rows of sums over the block's coordinates and this many totals.
-N_TOTALS = 4
 _WEIGHT_BYTES = 4
 _MAX_SLICE_WEIGHTS = 1 << 20
-# Totals travel through the per-coordinate aggregation as pairs under negative coordinates.
-_TOTAL_COORDINATES = np.arange(-N_TOTALS // 2, 0)
-_SUMS = "coordinate long, sums array<double>"
+# The sums of all blocks are fetched without a shuffle while they take at most this many broadcast limits.
+_DIRECT_FETCH = 3
+_SLICES = "start long, payload binary"
 
-# Makes a model's state for some coordinates, given which of them are terms. A state has
-# ``weights`` and ``absorb(sums) -> report``; the reports of all slices are added up.
-NewState = Callable[[np.ndarray], Any]
-Work = Callable[[Block, np.ndarray], tuple[np.ndarray, np.ndarray]]
+# Given a block and the weights of its coordinates: two rows of sums by coordinate, and a few totals.
+Work = Callable[[Block, np.ndarray], tuple[Sequence[np.ndarray], Sequence[float]]]
+
+
+class State(Protocol):
+    """What a learning algorithm keeps for one model over one slice of the coordinates."""
+
+    weights: np.ndarray
+
+    def __init__(self, is_term: np.ndarray):
+        """Start afresh, knowing which of the coordinates are terms and not the intercept."""
+
+    def absorb(self, sums: np.ndarray) -> np.ndarray:
+        """Take in the sums of a pass. Returns a report, which is added to those of the other slices."""
 
 
 @dataclass(frozen=True)
@@ -44,103 +52,103 @@ class Turn:
     """One model's part in a pass: ``move`` changes its state, then ``work`` runs on every block."""
 
     model: int
-    work: Work
-    move: Callable[[Any], None] | None = None
+    work: Work | None
+    move: Callable[[State], None] | None = None
 
 
 class Outcome(NamedTuple):
-    """The totals of all blocks and the report of the state, for one turn."""
+    """The totals of all blocks and the report of all slices, for one turn."""
 
     totals: np.ndarray
     report: np.ndarray
 
 
-def _moved(states: list, turns: Sequence[Turn]) -> np.ndarray:
+def _moved(states: list[State], turns: Sequence[Turn]) -> np.ndarray:
     for turn in turns:
         if turn.move:
             turn.move(states[turn.model])
     return np.stack([states[turn.model].weights for turn in turns])
 
 
-def _worked(block: Block, weights: np.ndarray, turns: Sequence[Turn]) -> tuple[np.ndarray, np.ndarray]:
-    sums, totals = zip(*(turn.work(block, own) for turn, own in zip(turns, weights, strict=True)), strict=True)
-    return np.array(sums, np.float32), np.array(totals, np.float64)
-
-
-def _list_column(matrix: np.ndarray) -> pa.Array:
-    return pa.ListArray.from_arrays(np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1], matrix.ravel())
-
-
-def _matrix(rows: pa.Table, column: str) -> np.ndarray:
-    """A list column as a matrix with one column per row of ``rows``, in coordinate order."""
-    return rows.sort_by("coordinate")[column].combine_chunks().flatten().to_numpy().reshape(len(rows), -1).T
-
-
-def _as_rows(block: Block, sums: np.ndarray, totals: np.ndarray) -> pa.RecordBatch:
-    both = np.concatenate([totals.reshape(len(totals), 2, -1), sums], axis=2)
-    coordinates = np.concatenate([_TOTAL_COORDINATES, block.coordinates])
-    return pa.record_batch({"coordinate": coordinates, "sums": _list_column(both.reshape(-1, len(coordinates)).T)})
-
+@dataclass(frozen=True)
+class _Slicing:
+    """The coordinates in slices of ``width``, each known by its first coordinate."""
+
+    n_coordinates: int
+    width: int
+
+    @classmethod
+    def across_cores(cls, data: PackedSet, n_models: int) -> "_Slicing":
+        cores = data.blocks.sparkSession.sparkContext.defaultParallelism
+        return cls(data.n_coordinates, ceil(min(_MAX_SLICE_WEIGHTS / n_models, data.n_coordinates / cores)))
+
+    def is_term(self, start: int) -> np.ndarray:
+        return np.arange(start, min(start + self.width, self.n_coordinates)) != INTERCEPT
+
+    def shares(self, block: Block, weights: np.ndarray, turns: Sequence[Turn]) -> pa.RecordBatch:
+        """Run the turns on a block, and cut its results into one share for each slice that it touches."""
+        sums, totals = zip(*(turn.work(block, own) for turn, own in zip(turns, weights, strict=True)), strict=True)
+        numbers, offsets = np.divmod(block.coordinates, self.width)
+        numbers, firsts = np.unique(numbers, return_index=True)
+        pieces = zip(np.split(offsets, firsts[1:]), np.dsplit(np.array(sums, np.float32), firsts[1:]), strict=True)
+        shares = ((own_offsets, np.ascontiguousarray(own_sums), np.array(totals)) for own_offsets, own_sums in pieces)
+        return pa.record_batch({"start": numbers * self.width, "payload": packed(*shares)})
+
+    def add_up(self, start: int, batches: Iterable[pa.RecordBatch | pa.Table]) -> tuple[np.ndarray, np.ndarray]:
+        """Add a stream of one slice's shares. Every block has the intercept, so slice 0 gets all totals."""
+        sums, totals = None, 0
+        for offsets, block_sums, block_totals in unpacked(batches):
+            if sums is None:
+                sums = np.zeros((*block_sums.shape[:2], min(self.width, self.n_coordinates - start)))
+            for row in np.ndindex(sums.shape[:2]):
+                np.add.at(sums[row], offsets, block_sums[row].astype(np.float64))
+            totals += block_totals
+        return sums.astype(np.float32), totals
 
-def _from_rows(rows: pa.Table, has_totals: bool) -> tuple[np.ndarray, np.ndarray]:
-    both = _matrix(rows, "sums").reshape(-1, 2, len(rows))
-    if not has_totals:
-        return both.astype(np.float32), np.zeros((len(both), N_TOTALS))
-    totals, sums = np.split(both, [len(_TOTAL_COORDINATES)], axis=2)
-    return sums.astype(np.float32), totals.reshape(len(both), N_TOTALS)
+    def add_up_by_shuffle(self, shares: DataFrame) -> DataFrame:
+        """One row per slice with the result of :meth:`add_up`."""
 
+        def add(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            start = key[0].as_py()
+            yield pa.record_batch({"start": [start], "payload": packed(self.add_up(start, batches))})
 
-def _sum_by_coordinate(rows: DataFrame, n_turns: int) -> DataFrame:
-    sums = ", ".join(f"sum(sums[{i}])" for i in range(2 * n_turns))
-    return rows.groupBy("coordinate").agg(F.expr(f"array({sums})").alias("sums"))
+        return shares.groupBy("start").applyInArrow(add, _SLICES)
 
 
 class BroadcastWeights:
     """Models small enough for the application to hold."""
 
-    def __init__(self, data: PackedSet, new_state: NewState, n_models: int):
+    def __init__(self, data: PackedSet, state: type[State], n_models: int):
         self._data = data
         self._spark = data.blocks.sparkSession
-        is_term = np.arange(data.n_coordinates) != INTERCEPT
-        self._states = [new_state(is_term) for _ in range(n_models)]
+        self._whole = _Slicing(data.n_coordinates, data.n_coordinates)
+        self._states = [state(self._whole.is_term(0)) for _ in range(n_models)]
 
     def run_pass(self, turns: Sequence[Turn]) -> list[Outcome]:
         """Run one turn of each of some models."""
+        direct = self._data.n_uses * len(turns) * 2 * _WEIGHT_BYTES <= _DIRECT_FETCH * broadcast_limit(self._spark)
+        slicing = self._whole if direct else _Slicing.across_cores(self._data, len(turns))
         weights = self._spark.sparkContext.broadcast(_moved(self._states, turns))
 
-        def results(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Block, np.ndarray, np.ndarray]]:
+        def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for block in blocks_in(batches):
-                yield block, *_worked(block, weights.value.take(block.coordinates, axis=1), turns)
+                yield slicing.shares(block, weights.value.take(block.coordinates, axis=1), turns)
 
-        few = self._data.n_uses * len(turns) * 2 * _WEIGHT_BYTES <= broadcast_limit(self._spark)
+        shares = self._data.blocks.mapInArrow(work, _SLICES)
         try:
-            sums, totals = (self._sum_here if few else self._sum_by_shuffle)(results, len(turns))
+            if direct:
+                sums, totals = slicing.add_up(0, [shares.toArrow()])
+            else:
+                slices = list(unpacked([slicing.add_up_by_shuffle(shares).toArrow().sort_by("start")]))
+                sums, totals = np.dstack([sums for sums, _ in slices]), slices[0][1]
         finally:
             weights.destroy()
         return [Outcome(totals[i], self._states[turn.model].absorb(sums[i])) for i, turn in enumerate(turns)]
 
-    def _sum_here(self, results: Callable, n_turns: int) -> tuple[np.ndarray, np.ndarray]:
-        def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for block, sums, totals in results(batches):
-                yield pa.record_batch({"payload": packed((block.coordinates, sums, totals))})
-
-        sums, totals = np.zeros((n_turns, 2, self._data.n_coordinates), np.float32), np.zeros((n_turns, N_TOTALS))
-        sent = self._data.blocks.mapInArrow(send, "payload binary").toArrow()
-        for coordinates, block_sums, block_totals in unpacked([sent]):
-            for row in np.ndindex(n_turns, 2):
-                # An unpickled array has a dtype object of its own, which add.at handles 30 times slower.
-                np.add.at(sums[row], coordinates, block_sums[row].view(np.float32))
-            totals += block_totals
-        return sums, totals
-
-    def _sum_by_shuffle(self, results: Callable, n_turns: int) -> tuple[np.ndarray, np.ndarray]:
-        rows = self._data.blocks.mapInArrow(lambda batches: (_as_rows(*each) for each in results(batches)), _SUMS)
-        return _from_rows(_sum_by_coordinate(rows, n_turns).toArrow(), has_totals=True)
-
     def weights(self, model: int = 0) -> DataFrame:
         """A model's current ``(coordinate, weight)``."""
         weights = self._states[model].weights
-        starts = np.arange(0, len(weights), _MAX_SLICE_WEIGHTS)
+        starts = np.arange(0, len(weights), _Slicing.across_cores(self._data, 1).width)
         slices = pa.table({"start": starts, "weights": np.split(weights, starts[1:])})
         cells = self._spark.createDataFrame(slices).select("start", F.posexplode("weights").alias("pos", "weight"))
         return cells.select((F.col("start") + F.col("pos")).alias("coordinate"), "weight")
@@ -153,72 +161,70 @@ class BroadcastWeights:
 class SlicedWeights:
     """Models of any size. Their state is a table of slices, checkpointed after each pass."""
 
-    def __init__(self, data: PackedSet, new_state: NewState, n_models: int):
-        spark, n_coordinates = data.blocks.sparkSession, data.n_coordinates
-        width = ceil(min(_MAX_SLICE_WEIGHTS / n_models, n_coordinates / spark.sparkContext.defaultParallelism))
+    def __init__(self, data: PackedSet, state: type[State], n_models: int):
+        slicing = self._slicing = _Slicing.across_cores(data, n_models)
 
         def new_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for start in (start for batch in batches for start in batch["id"].to_pylist()):
-                is_term = np.arange(start, min(start + width, n_coordinates)) != INTERCEPT
-                states = [new_state(is_term) for _ in range(n_models)]
+                states = [state(slicing.is_term(start)) for _ in range(n_models)]
                 yield pa.record_batch({"start": [start], "payload": packed((start, states))})
 
         def list_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for number, block in zip(batch["block"], blocks_in([batch]), strict=True):
                     used = block.coordinates
-                    yield pa.record_batch({"user": pa.repeat(number, len(used)), "coordinate": used})
+                    yield pa.record_batch({"used_by": pa.repeat(number, len(used)), "coordinate": used})
 
-        self._width = width
-        self._slices = spark.range(0, n_coordinates, width).mapInArrow(new_slices, "start long, payload binary")
-        # Cached in the partitioning that each pass needs, so that only weights and sums are shuffled.
+        starts = data.blocks.sparkSession.range(0, data.n_coordinates, slicing.width)
+        self._slices = starts.mapInArrow(new_slices, _SLICES)
+        # Both are cached in the partitioning that each pass needs, so that only weights and sums are shuffled.
         self._blocks = data.blocks.repartition("block").persist()
-        self._uses = data.blocks.mapInArrow(list_uses, "user long, coordinate long").repartition("coordinate").persist()
+        self._uses = data.blocks.mapInArrow(list_uses, "used_by long, coordinate long").repartition("coordinate")
+        self._uses.persist()
 
     def _weights_after(self, turns: Sequence[Turn]) -> DataFrame:
         def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for start, states in unpacked(batches):
-                weights = _moved(states, turns).T
-                yield pa.record_batch({"coordinate": start + np.arange(len(weights)), "weights": _list_column(weights)})
+                weights = pa.FixedSizeListArray.from_arrays(_moved(states, turns).T.ravel(), len(turns))
+                coordinates = start + np.arange(len(weights))
+                yield pa.record_batch({"coordinate": coordinates, "weights": weights.cast(pa.list_(pa.float32()))})
 
         return self._slices.select("payload").mapInArrow(listed, "coordinate long, weights array<float>")
 
     def run_pass(self, turns: Sequence[Turn]) -> list[Outcome]:
         """Run one turn of each of some models."""
+        slicing = self._slicing
 
-        def work(blocks: pa.Table, weights: pa.Table) -> pa.Table:
+        def work(blocks: pa.Table, routed: pa.Table) -> pa.Table:
             (block,) = blocks_in([blocks])
-            return pa.table(_as_rows(block, *_worked(block, _matrix(weights, "weights"), turns)))
+            weights = routed.sort_by("coordinate")["weights"].combine_chunks().flatten().to_numpy()
+            return pa.table(slicing.shares(block, weights.reshape(-1, len(turns)).T, turns))
 
-        def absorb(slices: pa.Table, rows: pa.Table) -> pa.Table:
-            ((start, states),) = unpacked([slices])
+        def absorb(slices: pa.Table, added: pa.Table) -> pa.Table:
+            (start, states), (sums, totals) = unpacked([slices, added])
             _moved(states, turns)
-            sums, totals = _from_rows(rows, has_totals=start == 0)
-            outcomes = [np.append(totals[i], states[turn.model].absorb(sums[i])) for i, turn in enumerate(turns)]
-            return pa.table({"start": [start], "payload": packed((start, states)), "outcomes": [outcomes]})
+            reports = [states[turn.model].absorb(own) for turn, own in zip(turns, sums, strict=True)]
+            figures = [*(totals if start == 0 else np.zeros_like(totals)), *reports]
+            return pa.table({"start": [start], "payload": packed((start, states)), "figures": [figures]})
 
         routed = self._uses.join(self._weights_after(turns).hint("merge"), "coordinate")
-        rows = self._blocks.groupBy("block").cogroup(routed.groupBy("user")).applyInArrow(work, _SUMS)
-        coordinate = F.greatest("coordinate", F.lit(0))
-        sums = _sum_by_coordinate(rows, len(turns)).withColumn("slice", coordinate - coordinate % self._width)
-        self._slices = materialize(
-            self._slices.groupBy("start")
-            .cogroup(sums.groupBy("slice"))
-            .applyInArrow(absorb, "start long, payload binary, outcomes array<array<double>>")
-        )
-        return self._outcomes()
-
-    def _outcomes(self) -> list[Outcome]:
+        shares = self._blocks.groupBy("block").cogroup(routed.groupBy("used_by")).applyInArrow(work, _SLICES)
+        added = slicing.add_up_by_shuffle(shares).withColumnRenamed("start", "added_to")
+        absorbed = self._slices.groupBy("start").cogroup(added.groupBy("added_to"))
+        self._slices = materialize(absorbed.applyInArrow(absorb, f"{_SLICES}, figures array<array<double>>"))
+        figures = self._sum_figures(2 * len(turns))
+        return [Outcome(figures[i], figures[len(turns) + i]) for i in range(len(turns))]
+
+    def _sum_figures(self, n_vectors: int) -> list[np.ndarray]:
         cells = (
-            self._slices.select(F.posexplode("outcomes").alias("turn", "outcome"))
-            .select("turn", F.posexplode("outcome"))
-            .groupBy("turn", "pos")
+            self._slices.select(F.posexplode("figures").alias("number", "vector"))
+            .select("number", F.posexplode("vector"))
+            .groupBy("number", "pos")
             .agg(F.sum("col").alias("total"))
             .toArrow()
-            .sort_by([("turn", "ascending"), ("pos", "ascending")])
+            .sort_by("pos")
         )
-        outcomes = np.split(cells["total"].to_numpy(), np.flatnonzero(cells["pos"].to_numpy() == 0)[1:])
-        return [Outcome(outcome[:N_TOTALS], outcome[N_TOTALS:]) for outcome in outcomes]
+        return [cells["total"].to_numpy()[cells["number"].to_numpy() == number] for number in range(n_vectors)]
 
     def weights(self, model: int = 0) -> DataFrame:
         """A model's current ``(coordinate, weight)``."""
@@ -234,12 +240,7 @@ class SlicedWeights:
 Models = BroadcastWeights | SlicedWeights
 
 
-@contextmanager
-def models_in_training(data: PackedSet, new_state: NewState, n_models: int = 1) -> Iterator[Models]:
-    """``n_models`` fresh models over ``data``, kept wherever their size allows."""
+def models_in_training(data: PackedSet, state: type[State], n_models: int = 1) -> closing[Models]:
+    """``n_models`` fresh models over ``data``, kept wherever their size allows, for use in a ``with``."""
     fits = data.n_coordinates * n_models * _WEIGHT_BYTES <= broadcast_limit(data.blocks.sparkSession)
-    models = (BroadcastWeights if fits else SlicedWeights)(data, new_state, n_models)
-    try:
-        yield models
-    finally:
-        models.close()
+    return closing((BroadcastWeights if fits else SlicedWeights)(data, state, n_models))

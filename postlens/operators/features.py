@@ -18,7 +18,7 @@ from postlens.functions.shapes import bigint, named
 from postlens.operators.bags import term_rows, with_bag
 from postlens.plans.lookup import Lookup
 from postlens.plans.numbering import number_rows
-from postlens.plans.staging import materialize_measured
+from postlens.plans.staging import materialize, materialize_measured
 from postlens.schema import FAKE, LABELS, REAL
 
 
@@ -156,15 +156,23 @@ def without_stop_terms(terms: DataFrame, stop_terms: DataFrame) -> DataFrame:
     return terms.join(stop_terms.select(F.col("word").alias("term")), "term", "left_anti")
 
 
+def joined_term_rows(bags: DataFrame, terms: Lookup) -> DataFrame:
+    """The term rows of ``bags`` with the columns of ``terms``."""
+    if not terms.fits_broadcast and bags.inputFiles():
+        # Such a join reads the bags three times, and these would be prepared from raw text each time.
+        bags = materialize(bags)
+    return terms.attach(term_rows(bags))
+
+
 def term_rows_by_example(
     bags: DataFrame, terms: Lookup, example: Sequence[str], partitions: int | None = None
 ) -> DataFrame:
-    """:func:`term_rows` with the columns of ``terms``, partitioned so that each example stays together."""
+    """:func:`joined_term_rows`, partitioned so that each example stays together."""
     partitioning = [partitions, *example] if partitions else example
     if terms.fits_broadcast:
         # A broadcast join keeps the partitioning, and whole bags are cheaper to move than term rows.
-        return terms.attach(term_rows(bags.repartition(*partitioning)))
-    return terms.attach(term_rows(bags)).repartition(*partitioning)
+        return joined_term_rows(bags.repartition(*partitioning), terms)
+    return joined_term_rows(bags, terms).repartition(*partitioning)
 
 
 def raw_value(weighting: Weighting, idf: str = "idf") -> Column:
@@ -192,7 +200,7 @@ def feature_values(
 
 def term_counts(bags: DataFrame, terms: Lookup) -> DataFrame:
     """One row per example and vocabulary term in it, with its number of occurrences ``n``."""
-    known = terms.select("idf").attach(term_rows(bags)).dropna(subset="idf").drop("idf")
+    known = joined_term_rows(bags, terms.select("idf")).dropna(subset="idf").drop("idf")
     return known.withColumn("n", F.col("n").cast("long"))
 
 
@@ -203,8 +211,7 @@ def vocabulary_coverage(bags: DataFrame, training: TrainingSet, stop_terms: Data
     known, stop = F.col("known"), F.col("stop")
     kinds = {"n_known": known, "n_pruned": ~known & ~stop, "n_unseen": known.isNull()}
     per_example = (
-        Lookup.of(learned.unionByName(listed), ["term"])
-        .attach(term_rows(bags))
+        joined_term_rows(bags, Lookup.of(learned.unionByName(listed), ["term"]))
         .groupBy(by, "row_id")
         .agg(*(F.coalesce(F.sum(F.when(test, F.col("n"))), bigint(0)).alias(name) for name, test in kinds.items()))
     )

@@ -6,7 +6,6 @@ Together with the stop list that gives one table of replacements, whose size doe
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -76,28 +75,31 @@ def token_lemmas(rows: DataFrame, tokens: Column, nouns: DataFrame, exceptions:
 
 @dataclass(frozen=True)
 class Lexicon:
-    """Stop words and lemmas as one lookup of ``(token, lemma)``, in which a stop word's lemma is empty."""
+    """Stop words and lemmas as one lookup of ``(token, lemma)``, in which a stop word's lemma is empty.
+
+    ``shipped`` is its copy on the executors, if it is within the broadcast limit.
+    """
 
     replacements: Lookup
+    shipped: Broadcast | None
 
     @classmethod
     def of(cls, stop_words: DataFrame, nouns: DataFrame, exceptions: DataFrame) -> "Lexicon":
         """Combine the word lists. A stop word is dropped before it could be lemmatised."""
         dropped = stop_words.select(F.col("word").alias("token"), F.lit("").alias("lemma"))
-        return cls(Lookup.of(_shortest(_lemma_candidates(nouns, exceptions).union(dropped)), ["token"]))
-
-    @cached_property
-    def _shipped(self) -> Broadcast:
-        table = self.replacements.table
-        return table.sparkSession.sparkContext.broadcast(table.toArrow().combine_chunks())
+        replacements = Lookup.of(_shortest(_lemma_candidates(nouns, exceptions).union(dropped)), ["token"])
+        if not replacements.fits_broadcast:
+            return cls(replacements, None)
+        context = stop_words.sparkSession.sparkContext
+        return cls(replacements, context.broadcast(replacements.table.toArrow().combine_chunks()))
 
     def lemmatize(self, rows: DataFrame, text: str, extra_stop_words: Sequence[str] = ()) -> DataFrame:
         """Replace column ``text`` by the lemmas of its tokens, without stop words, joined by single spaces.
 
         A null text becomes empty. The other columns must identify a row.
         """
-        if self.replacements.fits_broadcast:
-            return rows.withColumn(text, _lemmatizer(self._shipped, extra_stop_words)(text))
+        if self.shipped:
+            return rows.withColumn(text, _lemmatizer(self.shipped, extra_stop_words)(text))
 
         def rewritten(token: Column) -> Column:
             return F.when(~token.isin("", *extra_stop_words), F.nullif(F.coalesce("lemma", token), F.lit("")))

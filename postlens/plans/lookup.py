@@ -26,7 +26,7 @@ def _row_bytes(table: DataFrame, n_columns: int) -> Column:
 
 @dataclass(frozen=True)
 class Lookup:
-    """A materialized table of measured size, unique on ``keys``, whose other columns are numbers."""
+    """A materialized table of measured size, unique on ``keys``."""
 
     table: DataFrame
     keys: tuple[str, ...]

@@ -1,4 +1,5 @@
 -- uses: all_posts
+-- The patterns are the retweet, modified-tweet and repost markers and tags.
 SELECT *,
        coalesce(post_text, '') AS raw_text,
        regexp_matches(raw_text, '(RT|rt|MT|mt|RP|rp):? @') AS marker_handle,

@@ -1,5 +1,6 @@
 """Paths on whatever file system Spark is configured for: HDFS, an object store or a local disk."""
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -25,9 +26,9 @@ class SharedPath:
         return filesystem.exists(path)
 
     def size(self) -> int:
-        """The length of this file in bytes."""
+        """The bytes in this file, or in all files under this folder."""
         filesystem, path = self._resolve()
-        return filesystem.getFileStatus(path).getLen()
+        return filesystem.getContentSummary(path).getLength()
 
     def names(self) -> list[str]:
         """The sorted names in this folder; none if it does not exist."""
@@ -45,10 +46,10 @@ class SharedPath:
         finally:
             stream.close()
 
-    def create(self, text: str, draft: "SharedPath") -> bool:
-        """Write ``text`` to ``draft``, then rename it here so that it appears whole. False if this exists."""
+    def create(self, text: str) -> bool:
+        """Write a draft and rename it to this file, so that it appears whole. False if the file exists."""
         filesystem, path = self._resolve()
-        _, draft_path = draft._resolve()
+        _, draft_path = SharedPath(self.spark, f"{self.uri}.{uuid.uuid4().hex}.draft")._resolve()
         stream = filesystem.create(draft_path, False)
         try:
             stream.write(bytearray(text.encode()))

@@ -8,21 +8,26 @@ overwritten or deleted. A store expects one writer at a time.
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
 from postlens.errors import StoreError
 from postlens.functions.shapes import stack
 from postlens.plans.concurrency import map_together
 from postlens.sources.filesystem import SharedPath
 
-# A keyed table is written afresh once this many sets of changes lie on top of it.
-MAX_CHANGE_SETS = 8
+# Once a table has more folders than this, its newest ones are merged.
+MAX_FOLDERS = 16
+
+
+def _types(schema: StructType) -> dict[str, DataType]:
+    return {field.name: field.dataType for field in schema}
 
 
 def _match_keys(table: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -54,7 +59,9 @@ class Snapshot:
 
     def read(self, name: str) -> DataFrame:
         """The current rows of a table."""
-        folders = self.folders(name)
+        return self._combine(name, self.folders(name))
+
+    def _combine(self, name: str, folders: Sequence[str]) -> DataFrame:
         keys = self._tables[name]["keys"]
         if not keys or len(folders) == 1:
             return self._scan(name, *folders)
@@ -77,46 +84,49 @@ class Commit(Snapshot):
 
     def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
-        return self._write(name, rows, keep=False, partition_by=partition_by)
+        return self._write(name, rows, after=[], partition_by=partition_by)
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
         """Replace several independent tables at the same time."""
         map_together(self._root.spark, lambda name: self.replace(name, tables[name]), tables)
 
-    def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add ``rows`` to a table, and return the added rows as stored."""
-        return self._write(name, rows, keep=True)
+    def append(self, name: str, rows: DataFrame) -> None:
+        """Add ``rows`` to a table."""
+        self._add(name, rows, keys=[])
 
     def upsert(self, name: str, rows: DataFrame, keys: Sequence[str]) -> None:
         """Insert ``rows``, which are unique on ``keys``, in place of any stored rows with their keys.
 
         Only ``rows`` are written. Null keys match each other.
         """
-        self._write(name, rows, keep=True, keys=keys)
-        if len(self.folders(name)) > 1 + MAX_CHANGE_SETS:
-            self._write(name, self.read(name), keep=False, keys=keys)
+        self._add(name, rows, list(keys))
+
+    def _add(self, name: str, rows: DataFrame, keys: list[str]) -> None:
+        stored = self._tables.get(name)
+        if stored and (_types(StructType.fromJson(stored["schema"])), stored["keys"]) != (_types(rows.schema), keys):
+            raise StoreError(f"the rows added to '{name}' differ from it in columns or keys")
+        self._write(name, rows, after=stored["folders"] if stored else [], keys=keys)
+        if len(self.folders(name)) > MAX_FOLDERS:
+            self._merge_newest(name)
+
+    def _merge_newest(self, name: str) -> None:
+        """Merge from the oldest folder that those after it outweigh, so a large one is rarely rewritten."""
+        folders, stored = self.folders(name), self._tables[name]
+        sizes = [SharedPath(self._root.spark, folder).size() for folder in folders]
+        first = next((i for i, size in enumerate(sizes[:-2]) if size <= sum(sizes[i + 1 :])), -2)
+        self._write(name, self._combine(name, folders[first:]), after=stored["folders"][:first], keys=stored["keys"])
 
     def _write(
-        self, name: str, rows: DataFrame, keep: bool, keys: Sequence[str] = (), partition_by: Sequence[str] = ()
+        self, name: str, rows: DataFrame, after: list[str], keys: Sequence[str] = (), partition_by: Sequence[str] = ()
     ) -> DataFrame:
-        kept = []
-        if keep and name in self:
-            stored = self._tables[name]
-            stored_types = {field.name: field.dataType for field in StructType.fromJson(stored["schema"])}
-            if {field.name: field.dataType for field in rows.schema} != stored_types or [*keys] != stored["keys"]:
-                raise StoreError(f"the rows added to '{name}' differ from it in columns or keys")
-            kept = stored["folders"]
         folder = f"{self.version:06d}-{uuid.uuid4().hex[:12]}"
         location = (self._root / name / folder).uri
         rows.write.partitionBy(*partition_by).parquet(location)
-        self._tables[name] = {"schema": rows.schema.jsonValue(), "keys": [*keys], "folders": [*kept, folder]}
+        self._tables[name] = {"schema": rows.schema.jsonValue(), "keys": [*keys], "folders": [*after, folder]}
         return self._scan(name, location)
 
-    def _publish(self) -> None:
-        manifest = json.dumps({"version": self.version, "tables": self._tables, "notes": self.notes})
-        log = self._root / "_commits"
-        if not (log / f"{self.version:012d}.json").create(manifest, draft=log / f"{uuid.uuid4().hex}.draft"):
-            raise StoreError(f"another writer committed version {self.version} of {self._root.uri} first")
+    def _manifest(self) -> str:
+        return json.dumps({"version": self.version, "tables": self._tables, "notes": self.notes})
 
 
 class Store:
@@ -126,16 +136,22 @@ class Store:
         self.spark = spark
         self.root = SharedPath(spark, location)
 
-    def _manifest(self) -> dict[str, Any]:
-        log = self.root / "_commits"
-        manifests = [name for name in log.names() if name.endswith(".json")]
-        if not manifests:
+    def _manifest_file(self, version: int) -> SharedPath:
+        return self.root / "_commits" / f"{version:012d}.json"
+
+    def _latest_manifest(self) -> dict[str, Any]:
+        """Versions have no gaps, so a search finds the last one without listing a long stream's commits."""
+        missing = 1
+        while self._manifest_file(missing).exists():
+            missing *= 2
+        latest = bisect_left(range(1, missing), True, key=lambda version: not self._manifest_file(version).exists())
+        if not latest:
             return {"version": 0, "tables": {}, "notes": {}}
-        return json.loads((log / manifests[-1]).read_text())
+        return json.loads(self._manifest_file(latest).read_text())
 
     def snapshot(self) -> Snapshot:
         """The latest complete version, which later commits leave untouched."""
-        return Snapshot(self.root, self._manifest())
+        return Snapshot(self.root, self._latest_manifest())
 
     def read(self, name: str) -> DataFrame:
         """The current rows of a table."""
@@ -144,10 +160,11 @@ class Store:
     @contextmanager
     def commit(self) -> Iterator[Commit]:
         """Publish everything written inside the ``with`` block at once, or nothing if the block fails."""
-        manifest = self._manifest()
+        manifest = self._latest_manifest()
         commit = Commit(self.root, manifest | {"version": manifest["version"] + 1})
         yield commit
-        commit._publish()
+        if not self._manifest_file(commit.version).create(commit._manifest()):
+            raise StoreError(f"another writer committed version {commit.version} of {self.root.uri} first")
 
     def superseded_folders(self) -> list[str]:
         """Folders of earlier or failed writes, which a retention policy may clear once no job reads them."""

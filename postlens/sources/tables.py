@@ -2,10 +2,19 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from postlens.errors import InputError
 from postlens.schema import TABLES, conform
+from postlens.sources.filesystem import SharedPath
+
+
+def table_location(folder: str, name: str) -> str:
+    """Where ``folder`` keeps the input table ``name``."""
+    return f"{folder.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read an input table, after checking that it has the declared columns and types."""
-    location = f"{folder.rstrip('/')}/{name}.parquet"
+    location = table_location(folder, name)
+    if not SharedPath(spark, location).exists():
+        raise InputError(f"the input table {location} does not exist")
     return conform(spark.read.parquet(location), TABLES[name], location)

@@ -6,6 +6,7 @@ import pytest
 
 from postlens.cli import main
 from postlens.sources.store import Store
+from postlens.sources.tables import read_table
 from tests.support import assert_matches_sql, assert_same_rows, rows
 
 
@@ -32,6 +33,19 @@ def test_exported_files_can_be_loaded(spark, corpus, awkward, tmp_path):
     assert Store(spark, str(tmp_path / "loaded")).read("posts").count() == corpus.train.count()
 
 
+def test_two_post_files_and_starter_word_lists_are_enough(spark, awkward, tmp_path):
+    lists, posts, nouns, irregular, output = (str(tmp_path / name) for name in ("lists", "posts", "n", "i", "output"))
+    (tmp_path / "n").write_text("  a comment\nshark n 1\n\ngoose\nshark\n")
+    (tmp_path / "i").write_text("geese goose\naxes ax axis\n")
+    assert main(["init", "--output", lists, "--nouns", nouns, "--exceptions", irregular]) == 0
+    assert rows(read_table(spark, lists, "noun_lemmas")) == [("goose",), ("shark",)]
+    assert rows(read_table(spark, lists, "noun_exceptions")) == [("axes", "ax"), ("axes", "axis"), ("geese", "goose")]
+    assert main(["export", "--input", awkward, "--output", posts]) == 0
+    assert main(["light", "--input", lists, "--output", output]) == 1
+    assert main(["light", "--input", lists, "--train-files", posts, "--test-files", posts, "--output", output]) == 0
+    assert Store(spark, output).read("metrics").first().accuracy_percent > 60
+
+
 def test_a_query_is_printed(spark, awkward, capsys):
     assert main(["query", "--name", "table_shapes", "--input", awkward]) == 0
     assert "n_nulls" in capsys.readouterr().out

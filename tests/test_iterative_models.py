@@ -112,7 +112,7 @@ def test_mixing_blocks_keeps_passive_aggressive_accurate(blocks):
     assert accuracy(fit_passive_aggressive_packed(blocks)) >= accuracy(hinge.fit_hinge_packed(blocks)) - 0.05
 
 
-@pytest.mark.parametrize(("limit", "placement"), [(100_000, passes.BroadcastWeights), (10_000, passes.SlicedWeights)])
+@pytest.mark.parametrize(("limit", "placement"), [(75_000, passes.BroadcastWeights), (10_000, passes.SlicedWeights)])
 def test_results_do_not_depend_on_where_the_weights_live(blocks, set_conf, limit, placement):
     def train():
         paths = [[Stage(c, 1e-3, held_out=fold) for c in (0.01, 0.03, 0.1)[: 3 - 2 * fold]] for fold in (0, 1)]
@@ -122,7 +122,7 @@ def test_results_do_not_depend_on_where_the_weights_live(blocks, set_conf, limit
     expected_totals, expected_weights = train()
     set_conf(BROADCAST_LIMIT_SETTING, limit)
     with passes.models_in_training(blocks, lbfgs.Iterate, n_models=2) as models:
-        assert isinstance(models, placement) and blocks.n_uses * 8 > limit
+        assert isinstance(models, placement) and blocks.n_uses * 16 > 3 * limit
     totals, weights = train()
     assert totals == pytest.approx(expected_totals, rel=1e-5)
     assert_same_rows(weights, expected_weights, tolerance=1e-5)

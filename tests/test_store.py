@@ -35,7 +35,7 @@ def test_replace_supersedes_and_append_adds(store, pairs):
 
 
 def test_upserts_keep_one_row_per_key_through_compaction(store, pairs, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_CHANGE_SETS", 2)
+    monkeypatch.setattr(store_module, "MAX_FOLDERS", 3)
     expected = {}
     for value, keys in enumerate([("a", "b", None), ("b", "c"), (None, "b"), (), ("a", "")]):
         expected |= dict.fromkeys(keys, value)
@@ -47,6 +47,17 @@ def test_upserts_keep_one_row_per_key_through_compaction(store, pairs, monkeypat
     assert rows(store.snapshot().rows_for("table", pairs((None, 0), ("c", 0), ("x", 0)))) == [(None, 2), ("c", 1)]
 
 
+def test_small_appends_are_merged_without_rewriting_a_large_table(spark, store, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_FOLDERS", 3)
+    oldest = set()
+    for size in (100_000, 1, 1, 1, 1, 1):
+        with store.commit() as commit:
+            commit.append("log", spark.range(size))
+        oldest.add(commit.folders("log")[0])
+    assert len(oldest) == 1 and len(commit.folders("log")) <= 3
+    assert (store.snapshot().version, store.read("log").count()) == (6, 100_005)
+
+
 def test_a_failed_commit_changes_nothing(store, pairs):
     with store.commit() as commit:
         commit.replace("table", pairs(("a", 1)))
