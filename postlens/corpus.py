@@ -106,10 +106,10 @@ class Corpus:
 
         The recipe's limit on common terms applies to TF-IDF features; plain counts are not pruned.
         """
-        examples, stop_terms = together(
+        prepared, stop_terms = together(
             self.spark,
             lambda: self.training_examples(recipe) if examples is None else examples,
             lambda: self.table("term_stop_words") if kind.uses_stop_terms else None,
         )
         limit = recipe.max_df_percent if kind.weighting is Weighting.TFIDF else 100
-        return TrainingSet.of(examples, stop_terms, kind, limit)
+        return TrainingSet.of(prepared, stop_terms, kind, limit)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from postlens.corpus import Corpus
 from postlens.functions.shapes import bigint, named, stack
 from postlens.jobs.profile import write_profile, write_reports
+from postlens.jobs.publish import publishing
 from postlens.models import bayes, hinge, logistic
 from postlens.operators import duplicates, language, metrics
 from postlens.operators.features import TrainingSet
@@ -19,7 +20,7 @@ from postlens.operators.recipes import LIGHT, LOWERCASE, NO_REPOSTS, STANDARD, R
 from postlens.plans.concurrency import together
 from postlens.plans.staging import materialize
 from postlens.schema import TRAIN
-from postlens.sources.store import Commit, Store
+from postlens.sources.store import Commit
 
 
 def _sizes(training: TrainingSet) -> list[Column]:
@@ -71,7 +72,7 @@ def _bayes_against_logistic(
 def run_standard(corpus: Corpus, output: str, n_folds: int = 20, max_iterations: int = 7_500) -> DataFrame:
     """Profile, clean fully, deduplicate, then measure Naive Bayes and cross-validated logistic regression."""
     reported = (*metrics.COUNTS, "accuracy", "f1_fake", "f1_real", "tally_f1")
-    with Store(corpus.spark, output).commit() as commit:
+    with publishing(corpus, output) as commit:
         scores, _ = together(
             corpus.spark,
             lambda: _bayes_against_logistic(corpus, commit, STANDARD, n_folds, max_iterations, reported),
@@ -84,7 +85,7 @@ def run_lowercase(corpus: Corpus, output: str, n_folds: int = 5, max_iterations:
     """Profile, lower-case, drop posts that differ only in links, then measure the same two classifiers."""
     reported = (*metrics.COUNTS, "accuracy", "f1_real")
     histogram = duplicates.duplicate_histogram(duplicates.with_bare_text(corpus.train), "bare_text")
-    with Store(corpus.spark, output).commit() as commit:
+    with publishing(corpus, output) as commit:
         scores, *_ = together(
             corpus.spark,
             lambda: _bayes_against_logistic(corpus, commit, LOWERCASE, n_folds, max_iterations, reported),
@@ -114,7 +115,7 @@ def run_no_reposts(corpus: Corpus, output: str) -> DataFrame:
         leading = [*_sizes(training), "n_test", F.lit(objective).alias("objective")]
         return commit.replace("metrics", scores.select(*leading, *scores.columns[1:]))
 
-    with Store(corpus.spark, output).commit() as commit:
+    with publishing(corpus, output) as commit:
         scores, *_ = together(
             corpus.spark,
             lambda: classify(commit),
@@ -129,6 +130,5 @@ def run_light(corpus: Corpus, output: str) -> DataFrame:
     training = corpus.training_set(LIGHT)
     predictions = bayes.fit_multinomial(training).predict(corpus.test_bags(LIGHT))
     scores = metrics.measure(predictions, "n_test", *metrics.COUNTS, "accuracy_percent", "f1_fake")
-    with Store(corpus.spark, output).commit() as commit:
-        write_reports(corpus, commit, names=())
+    with publishing(corpus, output) as commit:
         return commit.replace("metrics", scores.select(*_sizes(training), "*"))

@@ -114,9 +114,8 @@ def upsert_posts(spark: SparkSession, inbox: str, output: str, max_files: int |
     """
 
     def upsert(commit: Commit, posts: DataFrame) -> None:
-        identified = posts.dropna(subset="post_id")
-        delivered = keep_last(identified, ["post_id"], ["file_name", "record_no"])
-        stored = commit.rows_for("current_posts", identified).select("post_id", F.struct(*POST_COLUMNS).alias("_old"))
+        delivered = materialize(keep_last(posts.dropna(subset="post_id"), ["post_id"], ["file_name", "record_no"]))
+        stored = commit.rows_for("current_posts", delivered).select("post_id", F.struct(*POST_COLUMNS).alias("_old"))
         status = F.when(F.col("_old").isNull(), "inserted").otherwise("updated").alias("status")
         differs = ~F.col("_old").eqNullSafe(F.struct(*POST_COLUMNS))
         changed = materialize(delivered.join(stored, "post_id", "left").where(differs).select(*POST_COLUMNS, status))

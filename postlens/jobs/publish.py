@@ -1,19 +1,34 @@
-"""Jobs that publish one intermediate table for other teams and models to share."""
+"""Publishing results, and jobs that publish one intermediate table for other teams and models to share."""
+
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 
 from postlens.corpus import Corpus
+from postlens.functions.shapes import stack
 from postlens.models import bayes
 from postlens.operators.features import Weighting, feature_values
 from postlens.operators.holdout import holdout, labelled_holdout
 from postlens.operators.recipes import STANDARD, Recipe
 from postlens.plans.lookup import Lookup
-from postlens.sources.store import Store
+from postlens.sources import post_files
+from postlens.sources.store import Commit, Store
+
+
+@contextmanager
+def publishing(corpus: Corpus, output: str) -> Iterator[Commit]:
+    """A commit to the store at ``output``. If posts come from files, it includes their ``quarantine``."""
+    with Store(corpus.spark, output).commit() as commit:
+        if corpus.file_records:
+            rejected = {split: post_files.rejected(records) for split, records in corpus.file_records.items()}
+            commit.replace("quarantine", stack("split", rejected))
+        yield commit
 
 
 def publish_holdout(corpus: Corpus, output: str) -> DataFrame:
     """Publish both post sets as the table ``holdout``, with a folder per split, in place of any earlier one."""
-    with Store(corpus.spark, output).commit() as commit:
+    with publishing(corpus, output) as commit:
         return commit.replace("holdout", labelled_holdout(corpus.posts), partition_by=["split"])
 
 
@@ -24,12 +39,12 @@ def publish_features(corpus: Corpus, output: str, recipe: Recipe = STANDARD) ->
     bags = holdout(training.bags, corpus.test_bags(recipe)).drop("label")
     values = feature_values(bags, vocabulary, Weighting.TFIDF, example=["row_id", "split"]).dropna(subset="value")
     features = values.select("split", "row_id", "term", "term_id", "value").withColumnRenamed("value", "weight")
-    with Store(corpus.spark, output).commit() as commit:
+    with publishing(corpus, output) as commit:
         return commit.replace("features", features)
 
 
 def publish_bayes_model(corpus: Corpus, output: str, recipe: Recipe = STANDARD) -> DataFrame:
     """Publish the parameters of the recipe's multinomial Naive Bayes ``model``."""
     model = bayes.fit_multinomial(corpus.training_set(recipe))
-    with Store(corpus.spark, output).commit() as commit:
+    with publishing(corpus, output) as commit:
         return commit.replace("model", bayes.multinomial_parameters(model))

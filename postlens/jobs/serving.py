@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from postlens.corpus import Corpus
 from postlens.errors import StoreError
+from postlens.jobs.publish import publishing
 from postlens.models import bayes
 from postlens.models.linear import LinearModel
 from postlens.operators.features import Weighting, to_bags
@@ -20,7 +21,7 @@ from postlens.sources.store import Snapshot, Store
 
 def train_and_save(corpus: Corpus, model_folder: str, recipe: Recipe = STANDARD) -> None:
     """Fit multinomial Naive Bayes and save vocabulary, model, word lists and settings in one commit."""
-    with Store(corpus.spark, model_folder).commit() as commit:
+    with publishing(corpus, model_folder) as commit:
 
         def save_model() -> None:
             training = corpus.training_set(recipe)

@@ -1,6 +1,7 @@
 """Training examples packed into cached sparse blocks, for classifiers that need many passes over them."""
 
-import sys
+from __future__ import annotations
+
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -21,10 +22,10 @@ from postlens.operators.features import TrainingSet, feature_values
 from postlens.operators.holdout import stratified_folds
 from postlens.plans.concurrency import together
 from postlens.plans.lookup import Lookup
+from postlens.plans.shipping import ship_with_tasks
 from postlens.plans.staging import materialize_measured
 
-# Tasks receive this module's code with their closure, so executors need no copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_tasks(__name__)
 
 # Weights are addressed by coordinate: the intercept comes first and the terms follow it.
 INTERCEPT = 0

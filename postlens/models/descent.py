@@ -4,22 +4,22 @@ Logistic regression and the smoothed hinge loss are both of this form. Each mode
 stages and starts each from the end of the last, which takes far fewer passes than separate fits.
 """
 
+from __future__ import annotations
+
 import logging
-import sys
 from collections.abc import Generator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
-from pyspark import cloudpickle
 
 from postlens.models import lbfgs
 from postlens.models.blocks import Block, PackedSet
 from postlens.models.linear import LinearModel
 from postlens.models.passes import Models, Outcome, Turn, models_in_training
+from postlens.plans.shipping import ship_with_tasks
 
-# Tasks receive this module's code with their closure, so executors need no copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_tasks(__name__)
 
 logger = logging.getLogger(__name__)
 

@@ -6,17 +6,18 @@ This is the vector-free form (Chen, Wang and Zhou, "Large-scale L-BFGS using Map
 preconditioner, which matters for text: term frequencies span orders of magnitude.
 """
 
-import sys
+from __future__ import annotations
+
 from collections.abc import Callable, Generator
 from dataclasses import dataclass
 from math import isqrt
 from operator import methodcaller
 
 import numpy as np
-from pyspark import cloudpickle
 
-# Tasks receive this module's code with their closure, so executors need no copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from postlens.plans.shipping import ship_with_tasks
+
+ship_with_tasks(__name__)
 
 HISTORY = 5
 _MIN_CURVATURE = 1e-12
@@ -85,7 +86,7 @@ class Reading:
     slopes_by_slopes: np.ndarray
 
     @classmethod
-    def of(cls, loss: float, reports: np.ndarray) -> "Reading":
+    def of(cls, loss: float, reports: np.ndarray) -> Reading:
         """Combine the total loss with the sum of what :meth:`Iterate.absorb` returned for each slice."""
         n_steps = isqrt((len(reports) - 1) // 2)
         products = reports[1:].reshape(2 * n_steps + 1, n_steps + 1)

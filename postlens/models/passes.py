@@ -5,7 +5,8 @@ table of slices; each block is then joined with just the weights that it uses, a
 holds a whole model.
 """
 
-import sys
+from __future__ import annotations
+
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import closing
 from dataclasses import dataclass
@@ -14,16 +15,15 @@ from typing import NamedTuple, Protocol
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postlens.models.blocks import INTERCEPT, Block, PackedSet, blocks_in, packed, unpacked
 from postlens.plans.lookup import broadcast_limit
+from postlens.plans.shipping import ship_with_tasks
 from postlens.plans.staging import materialize
 
-# Tasks receive this module's code with their closure, so executors need no copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_tasks(__name__)
 
 _WEIGHT_BYTES = 4
 _MAX_SLICE_WEIGHTS = 1 << 20
@@ -78,7 +78,7 @@ class _Slicing:
     width: int
 
     @classmethod
-    def across_cores(cls, data: PackedSet, n_models: int) -> "_Slicing":
+    def across_cores(cls, data: PackedSet, n_models: int) -> _Slicing:
         cores = data.blocks.sparkSession.sparkContext.defaultParallelism
         return cls(data.n_coordinates, ceil(min(_MAX_SLICE_WEIGHTS / n_models, data.n_coordinates / cores)))
 
@@ -94,16 +94,18 @@ class _Slicing:
         shares = ((own_offsets, np.ascontiguousarray(own_sums), np.array(totals)) for own_offsets, own_sums in pieces)
         return pa.record_batch({"start": numbers * self.width, "payload": packed(*shares)})
 
-    def add_up(self, start: int, batches: Iterable[pa.RecordBatch | pa.Table]) -> tuple[np.ndarray, np.ndarray]:
+    def add_up(
+        self, start: int, batches: Iterable[pa.RecordBatch | pa.Table], precision: type = np.float64
+    ) -> tuple[np.ndarray, np.ndarray]:
         """Add a stream of one slice's shares. Every block has the intercept, so slice 0 gets all totals."""
         sums, totals = None, 0
         for offsets, block_sums, block_totals in unpacked(batches):
             if sums is None:
-                sums = np.zeros((*block_sums.shape[:2], min(self.width, self.n_coordinates - start)))
+                sums = np.zeros((*block_sums.shape[:2], min(self.width, self.n_coordinates - start)), precision)
             for row in np.ndindex(sums.shape[:2]):
-                np.add.at(sums[row], offsets, block_sums[row].astype(np.float64))
+                np.add.at(sums[row], offsets, block_sums[row].astype(precision))
             totals += block_totals
-        return sums.astype(np.float32), totals
+        return sums.astype(np.float32, copy=False), totals
 
     def add_up_by_shuffle(self, shares: DataFrame) -> DataFrame:
         """One row per slice with the result of :meth:`add_up`."""
@@ -137,7 +139,7 @@ class BroadcastWeights:
         shares = self._data.blocks.mapInArrow(work, _SLICES)
         try:
             if direct:
-                sums, totals = slicing.add_up(0, [shares.toArrow()])
+                sums, totals = slicing.add_up(0, [shares.toArrow()], np.float32)
             else:
                 slices = list(unpacked([slicing.add_up_by_shuffle(shares).toArrow().sort_by("start")]))
                 sums, totals = np.dstack([sums for sums, _ in slices]), slices[0][1]

@@ -1,7 +1,6 @@
 """Backfills: each replays a whole input table through a streaming job and returns the final table."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from postlens.corpus import Corpus
 from postlens.jobs.ingest import load_files
@@ -9,10 +8,9 @@ from postlens.jobs.serving import SavedModel, train_and_save
 from postlens.operators.recipes import LIGHT
 from postlens.plans.concurrency import together
 from postlens.plans.staging import scratch_folder
-from postlens.sources.post_files import restore_files
 from postlens.sources.store import Store
 from postlens.streaming import feed, files, training
-from postlens.streaming.sources import replay
+from postlens.streaming.sources import replay, replay_files
 
 
 def _feed(corpus: Corpus) -> DataFrame:
@@ -28,12 +26,10 @@ def _feed_and_frozen_model(corpus: Corpus) -> list:
     return together(corpus.spark, lambda: _feed(corpus), frozen_model)
 
 
-def stream_load_files(spark: SparkSession, folder: str, n_deliveries: int = 2) -> DataFrame:
+def stream_load_files(spark: SparkSession, folder: str) -> DataFrame:
     """Record counts per file after all archived files arrived, in deliveries that each resume the stream."""
-    lines = Corpus(spark, folder).table("post_lines")
-    inbox, output = scratch_folder(spark, "inbox"), scratch_folder(spark, "loaded")
-    for delivery in range(n_deliveries):
-        restore_files(lines.where(F.pmod(F.crc32("file_name"), n_deliveries) == delivery), inbox)
+    output = scratch_folder(spark, "loaded")
+    for inbox in replay_files(Corpus(spark, folder).table("post_lines")):
         files.load_arriving_files(spark, inbox, output).awaitTermination()
     stored = Store(spark, output).snapshot()
     # A stream that saw no file has run no batch; the batch loader then creates the empty tables.

@@ -37,6 +37,11 @@ class SharedPath:
             return []
         return sorted(status.getPath().getName() for status in filesystem.listStatus(path))
 
+    def make_folder(self) -> None:
+        """Create this folder if it does not exist."""
+        filesystem, path = self._resolve()
+        filesystem.mkdirs(path)
+
     def read_text(self) -> str:
         """The content of this small UTF-8 file."""
         filesystem, path = self._resolve()
@@ -56,3 +61,9 @@ class SharedPath:
         finally:
             stream.close()
         return not filesystem.exists(path) and filesystem.rename(draft_path, path)
+
+    def move_to(self, target: "SharedPath") -> None:
+        """Rename this file or folder to ``target``, which must not exist yet."""
+        (filesystem, path), (_, target_path) = self._resolve(), target._resolve()
+        if filesystem.exists(target_path) or not filesystem.rename(path, target_path):
+            raise OSError(f"could not move {self.uri} to {target.uri}")

@@ -24,8 +24,16 @@ from postlens.plans.staging import materialize
 from postlens.schema import POST_COLUMNS, POST_RECORD
 from postlens.sources.records import ENDS_IN_QUOTES, FIELD, QUOTED_BODY, assemble_records
 
-# The header of a post file, field by field in the order of POST_RECORD.
-HEADER = ("tweetId", "tweetText", "userId", "imageId(s)", "username", "timestamp", "label")
+# The columns of a post file's header, in order, each with its name in the tables.
+HEADER = {
+    "tweetId": "post_id",
+    "tweetText": "post_text",
+    "userId": "user_id",
+    "imageId(s)": "image_ids",
+    "username": "username",
+    "timestamp": "posted_at",
+    "label": "label",
+}
 
 # Spark pads part numbers to five digits, so more parts than this would not sort in order.
 _MAX_ORDERED_PARTS = 100_000
@@ -147,8 +155,7 @@ def _in_ordered_parts(table: DataFrame, *order: str) -> DataFrame:
 
 def write_posts(posts: DataFrame, folder: str) -> None:
     """Write posts to a new folder as post files whose names sort in ``row_id`` order."""
-    fields = _in_ordered_parts(posts, "row_id").select(*POST_COLUMNS)
-    fields.withColumnsRenamed(dict(zip(POST_COLUMNS, HEADER, strict=True))).write.csv(
+    _in_ordered_parts(posts, "row_id").select(*HEADER.values()).toDF(*HEADER).write.csv(
         folder,
         header=True,
         sep="\t",

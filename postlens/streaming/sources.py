@@ -1,9 +1,13 @@
-"""Streams over folders of Parquet files, live or replayed from a table."""
+"""Streams over folders of files, live or replayed from a table."""
+
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
 from postlens.plans.staging import scratch_folder
 from postlens.schema import TABLES
+from postlens.sources.filesystem import SharedPath
+from postlens.sources.post_files import restore_files
 
 
 def watch(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
@@ -21,3 +25,16 @@ def replay(rows: DataFrame, table: str, n_batches: int = 3) -> DataFrame:
     folder, files_per_batch = scratch_folder(spark, "replay"), spark.sparkContext.defaultParallelism
     rows.repartition(n_batches * files_per_batch).write.parquet(folder)
     return watch(spark, folder, table, files_per_batch)
+
+
+def replay_files(post_lines: DataFrame, n_deliveries: int = 3) -> Iterator[str]:
+    """Move all archived post files into a new inbox, a share at a time, and yield the inbox after each."""
+    spark = post_lines.sparkSession
+    restored, inbox = (SharedPath(spark, scratch_folder(spark, purpose)) for purpose in ("restored", "inbox"))
+    restore_files(post_lines, restored.uri)
+    inbox.make_folder()
+    names = restored.names()
+    for delivery in range(n_deliveries):
+        for name in names[delivery::n_deliveries]:
+            (restored / name).move_to(inbox / name)
+        yield inbox.uri

@@ -3,6 +3,7 @@
 import os
 import shutil
 from collections.abc import Callable, Iterator
+from contextlib import chdir
 from pathlib import Path
 
 import pytest
@@ -22,17 +23,19 @@ settings.load_profile("spark")
 
 
 @pytest.fixture(scope="session")
-def spark() -> Iterator[SparkSession]:
-    session = build_session(
-        {
-            "spark.master": "local[*]",
-            "spark.sql.shuffle.partitions": "8",
-            "spark.driver.memory": "4g",
-            "spark.ui.showConsoleProgress": "false",
-            # The test feed spans this zone's switch to summer time, which must not affect any result.
-            "spark.sql.session.timeZone": "America/New_York",
-        }
-    )
+def spark(tmp_path_factory) -> Iterator[SparkSession]:
+    overrides = {
+        # A second attempt per task lets tests lose one, as the loss of an executor would.
+        "spark.master": "local[*,2]",
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "4g",
+        "spark.ui.showConsoleProgress": "false",
+        # The test feed spans this zone's switch to summer time, which must not affect any result.
+        "spark.sql.session.timeZone": "America/New_York",
+    }
+    # Started in an empty folder, Python workers cannot import the package, just as on a cluster.
+    with chdir(tmp_path_factory.mktemp("spark")):
+        session = build_session(overrides)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

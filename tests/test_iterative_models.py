@@ -60,6 +60,11 @@ def test_cross_validation_skips_empty_folds(spark):
         logistic.cross_validate(tiny_training_set(spark, ("aa", "fake"), ("bb", "real")), n_folds=5)
 
 
+def test_cross_validation_copes_with_a_fold_that_takes_a_whole_label(spark):
+    training = tiny_training_set(spark, *[("aa", "fake")] * 4, ("bb", "real"))
+    assert logistic.cross_validate(training, n_folds=2, cs=[1]).mean_accuracy == {1.0: pytest.approx(5 / 6)}
+
+
 def test_a_tie_goes_to_the_smallest_c():
     assert logistic.Search({0.1: 0.5, 1.0: 0.8, 10.0: 0.8}).best_c == 1.0
 

@@ -4,6 +4,7 @@ import random
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from postlens.errors import InputError
@@ -74,6 +75,17 @@ def test_materialize_writes_to_the_shared_folder(spark):
     assert stored.count() == 5
 
 
+def test_measures_and_numbers_survive_lost_tasks(spark):
+    def lose_each_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("lost")
+
+    flaky = spark.range(0, 3_000, 3, 4).mapInArrow(lose_each_first_attempt, "id long")
+    assert staging.materialize_measured(flaky, n=F.count("*"))[1] == {"n": 1_000}
+    assert rows(numbering.number_rows(flaky, ["id"], "n")) == [(3 * n, n) for n in range(1_000)]
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(InputError, match="spark.checkpoint.dir"):
