@@ -16,7 +16,7 @@ from postlens.functions.tokens import letter_runs, word_grams
 from postlens.operators.holdout import stratified_folds
 from postlens.plans.lookup import Lookup
 from postlens.plans.numbering import rank_counts
-from postlens.plans.staging import across_cores, materialize, spread
+from postlens.plans.staging import materialize, shuffle_width, spread
 
 UNKNOWN = "N/A"
 
@@ -32,7 +32,8 @@ def _usable(samples: DataFrame) -> DataFrame:
 
 def _with_grams(words: DataFrame) -> DataFrame:
     # Spark sizes tasks by bytes, but these few bytes turn into twenty times as many rows.
-    return across_cores(words, "_word").withColumn("gram", F.explode(word_grams("_word")))
+    shared_out = words.repartition(shuffle_width(words.sparkSession), "_word")
+    return shared_out.withColumn("gram", F.explode(word_grams("_word")))
 
 
 def _gram_counts(samples: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -64,8 +64,6 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(tasks) if tasks > max(1, size // _SMALLEST_SCAN_SPLIT) else scan
 
 
-def across_cores(table: DataFrame, key: str) -> DataFrame:
-    """``table`` partitioned by an evenly spread ``key``, with work for every core however small it is."""
-    spark = table.sparkSession
-    partitions = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return table.repartition(partitions, key)
+def shuffle_width(spark: SparkSession) -> int:
+    """The partitions for a shuffle that Spark will not resize: as configured, and at least one per core."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions", "1")))

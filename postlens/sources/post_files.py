@@ -20,7 +20,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from postlens.errors import InputError
 from postlens.plans.numbering import number_rows
-from postlens.plans.staging import materialize
+from postlens.plans.staging import materialize, shuffle_width
 from postlens.schema import POST_COLUMNS, POST_RECORD
 from postlens.sources.records import ENDS_IN_QUOTES, FIELD, QUOTED_BODY, assemble_records
 
@@ -149,7 +149,7 @@ def in_file_order(records: DataFrame, number: str = "row_id") -> DataFrame:
 
 
 def _in_ordered_parts(table: DataFrame, *order: str) -> DataFrame:
-    parts = min(int(table.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MAX_ORDERED_PARTS)
+    parts = min(shuffle_width(table.sparkSession), _MAX_ORDERED_PARTS)
     return table.repartitionByRange(parts, *order).sortWithinPartitions(*order)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from postlens.plans.staging import materialize
+from postlens.plans.staging import materialize, shuffle_width
 from postlens.sources.store import Commit, Store
 
 # State that is never forgotten must not live on the heap, nor be uploaded whole with every batch.
@@ -23,9 +23,10 @@ _STATE_DEFAULTS = {
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """Fill in unset state settings while a query starts; it keeps its own copy of them."""
-    unset = [key for key in _STATE_DEFAULTS if spark.conf.get(key, None) is None]
+    defaults = _STATE_DEFAULTS | {"spark.sql.shuffle.partitions": shuffle_width(spark)}
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
     for key in unset:
-        spark.conf.set(key, _STATE_DEFAULTS[key])
+        spark.conf.set(key, defaults[key])
     try:
         yield
     finally:
