@@ -30,15 +30,20 @@ def _usable(samples: DataFrame) -> DataFrame:
     return spread(samples).dropna(subset=["lang", "sample_text"])
 
 
-def _with_grams(words: DataFrame) -> DataFrame:
+def _keyed(words: DataFrame) -> DataFrame:
+    """Add a short ``_key`` for ``_word``. Grouping a long word's grams by the word itself would be quadratic."""
+    return words.withColumn("_key", F.expr("if(octet_length(_word) <= 64, _word, '#' || sha2(_word, 256))"))
+
+
+def _with_grams(words: DataFrame, key: str) -> DataFrame:
     # Spark sizes tasks by bytes, but these few bytes turn into twenty times as many rows.
-    shared_out = words.repartition(shuffle_width(words.sparkSession), "_word")
+    shared_out = words.repartition(shuffle_width(words.sparkSession), key)
     return shared_out.withColumn("gram", F.explode(word_grams("_word")))
 
 
 def _gram_counts(samples: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     words = samples.select(*by, "lang", F.explode(letter_runs("sample_text")).alias("_word"))
-    grams = _with_grams(words.groupBy(*by, "lang", "_word").count())
+    grams = _with_grams(words.groupBy(*by, "lang", "_word").count(), "_word")
     return grams.groupBy(*by, "lang", "gram").agg(F.sum("count").alias("n"))
 
 
@@ -108,9 +113,10 @@ class LanguageDetector:
         sums = [F.sum(score).alias(score) for score in scores]
         texts = materialize(spread(rows).select(*others, letter_runs(strip_links(text)).alias("_words")))
         uses = texts.select(*others, F.explode_outer("_words").alias("_word"))
-        grams = _with_grams(uses.select(*by, "_word").dropna().distinct())
-        words = Lookup.of(self.log_probs.attach(grams).groupBy(*by, "_word").agg(*sums), [*by, "_word"])
-        scored = words.attach(uses).groupBy(*others).agg(*sums).withColumn("_best", F.array_max(F.array(*scores)))
+        grams = _with_grams(_keyed(uses.select(*by, "_word").dropna().distinct()), "_key")
+        words = Lookup.of(self.log_probs.attach(grams).groupBy(*by, "_key").agg(*sums), [*by, "_key"])
+        totals = words.attach(_keyed(uses)).groupBy(*others).agg(*sums)
+        scored = totals.withColumn("_best", F.array_max(F.array(*scores)))
         winners = [
             F.when(F.col("_best") - F.col(score) <= _TIE, lang)
             for score, lang in zip(scores, self.languages, strict=True)

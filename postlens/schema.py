@@ -1,6 +1,7 @@
 """Declared schemas of the input tables, and the label and split values that all jobs share."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, LongType, StringType, StructField, StructType, TimestampNTZType
 
 from postlens.errors import InputError
@@ -49,8 +50,17 @@ TABLES = {
 }
 
 
+def _in_utc(name: str) -> Column:
+    return F.timestamp_add("MICROSECOND", F.unix_micros(name), F.expr("TIMESTAMP_NTZ '1970-01-01'"))
+
+
 def conform(table: DataFrame, schema: StructType, name: str) -> DataFrame:
-    """Return the columns of ``schema``, or say which of them ``table`` lacks or has in another type."""
+    """Return the columns of ``schema``, or say which of them ``table`` lacks or has in another type.
+
+    Times are UTC without a zone, and a column of instants is converted to that.
+    """
+    for column in [column for column, kind in table.dtypes if kind == "timestamp"]:
+        table = table.withColumn(column, _in_utc(column))
     found = dict(table.dtypes)
     faults = [
         f"{field.name} should be {field.dataType.simpleString()} but is {found.get(field.name, 'missing')}"

@@ -9,7 +9,7 @@ from postlens.sources.filesystem import SharedPath
 
 def table_location(folder: str, name: str) -> str:
     """Where ``folder`` keeps the input table ``name``."""
-    return f"{folder.rstrip('/')}/{name}.parquet"
+    return f"{str(folder).rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:

@@ -178,6 +178,12 @@ def test_a_second_run_replaces_the_holdout_table(spark, corpus, altered, store):
     assert sorted(path.name for path in Path(folder).glob("split=*")) == ["split=test", "split=train"]
 
 
+def test_instants_are_read_as_utc_times(spark, awkward, set_conf):
+    expected = rows(Corpus(spark, awkward).table("post_feed"))
+    set_conf("spark.sql.parquet.inferTimestampNTZ.enabled", "false")
+    assert rows(Corpus(spark, awkward).table("post_feed")) == expected
+
+
 def test_input_tables_must_have_their_columns_and_types(spark, altered, store):
     folder = altered()
     pq.write_table(pa.table({"row_id": [1], "post_id": [7e17]}), f"{folder}/test_posts.parquet")

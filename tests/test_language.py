@@ -20,6 +20,10 @@ def test_the_whole_text_counts_but_not_its_links(spark, either_join):
     assert detect(spark, samples, *texts) == ["aa", "xx", "xx", "N/A", "N/A", "N/A"]
 
 
+def test_a_text_without_spaces_is_judged_whole(spark):
+    assert detect(spark, [("aa", "abab"), ("xx", "xyxy")], "ab" * 50_000 + "xy" * 60_000, "ab" * 50_000) == ["xx", "aa"]
+
+
 def test_a_tie_goes_to_the_smallest_code(spark):
     assert detect(spark, [("b", "same"), ("a", "same"), ("A", "123")], "same") == ["a"]
 
