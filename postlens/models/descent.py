@@ -9,6 +9,8 @@ from __future__ import annotations
 import logging
 from collections.abc import Generator, Sequence
 from dataclasses import dataclass
+from functools import partial
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
@@ -25,6 +27,8 @@ logger = logging.getLogger(__name__)
 
 # Keeps a step finite where every example lies on a flat part of the loss.
 _MIN_BEND = 1e-6
+# The preconditioner doubles what a pass sends back, and works as well when it is a few steps old.
+_DIAGONAL_EVERY = 4
 
 
 class Totals(NamedTuple):
@@ -49,8 +53,8 @@ class Stage:
     width: float = 1.0
     held_out: int = -1
 
-    def __call__(self, block: Block, weights: np.ndarray) -> tuple[list[np.ndarray], Totals]:
-        """The block's share of the loss, its gradient and its Hessian diagonal."""
+    def evaluate(self, block: Block, weights: np.ndarray, with_diagonal: bool) -> tuple[list[np.ndarray], Totals]:
+        """The block's share of the loss and its gradient, and if asked of its Hessian's diagonal."""
         margins = block.margins(weights)
         held = block.folds == self.held_out
         cost = np.where(held, 0.0, self.c)
@@ -58,8 +62,10 @@ class Stage:
         decay = np.exp(-np.abs(excess))
         loss = self.width * (np.log1p(decay) + np.maximum(excess, 0))
         slope = np.where(excess > 0, 1, decay) / (1 + decay)
-        bend = np.maximum(slope * (1 - slope), _MIN_BEND) / self.width
-        sums = [block.column_sums(-cost * slope), block.column_sums(cost * bend, power=2)]
+        sums = [block.column_sums(-cost * slope)]
+        if with_diagonal:
+            bend = np.maximum(slope * (1 - slope), _MIN_BEND) / self.width
+            sums.append(block.column_sums(cost * bend, power=2))
         correct = (margins > 0) | ((margins == 0) & block.is_fake)
         return sums, Totals((cost * loss).sum(), (~held).sum(), held.sum(), (held & correct).sum())
 
@@ -70,8 +76,8 @@ def _follow(path: Sequence[Stage], max_iterations: int, extrapolate: bool) -> Ge
     for stage in path:
         search = lbfgs.minimize(stage.tolerance, max_iterations, extrapolate and len(ends) >= 2)
         move = next(search)
-        while True:
-            outcome = yield stage, move
+        for iteration in count():
+            outcome = yield partial(stage.evaluate, with_diagonal=iteration % _DIAGONAL_EVERY == 0), move
             totals = Totals(*outcome.totals.tolist())
             try:
                 move = search.send(lbfgs.Reading.of(totals.loss, outcome.report))

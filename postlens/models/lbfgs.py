@@ -60,13 +60,14 @@ class Iterate:
         self.weights = self._weights_before + self._steps[-1]
 
     def absorb(self, sums: np.ndarray) -> np.ndarray:
-        """Take in the loss's gradient and Hessian diagonal, and return what a :class:`Reading` needs."""
+        """Take in the loss's gradient and any new Hessian diagonal, and return what a :class:`Reading` needs."""
         pull = self.weights * self._penalised
         gradient = pull + sums[0]
         if self._steps:
             self._changes.append(gradient - self._gradient_before)
         self._gradient = gradient
-        self._curvature = np.maximum(self._penalised + sums[1], _MIN_CURVATURE)
+        if len(sums) > 1:
+            self._curvature = np.maximum(self._penalised + sums[1], _MIN_CURVATURE)
         slopes = np.stack([*self._changes, gradient])
         products = np.vstack([*self._steps, slopes / self._curvature]) @ slopes.T
         return np.append(np.square(pull, dtype=np.float64).sum() / 2, products)

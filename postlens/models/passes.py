@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import closing
 from dataclasses import dataclass
+from itertools import chain, pairwise
 from math import ceil
 from typing import NamedTuple, Protocol
 
@@ -25,13 +26,14 @@ from postlens.plans.staging import materialize
 
 ship_with_tasks(__name__)
 
-_WEIGHT_BYTES = 4
+_WEIGHT_BYTES, _OFFSET_BYTES = 4, 8
+_MAX_SUM_ROWS = 2
 _MAX_SLICE_WEIGHTS = 1 << 20
 # The sums of all blocks are fetched without a shuffle while they take at most this many broadcast limits.
 _DIRECT_FETCH = 3
 _SLICES = "start long, payload binary"
 
-# Given a block and the weights of its coordinates: two rows of sums by coordinate, and a few totals.
+# Given a block and the weights of its coordinates: one or two rows of sums by coordinate, and a few totals.
 Work = Callable[[Block, np.ndarray], tuple[Sequence[np.ndarray], Sequence[float]]]
 
 
@@ -90,22 +92,23 @@ class _Slicing:
         sums, totals = zip(*(turn.work(block, own) for turn, own in zip(turns, weights, strict=True)), strict=True)
         numbers, offsets = np.divmod(block.coordinates, self.width)
         numbers, firsts = np.unique(numbers, return_index=True)
-        pieces = zip(np.split(offsets, firsts[1:]), np.dsplit(np.array(sums, np.float32), firsts[1:]), strict=True)
-        shares = ((own_offsets, np.ascontiguousarray(own_sums), np.array(totals)) for own_offsets, own_sums in pieces)
+        shares = (
+            (offsets[first:end], [[row[first:end].astype(np.float32) for row in own] for own in sums], np.array(totals))
+            for first, end in pairwise([*firsts, None])
+        )
         return pa.record_batch({"start": numbers * self.width, "payload": packed(*shares)})
 
     def add_up(
         self, start: int, batches: Iterable[pa.RecordBatch | pa.Table], precision: type = np.float64
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """Add a stream of one slice's shares. Every block has the intercept, so slice 0 gets all totals."""
-        sums, totals = None, 0
+    ) -> tuple[list[np.ndarray], np.ndarray]:
+        """Add a stream of one slice's shares, turn by turn. Slice 0 has the intercept, so it gets all totals."""
+        sums, totals, width = [], 0, min(self.width, self.n_coordinates - start)
         for offsets, block_sums, block_totals in unpacked(batches):
-            if sums is None:
-                sums = np.zeros((*block_sums.shape[:2], min(self.width, self.n_coordinates - start)), precision)
-            for row in np.ndindex(sums.shape[:2]):
-                np.add.at(sums[row], offsets, block_sums[row].astype(precision))
+            sums = sums or [np.zeros((len(rows), width), precision) for rows in block_sums]
+            for total, row in zip(chain(*sums), chain(*block_sums), strict=True):
+                np.add.at(total, offsets, row.astype(precision))
             totals += block_totals
-        return sums.astype(np.float32, copy=False), totals
+        return [own.astype(np.float32, copy=False) for own in sums], totals
 
     def add_up_by_shuffle(self, shares: DataFrame) -> DataFrame:
         """One row per slice with the result of :meth:`add_up`."""
@@ -128,7 +131,8 @@ class BroadcastWeights:
 
     def run_pass(self, turns: Sequence[Turn]) -> list[Outcome]:
         """Run one turn of each of some models."""
-        direct = self._data.n_uses * len(turns) * 2 * _WEIGHT_BYTES <= _DIRECT_FETCH * broadcast_limit(self._spark)
+        share_bytes = self._data.n_uses * (len(turns) * _MAX_SUM_ROWS * _WEIGHT_BYTES + _OFFSET_BYTES)
+        direct = share_bytes <= _DIRECT_FETCH * broadcast_limit(self._spark)
         slicing = self._whole if direct else _Slicing.across_cores(self._data, len(turns))
         weights = self._spark.sparkContext.broadcast(_moved(self._states, turns))
 
@@ -142,7 +146,7 @@ class BroadcastWeights:
                 sums, totals = slicing.add_up(0, [shares.toArrow()], np.float32)
             else:
                 slices = list(unpacked([slicing.add_up_by_shuffle(shares).toArrow().sort_by("start")]))
-                sums, totals = np.dstack([sums for sums, _ in slices]), slices[0][1]
+                sums, totals = [np.hstack([own[i] for own, _ in slices]) for i in range(len(turns))], slices[0][1]
         finally:
             weights.destroy()
         return [Outcome(totals[i], self._states[turn.model].absorb(sums[i])) for i, turn in enumerate(turns)]

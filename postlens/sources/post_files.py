@@ -78,7 +78,7 @@ def list_files(spark: SparkSession, folder: str) -> dict[str, list[str]]:
 
 
 def parse_records(records: DataFrame, schema: StructType = POST_RECORD) -> DataFrame:
-    """Add the typed columns of ``schema`` to assembled records, and a ``reason`` where one is unfit."""
+    """Add the typed columns of ``schema`` to assembled records. An unfit one keeps its text and gets a ``reason``."""
     record = F.col("record")
     # A line that ends in a carriage return comes from a file with Windows line ends.
     records = records.withColumn(
@@ -95,17 +95,16 @@ def parse_records(records: DataFrame, schema: StructType = POST_RECORD) -> DataF
     for field in schema:
         if field.dataType.typeName() != "string":
             reason = reason.when(texts[field.name].isNotNull() & values[field.name].isNull(), f"bad_{field.name}")
+    parsed = split.withColumns({**values, "reason": reason}).drop("_fields", "oversized")
     # Otherwise a filter on the reason would be pushed down and split each record again for every field.
-    return materialize(split.withColumns({**values, "reason": reason}).drop("_fields", "oversized"))
+    return materialize(parsed.withColumn("record", F.when(F.col("reason").isNotNull(), record)))
 
 
 def _split_fields(record: Column) -> Column:
     def unquoted(field: Column) -> Column:
-        body = F.regexp_extract(field, rf'\A"({QUOTED_BODY})"\z', 1)
+        body = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
         # Text after a closing quote shows that the quotes were part of the value.
-        return F.when(field.rlike(rf'\A"{QUOTED_BODY}"\z'), F.replace(body, F.lit('""'), F.lit('"'))).otherwise(
-            field
-        )
+        return F.when(field.rlike(rf'\A"{QUOTED_BODY}"\z'), body).otherwise(field)
 
     fields = F.regexp_extract_all(F.concat(record, F.lit("\t")), F.lit(rf"\G({FIELD})\t"), 1)
     return F.when(record.contains('"'), F.transform(fields, unquoted)).otherwise(F.split(record, "\t"))
