@@ -64,7 +64,7 @@ def fit_multinomial(training: TrainingSet, alpha: float = 1.0) -> LinearModel:
 
 def multinomial_parameters(model: LinearModel) -> DataFrame:
     """``(label, term, weight, bias)`` for each label and vocabulary term."""
-    return model.weights.table.dropna(subset="idf").select(
+    return model.vocabulary.select(
         as_rows(
             {"label": x, "term": F.col("term"), "weight": F.col(f"score_{x}"), "bias": model.biases[f"score_{x}"]}
             for x in LABELS
@@ -76,7 +76,7 @@ def log_ratios(model: LinearModel) -> DataFrame:
     """``(label, term, log_ratio)``: how much more a term weighs under one label than under the other."""
     fake, real = F.col("score_fake"), F.col("score_real")
     ratios = zip(LABELS, (fake - real, real - fake), strict=True)
-    return model.weights.table.dropna(subset="idf").select(
+    return model.vocabulary.select(
         as_rows({"label": label, "term": F.col("term"), "log_ratio": ratio} for label, ratio in ratios)
     )
 

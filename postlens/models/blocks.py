@@ -126,18 +126,12 @@ class PackedSet:
 
     def model(self, weights: DataFrame) -> LinearModel:
         """The model that has the given ``(coordinate, weight)``."""
-        table = weights.join(self.vocabulary.table.hint("merge"), "coordinate", "left")
-        intercept = F.max(F.when(F.col("coordinate") == INTERCEPT, F.col("weight")))
-        table, seen = materialize_measured(table, intercept=intercept)
-        terms = table.dropna(subset="term").select("term", "idf", F.col("weight").cast("double").alias("score"))
+        named_weights = weights.join(self.vocabulary.table.hint("merge"), "coordinate", "left")
+        table = named_weights.select("term", "idf", F.col("weight").cast("double").alias("score"))
+        # The intercept's row has no term, so no text will ever match it.
+        terms = Lookup.of(table, ["term"], score=F.max(F.when(F.col("term").isNull(), F.col("score"))))
         training = self.training
-        return LinearModel(
-            Lookup.of(terms, ["term"]),
-            {"score": seen["intercept"]},
-            training.kind.weighting,
-            training.n_terms,
-            training.n_examples,
-        )
+        return LinearModel(terms, terms.measures, training.kind.weighting, training.n_terms, training.n_examples)
 
 
 @contextmanager

@@ -50,6 +50,11 @@ class LinearModel:
     n_terms: int
     n_examples: int
 
+    @property
+    def vocabulary(self) -> DataFrame:
+        """The rows of ``weights`` that take part in scoring."""
+        return self.weights.table.dropna(subset="idf")
+
     def score(self, bags: DataFrame) -> DataFrame:
         """Replace ``bag`` by the scores. The other columns must identify an example."""
         scores = {name: linear_score(F.col(name), bias, self.weighting) for name, bias in self.biases.items()}
@@ -66,4 +71,4 @@ class LinearModel:
     def coefficients(self) -> DataFrame:
         """``(term, idf, weight, intercept)`` of a model with one score."""
         intercept = F.lit(self.biases["score"]).alias("intercept")
-        return self.weights.table.select("term", "idf", F.col("score").alias("weight"), intercept)
+        return self.vocabulary.select("term", "idf", F.col("score").alias("weight"), intercept)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from postlens.errors import InputError
 from postlens.functions.cleaning import strip_links
+from postlens.functions.shapes import named
 from postlens.functions.tokens import letter_runs, word_grams
 from postlens.operators.holdout import stratified_folds
 from postlens.plans.lookup import Lookup
@@ -47,7 +48,7 @@ def _gram_counts(samples: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return grams.groupBy(*by, "lang", "gram").agg(F.sum("count").alias("n"))
 
 
-def _languages(rows: DataFrame) -> list[str]:
+def _checked_languages(rows: DataFrame) -> list[str]:
     languages = sorted(row.lang for row in rows.select("lang").distinct().take(_MAX_LANGUAGES + 1))
     if len(languages) > _MAX_LANGUAGES:
         raise InputError(f"the language samples name more than {_MAX_LANGUAGES} different languages")
@@ -76,29 +77,29 @@ class LanguageDetector:
     @classmethod
     def fit(cls, samples: DataFrame) -> "LanguageDetector":
         """Learn from a table of ``(lang, sample_text)``."""
-        return cls._from_counts(_gram_counts(_usable(samples)))
+        return cls.from_counts(_gram_counts(_usable(samples)))
 
     @classmethod
-    def _from_counts(cls, counts: DataFrame, n_folds: int | None = None) -> "LanguageDetector":
+    def from_counts(cls, counts: DataFrame, n_folds: int | None = None) -> "LanguageDetector":
+        """Learn from ``(lang, gram, n)``, and with ``n_folds`` separately for each value of a ``fold`` column."""
         counts = materialize(counts)
-        languages = _languages(counts)
-        keys = ["fold", "gram"] if n_folds else ["gram"]
-        detectors = [f"fold = {fold}" for fold in range(n_folds)] if n_folds else ["true"]
-        columns = [f"_{i}" for i in range(len(languages))]
-        per_language = [F.sum(F.when(F.col("lang") == lang, F.col("n"))) for lang in languages]
-        # A language without any gram has a null total, and with that no score.
-        totals = {
-            column: F.expr(f"array({', '.join(f'sum(if({d}, {column}, null)) + count_if({d})' for d in detectors)})")
-            for column in columns
-        }
-        wide = counts.groupBy(*keys).agg(F.count("*"), *per_language).toDF(*keys, "_n", *columns).drop("_n")
-        grams = Lookup.of(wide, keys, **totals)
+        columns = {f"_{i}": lang for i, lang in enumerate(_checked_languages(counts))}
+        keys, fold = (["fold", "gram"], F.col("fold")) if n_folds else (["gram"], F.lit(0))
+        per_language = {column: F.sum(F.when(F.col("lang") == lang, F.col("n"))) for column, lang in columns.items()}
+        wide = counts.groupBy(*keys).agg(*named(**per_language)) if columns else counts.select(*keys)
+        in_fold = [fold == number for number in range(n_folds or 1)]
+
+        def smoothed_totals(column: str) -> Column:
+            # Null for a language without any gram, which then has no score either.
+            return F.array(*(F.sum(F.when(rows, F.col(column))) + F.count_if(rows) for rows in in_fold))
+
+        grams = Lookup.of(wide, keys, **{column: smoothed_totals(column) for column in columns})
 
         def log_prob(column: str) -> Column:
-            total = F.get(F.lit(grams.measures[column]).cast("array<double>"), F.col("fold") if n_folds else 0)
+            total = F.lit(grams.measures[column]).cast("array<double>")[fold]
             return F.ln((F.coalesce(column, F.lit(0)) + 1) / total).alias(column)
 
-        return cls(languages, grams.select(*map(log_prob, columns)))
+        return cls(list(columns.values()), grams.select(*map(log_prob, columns)))
 
     def detect(self, rows: DataFrame, text: str, unknown: str = UNKNOWN, name: str = "lang") -> DataFrame:
         """Replace column ``text`` by the language of the whole text, links aside.
@@ -137,10 +138,10 @@ def cross_validate(samples: DataFrame, n_folds: int = 5) -> DataFrame:
     Grams are counted once per fold and then credited to the detectors of all other folds.
     """
     usable = _usable(samples).select("sample_id", "lang", "sample_text")
-    _languages(usable)
+    _checked_languages(usable)
     folded = stratified_folds(usable, n_folds, by="lang", order="sample_id")
     other_folds = F.array_remove(F.sequence(F.lit(0), F.lit(n_folds - 1)), F.col("fold"))
     counts = _gram_counts(folded, ["fold"]).withColumn("fold", F.explode(other_folds))
-    detected = LanguageDetector._from_counts(counts, n_folds).detect(folded, "sample_text", name="detected")
+    detected = LanguageDetector.from_counts(counts, n_folds).detect(folded, "sample_text", name="detected")
     cells = detected.groupBy("lang", "detected").agg(F.count("*").alias("n_samples"))
     return cells.withColumn("share", F.col("n_samples") / F.sum("n_samples").over(Window.partitionBy("lang")))

@@ -56,7 +56,8 @@ class Lookup:
         """Every row of ``facts`` with the columns of its key, which are null for an unknown key.
 
         A table within the limit is broadcast. Beyond it, only the keys that ``facts`` uses most are
-        broadcast, and the others, none of which can crowd a task, go through a shuffle join.
+        broadcast, and the others, none of which can crowd a task, go through a shuffle join. That way
+        reads ``facts`` three times, the first time right away to count its keys.
         """
         keys = list(self.keys)
         if self.fits_broadcast:

@@ -53,6 +53,11 @@ def repost_funnel(spark: SparkSession, folder: str) -> DataFrame:
     return reposts.repost_funnel(spread(Corpus(spark, folder).train))
 
 
+def whole_word_repost_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    """The same funnel if a marker such as ``RT`` counted wherever it stands as a word, to weigh the stricter rule."""
+    return reposts.repost_funnel(spread(Corpus(spark, folder).train), word_markers=True)
+
+
 def kept_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """The tokens of each cleaned training post that no language's stop list, nor lone punctuation, removes."""
     corpus = Corpus(spark, folder)
