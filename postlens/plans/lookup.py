@@ -6,6 +6,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from postlens.plans.staging import materialize, materialize_measured
 
@@ -20,8 +21,20 @@ def broadcast_limit(spark: SparkSession) -> int:
 
 
 def _row_bytes(table: DataFrame, n_columns: int) -> Column:
-    texts = [F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in table.dtypes if kind == "string"]
-    return sum(texts, F.lit(_HASH_ENTRY_BYTES + 8 * n_columns).cast("long"))
+    contents = [_content_bytes(F.col(field.name), field.dataType) for field in table.schema]
+    return sum(contents, F.lit(_HASH_ENTRY_BYTES + 8 * n_columns).cast("long"))
+
+
+def _content_bytes(value: Column, kind: DataType) -> Column | int:
+    """What a value takes beyond the eight bytes of its slot."""
+    if isinstance(kind, StringType | BinaryType):
+        return F.coalesce(F.octet_length(value), F.lit(0))
+    if isinstance(kind, StructType):
+        return sum(8 + _content_bytes(value[field.name], field.dataType) for field in kind)
+    if isinstance(kind, ArrayType):
+        size = F.aggregate(value, F.lit(16), lambda total, item: total + 8 + _content_bytes(item, kind.elementType))
+        return F.coalesce(size, F.lit(0))
+    return 0
 
 
 @dataclass(frozen=True)
