@@ -1,5 +1,6 @@
 """Left joins against a table with one row per key, balanced however skewed the probing side is."""
 
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Any
@@ -75,12 +76,12 @@ class Lookup:
         keys = list(self.keys)
         if self.fits_broadcast:
             return facts.join(F.broadcast(self.table), keys, "left")
-        table = self.table.hint("merge")
-        hot = materialize(self._hot_keys(facts).join(table, keys, "left").withColumn("_hot", F.lit(True)))
+        table, is_hot = self.table.hint("merge"), f"_hot_{uuid.uuid4().hex}"
+        hot = materialize(self._hot_keys(facts).join(table, keys, "left").withColumn(is_hot, F.lit(True)))
         probed = facts.join(F.broadcast(hot), keys, "left")
-        settled = F.greatest(F.col("_hot").isNotNull(), *(F.col(key).isNull() for key in keys))
-        cold = probed.where(~settled).select(*facts.columns).join(table, keys, "left")
-        return probed.where(settled).drop("_hot").unionByName(cold)
+        settled = F.greatest(F.col(is_hot).isNotNull(), *(F.col(key).isNull() for key in keys))
+        cold = probed.where(~settled).drop(*set(hot.columns).difference(keys)).join(table, keys, "left")
+        return probed.where(settled).drop(is_hot).union(cold)
 
     def _hot_keys(self, facts: DataFrame) -> DataFrame:
         """Keys whose share of ``facts`` is at least their share of the broadcast limit.

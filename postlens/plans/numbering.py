@@ -1,9 +1,10 @@
-"""Gapless row numbers without sending a table, or a group of it, through one task."""
+"""Gapless row numbers and running sums, without sending a table, or a group of it, through one task."""
 
 from collections import Counter
 from collections.abc import Sequence
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -55,6 +56,21 @@ def _shifts(runs: pa.Table, within: Sequence[str]) -> pa.Table:
     )
 
 
+def running_sums(table: DataFrame, order: Sequence[Column | str], **amounts: Column) -> DataFrame:
+    """Add for each of ``amounts`` its sum over all rows up to this one along the unique ``order``.
+
+    Balanced ranges are summed in parallel, and each is then shifted by the totals of those before it.
+    """
+    placed = materialize(table.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    totals = placed.groupBy("_range").agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
+    totals = totals.toArrow().sort_by("_range")
+    before = {f"_before_{name}": pc.subtract(pc.cumulative_sum(totals[name]), totals[name]) for name in amounts}
+    shifts = table.sparkSession.createDataFrame(pa.table({"_range": totals["_range"], **before}))
+    so_far = Window.partitionBy("_range").orderBy(*order)
+    sums = {name: F.sum(amount).over(so_far) + F.col(f"_before_{name}") for name, amount in amounts.items()}
+    return placed.join(F.broadcast(shifts), "_range").withColumns(sums).drop("_range", *before)
+
+
 def rank_counts(counts: DataFrame, key: str, count: str, within: Sequence[str]) -> DataFrame:
     """Add ``count_rank``, from 1 within each class, by ``count`` descending and then by ``key``.
 

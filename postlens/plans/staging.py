@@ -16,6 +16,11 @@ _SMALLEST_SCAN_SPLIT = 4 << 20
 _BYTES_WORTH_A_TASK = 256 << 10
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs in one process, without executors of its own."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shared_folder(spark: SparkSession) -> SharedPath:
     """The folder that ``spark.checkpoint.dir`` names, made ready for checkpoints.
 
@@ -23,7 +28,7 @@ def shared_folder(spark: SparkSession) -> SharedPath:
     """
     context, configured = spark.sparkContext, spark.conf.get("spark.checkpoint.dir", None)
     if context.getCheckpointDir() is None:
-        if not configured and context.master.partition("[")[0] != "local":
+        if not configured and not is_local(spark):
             raise InputError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="postlens-"))
     return SharedPath(spark, configured or context.getCheckpointDir())
@@ -49,6 +54,13 @@ def materialize_measured(table: DataFrame, **measures: Column) -> tuple[DataFram
     return materialize(table.observe(observation, *named(**measures))), observation.get
 
 
+def stage_as_parquet(table: DataFrame, purpose: str) -> DataFrame:
+    """Write ``table`` to the shared folder. Unlike a checkpoint, it can be read a few columns at a time."""
+    folder = scratch_folder(table.sparkSession, purpose)
+    table.write.parquet(folder)
+    return table.sparkSession.read.schema(table.schema).parquet(folder)
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Share out a scan that is too small for Spark to split, ahead of costly work on its text.
 
