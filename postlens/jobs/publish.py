@@ -11,7 +11,6 @@ from postlens.models import bayes
 from postlens.operators.features import Weighting, feature_values
 from postlens.operators.holdout import holdout, labelled_holdout
 from postlens.operators.recipes import STANDARD, Recipe
-from postlens.plans.lookup import Lookup
 from postlens.sources import post_files
 from postlens.sources.store import Commit, Store
 
@@ -35,7 +34,7 @@ def publish_holdout(corpus: Corpus, output: str) -> DataFrame:
 def publish_features(corpus: Corpus, output: str, recipe: Recipe = STANDARD) -> DataFrame:
     """Publish the TF-IDF ``features`` of both splits under the vocabulary of the training examples."""
     training = corpus.training_set(recipe)
-    vocabulary = Lookup.of(training.numbered_vocabulary().drop("df"), ["term"])
+    vocabulary = training.numbered_terms().select("term_id", "idf")
     bags = holdout(training.bags, corpus.test_bags(recipe)).drop("label")
     values = feature_values(bags, vocabulary, Weighting.TFIDF, example=["row_id", "split"]).dropna(subset="value")
     features = values.select("split", "row_id", "term", "term_id", "value").withColumnRenamed("value", "weight")

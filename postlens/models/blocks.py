@@ -1,9 +1,8 @@
-"""Training examples packed into cached sparse blocks, for classifiers that need many passes over them."""
+"""Training examples packed into sparse blocks, for classifiers that need many passes over them."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass
 from math import ceil
 from typing import Any
@@ -30,8 +29,9 @@ ship_with_tasks(__name__)
 # Weights are addressed by coordinate: the intercept comes first and the terms follow it.
 INTERCEPT = 0
 
-_MIN_BLOCK_VALUES = 10_000
-_MAX_BLOCK_VALUES = 4_000_000
+# The number of feature values that one task works on at a time.
+BLOCK_VALUES_SETTING = "spark.postlens.blockValues"
+_DEFAULT_BLOCK_VALUES = 4_000_000
 
 
 class Block:
@@ -39,7 +39,7 @@ class Block:
 
     Each row starts with a value of 1 for the intercept. Values carry the sign of the label, positive
     for real, so a row's dot product with the weights is its margin. ``columns`` are positions in
-    ``coordinates``, the sorted coordinates that occur in this block.
+    ``coordinates``, the sorted coordinates that occur in this block, and ``rows`` has each value's example.
     """
 
     def __init__(
@@ -53,7 +53,7 @@ class Block:
         self.coordinates, self.row_starts, self.values, self.folds = coordinates, row_starts, values, folds
         self.columns = columns.astype(np.intp)
         self.is_fake = values[row_starts] < 0
-        self._rows = np.repeat(np.arange(len(row_starts)), np.diff(row_starts, append=len(values)))
+        self.rows = np.repeat(np.arange(len(row_starts)), np.diff(row_starts, append=len(values)))
         # Reusing one buffer for all products halves their cost.
         self._cells = np.empty(len(values))
 
@@ -69,7 +69,7 @@ class Block:
 
     def column_sums(self, per_example: np.ndarray, power: int = 1) -> np.ndarray:
         """Per coordinate, the sum of its values raised to ``power``, each times its example's factor."""
-        return np.bincount(self.columns, self._times_values(per_example, self._rows, power))
+        return np.bincount(self.columns, self._times_values(per_example, self.rows, power))
 
 
 def packed(*values: Any) -> pa.Array:
@@ -134,28 +134,23 @@ class PackedSet:
         return LinearModel(terms, terms.measures, training.kind.weighting, training.n_terms, training.n_examples)
 
 
-@contextmanager
-def pack(training: TrainingSet, n_folds: int | None = None) -> Iterator[PackedSet]:
-    """Pack ``training``, with stratified folds if asked, and keep the blocks cached inside the ``with``.
+def pack(training: TrainingSet, n_folds: int | None = None) -> PackedSet:
+    """Pack ``training``, with stratified folds if asked, into a checkpoint.
 
-    The blocks are checkpointed first, so an executor that is lost costs one read of its share.
+    An example's block and its place there follow from hashes of its ``row_id``, whatever the cluster.
     """
     training.check_trainable()
     spark = training.bags.sparkSession
 
     def coordinates() -> Lookup:
-        numbered = training.numbered_vocabulary()
-        return Lookup.of(numbered.select("term", "idf", (F.col("term_id") + 1).alias("coordinate")), ["term"])
+        return training.numbered_terms().select("idf", (F.col("term_id") + 1).alias("coordinate"))
 
     def folded() -> DataFrame:
         return stratified_folds(training.bags, n_folds) if n_folds else training.bags.withColumn("fold", F.lit(0))
 
     vocabulary, bags = together(spark, coordinates, folded)
-    n_values = training.n_values + training.n_examples
-    n_blocks = max(
-        ceil(n_values / _MAX_BLOCK_VALUES),
-        min(ceil(n_values / _MIN_BLOCK_VALUES), spark.sparkContext.defaultParallelism),
-    )
+    block_values = int(spark.conf.get(BLOCK_VALUES_SETTING, str(_DEFAULT_BLOCK_VALUES)))
+    n_blocks = ceil((training.n_values + training.n_examples) / block_values)
     # Hashing one long is a permutation, so the draw identifies an example as well as shuffling it.
     cell = named(
         draw=F.xxhash64("row_id"), sign=F.when(is_real(), 1).otherwise(-1).cast("byte"), value=F.expr("float(value)")
@@ -166,7 +161,4 @@ def pack(training: TrainingSet, n_folds: int | None = None) -> Iterator[PackedSe
         rows.mapInArrow(_pack_partition, "block long, n_coordinates long, payload binary"),
         n_uses=F.sum("n_coordinates"),
     )
-    try:
-        yield PackedSet(training, vocabulary, blocks.persist(), n_blocks, seen["n_uses"])
-    finally:
-        blocks.unpersist()
+    return PackedSet(training, vocabulary, blocks, n_blocks, seen["n_uses"])

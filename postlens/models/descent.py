@@ -15,10 +15,11 @@ from typing import NamedTuple
 
 import numpy as np
 
-from postlens.models import lbfgs
+from postlens.errors import TrainingError
 from postlens.models.blocks import Block, PackedSet
+from postlens.models.lbfgs import Iterate, Reading, minimize
 from postlens.models.linear import LinearModel
-from postlens.models.passes import Models, Outcome, Turn, models_in_training
+from postlens.models.passes import Outcome, Turn, train
 from postlens.plans.shipping import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -70,51 +71,44 @@ class Stage:
         return sums, Totals((cost * loss).sum(), (~held).sum(), held.sum(), (held & correct).sum())
 
 
-def _follow(path: Sequence[Stage], max_iterations: int, extrapolate: bool) -> Generator[tuple, Outcome, list[Totals]]:
-    """Yield one model's work and move for each pass. Returns the totals at the end of each stage."""
+class End(NamedTuple):
+    """How a stage ended."""
+
+    totals: Totals
+    converged: bool
+    n_passes: int
+
+
+def _follow(path: Sequence[Stage], max_iterations: int, extrapolate: bool) -> Generator[Turn, Outcome, list[End]]:
+    """Yield one model's turn for each pass. Returns the end of each stage."""
     ends = []
     for stage in path:
-        search = lbfgs.minimize(stage.tolerance, max_iterations, extrapolate and len(ends) >= 2)
+        search = minimize(stage.tolerance, max_iterations, extrapolate and len(ends) >= 2)
         move = next(search)
         for iteration in count():
-            outcome = yield partial(stage.evaluate, with_diagonal=iteration % _DIAGONAL_EVERY == 0), move
+            outcome = yield Turn(partial(stage.evaluate, with_diagonal=iteration % _DIAGONAL_EVERY == 0), move)
             totals = Totals(*outcome.totals.tolist())
             try:
-                move = search.send(lbfgs.Reading.of(totals.loss, outcome.report))
+                move = search.send(Reading.of(totals.loss, outcome.report))
             except StopIteration as finished:
-                if not finished.value:
-                    logger.warning("%s did not converge within %d iterations", stage, max_iterations)
+                ends.append(End(totals, finished.value, iteration + 1))
                 break
-        ends.append(totals)
     return ends
 
 
-def _descend(
-    models: Models, paths: Sequence[Sequence[Stage]], max_iterations: int, extrapolate: bool
-) -> list[list[Totals]]:
-    followers = [_follow(path, max_iterations, extrapolate) for path in paths]
-    turns = [Turn(model, *next(follower)) for model, follower in enumerate(followers)]
-    ends, n_passes = {}, 0
-    while turns:
-        finished_turns, turns = zip(turns, models.run_pass(turns), strict=True), []
-        n_passes += 1
-        for turn, outcome in finished_turns:
-            try:
-                turns.append(Turn(turn.model, *followers[turn.model].send(outcome)))
-            except StopIteration as finished:
-                ends[turn.model] = finished.value
-    logger.info("fitted %d stages in %d passes", sum(map(len, paths)), n_passes)
-    return [ends[model] for model in range(len(paths))]
-
-
 def fit_path(data: PackedSet, path: Sequence[Stage], max_iterations: int) -> LinearModel:
-    """The model at the end of ``path``."""
-    with models_in_training(data, lbfgs.Iterate) as models:
-        _descend(models, [path], max_iterations, extrapolate=False)
-        return data.model(models.weights())
+    """The model at the end of ``path``. One that has not converged is an error."""
+    (ends,), weights = train(data, Iterate, [partial(_follow, path, max_iterations, extrapolate=False)])
+    if not ends[-1].converged:
+        raise TrainingError(f"the model did not converge within {max_iterations} iterations")
+    logger.info("fitted a model in %d passes", sum(end.n_passes for end in ends))
+    return data.model(weights)
 
 
 def trace_paths(data: PackedSet, paths: Sequence[Sequence[Stage]], max_iterations: int) -> list[list[Totals]]:
-    """The totals at the optimum of every stage of every path. A path's stages should be evenly spaced."""
-    with models_in_training(data, lbfgs.Iterate, len(paths)) as models:
-        return _descend(models, paths, max_iterations, extrapolate=True)
+    """The totals at the end of every stage of every path. A path's stages should be evenly spaced."""
+    ends, _ = train(data, Iterate, [partial(_follow, path, max_iterations, extrapolate=True) for path in paths])
+    logger.info("followed %d paths in %d passes", len(paths), max(sum(end.n_passes for end in own) for own in ends))
+    if n_stopped := sum(not end.converged for own in ends for end in own):
+        logger.warning("%d fits were measured as they stood after %d iterations", n_stopped, max_iterations)
+    return [[end.totals for end in own] for own in ends]

@@ -1,18 +1,19 @@
-"""One pass over the blocks for several models at once: send weights out, work, and sum by coordinate.
+"""Passes over the blocks for several models at once: send weights out, work, and sum by coordinate.
 
-Weights within the broadcast limit are held by the application and broadcast. Larger ones live in a
-table of slices; each block is then joined with just the weights that it uses, and no process ever
-holds a whole model.
+Weights and optimiser state live in a table of slices. Each block gets just the weights that it uses, its sums are
+added up a tree of bounded fan-in, and each slice takes its own step. The application sees only a few dot products
+per model, however many blocks and terms there are. A training set that is a single block has nothing to exchange,
+so each model takes all its passes in a task of its own.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Generator, Iterator, Sequence
 from contextlib import closing
 from dataclasses import dataclass
 from itertools import chain, pairwise
 from math import ceil
-from typing import NamedTuple, Protocol
+from typing import Any, NamedTuple, Protocol
 
 import numpy as np
 import pyarrow as pa
@@ -20,18 +21,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postlens.models.blocks import INTERCEPT, Block, PackedSet, blocks_in, packed, unpacked
-from postlens.plans.lookup import broadcast_limit
 from postlens.plans.shipping import ship_with_tasks
 from postlens.plans.staging import materialize
 
 ship_with_tasks(__name__)
 
-_WEIGHT_BYTES, _OFFSET_BYTES = 4, 8
-_MAX_SUM_ROWS = 2
-_MAX_SLICE_WEIGHTS = 1 << 20
-# The sums of all blocks are fetched without a shuffle while they take at most this many broadcast limits.
-_DIRECT_FETCH = 3
-_SLICES = "start long, payload binary"
+# The most shares of one slice that meet in a task.
+FAN_IN = 32
+# A lost executor costs at most this many passes.
+_CHECKPOINT_EVERY = 3
+# The most weights that a slice holds, and that it sends out to all blocks together.
+_MAX_SLICE_WEIGHTS, _MAX_ROUTED_WEIGHTS = 1 << 20, 1 << 24
+_SHARES = "start long, block long, payload binary"
 
 # Given a block and the weights of its coordinates: one or two rows of sums by coordinate, and a few totals.
 Work = Callable[[Block, np.ndarray], tuple[Sequence[np.ndarray], Sequence[float]]]
@@ -53,10 +54,15 @@ class State(Protocol):
 class Turn:
     """One model's part in a pass: ``move`` changes its state, then ``work`` runs on every block."""
 
-    model: int
-    work: Work | None
+    work: Work
     move: Callable[[State], None] | None = None
 
+    def moved(self, state: State) -> State:
+        """``state`` after the move."""
+        if self.move:
+            self.move(state)
+        return state
+
 
 class Outcome(NamedTuple):
     """The totals of all blocks and the report of all slices, for one turn."""
@@ -65,161 +71,162 @@ class Outcome(NamedTuple):
     report: np.ndarray
 
 
-def _moved(states: list[State], turns: Sequence[Turn]) -> np.ndarray:
-    for turn in turns:
-        if turn.move:
-            turn.move(states[turn.model])
-    return np.stack([states[turn.model].weights for turn in turns])
+# Starts one model's course: it yields turns, is sent their outcomes, and returns a small result.
+Learner = Callable[[], Generator[Turn, Outcome, Any]]
 
 
-@dataclass(frozen=True)
-class _Slicing:
-    """The coordinates in slices of ``width``, each known by its first coordinate."""
+def train(data: PackedSet, state: type[State], learners: Sequence[Learner]) -> tuple[list, DataFrame]:
+    """Each learner's result, and the final ``(coordinate, weight)`` of the first one's model."""
+    if data.n_blocks == 1:
+        return _train_beside_block(data, state, learners)
+    courses = [learner() for learner in learners]
+    turns, results = dict(enumerate(map(next, courses))), [None] * len(courses)
+    with closing(SlicedWeights(data, state, len(courses))) as models:
+        while turns:
+            for model, outcome in models.run_pass(dict(turns)).items():
+                try:
+                    turns[model] = courses[model].send(outcome)
+                except StopIteration as finished:
+                    results[model] = finished.value
+                    del turns[model]
+        return results, models.weights()
 
-    n_coordinates: int
-    width: int
 
-    @classmethod
-    def across_cores(cls, data: PackedSet, n_models: int) -> _Slicing:
-        cores = data.blocks.sparkSession.sparkContext.defaultParallelism
-        return cls(data.n_coordinates, ceil(min(_MAX_SLICE_WEIGHTS / n_models, data.n_coordinates / cores)))
-
-    def is_term(self, start: int) -> np.ndarray:
-        return np.arange(start, min(start + self.width, self.n_coordinates)) != INTERCEPT
-
-    def shares(self, block: Block, weights: np.ndarray, turns: Sequence[Turn]) -> pa.RecordBatch:
-        """Run the turns on a block, and cut its results into one share for each slice that it touches."""
-        sums, totals = zip(*(turn.work(block, own) for turn, own in zip(turns, weights, strict=True)), strict=True)
-        numbers, offsets = np.divmod(block.coordinates, self.width)
-        numbers, firsts = np.unique(numbers, return_index=True)
-        shares = (
-            (offsets[first:end], [[row[first:end].astype(np.float32) for row in own] for own in sums], np.array(totals))
-            for first, end in pairwise([*firsts, None])
-        )
-        return pa.record_batch({"start": numbers * self.width, "payload": packed(*shares)})
+def _by_coordinate(slices: DataFrame) -> DataFrame:
+    cells = slices.select("start", F.posexplode("weights").alias("offset", "weight"))
+    return cells.select((F.col("start") + F.col("offset")).alias("coordinate"), "weight")
 
-    def add_up(
-        self, start: int, batches: Iterable[pa.RecordBatch | pa.Table], precision: type = np.float64
-    ) -> tuple[list[np.ndarray], np.ndarray]:
-        """Add a stream of one slice's shares, turn by turn. Slice 0 has the intercept, so it gets all totals."""
-        sums, totals, width = [], 0, min(self.width, self.n_coordinates - start)
-        for offsets, block_sums, block_totals in unpacked(batches):
-            sums = sums or [np.zeros((len(rows), width), precision) for rows in block_sums]
-            for total, row in zip(chain(*sums), chain(*block_sums), strict=True):
-                np.add.at(total, offsets, row.astype(precision))
-            totals += block_totals
-        return [own.astype(np.float32, copy=False) for own in sums], totals
 
-    def add_up_by_shuffle(self, shares: DataFrame) -> DataFrame:
-        """One row per slice with the result of :meth:`add_up`."""
-
-        def add(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            start = key[0].as_py()
-            yield pa.record_batch({"start": [start], "payload": packed(self.add_up(start, batches))})
-
-        return shares.groupBy("start").applyInArrow(add, _SLICES)
+def _train_beside_block(data: PackedSet, state: type[State], learners: Sequence[Learner]) -> tuple[list, DataFrame]:
+    def follow(block: Block, model: int) -> pa.RecordBatch:
+        own, course = state(block.coordinates != INTERCEPT), learners[model]()
+        try:
+            turn = next(course)
+            while True:
+                sums, totals = turn.work(block, turn.moved(own).weights)
+                turn = course.send(Outcome(np.array(totals), own.absorb(np.array(sums, np.float32))))
+        except StopIteration as finished:
+            weights = own.weights if model == 0 else own.weights[:0]
+            return pa.record_batch({"start": [0], "weights": [weights], "payload": packed((model, finished.value))})
+
+    def follow_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from map(follow, blocks_in([batch]), batch["model"].to_pylist())
+
+    models = F.explode(F.sequence(F.lit(0), F.lit(len(learners) - 1))).alias("model")
+    copies = data.blocks.select(models, "payload").repartition(len(learners))
+    ends = materialize(copies.mapInArrow(follow_all, "start long, weights array<float>, payload binary"))
+    results = dict(unpacked([ends.select("payload").toArrow()]))
+    return [results[model] for model in range(len(learners))], _by_coordinate(ends)
+
+
+class _Share(NamedTuple):
+    """What some blocks found for one slice: per turn, its rows of sums at ``offsets`` and its totals."""
+
+    offsets: np.ndarray
+    sums: list[np.ndarray]
+    totals: np.ndarray
 
+    @classmethod
+    def total(cls, rows: pa.Table) -> _Share:
+        """The sum of the shares in ``rows``, taken in a fixed order."""
+        shares = [cls(*share) for share in unpacked([rows.sort_by("block")])]
+        offsets = np.flatnonzero(np.bincount(np.concatenate([share.offsets for share in shares]))).astype(np.int32)
+        sums = [np.zeros((len(own), len(offsets))) for own in shares[0].sums]
+        for share in shares:
+            places = np.searchsorted(offsets, share.offsets)
+            for total, row in zip(chain(*sums), chain(*share.sums), strict=True):
+                total[places] += row
+        return cls(offsets, [own.astype(np.float32) for own in sums], sum(share.totals for share in shares))
 
-class BroadcastWeights:
-    """Models small enough for the application to hold."""
 
-    def __init__(self, data: PackedSet, state: type[State], n_models: int):
-        self._data = data
-        self._spark = data.blocks.sparkSession
-        self._whole = _Slicing(data.n_coordinates, data.n_coordinates)
-        self._states = [state(self._whole.is_term(0)) for _ in range(n_models)]
+def _cut(block_no: int, block: Block, width: int, describe: Callable[[np.ndarray, slice], Any]) -> pa.Table:
+    """A row for each slice that a block touches, given the offsets in the slice and their range in the block."""
+    numbers, offsets = np.divmod(block.coordinates, width)
+    numbers, firsts = np.unique(numbers, return_index=True)
+    parts = (slice(first, end) for first, end in pairwise([*firsts, None]))
+    payloads = packed(*(describe(offsets[part].astype(np.int32), part) for part in parts))
+    return pa.table({"start": numbers * width, "block": np.full(len(numbers), block_no), "payload": payloads})
 
-    def run_pass(self, turns: Sequence[Turn]) -> list[Outcome]:
-        """Run one turn of each of some models."""
-        share_bytes = self._data.n_uses * (len(turns) * _MAX_SUM_ROWS * _WEIGHT_BYTES + _OFFSET_BYTES)
-        direct = share_bytes <= _DIRECT_FETCH * broadcast_limit(self._spark)
-        slicing = self._whole if direct else _Slicing.across_cores(self._data, len(turns))
-        weights = self._spark.sparkContext.broadcast(_moved(self._states, turns))
 
-        def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for block in blocks_in(batches):
-                yield slicing.shares(block, weights.value.take(block.coordinates, axis=1), turns)
+def add_up_tree(shares: DataFrame, n_blocks: int) -> DataFrame:
+    """Add the shares of neighbouring blocks until no slice has more than ``FAN_IN`` left."""
 
-        shares = self._data.blocks.mapInArrow(work, _SLICES)
-        try:
-            if direct:
-                sums, totals = slicing.add_up(0, [shares.toArrow()], np.float32)
-            else:
-                slices = list(unpacked([slicing.add_up_by_shuffle(shares).toArrow().sort_by("start")]))
-                sums, totals = [np.hstack([own[i] for own, _ in slices]) for i in range(len(turns))], slices[0][1]
-        finally:
-            weights.destroy()
-        return [Outcome(totals[i], self._states[turn.model].absorb(sums[i])) for i, turn in enumerate(turns)]
-
-    def weights(self, model: int = 0) -> DataFrame:
-        """A model's current ``(coordinate, weight)``."""
-        weights = self._states[model].weights
-        starts = np.arange(0, len(weights), _Slicing.across_cores(self._data, 1).width)
-        slices = pa.table({"start": starts, "weights": np.split(weights, starts[1:])})
-        cells = self._spark.createDataFrame(slices).select("start", F.posexplode("weights").alias("pos", "weight"))
-        return cells.select((F.col("start") + F.col("pos")).alias("coordinate"), "weight")
+    def add(rows: pa.Table) -> pa.Table:
+        total = packed(tuple(_Share.total(rows)))
+        return pa.table({"start": rows["start"][:1], "block": rows["parent"][:1], "payload": total})
 
-    def close(self) -> None:
-        """Release the states."""
-        self._states.clear()
+    while n_blocks > FAN_IN:
+        grouped = shares.withColumn("parent", F.floor(F.col("block") / FAN_IN)).groupBy("start", "parent")
+        shares, n_blocks = grouped.applyInArrow(add, _SHARES), ceil(n_blocks / FAN_IN)
+    return shares
 
 
 class SlicedWeights:
-    """Models of any size. Their state is a table of slices, checkpointed after each pass."""
+    """Models of any size. Their state is a table of slices of the coordinates, each known by its first one."""
 
     def __init__(self, data: PackedSet, state: type[State], n_models: int):
-        slicing = self._slicing = _Slicing.across_cores(data, n_models)
+        spark, n_coordinates = data.blocks.sparkSession, data.n_coordinates
+        n_slices = n_models * max(n_coordinates / _MAX_SLICE_WEIGHTS, data.n_uses / _MAX_ROUTED_WEIGHTS)
+        width = self._width = ceil(n_coordinates / max(n_slices, spark.sparkContext.defaultParallelism))
 
         def new_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for start in (start for batch in batches for start in batch["id"].to_pylist()):
-                states = [state(slicing.is_term(start)) for _ in range(n_models)]
-                yield pa.record_batch({"start": [start], "payload": packed((start, states))})
+                is_term = np.arange(start, min(start + width, n_coordinates)) != INTERCEPT
+                yield pa.record_batch({"slice": [start], "payload": packed([state(is_term) for _ in range(n_models)])})
 
         def list_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for number, block in zip(batch["block"], blocks_in([batch]), strict=True):
-                    used = block.coordinates
-                    yield pa.record_batch({"used_by": pa.repeat(number, len(used)), "coordinate": used})
+                for number, block in zip(batch["block"].to_pylist(), blocks_in([batch]), strict=True):
+                    yield from _cut(number, block, width, lambda offsets, _: offsets).to_batches()
 
-        starts = data.blocks.sparkSession.range(0, data.n_coordinates, slicing.width)
-        self._slices = starts.mapInArrow(new_slices, _SLICES)
+        self._slices = spark.range(0, n_coordinates, width).mapInArrow(new_slices, "slice long, payload binary")
+        self._n_blocks, self._cached_slices = data.n_blocks, []
         # Both are cached in the partitioning that each pass needs, so that only weights and sums are shuffled.
-        self._blocks = data.blocks.repartition("block").persist()
-        self._uses = data.blocks.mapInArrow(list_uses, "used_by long, coordinate long").repartition("coordinate")
-        self._uses.persist()
+        self._blocks = data.blocks.select(F.col("block").alias("number"), "payload").repartition("number").persist()
+        self._uses = data.blocks.mapInArrow(list_uses, _SHARES).repartition("start").persist()
 
-    def _weights_after(self, turns: Sequence[Turn]) -> DataFrame:
-        def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for start, states in unpacked(batches):
-                weights = pa.FixedSizeListArray.from_arrays(_moved(states, turns).T.ravel(), len(turns))
-                coordinates = start + np.arange(len(weights))
-                yield pa.record_batch({"coordinate": coordinates, "weights": weights.cast(pa.list_(pa.float32()))})
-
-        return self._slices.select("payload").mapInArrow(listed, "coordinate long, weights array<float>")
-
-    def run_pass(self, turns: Sequence[Turn]) -> list[Outcome]:
+    def run_pass(self, turns: dict[int, Turn]) -> dict[int, Outcome]:
         """Run one turn of each of some models."""
-        slicing = self._slicing
+        width = self._width
+
+        def route(slices: pa.Table, uses: pa.Table) -> pa.Table:
+            (states,) = unpacked([slices])
+            weights = np.stack([turn.moved(states[model]).weights for model, turn in turns.items()])
+            return uses.set_column(2, "payload", packed(*(weights.take(used, axis=1) for used in unpacked([uses]))))
 
         def work(blocks: pa.Table, routed: pa.Table) -> pa.Table:
             (block,) = blocks_in([blocks])
-            weights = routed.sort_by("coordinate")["weights"].combine_chunks().flatten().to_numpy()
-            return pa.table(slicing.shares(block, weights.reshape(-1, len(turns)).T, turns))
-
-        def absorb(slices: pa.Table, added: pa.Table) -> pa.Table:
-            (start, states), (sums, totals) = unpacked([slices, added])
-            _moved(states, turns)
-            reports = [states[turn.model].absorb(own) for turn, own in zip(turns, sums, strict=True)]
-            figures = [*(totals if start == 0 else np.zeros_like(totals)), *reports]
-            return pa.table({"start": [start], "payload": packed((start, states)), "figures": [figures]})
-
-        routed = self._uses.join(self._weights_after(turns).hint("merge"), "coordinate")
-        shares = self._blocks.groupBy("block").cogroup(routed.groupBy("used_by")).applyInArrow(work, _SLICES)
-        added = slicing.add_up_by_shuffle(shares).withColumnRenamed("start", "added_to")
-        absorbed = self._slices.groupBy("start").cogroup(added.groupBy("added_to"))
-        self._slices = materialize(absorbed.applyInArrow(absorb, f"{_SLICES}, figures array<array<double>>"))
+            weights = np.hstack(list(unpacked([routed.sort_by("start")])))
+            sums, totals = zip(*map(lambda turn, own: turn.work(block, own), turns.values(), weights), strict=True)
+            sums, totals = [np.array(own, np.float32) for own in sums], np.array(totals)
+            number = blocks["number"][0].as_py()
+            return _cut(number, block, width, lambda offsets, part: (offsets, [own[:, part] for own in sums], totals))
+
+        def absorb(slices: pa.Table, shares: pa.Table) -> pa.Table:
+            (states,), added = unpacked([slices]), _Share.total(shares)
+            moved = (turn.moved(states[model]) for model, turn in turns.items())
+            reports = [own.absorb(sums) for own, sums in zip(moved, added.sums, strict=True)]
+            # Every block uses the intercept, so its slice has the totals of all of them.
+            figures = [*added.totals * (slices["slice"][0].as_py() == INTERCEPT), *reports]
+            return pa.table({"slice": slices["slice"], "payload": packed(states), "figures": [figures]})
+
+        slices = self._slices.select("slice", "payload")
+        routed = slices.groupBy("slice").cogroup(self._uses.groupBy("start")).applyInArrow(route, _SHARES)
+        shares = self._blocks.groupBy("number").cogroup(routed.groupBy("block")).applyInArrow(work, _SHARES)
+        gathered = slices.groupBy("slice").cogroup(add_up_tree(shares, self._n_blocks).groupBy("start"))
+        self._keep(gathered.applyInArrow(absorb, "slice long, payload binary, figures array<array<double>>"))
         figures = self._sum_figures(2 * len(turns))
-        return [Outcome(figures[i], figures[len(turns) + i]) for i in range(len(turns))]
+        return {model: Outcome(figures[i], figures[len(turns) + i]) for i, model in enumerate(turns)}
+
+    def _keep(self, slices: DataFrame) -> None:
+        if len(self._cached_slices) + 1 < _CHECKPOINT_EVERY:
+            self._slices = slices.persist()
+            self._cached_slices.append(slices)
+        else:
+            self._slices = materialize(slices)
+            while self._cached_slices:
+                self._cached_slices.pop().unpersist()
 
     def _sum_figures(self, n_vectors: int) -> list[np.ndarray]:
         cells = (
@@ -232,21 +239,17 @@ class SlicedWeights:
         )
         return [cells["total"].to_numpy()[cells["number"].to_numpy() == number] for number in range(n_vectors)]
 
-    def weights(self, model: int = 0) -> DataFrame:
-        """A model's current ``(coordinate, weight)``."""
-        listed = self._weights_after([Turn(model, work=None)])
-        return listed.select("coordinate", F.col("weights")[0].alias("weight"))
+    def weights(self) -> DataFrame:
+        """The first model's current ``(coordinate, weight)``."""
 
-    def close(self) -> None:
-        """Release the cached tables."""
-        self._blocks.unpersist()
-        self._uses.unpersist()
-
-
-Models = BroadcastWeights | SlicedWeights
+        def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                weights = [states[0].weights for states in unpacked([batch])]
+                yield pa.record_batch({"start": batch["slice"], "weights": weights})
 
+        return _by_coordinate(materialize(self._slices.mapInArrow(listed, "start long, weights array<float>")))
 
-def models_in_training(data: PackedSet, state: type[State], n_models: int = 1) -> closing[Models]:
-    """``n_models`` fresh models over ``data``, kept wherever their size allows, for use in a ``with``."""
-    fits = data.n_coordinates * n_models * _WEIGHT_BYTES <= broadcast_limit(data.blocks.sparkSession)
-    return closing((BroadcastWeights if fits else SlicedWeights)(data, state, n_models))
+    def close(self) -> None:
+        """Release the cached tables."""
+        for table in (*reversed(self._cached_slices), self._blocks, self._uses):
+            table.unpersist()

@@ -117,6 +117,10 @@ class TrainingSet:
         numbered = number_rows(self.vocabulary.select("term", "df", "idf"), ["term"], "term_id")
         return numbered.select("term", "term_id", "df", "idf")
 
+    def numbered_terms(self) -> Lookup:
+        """:meth:`numbered_vocabulary` for lookups. It is no larger than ``terms``, so it need not be measured."""
+        return Lookup(self.numbered_vocabulary(), ("term",), self.n_terms, self.terms.n_bytes, {})
+
     def pruned_terms(self) -> DataFrame:
         """The terms left out as too common, with their share of the examples."""
         share = F.try_divide("df", bigint(self.n_examples)).alias("df_share")

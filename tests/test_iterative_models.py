@@ -1,18 +1,20 @@
 """Logistic, hinge and passive-aggressive classifiers against exact dense solutions."""
 
+from unittest.mock import patch
+
 import numpy as np
 import pytest
+from pyspark import SparkContext
 
 from postlens.corpus import Corpus
 from postlens.errors import TrainingError
-from postlens.models import hinge, lbfgs, logistic, passes
-from postlens.models.blocks import Block, pack
+from postlens.models import hinge, logistic, passes
+from postlens.models.blocks import BLOCK_VALUES_SETTING, Block, pack
 from postlens.models.descent import Stage, fit_path, trace_paths
-from postlens.models.passive_aggressive import fit_passive_aggressive_packed, learn_block
+from postlens.models.passive_aggressive import fit_passive_aggressive, fit_passive_aggressive_packed, learn_shards
 from postlens.operators import metrics
 from postlens.operators.features import TrainingSet
 from postlens.operators.recipes import NO_REPOSTS
-from postlens.plans.lookup import BROADCAST_LIMIT_SETTING
 from postlens.queries import models as queries
 from tests import dense
 from tests.support import assert_same_rows, frame, rows
@@ -53,6 +55,18 @@ def test_cross_validation_agrees_with_exact_fits(spark, awkward):
     assert list(chosen) == [number == np.argmax(accuracies) for number in numbers]
 
 
+def test_cross_validation_agrees_with_exact_fits_on_many_examples(spark):
+    draw = np.random.default_rng(0)
+    counts = draw.poisson(1.5 / np.arange(2, 202), (12_000, 200))
+    x = counts * (np.log((1 + len(counts)) / (1 + np.count_nonzero(counts, axis=0))) + 1)
+    x /= np.maximum(np.linalg.norm(x, axis=1, keepdims=True), 1e-30)
+    labels = np.where(x @ draw.normal(0, 2, 200) + draw.logistic(size=len(x)) > 0, "real", "fake")
+    texts = [" ".join(f"t{term}" for term in np.repeat(np.arange(200), row)) for row in counts]
+    search = logistic.cross_validate(tiny_training_set(spark, *zip(texts, labels.tolist(), strict=True)), n_folds=3)
+    exact = dense.mean_fold_accuracies(dense.Split([], labels, x), 3, logistic.CANDIDATE_CS)
+    assert list(search.mean_accuracy.values()) == pytest.approx(exact, abs=0.002)
+
+
 def test_cross_validation_skips_empty_folds(spark):
     training = tiny_training_set(spark, *[("aa", "fake"), ("bb", "real")] * 2)
     assert logistic.cross_validate(training, n_folds=5, cs=[10, 1]).mean_accuracy == {1.0: 1.0, 10.0: 1.0}
@@ -82,8 +96,7 @@ def test_hinge_model_is_near_the_minimum(spark, awkward):
 
 def test_descent_recovers_from_a_huge_first_step(spark):
     training = tiny_training_set(spark, ("aa", "fake"), ("aa bb", "fake"), ("bb", "real"))
-    with pack(training) as data:
-        model = fit_path(data, [Stage(c=1 / 3e-4, tolerance=1e-3, target=1.0, width=0.02)], max_iterations=200)
+    model = fit_path(pack(training), [Stage(c=1 / 3e-4, tolerance=1e-3, target=1.0, width=0.02)], max_iterations=200)
     assert hinge.hinge_objective(model, training) < 0.01
 
 
@@ -91,7 +104,11 @@ def test_passive_aggressive_updates_by_hand():
     # A real example with x = (2, 0), a fake one without terms, and a fake one with x = (0, 0.5).
     starts, columns, values = np.array([0, 2, 3]), np.array([0, 1, 0, 0, 2]), np.array([1, 2, -1, -1, -0.5])
     block = Block(np.arange(3), starts, columns, values, np.zeros(3))
-    assert learn_block(block, np.zeros(3), c=1.0).tolist() == [0.25 - 1, 0.5, -0.5]
+    # In one shard, the first update holds for all three steps and the last for one of them.
+    changes, n_shards = learn_shards(block, np.zeros(3), c=1.0, shard_examples=3)
+    assert changes == pytest.approx([0.25 - 1 / 3, 0.5, -0.5 / 3]) and n_shards.tolist() == [1, 1, 1]
+    changes, n_shards = learn_shards(block, np.zeros(3), c=1.0, shard_examples=2)
+    assert changes.tolist() == [0.25 - 1, 0.5, -0.5] and n_shards.tolist() == [2, 1, 1]
 
 
 def test_passive_aggressive_predictions(spark, awkward):
@@ -104,30 +121,39 @@ def test_passive_aggressive_predictions(spark, awkward):
 
 
 @pytest.fixture(scope="module")
-def blocks(spark, sample):
-    with pack(Corpus(spark, sample).training_set(NO_REPOSTS), n_folds=3) as data:
-        assert data.n_blocks > 1
-        yield data
+def originals(spark, sample):
+    return Corpus(spark, sample).training_set(NO_REPOSTS)
 
 
-def test_mixing_blocks_keeps_passive_aggressive_accurate(blocks):
+@pytest.mark.parametrize("block_values", [4_000_000, 12_000])
+def test_mixing_keeps_passive_aggressive_accurate(originals, set_conf, block_values):
     def accuracy(model):
-        return metrics.measure(model.predict(blocks.training.bags), "accuracy").first()[0]
+        return metrics.measure(model.predict(originals.bags), "accuracy").first()[0]
+
+    hinge_accuracy = accuracy(hinge.fit_hinge(originals))
+    set_conf(BLOCK_VALUES_SETTING, block_values)
+    assert accuracy(fit_passive_aggressive(originals)) >= hinge_accuracy - 0.05
+
+
+def test_passive_aggressive_does_not_depend_on_the_cores(originals, set_conf):
+    def coefficients_with(cores):
+        set_conf("spark.sql.shuffle.partitions", cores)
+        with patch.object(SparkContext, "defaultParallelism", cores):
+            return rows(fit_passive_aggressive_packed(pack(originals), epochs=2).coefficients())
 
-    assert accuracy(fit_passive_aggressive_packed(blocks)) >= accuracy(hinge.fit_hinge_packed(blocks)) - 0.05
+    set_conf(BLOCK_VALUES_SETTING, 12_000)
+    assert_same_rows(coefficients_with(1), coefficients_with(5))
 
 
-@pytest.mark.parametrize(("limit", "placement"), [(75_000, passes.BroadcastWeights), (10_000, passes.SlicedWeights)])
-def test_results_do_not_depend_on_where_the_weights_live(blocks, set_conf, limit, placement):
-    def train():
+def test_results_do_not_depend_on_the_blocks_or_the_depth_of_their_tree(originals, set_conf, monkeypatch):
+    def totals():
         paths = [[Stage(c, 1e-3, held_out=fold) for c in (0.01, 0.03, 0.1)[: 3 - 2 * fold]] for fold in (0, 1)]
-        totals = [end for path in trace_paths(blocks, paths, max_iterations=50) for end in path]
-        return np.array(totals), rows(fit_passive_aggressive_packed(blocks, epochs=1).coefficients())
-
-    expected_totals, expected_weights = train()
-    set_conf(BROADCAST_LIMIT_SETTING, limit)
-    with passes.models_in_training(blocks, lbfgs.Iterate, n_models=2) as models:
-        assert isinstance(models, placement) and blocks.n_uses * 16 > 3 * limit
-    totals, weights = train()
-    assert totals == pytest.approx(expected_totals, rel=1e-5)
-    assert_same_rows(weights, expected_weights, tolerance=1e-5)
+        data = pack(originals, n_folds=3)
+        return data.n_blocks, np.array([end for path in trace_paths(data, paths, max_iterations=50) for end in path])
+
+    one, expected = totals()
+    set_conf(BLOCK_VALUES_SETTING, 5_000)
+    monkeypatch.setattr(passes, "FAN_IN", 2)
+    many, found = totals()
+    assert one == 1 and many > 4
+    assert found == pytest.approx(expected, rel=1e-5)
