@@ -4,6 +4,9 @@ Every write goes to a new folder, ``<store>/<table>/<version>-<id>``. A commit t
 manifest under ``<store>/_commits`` that names the current folders of each table. Readers follow the
 latest manifest, so a stopped job leaves the previous tables whole and readable, and nothing is ever
 overwritten or deleted. A store expects one writer at a time.
+
+A large folder of a keyed table is divided into buckets by a hash of the key, so that looking up a few
+keys reads only their buckets.
 """
 
 import json
@@ -13,26 +16,43 @@ from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
 from postlens.errors import StoreError
-from postlens.functions.shapes import stack
+from postlens.functions.shapes import stack, union_all
 from postlens.plans.concurrency import map_together
+from postlens.plans.lookup import Lookup
 from postlens.sources.filesystem import SharedPath
 
 # Once a table has more folders than this, its newest ones are merged.
 MAX_FOLDERS = 16
+BUCKET_BYTES_SETTING = "spark.postlens.bucketBytes"
+_DEFAULT_BUCKET_BYTES = 128 << 20
+_DIVIDED = "-buckets"
 
 
 def _types(schema: StructType) -> dict[str, DataType]:
     return {field.name: field.dataType for field in schema}
 
 
-def _match_keys(table: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    wanted = other.select(*(F.col(key).alias(f"_{key}") for key in keys))
-    return table.join(wanted, [F.col(key).eqNullSafe(F.col(f"_{key}")) for key in keys], how)
+def _bucket(key: Column, n_buckets: int) -> Column:
+    return F.pmod(F.xxhash64(key), n_buckets).cast("int")
+
+
+def _n_buckets(folder: str) -> int:
+    """The number of buckets, with which the name of a divided folder ends."""
+    return int(folder.rpartition("/")[2].partition(_DIVIDED)[2] or 1)
+
+
+def _newest(tables: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
+    """For each key, its row in the last of ``tables`` that has one."""
+    if len(tables) == 1:
+        return tables[0]
+    versions = stack("_age", {-i: table for i, table in enumerate(tables)})
+    newest = F.row_number().over(Window.partitionBy(*keys).orderBy("_age"))
+    return versions.withColumn("_age", newest).where(F.col("_age") == 1).drop("_age")
 
 
 class Snapshot:
@@ -65,18 +85,41 @@ class Snapshot:
         keys = self._tables[name]["keys"]
         if not keys or len(folders) == 1:
             return self._scan(name, *folders)
-        changes = stack("_age", {-i: self._scan(name, folder) for i, folder in enumerate(folders[1:])})
-        newest = F.row_number().over(Window.partitionBy(*keys).orderBy("_age"))
-        current = changes.withColumn("_age", newest).where(F.col("_age") == 1).drop("_age")
-        return _match_keys(self._scan(name, folders[0]), changes, keys, "left_anti").unionByName(current)
+        base, *changes = (self._scan(name, folder) for folder in folders)
+        changed = union_all(changes).select(F.struct(*keys).alias("_key"))
+        return base.join(changed, F.struct(*keys) == F.col("_key"), "left_anti").unionByName(_newest(changes, keys))
 
     def rows_for(self, name: str, wanted: DataFrame) -> DataFrame:
-        """The current rows of a keyed table whose key occurs in ``wanted``. Null matches null."""
-        return _match_keys(self.read(name), wanted, self._tables[name]["keys"], "left_semi")
+        """The current rows of a keyed table whose key occurs in ``wanted``. Null matches null.
+
+        Each folder is narrowed to the wanted buckets and keys before the folders are combined. While the keys
+        are within the broadcast limit, no other stored row is shuffled.
+        """
+        folders, keys = self.folders(name), self._tables[name]["keys"]
+        types = _types(self._schema(name))
+        key = F.struct(*(F.col(column).cast(types[column]).alias(column) for column in keys))
+        lookup = Lookup.of(wanted.select(key.alias("_key")).distinct(), ["_key"])
+        finest = max(map(_n_buckets, folders))
+        touched = lookup.table.select(_bucket(F.col("_key"), finest)).distinct().collect() if finest > 1 else []
+        probe = F.broadcast(lookup.table) if lookup.fits_broadcast else lookup.table
+
+        def narrowed(folder: str) -> DataFrame:
+            n_buckets = _n_buckets(folder)
+            buckets = {bucket % n_buckets for (bucket,) in touched} if n_buckets > 1 else None
+            return self._scan(name, folder, buckets=buckets).join(probe, key == F.col("_key"), "left_semi")
+
+        return _newest([narrowed(folder) for folder in folders], keys)
+
+    def _schema(self, name: str) -> StructType:
+        return StructType.fromJson(self._tables[name]["schema"])
 
-    def _scan(self, name: str, *folders: str) -> DataFrame:
-        schema = StructType.fromJson(self._tables[name]["schema"])
-        return self._root.spark.read.schema(schema).parquet(*folders).select(*schema.names)
+    def _scan(self, name: str, *folders: str, buckets: set[int] | None = None) -> DataFrame:
+        schema = self._schema(name)
+        rows = self._root.spark.read.schema(schema).parquet(*folders)
+        if buckets is not None:
+            # One expression in text is parsed much faster than a literal is made for each bucket.
+            rows = rows.where(f"_bucket IN ({', '.join(map(str, sorted(buckets))) or 'NULL'})")
+        return rows.select(*schema.names)
 
 
 class Commit(Snapshot):
@@ -120,10 +163,23 @@ class Commit(Snapshot):
         self, name: str, rows: DataFrame, after: list[str], keys: Sequence[str] = (), partition_by: Sequence[str] = ()
     ) -> DataFrame:
         folder = f"{self.version:06d}-{uuid.uuid4().hex[:12]}"
-        location = (self._root / name / folder).uri
-        rows.write.partitionBy(*partition_by).parquet(location)
+        rows.write.partitionBy(*partition_by).parquet((self._root / name / folder).uri)
         self._tables[name] = {"schema": rows.schema.jsonValue(), "keys": [*keys], "folders": [*after, folder]}
-        return self._scan(name, location)
+        if keys:
+            self._tables[name]["folders"][-1] = self._divide(name, folder, keys)
+        return self._scan(name, self.folders(name)[-1])
+
+    def _divide(self, name: str, folder: str, keys: Sequence[str]) -> str:
+        """The folder itself if it has the size of a bucket, and else a copy in a power of two of buckets."""
+        written = self._root / name / folder
+        bucket_bytes = int(written.spark.conf.get(BUCKET_BYTES_SETTING, str(_DEFAULT_BUCKET_BYTES)))
+        n_buckets = 1 << (written.size() // bucket_bytes).bit_length()
+        if n_buckets == 1 or (rows := self._scan(name, written.uri)).isEmpty():
+            return folder
+        divided = f"{folder}{_DIVIDED}{n_buckets}"
+        rows = rows.withColumn("_bucket", _bucket(F.struct(*keys), n_buckets)).repartition(n_buckets, "_bucket")
+        rows.write.partitionBy("_bucket").parquet((self._root / name / divided).uri)
+        return divided
 
     def _manifest(self) -> str:
         return json.dumps({"version": self.version, "tables": self._tables, "notes": self.notes})

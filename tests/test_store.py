@@ -47,6 +47,30 @@ def test_upserts_keep_one_row_per_key_through_compaction(store, pairs, monkeypat
     assert rows(store.snapshot().rows_for("table", pairs((None, 0), ("c", 0), ("x", 0)))) == [(None, 2), ("c", 1)]
 
 
+def test_a_small_lookup_reads_few_buckets_and_shuffles_only_its_rows(spark, store, set_conf):
+    def table(start, step, value):
+        return spark.range(start, 40_000, step).selectExpr("nullif(string(id), '0') AS key", f"{value} AS value")
+
+    def measured(plan, metric):
+        own = plan.metrics().get(metric)
+        children = (plan.children().apply(i) for i in range(plan.children().size()))
+        return (own.get().value() if own.isDefined() else 0) + sum(measured(child, metric) for child in children)
+
+    set_conf(store_module.BUCKET_BYTES_SETTING, 10_000)
+    for version in (table(0, 1, 1), table(1, 2, 2), table(7, 40_000, 3).coalesce(1)):
+        with store.commit() as commit:
+            commit.upsert("table", version, keys=["key"])
+    assert rows(store.read("table").groupBy("value").count()) == [(1, 20_000), (2, 19_999), (3, 1)]
+
+    set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
+    set_conf("spark.sql.adaptive.enabled", False)
+    found = store.snapshot().rows_for("table", frame(spark, "key string", zip([None, "5", "7", "absent"])))
+    assert rows(found) == [(None, 1), ("5", 2), ("7", 3)]
+    plan = found._jdf.queryExecution().executedPlan()
+    assert measured(plan, "numFiles") <= 9 < len(store.read("table").inputFiles()) / 4
+    assert measured(plan, "shuffleRecordsWritten") <= 6
+
+
 def test_small_appends_are_merged_without_rewriting_a_large_table(spark, store, monkeypatch):
     monkeypatch.setattr(store_module, "MAX_FOLDERS", 3)
     oldest = set()
