@@ -10,7 +10,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from postlens.errors import InputError
 from postlens.functions.cleaning import strip_links
 from postlens.functions.shapes import named
 from postlens.functions.tokens import letter_runs, word_grams
@@ -23,8 +22,8 @@ UNKNOWN = "N/A"
 
 # Scores this close to the highest tie with it, and the smallest language code wins.
 _TIE = 1e-9
-# Each language is a column of scores. More codes than this mean that the column holds something else.
-_MAX_LANGUAGES = 2_000
+# Scores are held in long form, with a row for every so many languages, because summing columns is much faster.
+_ROW_LANGUAGES = 16
 
 
 def _usable(samples: DataFrame) -> DataFrame:
@@ -48,13 +47,6 @@ def _gram_counts(samples: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return grams.groupBy(*by, "lang", "gram").agg(F.sum("count").alias("n"))
 
 
-def _checked_languages(rows: DataFrame) -> list[str]:
-    languages = sorted(row.lang for row in rows.select("lang").distinct().take(_MAX_LANGUAGES + 1))
-    if len(languages) > _MAX_LANGUAGES:
-        raise InputError(f"the language samples name more than {_MAX_LANGUAGES} different languages")
-    return languages
-
-
 def language_profiles(samples: DataFrame) -> DataFrame:
     """``(lang, gram, n, log_prob)`` for each gram seen in a language, with add-one smoothing."""
     counts = materialize(_gram_counts(_usable(samples)))
@@ -66,12 +58,17 @@ def language_profiles(samples: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class LanguageDetector:
-    """The log probability of every known gram in each language, as one column per language.
+    """The log probability of every known gram in each of any number of languages.
 
-    With key columns beside ``gram``, such as ``fold``, it holds a separate detector for each of their values.
+    The languages are cut into ``n_groups`` groups of ``width``. ``groups`` lists the codes of each ``_group``, and
+    ``log_probs`` has a row per gram and group with a column per place in the group. With key columns ``by``, such
+    as ``fold``, both hold a separate detector for each of their values.
     """
 
-    languages: list[str]
+    by: tuple[str, ...]
+    n_groups: int
+    width: int
+    groups: Lookup
     log_probs: Lookup
 
     @classmethod
@@ -80,55 +77,77 @@ class LanguageDetector:
         return cls.from_counts(_gram_counts(_usable(samples)))
 
     @classmethod
-    def from_counts(cls, counts: DataFrame, n_folds: int | None = None) -> "LanguageDetector":
-        """Learn from ``(lang, gram, n)``, and with ``n_folds`` separately for each value of a ``fold`` column."""
-        counts = materialize(counts)
-        columns = {f"_{i}": lang for i, lang in enumerate(_checked_languages(counts))}
-        keys, fold = (["fold", "gram"], F.col("fold")) if n_folds else (["gram"], F.lit(0))
-        per_language = {column: F.sum(F.when(F.col("lang") == lang, F.col("n"))) for column, lang in columns.items()}
-        wide = counts.groupBy(*keys).agg(*named(**per_language)) if columns else counts.select(*keys)
-        in_fold = [fold == number for number in range(n_folds or 1)]
-
-        def smoothed_totals(column: str) -> Column:
-            # Null for a language without any gram, which then has no score either.
-            return F.array(*(F.sum(F.when(rows, F.col(column))) + F.count_if(rows) for rows in in_fold))
-
-        grams = Lookup.of(wide, keys, **{column: smoothed_totals(column) for column in columns})
-
-        def log_prob(column: str) -> Column:
-            total = F.lit(grams.measures[column]).cast("array<double>")[fold]
-            return F.ln((F.coalesce(column, F.lit(0)) + 1) / total).alias(column)
-
-        return cls(list(columns.values()), grams.select(*map(log_prob, columns)))
+    def from_counts(cls, counts: DataFrame, by: Sequence[str] = ()) -> "LanguageDetector":
+        """Learn from ``(lang, gram, n)``, separately for each value of the columns ``by``."""
+        by_language = F.map_from_entries(F.collect_list(F.struct("lang", "n")))
+        grams = Lookup.of(counts.groupBy(*by, "gram").agg(by_language.alias("_counts")), [*by, "gram"])
+        groups = _language_groups(grams.table, by)
+        n_groups, width = (groups.measures[name] or 0 for name in ("n_groups", "width"))
+
+        def log_prob(place: int) -> Column:
+            n = F.coalesce(F.col("_counts")[F.get("_codes", place)], F.lit(0))
+            return F.ln((n + 1) / F.get("_totals", place)).alias(f"_{place}")
+
+        keys = (*by, "_group", "gram")
+        table = groups.attach(_per_group(grams.table, n_groups)).select(*keys, *map(log_prob, range(width)))
+        n_bytes = n_groups * (grams.n_bytes + 8 * width * grams.n_rows)
+        return cls(tuple(by), n_groups, width, groups, Lookup(table, keys, n_groups * grams.n_rows, n_bytes, {}))
 
     def detect(self, rows: DataFrame, text: str, unknown: str = UNKNOWN, name: str = "lang") -> DataFrame:
         """Replace column ``text`` by the language of the whole text, links aside.
 
-        A text without any known gram is ``unknown``. The other columns must identify a row.
+        A text without any known gram is ``unknown``.
         """
+        return self.detect_bare(spread(rows).withColumn(text, strip_links(text)), text, unknown, name)
+
+    def detect_bare(self, rows: DataFrame, text: str, unknown: str = UNKNOWN, name: str = "lang") -> DataFrame:
+        """:meth:`detect` for texts whose links are gone already."""
         others = [column for column in rows.columns if column != text]
-        if not self.languages:
+        if not self.n_groups:
             return rows.select(*others, F.lit(unknown).alias(name))
-        by = self.log_probs.keys[:-1]
-        scores = [f"_{i}" for i in range(len(self.languages))]
+        scores, word = [f"_{place}" for place in range(self.width)], [*self.by, "_group", "_key"]
         sums = [F.sum(score).alias(score) for score in scores]
-        texts = materialize(spread(rows).select(*others, letter_runs(strip_links(text)).alias("_words")))
-        uses = texts.select(*others, F.explode_outer("_words").alias("_word"))
-        grams = _with_grams(_keyed(uses.select(*by, "_word").dropna().distinct()), "_key")
-        words = Lookup.of(self.log_probs.attach(grams).groupBy(*by, "_key").agg(*sums), [*by, "_key"])
-        totals = words.attach(_keyed(uses)).groupBy(*others).agg(*sums)
-        scored = totals.withColumn("_best", F.array_max(F.array(*scores)))
-        winners = [
-            F.when(F.col("_best") - F.col(score) <= _TIE, lang)
-            for score, lang in zip(scores, self.languages, strict=True)
-        ]
-        return scored.select(*others, F.coalesce(*winners, F.lit(unknown)).alias(name))
+        numbered = named(_row=F.monotonically_increasing_id(), _words=letter_runs(text))
+        texts = materialize(rows.select(*others, *numbered))
+        uses = texts.select(*others, "_row", F.explode_outer("_words").alias("_word"))
+        grams = _with_grams(_keyed(uses.select(*self.by, "_word").dropna().distinct()), "_key")
+        words = Lookup.of(self.log_probs.attach(_per_group(grams, self.n_groups)).groupBy(*word).agg(*sums), word)
+        totals = words.attach(_per_group(_keyed(uses), self.n_groups)).groupBy("_row", *others, "_group").agg(*sums)
+        scored = self.groups.attach(totals).withColumn("_scores", F.array(*scores))
+        if self.n_groups > 1:
+            in_order = F.sort_array(F.collect_list(F.struct("_group", "_codes", "_scores")))
+            joined = (F.flatten(F.array_compact(in_order[part])).alias(part) for part in ("_codes", "_scores"))
+            scored = scored.groupBy("_row", *others).agg(*joined)
+        ranked = scored.withColumn("_best", F.array_max("_scores"))
+        first_tied = F.array_position(F.transform("_scores", lambda score: F.col("_best") - score <= _TIE), True)
+        winner = F.when(F.col("_best").isNotNull(), F.get("_codes", first_tied.cast("int") - 1))
+        return ranked.select(*others, F.coalesce(winner, F.lit(unknown)).alias(name))
+
+
+def _per_group(rows: DataFrame, n_groups: int) -> DataFrame:
+    numbers = F.explode(F.sequence(F.lit(0), F.lit(n_groups - 1))) if n_groups > 1 else F.lit(0)
+    return rows.withColumn("_group", numbers)
+
+
+def _language_groups(grams: DataFrame, by: Sequence[str]) -> Lookup:
+    """The ``_codes`` of each group in order, and their smoothed ``_totals`` of grams."""
+    entries = grams.select(*by, F.posexplode("_counts").alias("place", "lang", "n"))
+    languages = entries.groupBy(*by, "lang").agg(*named(n=F.sum("n"), n_grams=F.count_if(F.col("place") == 0)))
+    # Each gram was counted under one of its languages, so these add up to the number of distinct grams.
+    lists = named(ordered=F.sort_array(F.collect_list(F.struct("lang", "n"))), n_grams=F.sum("n_grams"))
+    starts = F.posexplode(F.sequence(F.lit(1), F.size("ordered"), F.lit(_ROW_LANGUAGES))).alias("_group", "start")
+    own = F.slice("ordered", F.col("start"), _ROW_LANGUAGES)
+    groups = languages.groupBy(*by).agg(*lists).where("n_grams > 0").select("*", starts)
+    totals = F.transform(own["n"], lambda total: total + F.col("n_grams"))
+    table = groups.select(*by, "_group", *named(_codes=own["lang"], _totals=totals))
+    return Lookup.of(table, [*by, "_group"], n_groups=F.max("_group") + 1, width=F.max(F.size("_codes")))
 
 
 def language_counts(posts: DataFrame, detector: LanguageDetector, unknown: str = UNKNOWN) -> DataFrame:
-    """Rows per split and detected language, ranked."""
-    detected = detector.detect(posts.select("split", "row_id", "post_text"), "post_text", unknown)
-    counts = detected.groupBy("split", "lang").agg(F.count("*").alias("n_rows"))
+    """Rows per split and detected language, ranked. Copies of a text are judged once."""
+    copies = posts.groupBy("split", strip_links("post_text").alias("bare_text")).count()
+    detected = detector.detect_bare(copies, "bare_text", unknown)
+    counts = detected.groupBy("split", "lang").agg(F.sum("count").alias("n_rows"))
     return rank_counts(counts, "lang", "n_rows", within=["split"])
 
 
@@ -138,10 +157,10 @@ def cross_validate(samples: DataFrame, n_folds: int = 5) -> DataFrame:
     Grams are counted once per fold and then credited to the detectors of all other folds.
     """
     usable = _usable(samples).select("sample_id", "lang", "sample_text")
-    _checked_languages(usable)
     folded = stratified_folds(usable, n_folds, by="lang", order="sample_id")
     other_folds = F.array_remove(F.sequence(F.lit(0), F.lit(n_folds - 1)), F.col("fold"))
-    counts = _gram_counts(folded, ["fold"]).withColumn("fold", F.explode(other_folds))
-    detected = LanguageDetector.from_counts(counts, n_folds).detect(folded, "sample_text", name="detected")
+    credited = _gram_counts(folded, ["fold"]).withColumn("fold", F.explode(other_folds))
+    counts = credited.groupBy("fold", "lang", "gram").agg(F.sum("n").alias("n"))
+    detected = LanguageDetector.from_counts(counts, ["fold"]).detect(folded, "sample_text", name="detected")
     cells = detected.groupBy("lang", "detected").agg(F.count("*").alias("n_samples"))
     return cells.withColumn("share", F.col("n_samples") / F.sum("n_samples").over(Window.partitionBy("lang")))

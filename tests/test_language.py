@@ -1,8 +1,5 @@
 """Language detection. The passages are made up for the tests."""
 
-import pytest
-
-from postlens.errors import InputError
 from postlens.operators import language
 from postlens.queries.languages import language_cross_validation
 from tests.support import frame, rows
@@ -32,9 +29,11 @@ def test_without_samples_every_language_is_unknown(spark):
     assert detect(spark, [(None, "text"), ("en", "1")], "text", unknown="Unknown") == ["Unknown"]
 
 
-def test_a_column_that_holds_no_language_codes_is_refused(spark):
-    with pytest.raises(InputError, match="different languages"):
-        language.LanguageDetector.fit(spark.range(3_000).selectExpr("string(id) AS lang", "'a' AS sample_text"))
+def test_any_number_of_languages_is_told_apart(spark):
+    letters = {f"l{number:04d}": chr(0x4E00 + number // 60) + chr(0x5E00 + number % 60) for number in range(3_000)}
+    samples = [*letters.items(), ("twin", letters["l0007"])]
+    wanted = ["l0000", "l0007", "l1234", "l2999"]
+    assert detect(spark, samples, *map(letters.get, wanted), "abc") == [*wanted, "N/A"]
 
 
 def test_held_out_passages_are_mostly_detected(spark, sample):
