@@ -24,14 +24,26 @@ from postlens.sources.store import Commit, Snapshot, Store
 Apply = Callable[[Commit, DataFrame], object]
 
 
-def _file_summary(records: DataFrame) -> DataFrame:
-    return records.groupBy("file_name").agg(
-        *named(
-            n_records=F.max("record_no"),
-            n_accepted=F.count_if(post_files.is_accepted()),
-            n_rejected=F.count_if(post_files.is_rejected()),
-            n_labelled=F.count_if(post_files.is_accepted() & has_usable_label()),
-        )
+def _enter_files(commit: Commit, records: DataFrame) -> None:
+    """Quarantine the unfit records, and enter each file in the ledger with its counts and the faults of its header."""
+    fit = post_files.is_accepted()
+    # All accepted records of a file fall into one row, so the text is parsed once for both tables.
+    place = (F.when(~fit, F.col(name)).alias(name) for name in ("record_no", "piece_no"))
+    counts = named(n_accepted=F.count_if(fit), n_labelled=F.count_if(fit & has_usable_label()))
+    digest = materialize(records.groupBy("file_name", *place, "reason", "record").agg(*counts))
+    n_rejected = F.count_if(post_files.starts_record())
+    summary = named(
+        n_records=F.sum("n_accepted") + n_rejected,
+        n_accepted=F.sum("n_accepted"),
+        n_rejected=n_rejected,
+        n_labelled=F.sum("n_labelled"),
+        header=F.max(F.when(F.col("record_no") == 0, F.col("record"))),
+    )
+    ledger = digest.groupBy("file_name").agg(*summary).withColumns(post_files.header_faults(F.col("header")))
+    together(
+        records.sparkSession,
+        lambda: commit.append("quarantine", post_files.rejected(digest)),
+        lambda: commit.append("files", ledger.drop("header")),
     )
 
 
@@ -43,10 +55,7 @@ def append_posts(commit: Commit, posts: DataFrame) -> None:
 def take_delivery(commit: Commit, records: DataFrame, apply: Apply = append_posts) -> None:
     """Hand the accepted records to ``apply``, quarantine the others and enter their files in the ledger."""
     together(
-        records.sparkSession,
-        lambda: apply(commit, post_files.accepted(records)),
-        lambda: commit.append("quarantine", post_files.rejected(records)),
-        lambda: commit.append("files", _file_summary(records)),
+        records.sparkSession, lambda: apply(commit, post_files.accepted(records)), lambda: _enter_files(commit, records)
     )
 
 
@@ -59,12 +68,14 @@ def _new_paths(spark: SparkSession, inbox: str, stored: Snapshot, max_files: int
     return [path for name in names[:max_files] for path in files[name]]
 
 
-def _apply_new_files(store: Store, inbox: str, apply: Apply, max_files: int | None) -> Snapshot:
+def _apply_new_files(
+    store: Store, inbox: str, apply: Apply, max_files: int | None, by_header: bool = False
+) -> Snapshot:
     paths = _new_paths(store.spark, inbox, store.snapshot(), max_files)
     # The first run commits even without files, so that readers find empty tables.
     if paths or "files" not in store.snapshot():
         with store.commit() as commit:
-            take_delivery(commit, post_files.read_records(store.spark, paths), apply)
+            take_delivery(commit, post_files.read_records(store.spark, paths, by_header), apply)
     return store.snapshot()
 
 
@@ -75,9 +86,14 @@ def _start(table: DataFrame, output: str, name: str, key: str) -> None:
         commit.upsert(name, table, keys=[key])
 
 
-def load_files(spark: SparkSession, inbox: str, output: str, max_files: int | None = None) -> Snapshot:
-    """Append the records of the new files in ``inbox``, or of the first ``max_files`` by name, to ``posts``."""
-    return _apply_new_files(Store(spark, output), inbox, append_posts, max_files)
+def load_files(
+    spark: SparkSession, inbox: str, output: str, max_files: int | None = None, by_header: bool = False
+) -> Snapshot:
+    """Append the records of the new files in ``inbox``, or of the first ``max_files`` by name, to ``posts``.
+
+    Fields are taken by position unless ``by_header`` is set. Either way the ledger shows how a header deviates.
+    """
+    return _apply_new_files(Store(spark, output), inbox, append_posts, max_files, by_header)
 
 
 def start_examples(posts: DataFrame, output: str, source: str = "train_posts") -> None:
@@ -109,22 +125,28 @@ def start_current_posts(posts: DataFrame, output: str) -> None:
 def upsert_posts(spark: SparkSession, inbox: str, output: str, max_files: int | None = None) -> DataFrame:
     """Apply new files to ``current_posts``; the last record of a post replaces its whole row.
 
-    Returns the table with the ``status`` that the latest delivery gave each post: inserted, updated
-    or unchanged. Only posts that really changed are written.
+    Returns the table with each post's ``status`` against the starting table: inserted, updated or unchanged.
+    Only posts that really changed are written. The table ``changes`` keeps the starting row of each, so the
+    status does not depend on how the files were spread over runs.
     """
+    row, start = F.struct(*POST_COLUMNS), F.col("starting_row")
 
     def upsert(commit: Commit, posts: DataFrame) -> None:
         delivered = materialize(keep_last(posts.dropna(subset="post_id"), ["post_id"], ["file_name", "record_no"]))
-        stored = commit.rows_for("current_posts", delivered).select("post_id", F.struct(*POST_COLUMNS).alias("_old"))
-        status = F.when(F.col("_old").isNull(), "inserted").otherwise("updated").alias("status")
-        differs = ~F.col("_old").eqNullSafe(F.struct(*POST_COLUMNS))
-        changed = materialize(delivered.join(stored, "post_id", "left").where(differs).select(*POST_COLUMNS, status))
+        stored = commit.rows_for("current_posts", delivered).select("post_id", row.alias("starting_row"))
+        changed = delivered.join(stored, "post_id", "left").where(~start.eqNullSafe(row))
+        if "changes" in commit:
+            earlier = commit.rows_for("changes", delivered).select("post_id", F.struct(start).alias("_earlier"))
+            first_seen = F.when(F.col("_earlier").isNull(), start).otherwise(F.col("_earlier.starting_row"))
+            changed = changed.join(earlier, "post_id", "left").withColumn("starting_row", first_seen)
+        status = F.when(start.isNull(), "inserted").when(start.eqNullSafe(row), "unchanged").otherwise("updated")
+        changed = materialize(changed.select(*POST_COLUMNS, start, status.alias("status")))
         together(
             spark,
-            lambda: commit.upsert("current_posts", changed.drop("status"), keys=["post_id"]),
-            lambda: commit.replace("latest_changes", changed.select("post_id", "status")),
+            lambda: commit.upsert("current_posts", changed.select(*POST_COLUMNS), keys=["post_id"]),
+            lambda: commit.upsert("changes", changed.select("post_id", "status", start), keys=["post_id"]),
         )
 
     stored = _apply_new_files(Store(spark, output), inbox, upsert, max_files)
-    posts = stored.read("current_posts").join(stored.read("latest_changes"), "post_id", "left")
+    posts = stored.read("current_posts").join(stored.read("changes").drop("starting_row"), "post_id", "left")
     return posts.fillna("unchanged", "status")

@@ -11,9 +11,7 @@ from postlens.sources import post_files
 
 
 def _restored_inbox(corpus: Corpus) -> str:
-    inbox = scratch_folder(corpus.spark, "inbox")
-    post_files.restore_files(corpus.table("post_lines"), inbox)
-    return inbox
+    return post_files.restored_inbox(corpus.table("post_lines"))
 
 
 def load_post_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -25,7 +23,7 @@ def load_post_files(spark: SparkSession, folder: str) -> DataFrame:
 def rejected_records(spark: SparkSession, folder: str) -> DataFrame:
     """Where each record that loading put in quarantine stands, and why it was rejected."""
     inbox = _restored_inbox(Corpus(spark, folder))
-    return ingest.load_files(spark, inbox, scratch_folder(spark, "loaded")).read("quarantine").drop("record")
+    return post_files.rejections(ingest.load_files(spark, inbox, scratch_folder(spark, "loaded")).read("quarantine"))
 
 
 def export_post_files(spark: SparkSession, folder: str) -> DataFrame:

@@ -33,7 +33,8 @@ def stream_load_files(spark: SparkSession, folder: str) -> DataFrame:
         files.load_arriving_files(spark, inbox, output).awaitTermination()
     stored = Store(spark, output).snapshot()
     # A stream that saw no file has run no batch; the batch loader then creates the empty tables.
-    return (stored if stored.version else load_files(spark, inbox, output)).read("files")
+    ledger = (stored if stored.version else load_files(spark, inbox, output)).read("files")
+    return ledger.select("file_name", "n_records", "n_accepted", "n_rejected", "n_labelled")
 
 
 def stream_score_posts(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,6 +4,8 @@ A field that starts with a double quote runs to the next undoubled one and may h
 breaks. Other quotes and backslashes are plain characters. Empty and missing fields are null, and
 nothing is trimmed. Records end in a line feed, with or without a carriage return before it.
 
+Fields are taken by position, or on request by the names in each file's own header.
+
 A file is known by its name alone. A very large one may also come as a folder ``file_name=<name>.parts``
 of parts whose names sort in order.
 """
@@ -11,18 +13,21 @@ of parts whose names sort in order.
 import re
 from collections import defaultdict
 from collections.abc import Sequence
+from math import ceil
 from urllib.parse import unquote, unquote_plus
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import LongType, StructField
 
 from postlens.errors import InputError
-from postlens.plans.numbering import number_rows
-from postlens.plans.staging import materialize, shuffle_width
+from postlens.functions.shapes import as_rows, named
+from postlens.plans.lookup import Lookup
+from postlens.plans.numbering import running_sums
+from postlens.plans.staging import scratch_folder, shuffle_width, stage_as_parquet
 from postlens.schema import POST_COLUMNS, POST_RECORD
-from postlens.sources.records import ENDS_IN_QUOTES, FIELD, QUOTED_BODY, assemble_records
+from postlens.sources.records import CHUNK_LINES, ENDS_IN_QUOTES, FIELD, QUOTED_BODY, assemble_records
 
 # The columns of a post file's header, in order, each with its name in the tables.
 HEADER = {
@@ -35,6 +40,10 @@ HEADER = {
     "label": "label",
 }
 
+# A file whose header lacks one of these cannot be loaded by its header.
+NEEDED_COLUMNS = ("tweetId", "tweetText", "imageId(s)", "label")
+
+EXPORT_FILE_BYTES = 256 << 20
 # Spark pads part numbers to five digits, so more parts than this would not sort in order.
 _MAX_ORDERED_PARTS = 100_000
 _PARTS_PREFIX, _PARTS_SUFFIX = "file_name=", ".parts"
@@ -77,27 +86,62 @@ def list_files(spark: SparkSession, folder: str) -> dict[str, list[str]]:
     return dict(sorted(files.items()))
 
 
-def parse_records(records: DataFrame, schema: StructType = POST_RECORD) -> DataFrame:
-    """Add the typed columns of ``schema`` to assembled records. An unfit one keeps its text and gets a ``reason``."""
+def parse_records(records: DataFrame, by_header: bool = False) -> DataFrame:
+    """Add the typed post columns to assembled records. An unfit one gets a ``reason``; it and a header keep their text.
+
+    With ``by_header``, a column is the field under its exact name. Unknown columns are ignored and absent ones are
+    null, but a file without one of ``NEEDED_COLUMNS`` is unfit as a whole, its header included.
+    """
     record = F.col("record")
     # A line that ends in a carriage return comes from a file with Windows line ends.
-    records = records.withColumn(
-        "record", F.when(record.endswith("\r"), F.left(record, F.length(record) - 1)).otherwise(record)
-    )
-    split = records.withColumn("_fields", _split_fields(record))
-    texts = {field.name: F.nullif(F.get("_fields", i), F.lit("")) for i, field in enumerate(schema)}
-    values = {field.name: _typed(texts[field.name], field) for field in schema}
+    windows = record.endswith("\r") & ~F.col("oversized")
+    records = records.withColumn("record", F.when(windows, F.left(record, F.length(record) - 1)).otherwise(record))
+    places, n_fields, incomplete = range(len(HEADER)), len(HEADER), F.lit(False)
+    if by_header:
+        records = _layouts(records).attach(records)
+        places, n_fields, incomplete = F.col("_places"), F.col("_n_fields"), F.col("_incomplete")
+    texts = {name: F.nullif(F.get("_fields", places[i]), F.lit("")) for i, name in enumerate(POST_COLUMNS)}
+    values = {field.name: _typed(texts[field.name], field) for field in POST_RECORD}
     reason = (
-        F.when(F.col("oversized"), "oversized_record")
+        F.when(incomplete, "missing_column")
+        .when(F.col("record_no") == 0, None)
+        .when(F.col("oversized"), "oversized_record")
         .when(record.contains('"') & record.rlike(ENDS_IN_QUOTES), "unclosed_quote")
-        .when(F.size("_fields") > len(schema), "too_many_fields")
+        .when(F.size("_fields") > n_fields, "too_many_fields")
     )
-    for field in schema:
-        if field.dataType.typeName() != "string":
+    for field in POST_RECORD:
+        if field.dataType == LongType():
             reason = reason.when(texts[field.name].isNotNull() & values[field.name].isNull(), f"bad_{field.name}")
-    parsed = split.withColumns({**values, "reason": reason}).drop("_fields", "oversized")
-    # Otherwise a filter on the reason would be pushed down and split each record again for every field.
-    return materialize(parsed.withColumn("record", F.when(F.col("reason").isNotNull(), record)))
+    # A filter is not pushed below a generator. Below a projection, it would split each record again for every field.
+    split = records.select("*", as_rows([{"_fields": _split_fields(record)}]))
+    parsed = split.select("file_name", "record_no", "piece_no", "record", *named(**values, reason=reason))
+    return parsed.withColumn("record", F.when(~is_accepted(), record))
+
+
+def _header_names(header: Column) -> Column:
+    return _split_fields(F.regexp_replace(header, "\\A\ufeff", ""))
+
+
+def _layouts(records: DataFrame) -> Lookup:
+    names = F.col("_names")
+    headers = records.where("record_no = 0").select("file_name", _header_names(F.col("record")).alias("_names"))
+    layout = named(
+        _places=F.array(*(F.array_position(names, name).cast("int") - 1 for name in HEADER)),
+        _n_fields=F.size(names),
+        _incomplete=F.size(F.array_except(F.lit(list(NEEDED_COLUMNS)), names)) > 0,
+    )
+    return Lookup.of(headers.select("file_name", *layout), ["file_name"])
+
+
+def header_faults(header: Column) -> dict[str, Column]:
+    """The columns that a header line lacks, those that are unknown, and the known ones that are out of order."""
+    names, expected = _header_names(header), F.lit(list(HEADER))
+    found, in_order = F.array_intersect(names, expected), F.array_intersect(expected, names)
+    return {
+        "missing_columns": F.array_except(expected, names),
+        "unknown_columns": F.array_except(names, expected),
+        "misplaced_columns": F.filter(found, lambda name, place: name != in_order[place]),
+    }
 
 
 def _split_fields(record: Column) -> Column:
@@ -114,12 +158,12 @@ def _typed(text: Column, field: StructField) -> Column:
     if field.dataType == LongType():
         # A cast alone would also take a plus sign and surrounding blanks.
         return F.when(text.rlike(r"\A-?[0-9]+\z"), text.try_cast("long"))
-    return text.try_cast(field.dataType)
+    return text
 
 
-def read_records(spark: SparkSession, paths: str | Sequence[str], schema: StructType = POST_RECORD) -> DataFrame:
+def read_records(spark: SparkSession, paths: str | Sequence[str], by_header: bool = False) -> DataFrame:
     """Every record of the files under ``paths``, headers included; see :func:`accepted` and :func:`rejected`."""
-    return parse_records(assemble_records(scan_lines(spark.read, paths)), schema)
+    return parse_records(assemble_records(scan_lines(spark.read, paths)), by_header)
 
 
 def is_accepted() -> Column:
@@ -129,32 +173,52 @@ def is_accepted() -> Column:
 
 def is_rejected() -> Column:
     """Whether a parsed record belongs in quarantine."""
-    return (F.col("record_no") > 0) & F.col("reason").isNotNull()
+    return F.col("reason").isNotNull()
 
 
 def accepted(records: DataFrame) -> DataFrame:
     """The typed records that can be loaded, with their file and their number in it."""
-    return records.where(is_accepted()).drop("record", "reason")
+    return records.where(is_accepted()).drop("piece_no", "record", "reason")
 
 
 def rejected(records: DataFrame) -> DataFrame:
-    """The records that cannot be loaded, with their place, the reason and their text."""
-    return records.where(is_rejected()).select("file_name", "record_no", "reason", "record")
+    """The records that cannot be loaded, with their place, the reason and all their text."""
+    return records.where(is_rejected()).select("file_name", "record_no", "piece_no", "reason", "record")
+
+
+def starts_record() -> Column:
+    """Whether a row is the first or only piece of a record other than a header."""
+    return (F.col("record_no") > 0) & (F.col("piece_no") == 0)
+
+
+def rejections(quarantine: DataFrame) -> DataFrame:
+    """One row per rejected record, with its place and the reason."""
+    return quarantine.where(starts_record()).select("file_name", "record_no", "reason")
 
 
 def in_file_order(records: DataFrame, number: str = "row_id") -> DataFrame:
-    """The accepted records as posts, numbered from 0 by file name and then by place in the file."""
-    return number_rows(accepted(records), ["file_name", "record_no"], number).select(number, *POST_COLUMNS)
+    """The accepted records as posts, numbered from 0 by file name and then by place in the file.
+
+    The posts are staged once, with their numbers within stretches of a file. Only the stretches are then put in order.
+    """
+    stretch = ("file_name", "_stretch")
+    place = F.row_number().over(Window.partitionBy(*stretch).orderBy("record_no"))
+    posts = accepted(records).withColumn("_stretch", F.floor(F.col("record_no") / CHUNK_LINES))
+    staged = stage_as_parquet(posts.withColumn("_place", place), "posts")
+    ends = running_sums(staged.groupBy(*stretch).count(), stretch, _end=F.col("count"))
+    numbered = F.col("_end") - F.col("count") + F.col("_place") - 1
+    return Lookup.of(ends, stretch).attach(staged).select(numbered.alias(number), *POST_COLUMNS)
 
 
-def _in_ordered_parts(table: DataFrame, *order: str) -> DataFrame:
-    parts = min(shuffle_width(table.sparkSession), _MAX_ORDERED_PARTS)
-    return table.repartitionByRange(parts, *order).sortWithinPartitions(*order)
+def _in_ordered_parts(table: DataFrame, n_parts: int, *order: str) -> DataFrame:
+    return table.repartitionByRange(min(n_parts, _MAX_ORDERED_PARTS), *order).sortWithinPartitions(*order)
 
 
-def write_posts(posts: DataFrame, folder: str) -> None:
-    """Write posts to a new folder as post files whose names sort in ``row_id`` order."""
-    _in_ordered_parts(posts, "row_id").select(*HEADER.values()).toDF(*HEADER).write.csv(
+def write_posts(posts: DataFrame, folder: str, file_bytes: int = EXPORT_FILE_BYTES) -> None:
+    """Write posts to a new folder as post files of about ``file_bytes``, whose names sort in ``row_id`` order."""
+    (n_bytes,) = posts.agg(F.sum(F.octet_length(F.concat_ws("\t", *POST_COLUMNS)) + 1)).first()
+    files = _in_ordered_parts(posts, ceil((n_bytes or 1) / file_bytes), "row_id")
+    files.select(*HEADER.values()).toDF(*HEADER).write.csv(
         folder,
         header=True,
         sep="\t",
@@ -172,6 +236,13 @@ def restore_files(post_lines: DataFrame, folder: str) -> None:
     Each file becomes a folder of parts, so that many tasks can share the writing of a large one.
     The files are added to any that ``folder`` already holds.
     """
-    named = post_lines.withColumn("file_name", F.concat(F.url_encode("file_name"), F.lit(_PARTS_SUFFIX)))
-    lines = _in_ordered_parts(named, "file_name", "line_id").select("file_name", "line_text")
-    lines.write.mode("append").partitionBy("file_name").text(folder, lineSep="\n")
+    parts = post_lines.withColumn("file_name", F.concat(F.url_encode("file_name"), F.lit(_PARTS_SUFFIX)))
+    lines = _in_ordered_parts(parts, shuffle_width(parts.sparkSession), "file_name", "line_id")
+    lines.select("file_name", "line_text").write.mode("append").partitionBy("file_name").text(folder, lineSep="\n")
+
+
+def restored_inbox(post_lines: DataFrame) -> str:
+    """A new folder that holds the files of an archive."""
+    inbox = scratch_folder(post_lines.sparkSession, "inbox")
+    restore_files(post_lines, inbox)
+    return inbox

@@ -9,10 +9,12 @@ quoted field"; effects are combined within chunks of lines, and then across each
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from postlens.functions.shapes import named
 from postlens.plans.lookup import Lookup
-from postlens.plans.staging import materialize
+from postlens.plans.staging import materialize_measured
 
 CHUNK_LINES = 1 << 15
+# A longer record, which only a runaway quote makes, is passed on line by line instead of as one value.
 MAX_RECORD_BYTES = 256 << 20
 
 # Possessive quantifiers keep matching linear and off the call stack for fields of any length.
@@ -22,23 +24,36 @@ ENDS_IN_QUOTES = rf'\A(?:{FIELD}\t)*+"{QUOTED_BODY}\z'
 
 _PLACE = ("_path", "_block", "_run")
 _CHUNK = ("file_name", *_PLACE, "_rest")
+_RECORD = ("file_name", "record_no")
 
 
 def assemble_records(
     lines: DataFrame, chunk_lines: int = CHUNK_LINES, max_record_bytes: int = MAX_RECORD_BYTES
 ) -> DataFrame:
-    """Turn a scan of lines into ``(file_name, record_no, record, oversized)``.
+    """Turn a scan of lines into ``(file_name, record_no, piece_no, record, oversized)``.
 
     ``lines`` comes straight from :func:`postlens.sources.post_files.scan_lines`. A file's first line
-    is its record 0, and empty lines between records are skipped. A record that a runaway quote has
-    grown beyond ``max_record_bytes`` is flagged and represented by its first line.
+    is its record 0, and empty lines between records are skipped. A record is one row with ``piece_no`` 0.
+    One beyond ``max_record_bytes`` is flagged, and has a row for each of its lines, numbered from 0.
     """
-    pieces = _number_records(_scan_chunks(lines, chunk_lines))
-    whole = F.col("_opens") & ~F.col("_continues")
-    single = pieces.where(whole).select(
-        "file_name", "record_no", F.col("line").alias("record"), F.lit(False).alias("oversized")
+    scanned, seen = materialize_measured(_scan_chunks(lines, chunk_lines), n_bytes=F.sum(_line_bytes()))
+    pieces = _number_records(scanned)
+    if (seen["n_bytes"] or 0) > max_record_bytes:
+        pieces = _mark_runaways(pieces, max_record_bytes)
+    else:
+        pieces = pieces.withColumn("_runaway_from", F.lit(None).cast("long"))
+    oversized = F.col("_runaway_from").isNotNull()
+    piece_no = F.coalesce(F.col("_line_no") - F.col("_runaway_from"), F.lit(0))
+    alone = pieces.where(F.col("_whole") | oversized).select(
+        *_RECORD, *named(piece_no=piece_no, record=F.col("line"), oversized=oversized)
     )
-    return single.unionByName(_join_pieces(pieces.where(~whole), max_record_bytes))
+    in_order = F.sort_array(F.collect_list(F.struct("_line_no", "line")))
+    joined = named(piece_no=0, record=F.array_join(in_order["line"], "\n"), oversized=False)
+    return alone.unionByName(pieces.where(~F.col("_whole") & ~oversized).groupBy(*_RECORD).agg(*joined))
+
+
+def _line_bytes() -> Column:
+    return F.octet_length("line") + 1
 
 
 def _state_after(so_far: WindowSpec, rows: DataFrame) -> DataFrame:
@@ -82,13 +97,14 @@ def _scan_chunks(lines: DataFrame, chunk_lines: int) -> DataFrame:
         {
             "_out_before": F.lag("_out_after", 1, False).over(in_chunk),
             "_in_before": F.lag("_in_after", 1, True).over(in_chunk),
+            "_lines": F.row_number().over(in_chunk),
             "_last": F.lead("_pos").over(in_chunk).isNull(),
         }
     )
     counted = scanned.withColumns(
         {f"{way}_records": F.count_if(filled & ~F.col(f"{way}_before")).over(so_far) for way in ("_out", "_in")}
     )
-    return materialize(counted.withColumn("_filled", filled).drop("_out", "_in", "_flipped"))
+    return counted.withColumn("_filled", filled).drop("_pos", "_out", "_in", "_flipped")
 
 
 def _as_entered(column: str) -> Column:
@@ -108,29 +124,23 @@ def _number_records(scanned: DataFrame) -> DataFrame:
     chunks = _state_after(so_far, chunks).withColumn("_entered_in", F.lag("_out_after", 1, False).over(in_file))
     records = F.when(header, 0).otherwise(_as_entered("records"))
     earlier = (F.sum(records).over(so_far) - records).alias("_earlier")
-    entries = Lookup.of(chunks.select(*_CHUNK, "_header", "_entered_in", earlier), _CHUNK)
+    earlier_lines = (F.sum("_lines").over(so_far) - F.col("_lines")).alias("_earlier_lines")
+    entries = Lookup.of(chunks.select(*_CHUNK, "_header", "_entered_in", earlier, earlier_lines), _CHUNK)
     return (
         entries.attach(scanned)
         .where(header | F.col("_filled") | _as_entered("before"))
         .select(
             "file_name",
             (F.col("_earlier") + records).alias("record_no"),
-            F.struct("_path", "_block", "_pos").alias("_order"),
-            (~_as_entered("before")).alias("_opens"),
-            (_as_entered("after") & ~header).alias("_continues"),
+            (F.col("_earlier_lines") + F.col("_lines")).alias("_line_no"),
+            (header | ~(_as_entered("before") | _as_entered("after"))).alias("_whole"),
             "line",
         )
     )
 
 
-def _join_pieces(pieces: DataFrame, max_record_bytes: int) -> DataFrame:
-    record = ["file_name", "record_no"]
-    sizes = pieces.groupBy(*record).agg(F.sum(F.octet_length("line") + 1).alias("_bytes"))
-    runaways = Lookup.of(sizes.where(F.col("_bytes") > max_record_bytes), record)
-    in_order = F.sort_array(F.collect_list(F.struct("_order", "line")))
-    return (
-        runaways.attach(pieces)
-        .where(F.col("_bytes").isNull() | F.col("_opens"))
-        .groupBy(*record, F.col("_bytes").isNotNull().alias("oversized"))
-        .agg(F.array_join(in_order["line"], "\n").alias("record"))
-    )
+def _mark_runaways(pieces: DataFrame, max_record_bytes: int) -> DataFrame:
+    """Add ``_runaway_from``: the first line of the piece's record, if that is too long to be one value."""
+    sizes = named(_bytes=F.sum(_line_bytes()), _runaway_from=F.min("_line_no"))
+    runaways = pieces.where("NOT _whole").groupBy(*_RECORD).agg(*sizes).where(F.col("_bytes") > max_record_bytes)
+    return Lookup.of(runaways.drop("_bytes"), _RECORD).attach(pieces)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from postlens.plans.staging import scratch_folder
 from postlens.schema import TABLES
 from postlens.sources.filesystem import SharedPath
-from postlens.sources.post_files import restore_files
+from postlens.sources.post_files import restored_inbox
 
 
 def watch(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
@@ -30,8 +30,7 @@ def replay(rows: DataFrame, table: str, n_batches: int = 3) -> DataFrame:
 def replay_files(post_lines: DataFrame, n_deliveries: int = 3) -> Iterator[str]:
     """Move all archived post files into a new inbox, a share at a time, and yield the inbox after each."""
     spark = post_lines.sparkSession
-    restored, inbox = (SharedPath(spark, scratch_folder(spark, purpose)) for purpose in ("restored", "inbox"))
-    restore_files(post_lines, restored.uri)
+    restored, inbox = SharedPath(spark, restored_inbox(post_lines)), SharedPath(spark, scratch_folder(spark, "inbox"))
     inbox.make_folder()
     names = restored.names()
     for delivery in range(n_deliveries):

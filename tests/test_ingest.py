@@ -47,8 +47,28 @@ def test_each_file_is_loaded_once(spark, inbox, output):
         load()
     assert load() == (3, [*first, ("b.tsv", 1, 2)])
     store = Store(spark, output)
-    assert rows(store.read("quarantine")) == [("a[1].tsv", 2, "bad_post_id", "bad\ty")]
-    assert rows(store.read("files")) == [("a[1].tsv", 3, 2, 1, 1), ("b.tsv", 1, 1, 0, 0), ("empty.tsv", 0, 0, 0, 0)]
+    assert rows(store.read("quarantine")) == [("a[1].tsv", 2, 0, "bad_post_id", "bad\ty")]
+    counts = [("a[1].tsv", 3, 2, 1, 1), ("b.tsv", 1, 1, 0, 0), ("empty.tsv", 0, 0, 0, 0)]
+    assert rows(store.read("files")) == [(*file, [], [], []) for file in counts]
+
+
+@pytest.mark.parametrize("by_header", [False, True])
+def test_the_ledger_shows_how_a_header_deviates(spark, inbox, output, by_header):
+    header = "\ufefftweetId\tlabel\tnote\timageId(s)\ttweetText"
+    (inbox / "other.tsv").write_bytes(f"{header}\r\n1\treal\t2\ti\tt\r\n".encode())
+    (inbox / "short.tsv").write_text('tweetId\ttweetText\n3\t"two\nlines"\n')
+    stored = ingest.load_files(spark, str(inbox), output, by_header=by_header)
+    assert [row[5:] for row in rows(stored.read("files"))] == [
+        (["userId", "username", "timestamp"], ["note"], ["label", "tweetText"]),
+        (["userId", "imageId(s)", "username", "timestamp", "label"], [], []),
+    ]
+    posts = rows(stored.read("posts").select("post_id", "post_text", "user_id", "label"))
+    if by_header:
+        content = [(0, 0, "missing_column", "tweetId\ttweetText"), (1, 0, "missing_column", '3\t"two\nlines"')]
+        assert posts == [(1, "t", None, "real")]
+        assert rows(stored.read("quarantine")) == [("short.tsv", *record) for record in content]
+    else:
+        assert posts == [(1, "real", 2, None), (3, "two\nlines", None, None)]
 
 
 def test_merging_inserts_new_texts_and_counts_known_ones(spark, inbox, output):
@@ -83,7 +103,23 @@ def test_upserting_replaces_whole_rows(spark, inbox, output):
     expected = [(10, "corrected", None, "updated"), (11, None, "real", "unchanged"), (12, "last", None, "inserted")]
     assert upsert() == upsert() == expected
     deliver(inbox, "a again.tsv", *records)
-    assert upsert() == [(*post, "unchanged") for *post, _ in expected]
+    assert upsert() == expected
+
+
+@pytest.mark.parametrize("files_per_run", [1, 3])
+def test_status_compares_with_the_starting_table(spark, inbox, output, files_per_run):
+    ingest.start_current_posts(frame(spark, POSTS.toDDL(), STORED), output)
+    deliver(inbox, "a.tsv", "10\tcorrected", "11\tchanged for a while", "12\tnew")
+    deliver(inbox, "b.tsv", "11\t\t7\t\t\t\treal", "12\tnewer")
+    deliver(inbox, "c.tsv", "13\tlast")
+    for _ in range(3 // files_per_run):
+        posts = ingest.upsert_posts(spark, str(inbox), output, max_files=files_per_run)
+    assert rows(posts.select("post_id", "post_text", "status")) == [
+        (10, "corrected", "updated"),
+        (11, None, "unchanged"),
+        (12, "newer", "inserted"),
+        (13, "last", "inserted"),
+    ]
 
 
 def test_a_table_is_started_exactly_once(spark, inbox, output):

@@ -63,11 +63,14 @@ def test_each_fault_has_its_reason(spark, tmp_path):
     assert [row[-1] for row in rows(post_files.rejected(records))] == list(cases)[2:]
 
 
-def test_a_runaway_quote_is_not_gathered(spark, tmp_path):
-    (tmp_path / "runaway.tsv").write_text("\n".join([HEADER, '1\t"start', *["swallowed"] * 50, 'end"', '2\t"a\nb"']))
-    records = read(spark, tmp_path, max_record_bytes=100)
-    assert rows(post_files.rejected(records)) == [("runaway.tsv", 1, "oversized_record", '1\t"start')]
-    assert texts(records)[1] == (2, "a\nb", None)
+def test_every_line_of_a_runaway_record_reaches_the_quarantine(spark, tmp_path):
+    lines = ['1\t"start', *(f"swallowed {n}\r" for n in range(50)), "", 'end"']
+    (tmp_path / "runaway.tsv").write_text("\n".join([HEADER, "", *lines, '2\t"a\nb"']))
+    records = read(spark, tmp_path, chunk_lines=7, max_record_bytes=100)
+    quarantine = post_files.rejected(records)
+    assert rows(quarantine) == [("runaway.tsv", 1, n, "oversized_record", line) for n, line in enumerate(lines)]
+    assert rows(post_files.rejections(quarantine)) == [("runaway.tsv", 1, "oversized_record")]
+    assert texts(records)[-1] == (2, "a\nb", None)
 
 
 def test_windows_line_ends_and_compression(spark, tmp_path):
@@ -95,7 +98,7 @@ def test_written_posts_come_back_unchanged_and_in_order(spark, tmp_path):
     posts.append((None,) * 7)
     stored = [(7 * n - 100, *post) for n, post in enumerate(posts)]
     folder = tmp_path / "export"
-    post_files.write_posts(frame(spark, POSTS.toDDL(), pick.sample(stored, len(stored))), str(folder))
+    post_files.write_posts(frame(spark, POSTS.toDDL(), pick.sample(stored, len(stored))), str(folder), 20_000)
     parts = list(folder.glob("part-*"))
     assert len(parts) > 1 and all(part.read_bytes().startswith(f"{HEADER}\n".encode()) for part in parts)
     assert rows(post_files.in_file_order(read(spark, folder))) == [(n, *post) for n, post in enumerate(posts)]
