@@ -159,7 +159,7 @@ def _posteriors(nodes: DataFrame, levels: Sequence[str]) -> DataFrame:
         return nodes.withColumns({"alpha": bad + 0.5, "beta": n - bad + 0.5})
     nodes, parent = materialize(nodes), levels[1]
     strength = _prior_strength(nodes, parent)
-    worth = (strength + 1) / (strength + F.greatest(n, F.lit(1)))
+    worth = _worth(strength)
     parents = nodes.groupBy(*levels[1:]).agg(*named(n=F.sum(worth * n), bad=F.sum(worth * bad)))
     above = _posteriors(parents, levels[1:]).select(parent, "alpha", "beta")
     # There are few suffixes, perhaps only one, so each takes the crawl's rate as it is.
@@ -172,13 +172,23 @@ def _posteriors(nodes: DataFrame, levels: Sequence[str]) -> DataFrame:
     )
 
 
+def _worth(strength: float) -> Column:
+    """What each of a node's ``n`` pages tells about its parent, as a share of an independent page."""
+    return (strength + 1) / (strength + F.greatest("n", F.lit(1)))
+
+
 def _prior_strength(nodes: DataFrame, parent: str) -> float:
     """How many pages a parent's rate is worth, from how much more its children differ than chance explains."""
-    n, bad = F.col("n").cast("double"), F.col("bad").cast("double")
-    rate = F.sum(bad) / F.sum(n)
-    variance, freedom = rate * (1 - rate), F.count("*") - 1
-    excess = F.sum(bad * bad / n) - F.sum(bad) * rate - variance * freedom
-    possible = variance * (F.sum(n) - F.sum(n * n) / F.sum(n) - freedom)
+    n = F.col("n")
+    weight, own_rate = n * _worth(_DEFAULT_PRIOR), F.col("bad") / n
+
+    def expected_scatter(variance: Column | int) -> Column:
+        return F.sum(weight * variance) - F.sum(weight * weight * variance) / F.sum(weight)
+
+    rate = F.sum(weight * own_rate) / F.sum(weight)
+    scatter = F.sum(weight * own_rate * own_rate) - F.sum(weight) * rate * rate
+    by_chance = rate * (1 - rate) * expected_scatter(1 / n)
+    excess, possible = scatter - by_chance, rate * (1 - rate) * expected_scatter(1) - by_chance
     families = nodes.where(n > 0).groupBy(parent).agg(*named(excess=excess, possible=possible))
     excess, possible = families.agg(F.sum("excess"), F.sum("possible")).first()
     if not possible or possible < 1:
