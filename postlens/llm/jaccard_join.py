@@ -38,6 +38,7 @@ ship_with_tasks(__name__)
 _LISTS_PER_PLACE = 512
 # The copies of so many texts are skipped before shingling. Those of any others drop out one step later.
 _MOST_COPIED_TEXTS = 200_000
+_SET_COLUMNS = ("size", "typicality", "list_ids", "weights")
 
 
 def jaccard_classes(
@@ -47,17 +48,21 @@ def jaccard_classes(
     width: int = 5,
     percent: int = 80,
     block_documents: int = 512,
+    count_links: bool = False,
 ) -> DataFrame:
     """One row per integer id: ``n_shingles``, and ``component_id``, the least id that links lead to.
 
     Two documents link when the intersection of their sets of ``width``-word shingles is at least ``percent`` of
     the union. ``block_documents`` bounds the work of a task and does not affect the result.
 
+    ``count_links`` adds ``n_links``, the exact number of documents that each links with directly. No pairs are
+    listed, but every tile is then searched in full, which is quadratic in the distinct texts of a cluster.
+
     A null or blank text has an empty set and links with nothing. Rows that share an id are one document, with the
     greatest of their texts. A row without an id links with nothing and has no component.
     """
     rows = one_row_per_id(documents.select(F.col(id_column).cast("long"), text).toDF("id", "text"), "id", "text")
-    return _classes(rows, width, percent, block_documents).withColumnRenamed("id", id_column)
+    return _classes(rows, width, percent, block_documents, count_links).withColumnRenamed("id", id_column)
 
 
 def drop_near_duplicates(
@@ -77,7 +82,7 @@ def drop_near_duplicates(
     return Lookup.of(copies, [key]).attach(keyed).where(F.col(copy_of).isNull()).drop(key, copy_of)
 
 
-def _classes(rows: DataFrame, width: int, percent: int, block_documents: int) -> DataFrame:
+def _classes(rows: DataFrame, width: int, percent: int, block_documents: int, count_links: bool = False) -> DataFrame:
     if width < 1 or not 0 < percent <= 100:
         raise ValueError("shingles need at least one word, and the similarity must be from 1 to 100 percent")
     sized = materialize(rows.select("id", *named(digest=text_digest("text"), size=set_size("text", width))))
@@ -86,15 +91,18 @@ def _classes(rows: DataFrame, width: int, percent: int, block_documents: int) ->
     texts, seen = materialize_measured(texts, n_postings=F.sum(F.col("size") * F.col("n")))
     lists = shared_lists(_without_common_copies(rows, texts), width, seen["n_postings"] or 0)
     candidates = materialize(_candidates(lists, texts.select(F.col("first").alias("id"), "size"), percent))
-    components = _connect(candidates, percent, block_documents)
-    least = materialize(
-        texts.join(components, F.col("first") == F.col("node"), "left").select(
-            F.col("digest").alias("text"), F.coalesce("component", "first").alias("least")
-        )
-    )
-    return sized.join(least, F.col("digest") == F.col("text"), "left").select(
-        "id", *named(n_shingles=F.col("size"), component_id=F.when(linkable, F.col("least")).otherwise(F.col("id")))
-    )
+    cells = materialize(_cells(candidates))
+    sets = candidates.select("id", *_SET_COLUMNS)
+
+    classes = texts.join(_connect(cells, sets, percent, block_documents).toDF("first", "least"), "first", "left")
+    results = {"n_shingles": F.col("size"), "component_id": F.when(linkable, F.col("least")).otherwise(F.col("id"))}
+    if count_links:
+        copies = texts.select(F.col("first").alias("id"), "n")
+        counts = _count_links(cells, sets.join(copies, "id"), percent, block_documents)
+        classes = classes.join(counts.toDF("first", "n_others"), "first", "left").fillna(0, "n_others")
+        results["n_links"] = F.when(linkable, F.col("n") - 1 + F.col("n_others")).otherwise(0)
+    classes = materialize(classes.withColumn("least", F.coalesce("least", "first")).drop("first", "size"))
+    return sized.join(classes, "digest", "left").select("id", *named(**results))
 
 
 def _without_common_copies(rows: DataFrame, texts: DataFrame) -> DataFrame:
@@ -143,10 +151,8 @@ def _cells(candidates: DataFrame) -> DataFrame:
     return postings.join(leaders, F.col("list_id") == F.col("led")).select("cell", "id", "load").distinct()
 
 
-def _connect(candidates: DataFrame, percent: int, block_documents: int) -> DataFrame:
+def _connect(cells: DataFrame, sets: DataFrame, percent: int, block_documents: int) -> DataFrame:
     """``(node, component)`` for the candidates that link with one of a smaller id, directly or not."""
-    cells = materialize(_cells(candidates))
-    sets = candidates.select("id", "size", "typicality", "list_ids", "weights")
     blocks = cells.groupBy("cell").agg(n_blocks(F.sum("load"), block_documents).alias("n_blocks"))
     crowded = Lookup.of(blocks.where("n_blocks > 1"), ["cell"])
     cells = crowded.attach(cells).fillna({"n_blocks": 1})
@@ -169,14 +175,39 @@ def _search(members: DataFrame, tile: list[str], percent: int) -> DataFrame:
 
     def search_tile(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by([("typicality", "descending"), ("id", "descending")])
-        index = TileIndex(rows["size"].to_pylist(), _as_lists(rows["list_ids"]), _as_lists(rows["weights"]), percent)
-        links = np.array(list(spanning_links(index, rows["kin"].to_pylist())), np.intp).reshape(-1, 2)
+        links = np.array(list(spanning_links(_index(rows, percent), rows["kin"].to_pylist())), np.intp).reshape(-1, 2)
         return pa.table([*rows["id"].to_numpy()[links.T]], ["one", "other"])
 
-    members = members.select(*tile, "id", "kin", "size", "typicality", "list_ids", "weights")
+    members = members.select(*tile, "id", "kin", *_SET_COLUMNS)
     return members.groupBy(*tile).applyInArrow(search_tile, "one long, other long")
 
 
+def _count_links(cells: DataFrame, sets: DataFrame, percent: int, block_documents: int) -> DataFrame:
+    """Per text, the copies of all other texts that it links with. A pair counts in the least cell that holds both."""
+
+    def count_tile(rows: pa.Table) -> pa.Table:
+        cell, low, high = (rows[name][0].as_py() for name in ("cell", *TILE))
+        index, homes = _index(rows, percent), list(map(set, _as_lists(rows["cells"])))
+        blocks, copies = rows["block"].to_pylist(), rows["n"].to_pylist()
+
+        def counts_here(one: int, other: int) -> bool:
+            return {blocks[one], blocks[other]} == {low, high} and min(homes[one] & homes[other]) == cell
+
+        counts = [
+            sum(copies[other] for other in index.partners(one) if counts_here(one, other)) for one in range(len(rows))
+        ]
+        return pa.table({"id": rows["id"], "n_links": counts})
+
+    members = cells.withColumn("kin", F.lit(None).cast("long"))
+    described = sets.join(cells.groupBy("id").agg(F.collect_list("cell").alias("cells")), "id")
+    tiles = deal_tiles(members.join(described, "id"), ["cell"], block_documents, census=members)
+    return tiles.groupBy("cell", *TILE).applyInArrow(count_tile, "id long, n_links long").groupBy("id").sum("n_links")
+
+
+def _index(rows: pa.Table, percent: int) -> TileIndex:
+    return TileIndex(rows["size"].to_pylist(), _as_lists(rows["list_ids"]), _as_lists(rows["weights"]), percent)
+
+
 def _as_lists(column: pa.ChunkedArray) -> list[list[int]]:
     column = column.combine_chunks()
     values = column.values.to_numpy().tolist()
