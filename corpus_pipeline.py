@@ -4,6 +4,8 @@ Each stage takes a session, the documents that the stage before it kept, and the
 is written as Parquet and read again, so a lost executor never costs more than part of one stage.
 """
 
+import argparse
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from postlens.llm.queries import RANKS, round_trip_digests, toxicity_model
 from postlens.llm.secrets import scan_secrets
 from postlens.llm.tables import read_input, tokenizer_file
 from postlens.plans.staging import scratch_folder, spread
+from postlens.session import build_session
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -76,3 +79,11 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
         stage(spark, docs, sf_dir).write.parquet(f"{output}/{name}")
         docs = spark.read.parquet(f"{output}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--input", required=True, help="folder of the tables documents, labels and benchmark")
+    parser.add_argument("--output", required=True, help="folder in which each stage writes a new table")
+    options = parser.parse_args()
+    run(build_session(), options.input, options.output)
