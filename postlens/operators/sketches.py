@@ -1,9 +1,10 @@
-"""One-pass estimates of the profile, for post sets too large to shuffle just for a first look.
+"""Estimates of the profile, for post sets too large to shuffle just for a first look.
 
 Sketches are merged in two steps, so that no task has to merge one from every input partition.
 """
 
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from postlens.functions.fields import event
 from postlens.functions.shapes import as_rows, bigint, named
 from postlens.functions.tokens import word_terms
-from postlens.plans.staging import materialize_measured
+from postlens.plans.lookup import Lookup
 from postlens.schema import POST_COLUMNS
 
 # 2**15 HyperLogLog registers have a standard error of 0.6%, and count small sets almost exactly.
@@ -65,27 +66,27 @@ def approx_event_counts(posts: DataFrame) -> DataFrame:
     )
 
 
-def approx_common_terms(
-    posts: DataFrame, stop_terms: DataFrame, share: float = 0.05, tolerance: float = 0.01, slots: int = 40_000
-) -> DataFrame:
-    """Every term in more than ``share`` of the posts, and none in less than ``share - tolerance``.
+def approx_common_terms(posts: DataFrame, stop_terms: DataFrame, share: float = 0.05, slots: int = 10_000) -> DataFrame:
+    """Every term in more than ``share`` of the posts, without a count of the whole vocabulary.
 
-    A frequent-items sketch of fixed size replaces the count of the whole vocabulary. Its worst-case
-    error is checked afterwards, and texts too long for ``slots`` are counted exactly instead.
+    Frequent-items sketches of ``slots`` terms name the candidates, and only those are counted. The terms are
+    hashed over as many sketches as keep the error of each within a quarter of the limit, however long the texts.
     """
-    terms = posts.select(_merge_group(), F.posexplode_outer(F.array_distinct(word_terms("post_text"))))
-    sketch = F.call_function("approx_top_k_accumulate", F.col("col"), F.lit(slots))
-    starts_post = F.coalesce("pos", F.lit(0)) == 0
-    sketches, seen = materialize_measured(
-        terms.groupBy("_group").agg(*named(sketch=sketch, n_terms=F.count("col"), n_posts=F.count_if(starts_post))),
-        n_terms=F.sum("n_terms"),
-        n_posts=F.sum("n_posts"),
+    # A term has at least two characters and is followed by a separator.
+    n_posts, most_terms = posts.agg(F.count("*"), F.sum((F.octet_length("post_text") + 1) / 3)).first()
+    limit = share * n_posts
+    n_sketches = ceil(4 * _FREQUENT_ITEMS_ERROR * most_terms / (slots * limit)) if most_terms else 1
+    terms = posts.select(_merge_group(), F.explode(F.array_distinct(word_terms("post_text"))).alias("term"))
+    sketch = F.call_function("approx_top_k_accumulate", F.col("term"), F.lit(slots))
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(slots))
+    estimates = (
+        terms.groupBy(F.pmod(F.xxhash64("term"), n_sketches).alias("sketch_no"), "_group")
+        .agg(sketch.alias("sketch"))
+        .groupBy("sketch_no")
+        .agg(F.call_function("approx_top_k_estimate", merged, F.lit(slots)).alias("frequent"))
+        .select(F.inline("frequent").alias("term", "estimate"))
     )
-    if seen["n_terms"] and _FREQUENT_ITEMS_ERROR * seen["n_terms"] / slots <= seen["n_posts"] * tolerance / 2:
-        merged = F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(slots))
-        counts = sketches.agg(F.inline(F.call_function("approx_top_k_estimate", merged, F.lit(slots))))
-    else:
-        counts = terms.groupBy("col").count()
-    shares = counts.toDF("term", "n").select("term", F.try_divide("n", F.lit(seen["n_posts"])).alias("approx_share"))
-    common = shares.where(F.col("term").isNotNull() & (F.col("approx_share") > share - tolerance / 2))
-    return common.join(stop_terms.select(F.col("word").alias("term")), "term", "left_anti")
+    likely = estimates.where(F.col("estimate") > limit / 2)
+    candidates = Lookup.of(likely.join(stop_terms.select(F.col("word").alias("term")), "term", "left_anti"), ["term"])
+    counts = candidates.attach(terms.select("term")).dropna(subset="estimate").groupBy("term").count()
+    return counts.where(F.col("count") > limit).select("term", (F.col("count") / max(n_posts, 1)).alias("approx_share"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from postlens.corpus import Corpus
 from postlens.operators import sketches
+from postlens.plans.lookup import Lookup
 from postlens.queries import profiling
 from postlens.schema import POST_COLUMNS, SPLITS
 from tests.support import frame, read_records, rows, stated
@@ -49,7 +50,7 @@ def test_many_distinct_values_over_many_partitions(spark):
 
 
 @pytest.mark.parametrize("slots", [10_000, 50])
-def test_common_terms_with_a_sketch_that_is_large_enough_or_not(spark, folder, slots):
+def test_common_terms_with_few_large_or_many_small_sketches(spark, folder, slots):
     texts = [set(row["terms"]) for row in stated(folder, "word_terms") if row["split"] == "train"]
     shares = {term: n / len(texts) for term, n in Counter(term for terms in texts for term in terms).items()}
     corpus = Corpus(spark, folder)
@@ -59,6 +60,20 @@ def test_common_terms_with_a_sketch_that_is_large_enough_or_not(spark, folder, s
     assert all(shares[term] >= 0.04 and abs(shares[term] - share) <= 0.005 for term, share in reported.items())
 
 
+@pytest.mark.parametrize("n_terms", [50, 500])
+def test_only_candidates_are_counted_however_long_the_posts(spark, monkeypatch, n_terms):
+    def post(number):
+        common = ["above"] * (number < 21) + ["limit"] * (number < 20) + ["always"]
+        return " ".join([*common, *(f"t{number}_{own}" for own in range(n_terms))])
+
+    candidates, attach = [], Lookup.attach
+    monkeypatch.setattr(Lookup, "attach", lambda lookup, facts: candidates.append(lookup) or attach(lookup, facts))
+    posts = frame(spark, "post_text string", zip(map(post, range(400))))
+    found = sketches.approx_common_terms(posts, frame(spark, "word string", []), slots=2_000)
+    assert rows(found) == [("above", 21 / 400), ("always", 1.0)]
+    assert [lookup.n_rows for lookup in candidates] == [3]
+
+
 @pytest.mark.parametrize("texts", [[], [None, "", "a"]])
 def test_common_terms_without_any_terms(spark, texts):
     posts = frame(spark, "post_text string", zip(texts))
