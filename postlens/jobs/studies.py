@@ -67,6 +67,12 @@ def metrics_by_language(corpus: Corpus, recipe: Recipe) -> DataFrame:
     return metrics.measure(predictions.join(languages, "row_id"), *_PER_GROUP, by=["lang"])
 
 
+def image_verdicts(corpus: Corpus, recipe: Recipe) -> DataFrame:
+    """Each test picture judged by the model's predictions for all posts that share it."""
+    pictures = corpus.test.select("row_id", "image_ids")
+    return metrics.image_verdicts(bayes_predictions(corpus, recipe).join(pictures, "row_id"))
+
+
 def pruning_sweep(corpus: Corpus, recipe: Recipe, limits: Sequence[int] = (5, 10, 20, 100)) -> DataFrame:
     """Test scores under each limit, in percent of the examples, on how common a term may be."""
     bags = materialize(to_bags(corpus.training_examples(recipe)))

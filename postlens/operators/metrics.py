@@ -10,20 +10,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postlens.functions.shapes import as_rows, named
-from postlens.plans.numbering import top_rows
+from postlens.plans.numbering import running_sums, top_rows
+from postlens.plans.staging import materialize, materialize_measured
 from postlens.schema import FAKE, LABELS, REAL
 
 COUNTS = ("tp", "fp", "tn", "fn")
+RATIOS = ("accuracy", "precision_fake", "recall_fake", "f1_fake", "f1_real")
 
 
 def pair_predictions(predictions: DataFrame, truth: DataFrame, keys: Sequence[str] = ("row_id",)) -> DataFrame:
-    """Give predictions that were made without labels the true ``label`` of their row."""
-    return predictions.join(truth.select(*keys, "label"), list(keys))
+    """Give predictions that were made without labels the true ``label`` of their row, or null."""
+    return predictions.join(truth.select(*keys, "label"), list(keys), "left")
 
 
 def _tally(prediction: str, negative: str) -> dict[str, str]:
     tp, fn = (f"count_if(label = '{FAKE}' AND {prediction} = '{predicted}')" for predicted in LABELS)
     fp, tn = (f"count_if({negative} AND {prediction} = '{predicted}')" for predicted in LABELS)
+    return _from_counts(tp, fp, tn, fn)
+
+
+def _from_counts(tp: str, fp: str, tn: str, fn: str) -> dict[str, str]:
     return {
         "tp": tp,
         "fp": fp,
@@ -91,3 +97,46 @@ def confident_errors(predictions: DataFrame, limit: int) -> DataFrame:
     wrong = predictions.where(F.col("label").isin(*LABELS) & (F.col("label") != F.col("prediction")))
     margins = wrong.withColumn("margin", F.abs(F.col("score_fake") - F.col("score_real")))
     return top_rows(margins, ["label"], [F.round("margin", 9).desc(), "row_id"], limit, "error_rank")
+
+
+def threshold_curve(predictions: DataFrame) -> DataFrame:
+    """The tally and its ratios when posts are called fake from each distinct margin on, with the ``roc_auc``.
+
+    A margin is the lead of ``score_fake`` to six decimals. Points are numbered from the highest threshold down.
+    The area counts ties half, and is null unless both labels occur.
+    """
+    margin = (F.round(F.col("score_fake") - F.col("score_real"), 6) + 0.0).alias("threshold")
+    sizes = (F.count_if(F.col("label") == label).alias(label) for label in LABELS)
+    steps = materialize(predictions.where(F.col("label").isin(*LABELS)).groupBy(margin).agg(*sizes))
+    points, seen = materialize_measured(
+        running_sums(steps, [F.desc("threshold")], point_no=F.lit(1), tp=F.col(FAKE), fp=F.col(REAL)),
+        n_fake=F.sum(FAKE),
+        n_real=F.sum(REAL),
+        n_ordered=F.sum(F.col(REAL) * (F.col("tp") - F.col(FAKE) / 2)),
+    )
+    n_fake, n_real, formulas = seen["n_fake"] or 0, seen["n_real"] or 0, _from_counts(*COUNTS)
+    area = seen["n_ordered"] / (n_fake * n_real) if n_fake and n_real else None
+    return points.withColumns({"tn": n_real - F.col("fp"), "fn": n_fake - F.col("tp")}).select(
+        *("point_no", "threshold", *COUNTS),
+        *(F.expr(formulas[name]).alias(name) for name in ("precision_fake", "recall_fake", "f1_fake")),
+        F.lit(area).cast("double").alias("roc_auc"),
+    )
+
+
+def image_verdicts(predictions: DataFrame) -> DataFrame:
+    """Per picture in ``image_ids``, the vote of the predictions for its posts, beside the vote of their labels.
+
+    A tie of the predictions goes to fake, and a tie of the labels has no majority.
+    """
+    images = F.explode(F.array_remove(F.array_distinct(F.split("image_ids", ",")), "")).alias("image_id")
+    n_rows, n_flagged = F.count("*"), F.count_if(F.col("prediction") == FAKE)
+    n_fake, n_real = (F.count_if(F.col("label") == label) for label in LABELS)
+    votes = named(
+        n_rows=n_rows,
+        n_predicted_fake=n_flagged,
+        verdict=F.when(2 * n_flagged >= n_rows, FAKE).otherwise(REAL),
+        n_fake=n_fake,
+        n_real=n_real,
+        majority_label=F.when(n_fake > n_real, FAKE).when(n_real > n_fake, REAL),
+    )
+    return predictions.select(images, "label", "prediction").groupBy("image_id").agg(*votes)

@@ -5,18 +5,41 @@ from pyspark.sql import DataFrame, SparkSession
 from postlens.corpus import Corpus
 from postlens.functions.shapes import stack
 from postlens.jobs import studies
+from postlens.jobs.measuring import measure_stored
 from postlens.models import bayes
 from postlens.operators import metrics
 from postlens.operators.features import WORDS
 from postlens.operators.recipes import LIGHT, NO_REPOSTS, STANDARD
 from postlens.plans.concurrency import map_together, together
+from postlens.plans.staging import scratch_folder
 
 
 def holdout_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Accuracy, precision, recall and both F1 scores of the standard Naive Bayes model on the test set."""
     predictions = studies.bayes_predictions(Corpus(spark, folder), STANDARD)
-    ratios = ("accuracy", "precision_fake", "recall_fake", "f1_fake", "f1_real")
-    return metrics.measure(predictions, "n_test", *metrics.COUNTS, *ratios)
+    return metrics.measure(predictions, "n_test", *metrics.COUNTS, *metrics.RATIOS)
+
+
+def measure_stored_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    """The same scores, from that model's predictions and the test labels after each was stored on its own."""
+    corpus = Corpus(spark, folder)
+    predictions, labels, output = (scratch_folder(spark, name) for name in ("predictions", "labels", "measured"))
+    together(
+        spark,
+        lambda: studies.bayes_predictions(corpus, STANDARD).select("row_id", "prediction").write.parquet(predictions),
+        lambda: corpus.test.select("row_id", "label").dropna().write.parquet(labels),
+    )
+    return measure_stored(spark, predictions, labels, output)
+
+
+def threshold_curve(spark: SparkSession, folder: str) -> DataFrame:
+    """That model's precision and recall at every decision threshold, to choose how readily posts are flagged."""
+    return metrics.threshold_curve(studies.bayes_predictions(Corpus(spark, folder), STANDARD))
+
+
+def image_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each test picture judged real or fake from that model's predictions, beside what the labels say."""
+    return studies.image_verdicts(Corpus(spark, folder), STANDARD)
 
 
 def binary_report(spark: SparkSession, folder: str) -> DataFrame:
