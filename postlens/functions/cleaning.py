@@ -1,11 +1,13 @@
 """Text cleaners. Each deletes all of its matches in one pass, puts nothing in their place and keeps null."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from dataclasses import dataclass
 from functools import partial, reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from postlens.errors import InputError
 from postlens.functions import patterns
 
 Cleaner = Callable[[Column | str], Column]
@@ -71,9 +73,51 @@ def normalize_whitespace(text: Column | str) -> Column:
     return F.trim(F.regexp_replace(text, patterns.SPACE_RUN, " "))
 
 
+@dataclass(frozen=True)
+class _Chain:
+    cleaners: tuple[Cleaner, ...]
+
+    def __call__(self, text: Column | str) -> Column:
+        return reduce(lambda cleaned, cleaner: cleaner(cleaned), self.cleaners, text)
+
+
 def chain(*cleaners: Cleaner) -> Cleaner:
     """A cleaner that applies ``cleaners`` from left to right, as one nested expression."""
-    return lambda text: reduce(lambda cleaned, cleaner: cleaner(cleaned), cleaners, text)
+    return _Chain(cleaners)
+
+
+_STEPS = {
+    step.__name__: step
+    for step in (
+        remove_pattern,
+        strip_links,
+        strip_escaped_links,
+        strip_mentions,
+        strip_entities,
+        strip_escaped_newlines,
+        strip_escapes,
+        strip_non_word,
+        strip_digits,
+        strip_emoji,
+        lowercase,
+        normalize_whitespace,
+    )
+}
+
+
+def steps_of(cleaner: Cleaner) -> list[dict]:
+    """A cleaner's steps and their options in order, as plain data from which :func:`from_steps` rebuilds it."""
+    if isinstance(cleaner, _Chain):
+        return [step for part in cleaner.cleaners for step in steps_of(part)]
+    call = partial(cleaner)
+    if call.args or call.func not in _STEPS.values():
+        raise InputError(f"{cleaner!r} cannot be saved; build it from the steps in {__name__} with chain and partial")
+    return [{"step": call.func.__name__, "options": call.keywords}]
+
+
+def from_steps(steps: Iterable[dict]) -> Cleaner:
+    """The cleaner that :func:`steps_of` described."""
+    return chain(*(partial(_STEPS[step["step"]], **step["options"]) for step in steps))
 
 
 # The order of steps changes the result. Emoji are not word characters, so strip_non_word takes them.

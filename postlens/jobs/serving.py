@@ -12,19 +12,26 @@ from postlens.models import bayes
 from postlens.models.linear import LinearModel
 from postlens.operators.features import Weighting, to_bags
 from postlens.operators.lexicon import LEXICON_TABLES, Lexicon
-from postlens.operators.recipes import STANDARD, Recipe, recipe_named
+from postlens.operators.recipes import STANDARD, Recipe
 from postlens.plans.concurrency import together
 from postlens.plans.lookup import Lookup
 from postlens.schema import LABELS
 from postlens.sources.store import Snapshot, Store
 
 
-def train_and_save(corpus: Corpus, model_folder: str, recipe: Recipe = STANDARD) -> None:
-    """Fit multinomial Naive Bayes and save vocabulary, model, word lists and settings in one commit."""
+def train_and_save(
+    corpus: Corpus, model_folder: str, recipe: Recipe = STANDARD, posts: DataFrame | None = None
+) -> None:
+    """Fit multinomial Naive Bayes and save vocabulary, model, word lists and the whole recipe in one commit.
+
+    The model learns from ``posts``, by default the corpus's training posts.
+    """
+    recipe_settings = recipe.settings()
     with publishing(corpus, model_folder) as commit:
 
         def save_model() -> None:
-            training = corpus.training_set(recipe)
+            examples = None if posts is None else recipe.training_examples(posts, corpus.lexicon)
+            training = corpus.training_set(recipe, examples=examples)
             model, _ = together(
                 corpus.spark,
                 lambda: bayes.fit_multinomial(training),
@@ -32,8 +39,7 @@ def train_and_save(corpus: Corpus, model_folder: str, recipe: Recipe = STANDARD)
             )
             commit.replace("model", bayes.multinomial_parameters(model))
             commit.notes["settings"] = {
-                "recipe": recipe.name,
-                "max_df_percent": recipe.max_df_percent,
+                "recipe": recipe_settings,
                 "biases": model.biases,
                 "n_terms": model.n_terms,
                 "n_examples": model.n_examples,
@@ -55,11 +61,17 @@ class SavedModel:
 
     @classmethod
     def load(cls, spark: SparkSession, model_folder: str) -> "SavedModel":
-        """Load what :func:`train_and_save` wrote. A missing, half-written or damaged model is refused."""
-        saved = Store(spark, model_folder).snapshot()
+        """Load what :func:`train_and_save` wrote. A missing, half-written or damaged model is refused.
+
+        The output folder of a retraining job stands for the model that it serves.
+        """
+        store = Store(spark, model_folder)
+        saved = store.snapshot()
+        if "serving" in saved.notes:
+            return cls.load(spark, (store.root / saved.notes["serving"]).uri)
         if "settings" not in saved.notes:
             raise StoreError(f"{model_folder} holds no completely written model")
-        recipe = recipe_named(saved.notes["settings"]["recipe"])
+        recipe = Recipe.from_settings(saved.notes["settings"]["recipe"])
         lexicon, model = together(
             spark,
             lambda: Lexicon.of(*map(saved.read, LEXICON_TABLES)) if recipe.prepares_test_text else None,
@@ -82,10 +94,13 @@ def _load_weights(saved: Snapshot, model_folder: str) -> LinearModel:
     return LinearModel(weights, settings["biases"], Weighting.TFIDF, settings["n_terms"], settings["n_examples"])
 
 
+def score_posts(posts: DataFrame, model_folder: str, output: str) -> DataFrame:
+    """Publish ``predictions`` from a saved model. The columns beside ``post_text`` must identify a post."""
+    model = SavedModel.load(posts.sparkSession, model_folder)
+    with Store(posts.sparkSession, output).commit() as commit:
+        return commit.replace("predictions", model.predict(posts))
+
+
 def score_feed(feed: DataFrame, model_folder: str, output: str) -> DataFrame:
     """Publish ``predictions`` for a table of messages, once per ``feed_id``, from a saved model."""
-    spark = feed.sparkSession
-    model = SavedModel.load(spark, model_folder)
-    messages = feed.select("feed_id", "post_id", "post_text").distinct()
-    with Store(spark, output).commit() as commit:
-        return commit.replace("predictions", model.predict(messages))
+    return score_posts(feed.select("feed_id", "post_id", "post_text").distinct(), model_folder, output)

@@ -36,6 +36,15 @@ class Recipe:
     dedups_on: Literal["bare_text", "example_text"] | None = None
     prepares_test_text: bool = True
 
+    def settings(self) -> dict:
+        """The whole recipe as plain data. A cleaner that is not made of the library's steps is refused."""
+        return vars(self) | {"clean": cleaning.steps_of(self.clean), "extra_stop_words": list(self.extra_stop_words)}
+
+    @classmethod
+    def from_settings(cls, settings: dict) -> "Recipe":
+        """The recipe that :meth:`settings` described."""
+        return cls(**settings | {"clean": cleaning.from_steps(settings["clean"])})
+
     def prepare(self, posts: DataFrame, lexicon: Lexicon) -> DataFrame:
         """Replace ``post_text`` by ``example_text``: cleaned, without stop words and lemmatised."""
         cleaned = posts.withColumn("post_text", self.clean("post_text"))
