@@ -11,6 +11,7 @@ from postlens.operators.holdout import holdout
 from postlens.operators.language import LanguageDetector
 from postlens.operators.lexicon import LEXICON_TABLES, Lexicon
 from postlens.operators.recipes import Recipe
+from postlens.operators.translation import translate, usual_senses
 from postlens.plans.concurrency import map_together, together
 from postlens.schema import SPLITS, TEST, TRAIN
 from postlens.sources import post_files
@@ -87,6 +88,11 @@ class Corpus:
         """The detector learned from all language samples."""
         return self._once("language_detector", lambda: LanguageDetector.fit(self.table("language_samples")))
 
+    def translated_posts(self, *carry: str) -> DataFrame:
+        """The posts of both sets with their language and their text in the main one, and the columns in ``carry``."""
+        aids = together(self.spark, lambda: self.language_detector, lambda: usual_senses(self.table("glossary")))
+        return translate(self.posts.select("split", "row_id", *carry, "post_text"), *aids)
+
     def training_examples(self, recipe: Recipe) -> DataFrame:
         """The training posts as prepared by ``recipe``."""
         return recipe.training_examples(*together(self.spark, lambda: self.train, lambda: self.lexicon))

@@ -20,8 +20,8 @@ def write_starter_tables(
     """Write the input tables other than posts, with the stop lists that ship with Spark.
 
     ``nouns`` is a text file whose lines start with a noun, and ``exceptions`` one whose lines hold an
-    irregular form and then its lemmas. Without them no token is lemmatised. The language samples start
-    out empty, so every language is reported as unknown. Existing tables are not overwritten.
+    irregular form and then its lemmas. Without them no token is lemmatised. The language samples and the
+    glossary start out empty, so every language is reported as unknown. Existing tables are not overwritten.
     """
     tables = {
         "stop_words": builtin_stop_words(spark, BUILTIN_LANGUAGES),
@@ -34,6 +34,6 @@ def write_starter_tables(
     if exceptions:
         listed = spark.read.text(exceptions).select(F.get(words, 0).alias("form"), F.posexplode(words))
         tables["noun_exceptions"] = listed.where("pos > 0").select("form", F.col("col").alias("lemma"))
-    for name in ("stop_words", "term_stop_words", "noun_lemmas", "noun_exceptions", "language_samples"):
+    for name in ("stop_words", "term_stop_words", "noun_lemmas", "noun_exceptions", "language_samples", "glossary"):
         table = tables[name] if name in tables else spark.createDataFrame([], TABLES[name])
         table.write.parquet(table_location(folder, name))

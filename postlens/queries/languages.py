@@ -26,3 +26,8 @@ def language_counts(spark: SparkSession, folder: str) -> DataFrame:
 def language_cross_validation(spark: SparkSession, folder: str) -> DataFrame:
     """Which languages the detector confuses on passages that it was not trained on, over five folds."""
     return language.cross_validate(Corpus(spark, folder).table("language_samples"), n_folds=5)
+
+
+def translate_posts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every raw post with its words put into the main language, so that one vocabulary can serve all languages."""
+    return Corpus(spark, folder).translated_posts()

@@ -47,6 +47,7 @@ TABLES = {
     "term_stop_words": _schema(word=_TEXT),
     "noun_lemmas": _schema(lemma=_TEXT),
     "noun_exceptions": _schema(form=_TEXT, lemma=_TEXT),
+    "glossary": _schema(word=_TEXT, lang=_TEXT, sense_no=_ID, main_word=_TEXT),
 }
 
 

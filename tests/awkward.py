@@ -122,5 +122,11 @@ def write_corpus(folder: Path) -> None:
         "noun_lemmas": [{"lemma": lemma} for lemma in nouns],
         "noun_exceptions": [{"form": form, "lemma": lemma} for form, lemma in exceptions],
     }
+    words = sorted({word for post in train + test for word in (post["post_text"] or "").split()})
+    tables["glossary"] = [
+        {"word": word, "lang": lang, "sense_no": 1, "main_word": maker.random.choice(maker.fake + maker.real)}
+        for word in words[::2]
+        for lang in ("de", "ru", "ja", "EN")
+    ]
     for name, records in tables.items():
         write_table(folder, name, records)
