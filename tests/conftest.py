@@ -74,6 +74,8 @@ def either_join(request, set_conf) -> None:
 @pytest.fixture(scope="session")
 def sample() -> str:
     """The folder of the mid-sized sample tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of the sample tables")
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
