@@ -7,6 +7,8 @@ corpus. Only documents that hold a candidate are shuffled, and results name a cr
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,7 +26,7 @@ class Kind:
     """A kind of credential: a ``value`` of at least ``min_chars`` after a ``context``.
 
     Both are patterns without capturing groups. Every match of a ``certain`` kind is reported, and a match of any
-    other kind only if it is judged live.
+    other kind only if it is judged live. If there are ``clues``, every match must contain one of them.
     """
 
     name: str
@@ -32,9 +34,17 @@ class Kind:
     context: str = ""
     min_chars: int = 1
     certain: bool = False
+    clues: tuple[str, ...] = ()
 
+    def occurs_in(self, text: Column) -> Column:
+        """Whether ``text`` has a match. Plain searches for the clues spare most texts the much slower pattern."""
+        has_clue = reduce(or_, map(text.contains, self.clues)) if self.clues else F.lit(True)
+        return has_clue & text.rlike(f"{self.context}(?:{self.value})")
 
-_BEFORE_TOKEN = "(?<![A-Za-z0-9_-])"
+
+_TOKEN = "[A-Za-z0-9_-]"
+# How the tokens of some widely used services begin.
+_VENDORS = ("ghp_", "gho_", "ghs_", "github_pat_", "glpat-", "xoxb-", "xoxp-", "sk_live_", "AIza")
 
 # Assignments and the published shapes of keys and tokens.
 KINDS = (
@@ -44,14 +54,15 @@ KINDS = (
         context=r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?""",
         min_chars=6,
         certain=True,
+        clues=(":", "="),
     ),
-    Kind("access", "AKIA[A-Z0-9]{16,}", certain=True),
+    Kind("access", "AKIA[A-Z0-9]{16,}", certain=True, clues=("AKIA",)),
     Kind("hex", "[0-9a-f]{24,}", certain=True),
-    Kind("vendor", "(?:gh[pousr]_|github_pat_|glpat-|xox[abprs]-|[sr]k_live_|AIza)[A-Za-z0-9_-]{16,}", _BEFORE_TOKEN),
-    Kind("jwt", r"eyJ[A-Za-z0-9_-]{8,}+\.eyJ[A-Za-z0-9_-]{8,}+\.[A-Za-z0-9_-]{16,}", _BEFORE_TOKEN),
-    Kind("bearer", "[A-Za-z0-9+/_.=-]{20,}", context=r"Bearer\x20"),
-    Kind("url", r"[^\s/@]{6,}+(?=@)", context=r"://[^\s/:@]++:"),
-    Kind("private_key", r"[A-Za-z0-9+/=\s]{64,}+(?=-----END)", context=r"PRIVATE KEY-----"),
+    Kind("vendor", f"(?<!{_TOKEN})(?:{'|'.join(_VENDORS)}){_TOKEN}{{16,}}", clues=_VENDORS),
+    Kind("jwt", rf"(?<!{_TOKEN})eyJ{_TOKEN}{{8,}}+\.eyJ{_TOKEN}{{8,}}+\.{_TOKEN}{{16,}}", clues=(".eyJ",)),
+    Kind("bearer", "[A-Za-z0-9+/_.=-]{20,}", context="Bearer ", clues=("Bearer ",)),
+    Kind("url", r"[^\s/@]{6,}+(?=@)", context=r"://[^\s/:@]++:", clues=("@",)),
+    Kind("private_key", r"[A-Za-z0-9+/=\s]{64,}+(?=-----END)", context="PRIVATE KEY-----", clues=("-----END",)),
 )
 
 # What people write in place of a credential: telltale fragments, or a lower-case word or variable name.
@@ -84,7 +95,7 @@ def scan_secrets(
     secrets. Null owners count as one owner, and an owner's null repositories as one repository.
     """
     row, found = working_name("row"), working_name("found")
-    suspect = F.coalesce(text, F.lit("")).rlike("|".join(f"{kind.context}(?:{kind.value})" for kind in kinds))
+    suspect = F.coalesce(reduce(or_, (kind.occurs_in(F.col(text)) for kind in kinds)), F.lit(False))
     # The checkpoint fixes the row numbers, whatever becomes of the task that gave them.
     suspects = materialize(documents.where(suspect).withColumn(row, F.monotonically_increasing_id()))
     texts = suspects.select(row, repository, owner, text).toDF("row", "repository", "owner", "text")
