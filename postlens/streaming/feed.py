@@ -4,10 +4,6 @@ No job sets a watermark: a message or a redelivery counts correctly however late
 depends on the order or batching of arrivals. The price is one state entry per message, held in RocksDB.
 """
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -22,15 +18,12 @@ from postlens.sources.store import Commit
 from postlens.streaming.runner import add_counts, start
 
 _LATE_AFTER = "INTERVAL 1 HOUR"
+# The number of tasks that can share the messages of one busy author or viral post.
+_SALTS = 256
 
 
 def _once(messages: DataFrame) -> DataFrame:
-    """Each message once. Copies are thinned out before the shuffle, which a stream would not do by itself."""
-
-    def without_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (batch.take(np.unique(batch["feed_id"], return_index=True)[1]) for batch in batches)
-
-    return messages.mapInArrow(without_nearby_copies, messages.schema).dropDuplicates(["feed_id"])
+    return messages.dropDuplicates(["feed_id"])
 
 
 def score_messages(feed: DataFrame, model: SavedModel, output: str, every: str | None = None) -> StreamingQuery:
@@ -46,24 +39,24 @@ def count_events(feed: DataFrame, output: str, every: str | None = None) -> Stre
     """Keep the exact numbers of distinct messages, posts and authors per event in ``event_counts``.
 
     A stream cannot count distinct values, so this finds the ids that are new in each batch and adds
-    them up. ``dropDuplicates`` would send all of a busy author's messages to one task, whereas an
-    aggregation combines them first: an id is new while it has been seen at only one batch time.
+    them up. An id is new if the state does not hold it yet. Repeats are dropped in two steps, first under
+    a salt, so that a busy author's messages do not all go to one task.
     """
     counted = {"n_messages": "feed_id", "n_posts": "post_id", "n_authors": "user_id"}
-    sightings = (
+    salt = F.pmod(F.xxhash64("feed_id"), _SALTS).alias("salt")
+    first_sightings = (
         feed.dropna(subset="image_ids")
-        .select(event(), F.posexplode(F.array(*counted.values())).alias("kind", "id"))
+        .select(event(), salt, F.posexplode(F.array(*counted.values())).alias("kind", "id"))
         .dropna(subset="id")
-        .withColumn("batch_time", F.current_timestamp())
-        .groupBy("event", "kind", "id")
-        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+        .dropDuplicates(["event", "kind", "id", "salt"])
+        .dropDuplicates(["event", "kind", "id"])
     )
 
-    def update(commit: Commit, seen: DataFrame) -> None:
+    def update(commit: Commit, new: DataFrame) -> None:
         counts = (F.count_if(F.col("kind") == kind).alias(name) for kind, name in enumerate(counted))
-        add_counts(commit, "event_counts", seen.where("is_new").groupBy("event").agg(*counts), ["event"])
+        add_counts(commit, "event_counts", new.groupBy("event").agg(*counts), ["event"])
 
-    return start(sightings, output, update, every, mode="update")
+    return start(first_sightings, output, update, every)
 
 
 def count_hourly_fakes(feed: DataFrame, model: SavedModel, output: str, every: str | None = None) -> StreamingQuery:

@@ -7,9 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from postlens.plans.staging import materialize, shuffle_width
+from postlens.errors import InputError
+from postlens.plans.staging import is_local, materialize, shuffle_width
 from postlens.sources.store import Commit, Store
 
+STATE_PARTITIONS_SETTING = "spark.postlens.statePartitions"
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 # State that is never forgotten must not live on the heap, nor be uploaded whole with every batch.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -20,18 +24,32 @@ _STATE_DEFAULTS = {
 }
 
 
+def state_partitions(spark: SparkSession) -> int:
+    """The number of partitions of a new stream's state, which Spark fixes for the stream's whole life.
+
+    On a cluster it must be chosen, because the executors of the first day say nothing about the state of later ones.
+    """
+    chosen = spark.conf.get(STATE_PARTITIONS_SETTING, None) or spark.conf.get(_SHUFFLE_PARTITIONS, None)
+    if not chosen and not is_local(spark):
+        raise InputError(f"set {STATE_PARTITIONS_SETTING} to the number of partitions that the state will need")
+    return int(chosen or shuffle_width(spark))
+
+
 @contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Fill in unset state settings while a query starts; it keeps its own copy of them."""
-    defaults = _STATE_DEFAULTS | {"spark.sql.shuffle.partitions": shuffle_width(spark)}
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, defaults[key])
+def _state_settings(spark: SparkSession) -> Iterator[None]:
+    """Apply the state settings while a query starts; it keeps its own copy of them."""
+    before = {key: spark.conf.get(key, None) for key in (*_STATE_DEFAULTS, _SHUFFLE_PARTITIONS)}
+    settings = {key: before[key] or value for key, value in _STATE_DEFAULTS.items()}
+    for key, value in (settings | {_SHUFFLE_PARTITIONS: state_partitions(spark)}).items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def start(
@@ -62,7 +80,7 @@ def start(
 
     writer = stream.writeStream.outputMode(mode).foreachBatch(commit_batch)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with _state_defaults(stream.sparkSession):
+    with _state_settings(stream.sparkSession):
         return writer.option("checkpointLocation", (store.root / "_stream").uri).start()
 
 

@@ -8,11 +8,14 @@ from unittest.mock import patch
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from postlens.errors import InputError
+from postlens.jobs.serving import SavedModel, train_and_save
+from postlens.operators.recipes import LIGHT
 from postlens.queries import streams
 from postlens.sources import post_files
 from postlens.sources.filesystem import SharedPath
 from postlens.sources.store import Store
-from postlens.streaming import feed, files, training
+from postlens.streaming import feed, files, runner, training
 from postlens.streaming.sources import watch
 from tests.support import (
     assert_matches_sql,
@@ -84,7 +87,7 @@ def test_loading_survives_stops(spark, corpus, awkward, tmp_path):
         lambda: files.load_arriving_files(spark, inbox, output),
     )
     assert_matches_sql(Store(spark, output).read("posts"), awkward, "load_post_files")
-    assert_matches_sql(Store(spark, output).read("quarantine").drop("record"), awkward, "rejected_records")
+    assert_matches_sql(post_files.rejections(Store(spark, output).read("quarantine")), awkward, "rejected_records")
 
 
 def test_a_polling_stream_keeps_its_table_current(spark, awkward, tmp_path):
@@ -102,11 +105,37 @@ def test_a_polling_stream_keeps_its_table_current(spark, awkward, tmp_path):
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
-def test_each_message_is_scored_once_like_a_test_post(spark, awkward, altered):
-    assert_same_rows(rows(streams.stream_score_posts(spark, awkward)), feed_predictions(altered, awkward, "light"))
+def test_the_width_of_the_state_is_a_setting(spark, awkward, tmp_path, set_conf):
+    set_conf(runner.STATE_PARTITIONS_SETTING, 3)
+    feed.dedup_texts(watch(spark, f"{awkward}/post_feed*", "post_feed"), str(tmp_path)).awaitTermination()
+    assert len(list(tmp_path.glob("_stream/state/0/[0-9]*"))) == 3
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
 
 
-def test_messages_count_in_the_hour_of_posting_however_late(spark, awkward, altered):
+def test_a_cluster_must_choose_the_width_of_the_state(spark, monkeypatch, set_conf):
+    monkeypatch.setattr(runner, "is_local", lambda _: False)
+    set_conf("spark.sql.shuffle.partitions", 500)
+    assert runner.state_partitions(spark) == 500
+    spark.conf.unset("spark.sql.shuffle.partitions")
+    with pytest.raises(InputError, match=runner.STATE_PARTITIONS_SETTING):
+        runner.state_partitions(spark)
+
+
+@pytest.fixture(scope="module")
+def frozen_model(spark, corpus, tmp_path_factory):
+    folder = str(tmp_path_factory.mktemp("model"))
+    train_and_save(corpus, folder, LIGHT)
+    return SavedModel.load(spark, folder)
+
+
+def test_each_message_is_scored_once_like_a_test_post(spark, awkward, altered, interrupted, frozen_model):
+    expected = feed_predictions(altered, awkward, "light")
+    assert_same_rows(rows(streams.stream_score_posts(spark, awkward)), expected)
+    resumed = interrupted("post_feed", lambda messages, output: feed.score_messages(messages, frozen_model, output))
+    assert_same_rows(rows(resumed.read("predictions")), expected)
+
+
+def test_messages_count_in_the_hour_of_posting_however_late(spark, awkward, altered, interrupted, frozen_model):
     fakes = {feed_id for feed_id, *_, label in feed_predictions(altered, awkward, "light") if label == "fake"}
     hours = {}
     for feed_id, message in {message["feed_id"]: message for message in read_records(awkward, "post_feed")}.items():
@@ -116,3 +145,5 @@ def test_messages_count_in_the_hour_of_posting_however_late(spark, awkward, alte
             counts.update(messages=1, fake=int(feed_id in fakes), late=int(late))
     expected = sorted((*hour, *counts.values()) for hour, counts in hours.items())
     assert rows(streams.stream_hourly_fakes(spark, awkward)) == expected
+    resumed = interrupted("post_feed", lambda messages, output: feed.count_hourly_fakes(messages, frozen_model, output))
+    assert rows(resumed.read("hourly_fakes")) == expected
