@@ -11,7 +11,18 @@ from pyspark.sql.streaming import StreamingQuery
 from postlens import queries
 from postlens.corpus import Corpus
 from postlens.errors import PostlensError
-from postlens.jobs import classify, compare, ingest, profile, publish, serving, word_lists
+from postlens.jobs import (
+    classify,
+    compare,
+    ingest,
+    measuring,
+    profile,
+    publish,
+    retrain,
+    serving,
+    translated,
+    word_lists,
+)
 from postlens.operators.recipes import RECIPES, STANDARD
 from postlens.session import build_session
 from postlens.sources.post_files import write_posts
@@ -28,6 +39,11 @@ _OPTIONS = {
     "inbox": {"required": True, "help": "folder in which files arrive"},
     "recipe": {"choices": RECIPES, "default": STANDARD.name},
     "recipes": {"choices": RECIPES, "nargs": "+", "default": list(RECIPES)},
+    "folds": {"type": int, "help": "number of cross-validation folds, in place of the job's own"},
+    "by-header": {"action": "store_true", "help": "find columns by their names in each file's header"},
+    "predictions": {"required": True, "help": "Parquet table of keys and predictions"},
+    "labels": {"required": True, "help": "Parquet table of keys and labels"},
+    "key": {"default": "row_id", "help": "column that pairs predictions with labels"},
     "max-files": {"type": int, "help": "take at most this many files per run or batch"},
     "every": {"help": "keep polling at this interval, such as '1 minute', and do not stop once caught up"},
     "nouns": {"help": "text file whose lines start with a noun"},
@@ -64,6 +80,10 @@ def _stream_training(run: Run) -> StreamingQuery:
     return training.train_bayes(posts, corpus.lexicon, corpus.table("term_stop_words"), run.output, run.every)
 
 
+def _with_folds(run: Run) -> tuple:
+    return (run.corpus(), run.output, run.folds) if run.folds else (run.corpus(), run.output)
+
+
 def _query(run: Run) -> DataFrame:
     return queries.catalog()[run.name](run.spark, run.input)
 
@@ -92,9 +112,10 @@ def _parser() -> argparse.ArgumentParser:
         "output nouns exceptions",
         lambda run: (run.spark, run.output, run.nouns, run.exceptions),
     )
+    for name, job in {"standard": classify.run_standard, "lowercase": classify.run_lowercase}.items():
+        add_job(name, job, f"{_CORPUS} output folds", _with_folds)
     for name, job in {
-        "standard": classify.run_standard,
-        "lowercase": classify.run_lowercase,
+        "translated": translated.run_translated,
         "no-reposts": classify.run_no_reposts,
         "light": classify.run_light,
         "profile": profile.run_profile,
@@ -116,17 +137,31 @@ def _parser() -> argparse.ArgumentParser:
         "input model output",
         lambda run: (run.corpus().table("post_feed"), run.model, run.output),
     )
+    add_job(
+        "retrain",
+        retrain.run_retraining,
+        f"{_CORPUS} inbox output recipe",
+        lambda run: (run.corpus(), run.inbox, run.output, RECIPES[run.recipe]),
+    )
+    add_job(
+        "measure",
+        measuring.measure_stored,
+        "predictions labels output key",
+        lambda run: (run.spark, run.predictions, run.labels, run.output, run.key),
+    )
     for name, job in {
         "export": write_posts,
         "start-examples": ingest.start_examples,
         "start-posts": ingest.start_current_posts,
     }.items():
         add_job(name, job, "input train-files output", lambda run: (run.corpus().train, run.output))
-    for name, job in {
-        "load": ingest.load_files,
-        "merge-examples": ingest.merge_examples,
-        "upsert-posts": ingest.upsert_posts,
-    }.items():
+    add_job(
+        "load",
+        ingest.load_files,
+        "inbox output max-files by-header",
+        lambda run: (run.spark, run.inbox, run.output, run.max_files, run.by_header),
+    )
+    for name, job in {"merge-examples": ingest.merge_examples, "upsert-posts": ingest.upsert_posts}.items():
         add_job(name, job, "inbox output max-files", lambda run: (run.spark, run.inbox, run.output, run.max_files))
     add_job(
         "stream-load",

@@ -1,5 +1,7 @@
 """Whole jobs: their results, the tables that they write, and how they fail and resume."""
 
+from dataclasses import replace
+from functools import partial
 from pathlib import Path
 from unittest.mock import patch
 
@@ -7,11 +9,16 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from postlens.corpus import Corpus
 from postlens.errors import InputError, StoreError, TrainingError
-from postlens.jobs import classify, compare, publish, serving
+from postlens.functions import cleaning
+from postlens.jobs import classify, compare, measuring, publish, serving, studies
+from postlens.models import hinge
+from postlens.models.blocks import BLOCK_VALUES_SETTING
 from postlens.models.logistic import CANDIDATE_CS
+from postlens.operators.recipes import STANDARD
 from postlens.queries import jobs as queries
 from postlens.sources import post_files
 from postlens.sources.store import Store
@@ -66,19 +73,30 @@ def test_lowercase_job(corpus, awkward, store):
         assert_matches_sql(store.read(report), awkward, report)
 
 
-def test_no_reposts_job_reports_on_the_model_that_it_wrote(corpus, awkward, store):
+@pytest.mark.parametrize("block_values", [4_000_000, 1_500], ids=["one block", "sliced weights"])
+def test_no_reposts_job_reports_on_the_model_that_it_wrote(corpus, awkward, store, set_conf, block_values):
+    set_conf(BLOCK_VALUES_SETTING, block_values)
+    set_conf("spark.sql.shuffle.partitions", 2)
     (scores,) = classify.run_no_reposts(corpus, store.root.uri).collect()
     terms, train, test = dense.load(awkward, "no_reposts")
     written = rows(store.read("model").select("term", "weight", "intercept"))
     model = np.array([weight for _, weight, _ in written]), written[0][2]
     assert (scores.n_train, scores.n_terms) == (len(train.row_ids), len(terms))
     assert scores.objective == pytest.approx(dense.hinge_objective(train, *model))
+    assert scores.objective == pytest.approx(dense.hinge_objective(train, *dense.hinge_fit(train)), abs=0.01)
     assert scores.accuracy == pytest.approx(test.accuracy(*model))
     assert [row[2] for row in rows(store.read("predictions"))] == pytest.approx(test.x @ model[0] + model[1])
     languages = [tuple(row.values()) for row in stated(awkward, "language_counts") if row["split"] == "train"]
     assert rows(store.read("language_counts")) == sorted(languages)
 
 
+def test_a_model_that_has_not_converged_is_not_published(corpus, store, monkeypatch):
+    monkeypatch.setattr(hinge, "fit_hinge", partial(hinge.fit_hinge, max_iterations=2))
+    with pytest.raises(TrainingError, match="did not converge"):
+        classify.run_no_reposts(corpus, store.root.uri)
+    assert store.snapshot().names() == []
+
+
 def test_a_job_reads_post_files_like_tables(spark, corpus, awkward, altered, store, tmp_path):
     post_files.write_posts(corpus.train, str(tmp_path / "train"))
     post_files.write_posts(corpus.test, str(tmp_path / "test"))
@@ -87,7 +105,7 @@ def test_a_job_reads_post_files_like_tables(spark, corpus, awkward, altered, sto
     # A post file cannot tell an empty label from a missing one.
     as_filed = [post | {"label": post["label"] or None} for post in read_records(awkward, "test_posts")]
     assert_matches_sql(classify.run_light(from_files, store.root.uri), altered(test_posts=as_filed), "light_job")
-    assert rows(store.read("quarantine")) == [("test", "stray.tsv", 1, "bad_post_id", "not an id")]
+    assert rows(store.read("quarantine")) == [("test", "stray.tsv", 1, 0, "bad_post_id", "not an id")]
 
 
 @pytest.mark.parametrize("job", [classify.run_light, classify.run_lowercase])
@@ -155,6 +173,25 @@ def test_a_saved_model_scores_messages_like_test_posts(spark, awkward, altered):
     assert_same_rows(rows(queries.score_with_saved_model(spark, awkward)), expected)
 
 
+def test_a_recipe_of_ones_own_is_saved_whole_or_refused(spark, corpus, store):
+    clean = cleaning.chain(partial(cleaning.remove_pattern, pattern="[aeiou]"), cleaning.clean_lowercase)
+    recipe = replace(STANDARD, name="consonants", clean=clean, extra_stop_words=("strm",), max_df_percent=30)
+    with pytest.raises(InputError, match="cannot be saved"):
+        serving.train_and_save(corpus, store.root.uri, replace(recipe, clean=cleaning.chain(clean, F.upper)))
+    serving.train_and_save(corpus, store.root.uri, recipe)
+    loaded = serving.SavedModel.load(spark, store.root.uri).predict(corpus.test.select("row_id", "post_text"))
+    assert_same_rows(rows(loaded), rows(studies.bayes_predictions(corpus, recipe).drop("label")))
+
+
+def test_stored_predictions_are_measured_in_any_order(spark, corpus, awkward, store, tmp_path):
+    tables = {"predictions": studies.bayes_predictions(corpus, STANDARD).drop("label"), "labels": corpus.test}
+    for seed, (name, table) in enumerate(tables.items()):
+        table.repartition(3 + seed).sortWithinPartitions(F.rand(seed)).write.parquet(str(tmp_path / name))
+    measured = measuring.measure_stored(spark, *(str(tmp_path / name) for name in tables), store.root.uri)
+    assert_matches_sql(measured.drop("n_predictions", "n_unlabelled"), awkward, "holdout_metrics")
+    assert store.read("pairs").count() == corpus.test.count()
+
+
 def test_a_missing_half_written_or_damaged_model_is_refused(spark, corpus, store):
     with pytest.raises(StoreError, match="no completely written model"):
         serving.SavedModel.load(spark, store.root.uri)
