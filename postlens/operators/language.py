@@ -125,8 +125,7 @@ class LanguageDetector:
 
 
 def _per_group(rows: DataFrame, n_groups: int) -> DataFrame:
-    numbers = F.explode(F.sequence(F.lit(0), F.lit(n_groups - 1))) if n_groups > 1 else F.lit(0)
-    return rows.withColumn("_group", numbers)
+    return rows.withColumn("_group", F.explode(F.sequence(F.lit(0), F.lit(n_groups - 1))))
 
 
 def _language_groups(grams: DataFrame, by: Sequence[str]) -> Lookup:
