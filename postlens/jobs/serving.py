@@ -71,6 +71,8 @@ class SavedModel:
             return cls.load(spark, (store.root / saved.notes["serving"]).uri)
         if "settings" not in saved.notes:
             raise StoreError(f"{model_folder} holds no completely written model")
+        if isinstance(saved.notes["settings"]["recipe"], str):
+            raise StoreError(f"the model in {model_folder} was saved without the steps of its recipe; train it again")
         recipe = Recipe.from_settings(saved.notes["settings"]["recipe"])
         lexicon, model = together(
             spark,
