@@ -2,9 +2,15 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of input tables. Its result
 is written as Parquet and read again, so a lost executor never costs more than part of one stage.
+
+Texts are judged whole. A null or empty text has nothing to find and ends up without tokens, and nulls in other
+columns pass through. Of repeated rows, the second stage keeps one. Further columns pass unchanged through all stages
+but the last, and empty tables give empty ones.
 """
 
 import argparse
+from collections.abc import Callable
+from functools import wraps
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,48 +20,60 @@ from postlens.llm.decontamination import find_contamination
 from postlens.llm.jaccard_join import drop_near_duplicates
 from postlens.llm.queries import RANKS, round_trip_digests, toxicity_model
 from postlens.llm.secrets import scan_secrets
-from postlens.llm.tables import read_input, tokenizer_file
+from postlens.llm.tables import read_input, tokenizer_file, working_name
 from postlens.plans.staging import scratch_folder, spread
 from postlens.session import build_session
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def _keeps_columns(stage: Stage) -> Stage:
+    """Hide further columns from ``stage``, whose operator may use their names, and return just the input's columns."""
+
+    @wraps(stage)
+    def apply(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        hidden = [name if name in COLUMNS else working_name("further") for name in docs.columns]
+        return stage(spark, spread(docs.toDF(*hidden)), sf_dir).select(*hidden).toDF(*docs.columns)
 
-def _documents(docs: DataFrame) -> DataFrame:
-    return spread(docs.select(*COLUMNS))
+    return apply
 
 
 def _with_text(docs: DataFrame, text: Column) -> DataFrame:
     """The documents with another text, and with its length wherever it has changed."""
     n_chars = F.when(text != F.col("text"), F.length(text)).otherwise(F.col("n_chars"))
-    return docs.withColumns({"text": text, "n_chars": n_chars}).select(*COLUMNS)
+    return docs.withColumns({"text": text, "n_chars": n_chars})
 
 
+@_keeps_columns
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a classifier, fitted to the labelled ones among them, calls toxic."""
-    docs = _documents(docs)
-    return toxicity_model(docs, sf_dir).score(docs).where("predicted = 0").select(*COLUMNS)
+    return toxicity_model(docs, sf_dir).score(docs).where("predicted = 0")
 
 
+@_keeps_columns
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the least id from each group of exact and near copies."""
-    return drop_near_duplicates(_documents(docs))
+    return drop_near_duplicates(docs)
 
 
+@_keeps_columns
 def drop_test_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop contaminated documents, and cut benchmark passages out of those that have too few to be dropped."""
-    found = find_contamination(_documents(docs), read_input(spark, sf_dir, "benchmark"))
+    found = find_contamination(docs, read_input(spark, sf_dir, "benchmark"))
     return _with_text(found.where("NOT contaminated"), F.col("clean_text"))
 
 
+@_keeps_columns
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Mask every credential that is not a widely copied example."""
-    return _with_text(scan_secrets(_documents(docs), "doc_id", "source"), F.col("redacted_text"))
+    return _with_text(scan_secrets(docs, "doc_id", "source"), F.col("redacted_text"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's packed token ids, with digests of them and of the text that they decode to."""
-    encoded = byte_bpe.encode(_documents(docs), tokenizer_file(RANKS), verify=True)
+    encoded = byte_bpe.encode(spread(docs), tokenizer_file(RANKS), verify=True)
     return encoded.select("doc_id", "n_tokens", *round_trip_digests(), "lang", "source", "token_ids")
 
 
