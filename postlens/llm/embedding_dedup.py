@@ -70,10 +70,7 @@ def near_duplicate_vectors(
     """
     if not 0 < threshold <= 1:
         raise ValueError("the cosine limit must be above 0 and at most 1")
-    columns = F.col(id_column).cast("long"), F.col(within) if within else F.lit(0), F.col(vector)
-    rows = one_row_per_id(embeddings.select(*columns).toDF("id", "label", "vector"), "id", "vector")
-    usable = rows.where(F.col("id").isNotNull() & F.col("label").isNotNull() & _has_direction(F.col("vector")))
-    usable = usable.withColumn("width", F.size("vector"))
+    rows, usable = _usable_rows(embeddings, id_column, vector, within)
     core_cosine = math.sqrt((1 + threshold) / 2) + _ROUNDING_MARGIN
     describe = _describe(usable, _sample_pivots(usable, threshold, index), core_cosine, index)
     described = materialize(with_fields(usable, describe))
@@ -95,6 +92,57 @@ def near_duplicate_vectors(
     )
 
 
+def measure_recall(
+    embeddings: DataFrame,
+    found: DataFrame,
+    id_column: str = "vec_id",
+    vector: str = "embedding",
+    within: str | None = None,
+    threshold: float = 0.93,
+    every: int = 100,
+    block_bytes: int = 32 << 20,
+) -> float:
+    """The share of true links that ``found``, the result of :func:`near_duplicate_vectors`, has; 1 if there are none.
+
+    The vectors whose id is divisible by ``every`` are compared with all others, ``block_bytes`` of them per pass.
+    """
+    usable = _usable_rows(embeddings, id_column, vector, within)[1].withColumn("group", F.xxhash64("label", "width"))
+    queries = usable.where(F.col("id") % every == 0)
+    n_passes = -(-8 * (queries.agg(F.sum("width")).first()[0] or 0) // block_bytes)
+    blocks = (queries.where(F.pmod(F.xxhash64("id"), n_passes) == number).toArrow() for number in range(n_passes))
+    n_true = sum(_count_all_links(usable, block, threshold) for block in blocks)
+    return found.where(F.col(id_column) % every == 0).agg(F.sum("n_links")).first()[0] / n_true if n_true else 1.0
+
+
+def _by_group(rows: pa.Table | pa.RecordBatch) -> Iterator[tuple[int, tuple[np.ndarray, np.ndarray]]]:
+    rows = rows.sort_by("group")
+    for group, first, n in zip(*np.unique(rows["group"], return_index=True, return_counts=True), strict=True):
+        yield group, (rows["id"][first : first + n].to_numpy(), _directions(rows["vector"][first : first + n]))
+
+
+def _count_all_links(usable: DataFrame, queries: pa.Table, threshold: float) -> int:
+    shared = usable.sparkSession.sparkContext.broadcast(dict(_by_group(queries)))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = 0
+        for group, (ids, directions) in (entry for batch in batches for entry in _by_group(batch)):
+            asking, asked = shared.value.get(group, (ids[:0], directions[:0]))
+            step = max(1, _SCORES_AT_ONCE // len(ids))
+            for own in (slice(at, at + step) for at in range(0, len(asking), step)):
+                total += np.count_nonzero((asked[own] @ directions.T >= threshold) & (asking[own, None] != ids))
+        yield pa.record_batch({"n": [total]})
+
+    return usable.mapInArrow(count, "n long").agg(F.sum("n")).first()[0]
+
+
+def _usable_rows(embeddings: DataFrame, id_column: str, vector: str, within: str | None) -> tuple[DataFrame, DataFrame]:
+    """``(id, label, vector)`` once per id, and those among them that can link, with their ``width``."""
+    columns = F.col(id_column).cast("long"), F.col(within) if within else F.lit(0), F.col(vector)
+    rows = one_row_per_id(embeddings.select(*columns).toDF("id", "label", "vector"), "id", "vector")
+    usable = rows.where(F.col("id").isNotNull() & F.col("label").isNotNull() & _has_direction(F.col("vector")))
+    return rows, usable.withColumn("width", F.size("vector"))
+
+
 def _has_direction(vector: Column) -> Column:
     return F.forall(vector, lambda value: F.abs(value) < math.inf) & F.exists(vector, lambda value: value != 0)
 

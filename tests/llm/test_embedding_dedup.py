@@ -4,7 +4,7 @@ import math
 
 import numpy as np
 
-from postlens.llm.embedding_dedup import PivotIndex, near_duplicate_vectors
+from postlens.llm.embedding_dedup import PivotIndex, measure_recall, near_duplicate_vectors
 from postlens.llm.queries import embedding_duplicates
 from tests.llm.brute_force import cosine_classes
 from tests.llm.samples import with_clashing_columns
@@ -32,11 +32,16 @@ def test_recall_just_above_the_limit_and_no_link_just_below_it(spark):
     cosines = np.where(np.arange(1500) < 1000, 0.9301, 0.9299)
     vectors = np.concatenate([originals, _at_cosine(originals, cosines, draw)]).astype(np.float32)
     labels = np.arange(3000) % 3
-    found = np.array([row[1] for row in rows(near_duplicate_vectors(_table(spark, vectors, labels), within="label"))])
+    table = _table(spark, vectors, labels)
+    found = np.array([row[1] for row in rows(near_duplicate_vectors(table, within="label"))])
     wanted = np.array([row[1] for row in cosine_classes(vectors, labels)])
     assert wanted.sum() == 2000 and (found <= wanted).all()
     assert found.sum() / wanted.sum() >= 0.98
 
+    narrow = near_duplicate_vectors(table, within="label", index=PivotIndex(n_lists=1))
+    recall = sum(row[1] for row in rows(narrow)[::7]) / wanted[::7].sum()
+    assert measure_recall(table, narrow, within="label", every=7, block_bytes=100_000) == recall < 0.9
+
 
 def test_a_hot_group_with_a_fringe_is_counted_exactly_across_tiles(spark):
     draw = np.random.default_rng(1)

@@ -18,7 +18,7 @@ DOCUMENTS = pa.schema(
 def _write_inputs(folder: Path, texts: dict, labels: dict, items: list[str]) -> None:
     records = [{"doc_id": key, "text": text, "n_chars": len(text or "")} for key, text in texts.items()]
     tables = {
-        "documents": pa.Table.from_pylist(records + records[:1], DOCUMENTS),
+        "documents": pa.Table.from_pylist([row | {"score": "mine"} for row in records + records[:1]], DOCUMENTS),
         "labels": pa.table([[*labels], [*labels.values()]], schema=pa.schema({"doc_id": "int64", "toxic": "int32"})),
         "benchmark": pa.table([range(len(items)), items], schema=pa.schema({"item_id": "int64", "text": "string"})),
     }
@@ -41,9 +41,9 @@ def test_each_stage_acts_on_its_cases_and_on_nothing_else(spark, tmp_path):
     stages = [spark.read.parquet(str(tmp_path / "out" / name)) for name, _ in corpus_pipeline.STAGES[:-1]]
     kept = [clean | copies | leaked | changed, clean | leaked | changed, clean | changed, clean | changed]
     assert [{row.doc_id for row in stage.collect()} for stage in stages] == [set(texts) for texts in kept]
-    assert all(stage.columns == DOCUMENTS.names[:-1] for stage in stages)
+    assert all(stage.columns == DOCUMENTS.names for stage in stages)
     final = clean | {500: f"{prose(500, 900)} \n.", 501: "log in with password=[REDACTED] please"}
-    assert rows(stages[-1]) == [(key, text, None, None, len(text or "")) for key, text in final.items()]
+    assert rows(stages[-1]) == [(key, text, None, None, len(text or ""), "mine") for key, text in final.items()]
     digests = [(key, sha256(text or "")) for key, text in final.items()]
     assert rows(encoded.select("doc_id", "decoded_sha256")) == digests
 
