@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import wraps
+from itertools import pairwise, starmap
 
 import numpy as np
 import pyarrow as pa
@@ -21,14 +23,33 @@ SLICE_BYTES = 4 << 20
 _LOWER_CASE = bytes(range(256)).lower()
 
 
-def slices(values: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
-    """Consecutive ranges of texts or blobs that hold at most ``max_bytes``, or else a single value."""
+def releases_memory(task: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
+    """Make a function over batches hand freed memory back to the system after each result, and when it ends.
+
+    Spark keeps its Python workers between tasks, and they would otherwise hold on to their peak.
+    """
+
+    @wraps(task)
+    def run(batches):
+        for result in task(batches):
+            yield result
+            _release_memory()
+        _release_memory()
+
+    return run
+
+
+def _release_memory() -> None:
+    """Hand back what Arrow's allocator and the system's, which NumPy uses, have freed."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
+def slices(values: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[slice]:
+    """Consecutive ranges of whole texts or blobs that hold about ``slice_bytes`` each."""
     bounds = bounds_of(pc.binary_length(values).fill_null(0).to_numpy())
-    start = 0
-    while start < len(values):
-        stop = max(start + 1, int(np.searchsorted(bounds, bounds[start] + max_bytes, "right")) - 1)
-        yield slice(start, stop)
-        start = stop
+    marks = np.linspace(0, bounds[-1], max(1, round(bounds[-1] / slice_bytes)), endpoint=False)
+    return starmap(slice, pairwise(sorted({*np.searchsorted(bounds, marks).tolist(), len(values)})))
 
 
 def bounds_of(lengths: np.ndarray) -> np.ndarray:

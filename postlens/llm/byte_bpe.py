@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens.errors import InputError
-from postlens.llm.batches import Memo, bounds_of, pack, slices, struct, unpack
+from postlens.llm.batches import Memo, bounds_of, pack, releases_memory, slices, struct, unpack
 from postlens.llm.tables import with_fields
 from postlens.plans.shipping import ship_with_tasks
 
@@ -36,7 +36,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # The recursion takes one step per merge over all of a word's rows, which is quadratic in the word's length.
 MAX_RECURSIVE_BYTES = 128
 _ID = np.dtype("<u4")
-_DECODE_BYTES = 1 << 20
+_ENCODE_BYTES, _DECODE_BYTES = 2 << 20, 1 << 20
 
 # A row is a token at a position of a word, with the id of its right neighbour. Each step joins these pairs with the
 # merge table and contracts the one with the least (rank, position) in each word. A word with no pair left is
@@ -100,11 +100,12 @@ def encode(
     tables = _share_ranks(documents.sparkSession, ranks)
 
     @F.arrow_udf("token_ids binary, n_tokens long" + ", decoded binary" * verify)
+    @releases_memory
     def encode_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         with closing(_Codec(*tables.value)) as codec:
             split, encode_words = regex.compile(pattern).findall, Memo(codec.encode_words)
             for texts in batches:
-                for part in slices(texts):
+                for part in slices(texts, _ENCODE_BYTES):
                     words, bounds = _split(texts[part], split)
                     encoded = encode_words(words)
                     limits = encoded.offsets.to_numpy()[bounds]
@@ -123,6 +124,7 @@ def decode(documents: DataFrame, ranks: str | Path, token_ids: str = "token_ids"
     tables = _share_ranks(documents.sparkSession, ranks)
 
     @F.arrow_udf("binary")
+    @releases_memory
     def decode_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         with closing(_Codec(*tables.value)) as codec:
             yield from map(codec.decode, batches)

@@ -16,7 +16,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postlens.functions.shapes import named, union_all
-from postlens.llm.batches import NON_ALPHANUMERIC, Words, bounds_of, lists, ranges, slices, struct, unpack
+from postlens.llm.batches import (
+    NON_ALPHANUMERIC,
+    Words,
+    bounds_of,
+    lists,
+    ranges,
+    releases_memory,
+    slices,
+    struct,
+    unpack,
+)
 from postlens.llm.suffix_automaton import Occurrences, SuffixAutomaton
 from postlens.llm.tables import text_digest, working_name
 from postlens.plans.lookup import Lookup
@@ -96,6 +106,7 @@ def _scan(items: DataFrame, window: int, text: Column, earlier_spans: Column) ->
     shared = items.sparkSession.sparkContext.broadcast((vars(automaton), shard["item_id"].combine_chunks()))
 
     @F.arrow_udf(_SCAN)
+    @releases_memory
     def scan(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         fields, item_ids = shared.value
         own = SuffixAutomaton(**fields)

@@ -14,6 +14,7 @@ from postlens.plans.shipping import ship_with_tasks
 ship_with_tasks(__name__)
 
 _TOLERANCE = 1e-10
+_ENTRIES_AT_ONCE = 1 << 18
 
 
 def sigmoid(logits: np.ndarray) -> np.ndarray:
@@ -33,12 +34,16 @@ class SparseRows:
     @classmethod
     def of(cls, columns: pa.ChunkedArray, values: pa.ChunkedArray, n_columns: int) -> SparseRows:
         """The matrix with one row per pair of lists."""
-        rows = np.repeat(np.arange(len(columns)), pc.list_value_length(columns).to_numpy())
+        rows = np.repeat(np.arange(len(columns), dtype=np.int32), pc.list_value_length(columns).to_numpy())
         return cls(rows, *(pc.list_flatten(part).to_numpy() for part in (columns, values)), (len(columns), n_columns))
 
     def times(self, vector: np.ndarray) -> np.ndarray:
         """The product with a vector that has a value per column."""
-        return np.bincount(self.rows, self.values * vector[self.columns], self.shape[0])
+        product = np.zeros(self.shape[0])
+        for first in range(0, len(self.values), _ENTRIES_AT_ONCE):
+            part = slice(first, first + _ENTRIES_AT_ONCE)
+            product += np.bincount(self.rows[part], self.values[part] * vector.take(self.columns[part]), len(product))
+        return product
 
     def transposed(self) -> SparseRows:
         """The matrix with rows and columns exchanged."""
@@ -46,7 +51,7 @@ class SparseRows:
 
     def scaled(self, factors: np.ndarray) -> SparseRows:
         """The matrix with each column multiplied by its factor."""
-        return replace(self, values=self.values * factors[self.columns])
+        return replace(self, values=self.values * factors.astype(self.values.dtype)[self.columns])
 
     def minus(self, other: SparseRows) -> SparseRows:
         """The difference, with its entries ordered by row."""

@@ -11,7 +11,17 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postlens.llm.batches import WHITESPACE, Words, bounds_of, pack, positions_in, ranges, slices, unpack
+from postlens.llm.batches import (
+    WHITESPACE,
+    Words,
+    bounds_of,
+    pack,
+    positions_in,
+    ranges,
+    releases_memory,
+    slices,
+    unpack,
+)
 from postlens.plans.shipping import ship_with_tasks
 from postlens.plans.staging import shuffle_width
 
@@ -61,6 +71,7 @@ def set_size(text: Column | str, width: int) -> Column:
     """The number of distinct shingles in a text."""
 
     @F.arrow_udf("long")
+    @releases_memory
     def count_shingles(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             for part in slices(texts):
@@ -82,6 +93,7 @@ def shared_lists(documents: DataFrame, width: int, n_postings: int) -> DataFrame
     n_buckets = max(shuffle_width(spark), -(-n_postings // _BUCKET_POSTINGS))
     hot = spark.sparkContext.broadcast(_hot_shingles(documents, width))
 
+    @releases_memory
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch["text"]):
@@ -99,6 +111,7 @@ def shared_lists(documents: DataFrame, width: int, n_postings: int) -> DataFrame
 def _hot_shingles(documents: DataFrame, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The commonest shingles in ascending order, and about how many documents have each."""
 
+    @releases_memory
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch["text"]):

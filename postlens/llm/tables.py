@@ -8,10 +8,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens.errors import InputError
+from postlens.llm.batches import SLICE_BYTES
 from postlens.plans.lookup import Lookup
+from postlens.plans.staging import spread
 from postlens.sources.filesystem import SharedPath
 from postlens.sources.tables import table_location
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 REQUIRED_COLUMNS = {
     "documents": ("doc_id", "text"),
     "labels": ("doc_id", "toxic"),
@@ -33,6 +37,17 @@ def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return table
 
 
+def in_small_batches(texts: DataFrame) -> DataFrame:
+    """Ready a scan of texts for costly work: shared out if it is small, and sent to Python a little at a time.
+
+    Spark's default batch of 10,000 documents is held several times over outside the heap. Unless the session has
+    chosen a limit in bytes, this sets one.
+    """
+    if texts.sparkSession.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        texts.sparkSession.conf.set(_BATCH_BYTES_SETTING, SLICE_BYTES)
+    return spread(texts)
+
+
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
     """The vocabulary file ``name`` in ``folder``, which defaults to the environment's ``TOKENIZER_DIR``."""
     folder = folder or os.environ.get("TOKENIZER_DIR")

@@ -19,7 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from postlens.functions.shapes import as_rows, named, union_all
-from postlens.llm.batches import slices
+from postlens.llm.batches import releases_memory, slices
 from postlens.llm.tables import text_digest, working_name
 from postlens.llm.tokenizing import TokenizerLoader, share_tokenizer
 from postlens.plans.lookup import Lookup
@@ -64,6 +64,7 @@ def count_tokens(
 
 def _count_single(text: Column, load: TokenizerLoader) -> Column:
     @F.arrow_udf("long")
+    @releases_memory
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tokenizer = None
         for texts in batches:
@@ -123,6 +124,7 @@ def _encode(chunks: DataFrame, load: TokenizerLoader, stride: int, overlap: int)
         return n_tokens, *sides
 
     @F.arrow_udf(schema)
+    @releases_memory
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tokenizer = None
         for texts in batches:

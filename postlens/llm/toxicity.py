@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens.functions.shapes import named
-from postlens.llm.batches import NON_ALPHANUMERIC, Words, lists, slices, struct
+from postlens.llm.batches import NON_ALPHANUMERIC, Words, lists, releases_memory, slices, struct
 from postlens.llm.paired_logistic import SparseRows, fit_paired, sigmoid
 from postlens.plans.lookup import Lookup
 from postlens.plans.shipping import ship_with_tasks
@@ -82,6 +82,7 @@ class ToxicityModel:
         """
 
         @F.arrow_udf("double")
+        @releases_memory
         def toxicity(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for texts in batches:
                 for part in slices(texts):
@@ -197,6 +198,7 @@ def _features(texts: pa.Array, terms: pa.Array) -> SparseRows:
 def _indicative_terms(rows: DataFrame, n_toxic: int, n_clean: int, max_terms: int) -> tuple[pa.Array, np.ndarray]:
     """The terms whose excess in toxic texts is most significant by a G-test, and their log-count ratios."""
 
+    @releases_memory
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch["text"]):
@@ -222,13 +224,15 @@ def _indicative_terms(rows: DataFrame, n_toxic: int, n_clean: int, max_terms: in
 def _sample_cases(cases: DataFrame, terms: pa.Array, max_entries: int) -> pa.Table:
     """The features of each text less those of its counterfactual, for as many rows as ``max_entries`` allows."""
 
-    @F.arrow_udf("columns array<int>, values array<double>")
+    @F.arrow_udf("columns array<int>, values array<float>")
+    @releases_memory
     def difference(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for texts, others in batches:
             for part in slices(texts):
                 rows = _features(texts[part], terms).minus(_features(others[part], terms))
                 bounds = np.searchsorted(rows.rows, np.arange(rows.shape[0] + 1))
-                yield struct(columns=lists(bounds, rows.columns.astype(np.int32)), values=lists(bounds, rows.values))
+                columns, values = rows.columns.astype(np.int32), rows.values.astype(np.float32)
+                yield struct(columns=lists(bounds, columns), values=lists(bounds, values))
 
     draw = F.shiftrightunsigned(F.xxhash64("text", "counterfactual", "label"), 1)
     sparse = cases.select(draw.alias("draw"), "label", "weight", difference("text", "counterfactual").alias("row"))
