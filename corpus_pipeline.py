@@ -20,8 +20,8 @@ from postlens.llm.decontamination import find_contamination
 from postlens.llm.jaccard_join import drop_near_duplicates
 from postlens.llm.queries import RANKS, round_trip_digests, toxicity_model
 from postlens.llm.secrets import scan_secrets
-from postlens.llm.tables import read_input, tokenizer_file, working_name
-from postlens.plans.staging import scratch_folder, spread
+from postlens.llm.tables import in_small_batches, read_input, tokenizer_file, working_name
+from postlens.plans.staging import scratch_folder
 from postlens.session import build_session
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -35,7 +35,7 @@ def _keeps_columns(stage: Stage) -> Stage:
     @wraps(stage)
     def apply(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
         hidden = [name if name in COLUMNS else working_name("further") for name in docs.columns]
-        return stage(spark, spread(docs.toDF(*hidden)), sf_dir).select(*hidden).toDF(*docs.columns)
+        return stage(spark, in_small_batches(docs.toDF(*hidden)), sf_dir).select(*hidden).toDF(*docs.columns)
 
     return apply
 
@@ -73,7 +73,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's packed token ids, with digests of them and of the text that they decode to."""
-    encoded = byte_bpe.encode(spread(docs), tokenizer_file(RANKS), verify=True)
+    encoded = byte_bpe.encode(in_small_batches(docs), tokenizer_file(RANKS), verify=True)
     return encoded.select("doc_id", "n_tokens", *round_trip_digests(), "lang", "source", "token_ids")
 
 
