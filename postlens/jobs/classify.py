@@ -100,7 +100,7 @@ def run_no_reposts(corpus: Corpus, output: str) -> DataFrame:
 
     def count_languages(commit: Commit) -> None:
         posts = stack("split", {TRAIN: corpus.train})
-        commit.replace("language_counts", language.language_counts(posts, corpus.language_detector))
+        commit.replace("language_counts", language.language_counts(posts, lambda: corpus.language_detector))
 
     def classify(commit: Commit) -> DataFrame:
         training = corpus.training_set(NO_REPOSTS)

@@ -4,7 +4,7 @@ Grams never span words, so each distinct word is cut into grams and scored once.
 then the sum over its words, which is some twenty times fewer rows than its grams.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,6 +14,7 @@ from postlens.functions.cleaning import strip_links
 from postlens.functions.shapes import named
 from postlens.functions.tokens import letter_runs, word_grams
 from postlens.operators.holdout import stratified_folds
+from postlens.plans.concurrency import together
 from postlens.plans.lookup import Lookup
 from postlens.plans.numbering import rank_counts
 from postlens.plans.staging import materialize, shuffle_width, spread
@@ -79,36 +80,32 @@ class LanguageDetector:
     @classmethod
     def from_counts(cls, counts: DataFrame, by: Sequence[str] = ()) -> "LanguageDetector":
         """Learn from ``(lang, gram, n)``, separately for each value of the columns ``by``."""
-        by_language = F.map_from_entries(F.collect_list(F.struct("lang", "n")))
-        grams = Lookup.of(counts.groupBy(*by, "gram").agg(by_language.alias("_counts")), [*by, "gram"])
-        groups = _language_groups(grams.table, by)
+        counts = materialize(counts)
+        groups = _language_groups(counts, by)
         n_groups, width = (groups.measures[name] or 0 for name in ("n_groups", "width"))
 
         def log_prob(place: int) -> Column:
-            n = F.coalesce(F.col("_counts")[F.get("_codes", place)], F.lit(0))
-            return F.ln((n + 1) / F.get("_totals", place)).alias(f"_{place}")
+            n = f"sum(if(lang = get(_codes, {place}), n, 0))"
+            return F.expr(f"ln(({n} + 1) / max(get(_totals, {place}))) AS _{place}")
 
         keys = (*by, "_group", "gram")
-        table = groups.attach(_per_group(grams.table, n_groups)).select(*keys, *map(log_prob, range(width)))
-        n_bytes = n_groups * (grams.n_bytes + 8 * width * grams.n_rows)
-        return cls(tuple(by), n_groups, width, groups, Lookup(table, keys, n_groups * grams.n_rows, n_bytes, {}))
+        table = groups.attach(_per_group(counts, n_groups)).groupBy(*keys).agg(*map(log_prob, range(max(width, 1))))
+        return cls(tuple(by), n_groups, width, groups, Lookup.of(table, keys))
 
     def detect(self, rows: DataFrame, text: str, unknown: str = UNKNOWN, name: str = "lang") -> DataFrame:
         """Replace column ``text`` by the language of the whole text, links aside.
 
         A text without any known gram is ``unknown``.
         """
-        return self.detect_bare(spread(rows).withColumn(text, strip_links(text)), text, unknown, name)
+        return self.judge(stage_words(spread(rows).withColumn(text, strip_links(text)), text), unknown, name)
 
-    def detect_bare(self, rows: DataFrame, text: str, unknown: str = UNKNOWN, name: str = "lang") -> DataFrame:
-        """:meth:`detect` for texts whose links are gone already."""
-        others = [column for column in rows.columns if column != text]
+    def judge(self, texts: DataFrame, unknown: str = UNKNOWN, name: str = "lang") -> DataFrame:
+        """:meth:`detect` for rows that have been through :func:`stage_words`."""
+        others = [column for column in texts.columns if column not in ("_row", "_words")]
         if not self.n_groups:
-            return rows.select(*others, F.lit(unknown).alias(name))
+            return texts.select(*others, F.lit(unknown).alias(name))
         scores, word = [f"_{place}" for place in range(self.width)], [*self.by, "_group", "_key"]
         sums = [F.sum(score).alias(score) for score in scores]
-        numbered = named(_row=F.monotonically_increasing_id(), _words=letter_runs(text))
-        texts = materialize(rows.select(*others, *numbered))
         uses = texts.select(*others, "_row", F.explode_outer("_words").alias("_word"))
         grams = _with_grams(_keyed(uses.select(*self.by, "_word").dropna().distinct()), "_key")
         words = Lookup.of(self.log_probs.attach(_per_group(grams, self.n_groups)).groupBy(*word).agg(*sums), word)
@@ -124,28 +121,34 @@ class LanguageDetector:
         return ranked.select(*others, F.coalesce(winner, F.lit(unknown)).alias(name))
 
 
+def stage_words(rows: DataFrame, text: str) -> DataFrame:
+    """Number the rows and cut ``text`` into words, which can be done while the detector is still being fitted."""
+    numbered = {"_row": F.monotonically_increasing_id(), "_words": letter_runs(text)}
+    return materialize(rows.withColumns(numbered).drop(text))
+
+
 def _per_group(rows: DataFrame, n_groups: int) -> DataFrame:
     return rows.withColumn("_group", F.explode(F.sequence(F.lit(0), F.lit(n_groups - 1))))
 
 
-def _language_groups(grams: DataFrame, by: Sequence[str]) -> Lookup:
+def _language_groups(counts: DataFrame, by: Sequence[str]) -> Lookup:
     """The ``_codes`` of each group in order, and their smoothed ``_totals`` of grams."""
-    entries = grams.select(*by, F.posexplode("_counts").alias("place", "lang", "n"))
-    languages = entries.groupBy(*by, "lang").agg(*named(n=F.sum("n"), n_grams=F.count_if(F.col("place") == 0)))
-    # Each gram was counted under one of its languages, so these add up to the number of distinct grams.
-    lists = named(ordered=F.sort_array(F.collect_list(F.struct("lang", "n"))), n_grams=F.sum("n_grams"))
+    margins = counts.groupingSets([[*by, "lang"], [*by, "gram"]], *by, "lang", "gram").agg(F.sum("n").alias("n"))
+    language = F.when(F.col("lang").isNotNull(), F.struct("lang", "n"))
+    lists = named(ordered=F.sort_array(F.collect_list(language)), n_grams=F.count("gram"))
     starts = F.posexplode(F.sequence(F.lit(1), F.size("ordered"), F.lit(_ROW_LANGUAGES))).alias("_group", "start")
     own = F.slice("ordered", F.col("start"), _ROW_LANGUAGES)
-    groups = languages.groupBy(*by).agg(*lists).where("n_grams > 0").select("*", starts)
+    groups = margins.groupBy(*by).agg(*lists).where("n_grams > 0").select("*", starts)
     totals = F.transform(own["n"], lambda total: total + F.col("n_grams"))
     table = groups.select(*by, "_group", *named(_codes=own["lang"], _totals=totals))
     return Lookup.of(table, [*by, "_group"], n_groups=F.max("_group") + 1, width=F.max(F.size("_codes")))
 
 
-def language_counts(posts: DataFrame, detector: LanguageDetector, unknown: str = UNKNOWN) -> DataFrame:
-    """Rows per split and detected language, ranked. Copies of a text are judged once."""
+def language_counts(posts: DataFrame, fit: Callable[[], LanguageDetector], unknown: str = UNKNOWN) -> DataFrame:
+    """Rows per split and language, ranked. Copies of a text are judged once, by the detector that ``fit`` returns."""
     copies = posts.groupBy("split", strip_links("post_text").alias("bare_text")).count()
-    detected = detector.detect_bare(copies, "bare_text", unknown)
+    detector, texts = together(posts.sparkSession, fit, lambda: stage_words(copies, "bare_text"))
+    detected = detector.judge(texts, unknown)
     counts = detected.groupBy("split", "lang").agg(F.sum("count").alias("n_rows"))
     return rank_counts(counts, "lang", "n_rows", within=["split"])
 
@@ -158,8 +161,7 @@ def cross_validate(samples: DataFrame, n_folds: int = 5) -> DataFrame:
     usable = _usable(samples).select("sample_id", "lang", "sample_text")
     folded = stratified_folds(usable, n_folds, by="lang", order="sample_id")
     other_folds = F.array_remove(F.sequence(F.lit(0), F.lit(n_folds - 1)), F.col("fold"))
-    credited = _gram_counts(folded, ["fold"]).withColumn("fold", F.explode(other_folds))
-    counts = credited.groupBy("fold", "lang", "gram").agg(F.sum("n").alias("n"))
+    counts = _gram_counts(folded, ["fold"]).withColumn("fold", F.explode(other_folds))
     detected = LanguageDetector.from_counts(counts, ["fold"]).detect(folded, "sample_text", name="detected")
     cells = detected.groupBy("lang", "detected").agg(F.count("*").alias("n_samples"))
     return cells.withColumn("share", F.col("n_samples") / F.sum("n_samples").over(Window.partitionBy("lang")))

@@ -20,7 +20,7 @@ def detect_language(spark: SparkSession, folder: str) -> DataFrame:
 def language_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Rows per detected language in each post set, ranked."""
     corpus = Corpus(spark, folder)
-    return language.language_counts(corpus.posts, corpus.language_detector)
+    return language.language_counts(corpus.posts, lambda: corpus.language_detector)
 
 
 def language_cross_validation(spark: SparkSession, folder: str) -> DataFrame:
