@@ -17,7 +17,7 @@ from postlens.functions.fields import is_fake, is_real
 from postlens.functions.shapes import bigint, named
 from postlens.operators.bags import term_rows, with_bag
 from postlens.plans.lookup import Lookup
-from postlens.plans.numbering import number_rows
+from postlens.plans.numbering import number_counted_rows
 from postlens.plans.staging import materialize, materialize_measured
 from postlens.schema import FAKE, LABELS, REAL
 
@@ -114,7 +114,7 @@ class TrainingSet:
 
     def numbered_vocabulary(self) -> DataFrame:
         """``(term, term_id, df, idf)``, with ids from 0 in code-point order of the terms."""
-        numbered = number_rows(self.vocabulary.select("term", "df", "idf"), ["term"], "term_id")
+        numbered = number_counted_rows(self.vocabulary.select("term", "df", "idf"), self.n_terms, ["term"], "term_id")
         return numbered.select("term", "term_id", "df", "idf")
 
     def numbered_terms(self) -> Lookup:

@@ -41,6 +41,13 @@ def number_rows(
     return placed.join(F.broadcast(shifts), same_run).select(*(placed[c] for c in table.columns), *added)
 
 
+def number_counted_rows(table: DataFrame, n_rows: int, order: Sequence[Column | str], name: str) -> DataFrame:
+    """:func:`number_rows` for a table of known size. Few rows are sorted in one task, without a checkpoint."""
+    if n_rows > ONE_TASK_ROWS:
+        return number_rows(table, order, name)
+    return table.coalesce(1).sortWithinPartitions(*order).withColumn(name, F.monotonically_increasing_id())
+
+
 def _shifts(runs: pa.Table, within: Sequence[str]) -> pa.Table:
     runs = runs.sort_by("_range")
     sizes, groups, shifts = Counter(), [], []

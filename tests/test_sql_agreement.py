@@ -2,6 +2,7 @@
 
 import pytest
 
+from postlens.plans import numbering
 from postlens.queries import catalog, sql
 from tests.support import assert_matches_sql
 
@@ -32,3 +33,8 @@ def test_on_sample_tables(spark, sample, name):
 )
 def test_beyond_the_broadcast_limit(spark, awkward, beyond_broadcast, name):
     assert_matches_sql(QUERIES[name](spark, awkward), awkward, name)
+
+
+def test_a_vocabulary_too_large_for_one_task(spark, awkward, monkeypatch):
+    monkeypatch.setattr(numbering, "ONE_TASK_ROWS", 10)
+    assert_matches_sql(QUERIES["term_vocabulary"](spark, awkward), awkward, "term_vocabulary")
