@@ -8,6 +8,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import groupby
 from pathlib import Path
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,7 @@ _ENCODE_BYTES = 64 << 10
 # Characters after a word that a split pattern may look at, as in "'ll".
 _LOOKAHEAD = 4
 _WORD_MARK = "▁"
+_SPACES, _STOPS = " \n", ",.;:!?"
 
 
 @dataclass(frozen=True)
@@ -49,6 +51,10 @@ def _words(numbers: list[int], ids: list[int], offsets: list[tuple[int, int]], h
     return words
 
 
+def _among(data: np.ndarray, characters: str) -> np.ndarray:
+    return np.isin(np.arange(256), list(characters.encode()))[data]
+
+
 class JsonTokenizer:
     """A ``tokenizers`` file, without truncation, padding or added special tokens."""
 
@@ -59,13 +65,13 @@ class JsonTokenizer:
         self._library = Tokenizer.from_str(json.dumps(settings))
         added, splitter = settings.get("added_tokens") or [], settings.get("pre_tokenizer") or {}
         self.reach = _LOOKAHEAD + max((len(token["content"]) for token in added), default=0)
-        splits_at_spaces = (
+        splits_words = (
             splitter.get("type") == "ByteLevel"
             and splitter.get("use_regex", True)
             and not settings.get("normalizer")
-            and not any(" " in token["content"] or token["rstrip"] for token in added)
+            and not any(set(token["content"]) & set(_SPACES + _STOPS) or token["rstrip"] for token in added)
         )
-        self._count_words = Memo(self._count_whole) if splits_at_spaces else None
+        self._count_words = Memo(self._count_whole) if splits_words else None
 
     def _count_whole(self, texts: pa.Array) -> pa.Array:
         counts = []
@@ -77,8 +83,8 @@ class JsonTokenizer:
     def count(self, texts: pa.Array) -> np.ndarray:
         """The number of tokens in each text.
 
-        The byte-level splitter always cuts between a visible character and a space. With that splitter, a word
-        that recurs is therefore encoded only once.
+        The byte-level splitter always cuts between a visible character and white space, and between a letter and
+        punctuation. With that splitter, a word that recurs is therefore encoded only once.
         """
         if self._count_words is None:
             return self._count_whole(texts).to_numpy()
@@ -87,7 +93,8 @@ class JsonTokenizer:
         # The second byte of a character from U+00C0 to U+07FF, among which there is no white space.
         visible[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
         cut = np.zeros(len(data) + 1, bool)
-        cut[1:-1] = visible[:-1] & (data[1:] == 0x20)
+        cut[1:-1] = visible[:-1] & _among(data[1:], _SPACES)
+        cut[1:-1] |= _among(data[:-1], ascii_letters) & _among(data[1:], _STOPS)
         cut[bounds] = True
         cuts = np.flatnonzero(cut)
         before = bounds_of(self._count_words(pack(data, cuts, pa.large_string())).to_numpy())
