@@ -92,9 +92,15 @@ def chat_windows(conversations: DataFrame, tokenizer: str | Path, budget: Budget
     ties are ordered by role and rendered text, and repeated rows are separate turns. Rows without a ``conv_id``
     form one conversation.
     """
+    return chat_sections(conversations, tokenizer, budget).select("conv_id", F.inline_outer("windows"))
+
+
+def chat_sections(conversations: DataFrame, tokenizer: str | Path, budget: Budget = Budget()) -> DataFrame:
+    """:func:`chat_windows` as ``(conv_id, section, windows)``. An undivided conversation has a null section."""
     if not 0 <= budget.history_turns <= budget.section_turns:
         raise ValueError("the history cannot be longer than a section")
     turns = conversations.select(
+        # Inside a struct, a null id joins with itself.
         F.struct("conv_id").alias("conversation"),
         F.col("turn").isNull().alias("unnumbered"),
         "turn",
@@ -102,7 +108,7 @@ def chat_windows(conversations: DataFrame, tokenizer: str | Path, budget: Budget
     )
     rendered = F.concat(F.lit(OPEN), "role", F.lit(TEXT), "text", F.lit(CLOSE))
     counted = count_tokens(_in_sections(turns.withColumn("text", rendered), budget), tokenizer)
-    return _windows(_with_prefix_sums(counted), budget)
+    return _windows(_with_prefix_sums(counted.select("*", "conversation.conv_id")), budget)
 
 
 def _in_sections(turns: DataFrame, budget: Budget) -> DataFrame:
@@ -113,7 +119,7 @@ def _in_sections(turns: DataFrame, budget: Budget) -> DataFrame:
     size = budget.section_turns
     sizes = turns.groupBy("conversation").agg(F.count("*").alias("n_turns"))
     long = Lookup.of(sizes.where(F.col("n_turns") > size), ["conversation"])
-    undivided = {"place": F.lit(None).cast("long"), "section": F.lit(0).cast("long")}
+    undivided = dict.fromkeys(("place", "section"), F.lit(None).cast("long"))
     if not long.n_rows:
         return turns.withColumns(undivided)
     marked = long.attach(turns)
@@ -129,15 +135,15 @@ def _in_sections(turns: DataFrame, budget: Budget) -> DataFrame:
 
 def _with_prefix_sums(turns: DataFrame) -> DataFrame:
     """One row per section, with its ``turns`` in order and the tokens and characters up to the end of each."""
-    in_order = Window.partitionBy("conversation", "section").orderBy("place", *_ORDER)
+    in_order = Window.partitionBy("conv_id", "section").orderBy("place", *_ORDER)
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     turn = named(
         place=F.coalesce("place", F.row_number().over(in_order) - 1),
         tokens=F.sum("n_tokens").over(so_far),
         chars=F.sum(F.length("text")).over(so_far),
     )
-    summed = turns.select("conversation", "section", F.struct(*turn, "role", "text").alias("turn"))
-    return summed.groupBy("conversation", "section").agg(F.sort_array(F.collect_list("turn")).alias("turns"))
+    summed = turns.select("conv_id", "section", F.struct(*turn, "role", "text").alias("turn"))
+    return summed.groupBy("conv_id", "section").agg(F.sort_array(F.collect_list("turn")).alias("turns"))
 
 
 def _windows(sections: DataFrame, budget: Budget) -> DataFrame:
@@ -152,13 +158,18 @@ def _windows(sections: DataFrame, budget: Budget) -> DataFrame:
     n_carried = F.size(F.filter("turns.place", lambda place: place < F.col("section") * budget.section_turns))
     spans = sections.withColumns(
         {
-            "roles": F.col("turns.role"),
+            **{f"{field}s": F.col("turns")[field] for field in ("place", "role", "text")},
             "tokens": F.array_prepend("turns.tokens", 0),
             "chars": F.array_prepend("turns.chars", 0),
             "n_system": ((first["place"] == 0) & (first["role"] == SYSTEM)).cast("int"),
         }
     ).withColumn("spans", choose_spans("tokens", n_carried, "n_system"))
-    n_system, history, start, stop = map(F.col, ("n_system", "history", "start", "stop"))
+    windows = F.transform("spans", lambda span: _window(span, budget.max_tokens))
+    return spans.select("conv_id", "section", windows.alias("windows"))
+
+
+def _window(span: Column, max_tokens: int) -> Column:
+    n_system, history, start, stop = F.col("n_system"), span["history"], span["start"], span["stop"]
 
     def ahead_of(turn: Column, sums: str) -> Column:
         """The tokens or characters that the window has before one of its new turns."""
@@ -168,15 +179,15 @@ def _windows(sections: DataFrame, budget: Budget) -> DataFrame:
         opening = len(OPEN + ASSISTANT + TEXT)
         return F.struct(*named(start=ahead_of(turn, "chars") + opening, end=ahead_of(turn + 1, "chars") - len(CLOSE)))
 
-    shown = F.concat(F.slice("turns", 1, n_system), F.slice("turns", history + 1, stop - history))
+    shown = F.concat(F.slice("texts", 1, n_system), F.slice("texts", history + 1, stop - history))
     targets = F.filter(F.sequence(start, stop - 1), lambda turn: F.get("roles", turn) == ASSISTANT)
-    return spans.select("*", F.inline_outer("spans")).select(
-        "conversation.conv_id",
-        F.get("turns", start)["place"].alias("first_turn"),
-        (n_system + start - history).alias("n_repeated"),
-        (stop - start).alias("n_new"),
-        F.array_join(shown["text"], "").alias("text"),
-        F.transform(targets, loss_span).alias("loss_spans"),
-        ahead_of(stop, "tokens").alias("n_tokens"),
-        (ahead_of(stop, "tokens") > budget.max_tokens).alias("over_budget"),
+    fields = named(
+        first_turn=F.get("places", start),
+        n_repeated=n_system + start - history,
+        n_new=stop - start,
+        text=F.array_join(shown, ""),
+        loss_spans=F.transform(targets, loss_span),
+        n_tokens=ahead_of(stop, "tokens"),
+        over_budget=ahead_of(stop, "tokens") > max_tokens,
     )
+    return F.struct(*fields)

@@ -17,18 +17,17 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from postlens.functions.shapes import named
 from postlens.llm import byte_bpe
-from postlens.llm.chat_windows import chat_windows, read_targets, read_turns
+from postlens.llm.chat_windows import chat_sections, read_targets, read_turns
 from postlens.llm.decontamination import find_contamination
 from postlens.llm.embedding_dedup import near_duplicate_vectors
 from postlens.llm.jaccard_join import jaccard_classes
 from postlens.llm.license_templates import FAMILY_NAMES
 from postlens.llm.licenses import scan_licenses
 from postlens.llm.secrets import KINDS, scan_secrets
-from postlens.llm.tables import read_input, tokenizer_file
+from postlens.llm.tables import in_small_batches, read_input, tokenizer_file
 from postlens.llm.token_counts import count_tokens
 from postlens.llm.toxicity import ToxicityModel, fit_toxicity, labelled_texts
 from postlens.plans.shipping import ship_with_tasks
-from postlens.plans.staging import spread
 
 ship_with_tasks(__name__)
 
@@ -37,8 +36,8 @@ CONTEXT_TOKENS = 1024
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``documents`` table, shared out among the cores if it is small."""
-    return spread(read_input(spark, folder, "documents"))
+    """The ``documents`` table, ready for work on its texts."""
+    return in_small_batches(read_input(spark, folder, "documents"))
 
 
 def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,26 +59,30 @@ def chat_audit(conversations: DataFrame) -> DataFrame:
     """Format ``conversations``, then read each one's turns and loss targets back from its windows alone.
 
     ``turns_sha256`` digests role, line break, text and line break of every turn, and ``loss_sha256`` all text under
-    the loss mask. A digest cannot be computed in parts, so a conversation's windows stream through it in order.
+    the loss mask. A digest cannot be computed in parts, so the sections of a long conversation stream through it.
     """
-    windows = chat_windows(conversations, tokenizer_file(TOKENIZER))
-    read_back = windows.withColumns(
-        {
-            "turns": F.filter(read_turns("text"), lambda _, place: place >= F.col("n_repeated")),
-            "loss": F.array_join(read_targets("text", "loss_spans"), ""),
-        }
+
+    def new_lines(window: Column) -> Column:
+        turns = F.filter(read_turns(window["text"]), lambda _, place: place >= window["n_repeated"])
+        return F.transform(turns, lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit("")))
+
+    targets = F.transform("windows", lambda window: read_targets(window["text"], window["loss_spans"]))
+    read_back = chat_sections(conversations, tokenizer_file(TOKENIZER)).withColumns(
+        {"lines": F.flatten(F.transform("windows", new_lines)), "loss": F.array_join(F.flatten(targets), "")}
     )
-    lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit("")))
-    parts = named(
-        n_turns=F.size("turns").cast("long"),
-        turns_sha256=F.array_join(lines, ""),
+    contents = named(
+        n_turns=F.size("lines").cast("long"),
+        turns_sha256=F.array_join("lines", ""),
         loss_chars=F.length("loss").cast("long"),
         loss_sha256=F.col("loss"),
-        formatted_chars=F.length("text").cast("long"),
-        n_windows=F.lit(1).cast("long"),
+        formatted_chars=F.length(F.array_join("windows.text", "")).cast("long"),
+        n_windows=F.size("windows").cast("long"),
     )
-    in_order = read_back.select("conv_id", "first_turn", *parts).repartition("conv_id")
-    return _fold_by_first_column(in_order.sortWithinPartitions("conv_id", "first_turn").drop("first_turn"))
+    parts = read_back.select("conv_id", "section", *contents)
+    digests = {name: F.sha2(name, 256) for name in ("turns_sha256", "loss_sha256")}
+    whole = parts.where("section IS NULL").withColumns(digests)
+    divided = parts.where("section IS NOT NULL").repartition("conv_id").sortWithinPartitions("conv_id", "section")
+    return whole.drop("section").union(_fold_by_first_column(divided.drop("section")))
 
 
 def _fold_by_first_column(ordered: DataFrame) -> DataFrame:

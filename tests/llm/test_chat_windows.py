@@ -86,6 +86,14 @@ def test_odd_rows(spark):
     assert rows(chat_audit(frame(spark, SCHEMA, []))) == []
 
 
+def test_round_trip_of_a_conversation_that_holds_most_rows(spark):
+    chats = {None: [("system", "first"), *[("assistant", "same")] * 1500, *(("user", f"{n:04d}") for n in range(1500))]}
+    chats[1] = [("user", "short")]
+    turns = [(conv_id, min(n, 1), *turn) for conv_id, chat in chats.items() for n, turn in enumerate(chat)]
+    audited = rows(chat_audit(frame(spark, SCHEMA, turns[::-1])))
+    assert [row[:5] for row in audited] == [(conv_id, *_audit(chat)) for conv_id, chat in chats.items()]
+
+
 def test_round_trip_of_the_sample(spark, sample):
     chats = defaultdict(list)
     for row in sorted(read_records(sample, "conversations"), key=lambda row: (row["conv_id"], row["turn"])):
