@@ -11,14 +11,12 @@ import heapq
 from collections.abc import Iterator
 from contextlib import closing
 from functools import cached_property
-from itertools import chain
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,13 +24,11 @@ from pyspark.sql import functions as F
 from postlens.errors import InputError
 from postlens.llm.batches import Memo, bounds_of, pack, releases_memory, slices, struct, unpack
 from postlens.llm.tables import with_fields
+from postlens.llm.word_split import SPLIT_PATTERN, splitter
 from postlens.plans.shipping import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# The published pattern that cuts text into words for the 50k byte-level vocabularies.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
 # The recursion takes one step per merge over all of a word's rows, which is quadratic in the word's length.
 MAX_RECURSIVE_BYTES = 128
 _ID = np.dtype("<u4")
@@ -97,16 +93,16 @@ def encode(
     every row stays, repeated or not. A null or empty text has no ids. A word longer than ``MAX_RECURSIVE_BYTES``
     gets the same merges in the same order from a heap.
     """
-    tables = _share_ranks(documents.sparkSession, ranks)
+    tables, split = _share_ranks(documents.sparkSession, ranks), splitter(pattern)
 
     @F.arrow_udf("token_ids binary, n_tokens long" + ", decoded binary" * verify)
     @releases_memory
     def encode_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         with closing(_Codec(*tables.value)) as codec:
-            split, encode_words = regex.compile(pattern).findall, Memo(codec.encode_words)
+            encode_words = Memo(codec.encode_words)
             for texts in batches:
                 for part in slices(texts, _ENCODE_BYTES):
-                    words, bounds = _split(texts[part], split)
+                    words, bounds = split(texts[part])
                     encoded = encode_words(words)
                     limits = encoded.offsets.to_numpy()[bounds]
                     ids = pack(encoded.values.to_numpy().astype(_ID), _ID.itemsize * limits, pa.large_binary())
@@ -156,17 +152,6 @@ def _share_ranks(spark: SparkSession, path: str | Path) -> Broadcast:
     return spark.sparkContext.broadcast((vocabulary, pa.Table.from_pylist(merges, schema)))
 
 
-def _split(texts: pa.Array, split) -> tuple[pa.Array, np.ndarray]:
-    """The words of all texts, and the bounds of each text in them."""
-    words, counts = [], []
-    # Few Python strings are alive at a time, so they stay in the processor's cache.
-    for part in slices(texts, 32 << 10):
-        found = [split(text or "") for text in texts[part].to_pylist()]
-        counts.extend(map(len, found))
-        words.append(pa.array(list(chain.from_iterable(found)), pa.large_string()))
-    return pa.concat_arrays(words), bounds_of(counts)
-
-
 def _numbered(bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each item of consecutive runs, the number of its run and its position in it."""
     runs = np.repeat(np.arange(len(bounds) - 1, dtype=np.int32), np.diff(bounds))
@@ -181,7 +166,7 @@ class _Codec:
         single = vocabulary.filter(pc.equal(pc.binary_length(vocabulary["bytes"]), 1))
         self._byte_ids = single.sort_by("bytes")["id"].to_numpy()
         self._database = duckdb.connect(config={"threads": 1, "temp_directory": ""})
-        self._database.from_arrow(vocabulary).select("*, hex(bytes) AS digits").create("vocabulary")
+        self._database.from_arrow(vocabulary).create("vocabulary")
         self._database.from_arrow(merges).create("merges")
 
     def close(self) -> None:

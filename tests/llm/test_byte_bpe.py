@@ -12,9 +12,10 @@ import tiktoken
 
 from postlens.errors import InputError
 from postlens.llm.batches import Memo
-from postlens.llm.byte_bpe import MAX_RECURSIVE_BYTES, SPLIT_PATTERN, decode, encode, read_ranks
+from postlens.llm.byte_bpe import MAX_RECURSIVE_BYTES, decode, encode, read_ranks
 from postlens.llm.queries import RANKS, byte_bpe_round_trip
 from postlens.llm.tables import tokenizer_file
+from postlens.llm.word_split import SPLIT_PATTERN
 from tests.llm.brute_force import sha256
 from tests.llm.samples import ODD_TEXTS, by_id, documents, prose, with_clashing_columns
 from tests.support import frame, read_records, rows
@@ -39,6 +40,13 @@ def test_ids_equal_the_librarys_and_decode_to_the_text(spark, name):
     assert all(4 * row.n_tokens == len(row.token_ids) and row.words == "mine" for row in encoded)
 
 
+def test_characters_of_every_unicode_version_are_cut_as_by_the_library(spark):
+    points = [*range(0, 0xD800, 7), *range(0xE000, 0x40000, 7)]
+    texts = ["".join(f"{chr(point)}'s 1{chr(point)} " for point in points[first::8]) for first in range(8)]
+    encoded = by_id(encode(documents(spark, texts), tokenizer_file(RANKS)))
+    assert [row.token_ids for row in encoded] == _packed_ids(tokenizer_file(RANKS), texts)
+
+
 def test_any_order_of_ranks_is_followed(spark, tmp_path):
     tokens = ["".join(letters).encode() for length in (2, 3, 4, 5) for letters in product("ab", repeat=length)]
     tokens = [bytes([byte]) for byte in range(256)] + random.Random(0).sample(tokens, 35)
