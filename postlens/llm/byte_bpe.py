@@ -75,12 +75,11 @@ FROM (SELECT word_no, position, id FROM tokens WHERE finished UNION ALL SELECT *
 ORDER BY word_no, position
 """
 
-# An id outside the vocabulary stands for the replacement character U+FFFD.
+# Positions run on from one text of a batch into the next, so one aggregate spells them all. An id outside the
+# vocabulary stands for the replacement character U+FFFD.
 DECODE_SQL = r"""
 SELECT list(coalesce(bytes, '\xEF\xBF\xBD'::BLOB) ORDER BY position) AS pieces
 FROM text_tokens LEFT JOIN vocabulary USING (id)
-GROUP BY text_no
-ORDER BY text_no
 """
 
 
@@ -205,11 +204,10 @@ class _Codec:
         decoded = []
         for part in slices(packed, _DECODE_BYTES):
             data, bounds = unpack(packed[part])
-            bounds //= _ID.itemsize
-            text_no, position = _numbered(bounds)
-            tokens = pa.table({"text_no": text_no, "position": position, "id": data.view(_ID).astype(np.int32)})
+            ids = data.view(_ID).astype(np.int32)
+            tokens = pa.table({"position": np.arange(len(ids), dtype=np.int32), "id": ids})
             pieces, limits = unpack(self._query(DECODE_SQL, text_tokens=tokens)["pieces"].combine_chunks().flatten())
-            decoded.append(pack(pieces, limits[bounds], pa.large_binary()).cast(pa.binary()))
+            decoded.append(pack(pieces, limits[bounds // _ID.itemsize], pa.large_binary()).cast(pa.binary()))
         return pa.chunked_array(decoded, pa.binary()).combine_chunks()
 
     @cached_property
