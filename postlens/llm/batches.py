@@ -134,21 +134,30 @@ class Words:
 
 
 class Memo:
-    """Applies a costly function only to strings that it has not met lately, within a bounded amount of memory."""
+    """Applies a costly function only to strings that it has not met lately, within a bounded amount of memory.
 
-    def __init__(self, compute: Callable[[pa.Array], pa.Array], max_bytes: int = 32 << 20) -> None:
-        self._compute, self._max_bytes = compute, max_bytes
-        self._known = pa.array([], pa.large_string())
-        self._results = compute(self._known)
+    What it knows lies in ``store``. A worker keeps a broadcast value for as long as its tasks use it, so a store
+    inside one lets each task go on from what the last has learnt. Losing the store only costs time.
+    """
+
+    def __init__(
+        self, compute: Callable[[pa.Array], pa.Array], max_bytes: int = 32 << 20, store: dict | None = None
+    ) -> None:
+        self._compute, self._max_bytes, self._store = compute, max_bytes, {} if store is None else store
 
     def __call__(self, strings: pa.Array) -> pa.Array:
         """The function's result for each of ``strings``."""
-        if self._known.nbytes + self._results.nbytes > self._max_bytes:
+        known, results = self._store.get("entries") or (strings[:0], self._compute(strings[:0]))
+        if known.nbytes + results.nbytes > self._max_bytes:
             # Common strings are met early, so the older half is the one worth keeping.
-            half = len(self._known) // 2
-            self._known, self._results = self._known[:half], self._results[:half]
-        n_known = len(self._known)
-        coded = pa.concat_arrays([self._known, strings]).dictionary_encode()
-        self._known = coded.dictionary
-        self._results = pa.concat_arrays([self._results, self._compute(self._known[n_known:])])
-        return self._results.take(coded.indices[n_known:])
+            known, results = known[: len(known) // 2], results[: len(known) // 2]
+        # The batch has far fewer distinct strings than the memo, so the hash table is built of those.
+        coded = strings.dictionary_encode()
+        codes = pc.index_in(known, coded.dictionary).fill_null(-1).to_numpy()
+        slots = np.full(len(coded.dictionary), -1)
+        slots[codes[codes >= 0]] = np.flatnonzero(codes >= 0)
+        if len(new := coded.dictionary.filter(slots < 0)):
+            slots[slots < 0] = len(known) + np.arange(len(new))
+            known, results = pa.concat_arrays([known, new]), pa.concat_arrays([results, self._compute(new)])
+            self._store["entries"] = known, results
+        return results.take(slots).take(coded.indices)

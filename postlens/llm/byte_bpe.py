@@ -92,13 +92,14 @@ def encode(
     every row stays, repeated or not. A null or empty text has no ids. A word longer than ``MAX_RECURSIVE_BYTES``
     gets the same merges in the same order from a heap.
     """
-    tables, split = _share_ranks(documents.sparkSession, ranks), splitter(pattern)
+    spark, split = documents.sparkSession, splitter(pattern)
+    tables, known_words = _share_ranks(spark, ranks), spark.sparkContext.broadcast({})
 
     @F.arrow_udf("token_ids binary, n_tokens long" + ", decoded binary" * verify)
     @releases_memory
     def encode_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         with closing(_Codec(*tables.value)) as codec:
-            encode_words = Memo(codec.encode_words)
+            encode_words = Memo(codec.encode_words, store=known_words.value)
             for texts in batches:
                 for part in slices(texts, _ENCODE_BYTES):
                     words, bounds = split(texts[part])

@@ -78,6 +78,19 @@ def test_a_full_memo_forgets_but_stays_right():
         assert memo(pa.array(words, pa.large_string())).to_pylist() == [word.upper() for word in words]
 
 
+def test_a_memo_goes_on_from_the_store_of_an_earlier_one():
+    store, asked = {}, []
+
+    def upper(words):
+        asked.extend(words.to_pylist())
+        return pc.utf8_upper(words)
+
+    for words in ([], ["a", "b", "a"], ["c", "b"], [], ["a", "c"]):
+        found = Memo(upper, store=store)(pa.array(words, pa.large_string()))
+        assert found.to_pylist() == [word.upper() for word in words]
+    assert asked == ["a", "b", "c"]
+
+
 def test_query(spark, sample):
     table = read_records(sample, "documents")
     packed = _packed_ids(tokenizer_file(RANKS), [row["text"] for row in table])
