@@ -119,7 +119,7 @@ def toxicity_model(documents: DataFrame, folder: str) -> ToxicityModel:
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's chance of being toxic, and whether its label was held out from training."""
+    """Each document's toxicity score, and whether its label was held out from training."""
     documents = read_documents(spark, folder)
     scored = toxicity_model(documents, folder).score(documents)
     return scored.select("doc_id", is_held_out(F.col("doc_id")).alias("held_out"), "score", "predicted")

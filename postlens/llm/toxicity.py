@@ -58,10 +58,14 @@ class Training:
     ``pairing`` weighs the squared logit change of one sentence against the loss of one text, and ``penalty`` the
     squared weights. The model has at most ``max_terms`` terms. Its weights are fitted on all rows if they have at
     most ``max_entries`` non-zero entries, and else on a sample of that size.
+
+    Toxic texts are rare, which pulls their scores down. ``balance`` says how far the fit makes up for that: at 0
+    all texts weigh the same, and at 1 both classes do, which finds more of them but also raises false alarms.
     """
 
     pairing: float = 2.0
     penalty: float = 0.5
+    balance: float = 0.5
     max_terms: int = 8192
     max_entries: int = 5_000_000
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS
@@ -76,7 +80,7 @@ class ToxicityModel:
     bias: float
 
     def score(self, documents: DataFrame, text: str = "text", threshold: float = 0.7) -> DataFrame:
-        """Add ``score``, the chance that the whole text is toxic, and ``predicted``: 1 from ``threshold`` on.
+        """Add ``score``, from 0 to 1 and higher for a likelier toxic text, and ``predicted``: 1 from ``threshold`` on.
 
         Nothing is shuffled and every row stays. A null or empty text is scored by the bias alone.
         """
@@ -125,7 +129,8 @@ def fit_toxicity(
     n_toxic = seen["toxic"] or 0
     terms, ratios = _indicative_terms(rows, n_toxic, seen["n"] - n_toxic, training.max_terms)
     pairs = counterfactual_pairs(rows, training.identity_terms)
-    cases = rows.withColumn("weight", F.lit(1.0)).unionByName(pairs, allowMissingColumns=True)
+    weight = _class_weight(n_toxic, seen["n"] - n_toxic, training.balance)
+    cases = rows.withColumn("weight", weight).unionByName(pairs, allowMissingColumns=True)
     sample = _sample_cases(cases, terms, training.max_entries)
     matrix = SparseRows.of(sample["columns"], sample["values"], len(terms)).scaled(ratios)
     labels = sample["label"].fill_null(-1).to_numpy()
@@ -168,6 +173,14 @@ def counterfactual_pairs(texts: DataFrame, groups: Sequence[Sequence[str]] = IDE
     )
 
 
+def _class_weight(n_toxic: int, n_clean: int, balance: float) -> Column:
+    """The weight of a labelled text. The mean is 1, so the balance does not change the strength of the penalties."""
+    if not n_toxic or not n_clean:
+        return F.lit(1.0)
+    boost = (n_clean / n_toxic) ** balance
+    return F.when(F.col("label") == 1, boost).otherwise(1.0) * (n_toxic + n_clean) / (boost * n_toxic + n_clean)
+
+
 def _term_forms(words: pa.Array) -> pa.Array:
     """All words in lower case, then all their stems of each length. A word no longer than a stem has none."""
     words = pc.utf8_trim(pc.utf8_lower(words), _MARKS)

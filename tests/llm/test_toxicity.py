@@ -68,6 +68,12 @@ def test_a_bounded_sample_still_learns(spark, biased):
     assert abusive >= 0.7 > neutral
 
 
+def test_balance_takes_the_rarity_of_toxic_texts_out_of_the_scores(spark):
+    uninformative = frame(spark, SCHEMA, [(f"w{number}", int(number < 40)) for number in range(400)])
+    biases = [fit_toxicity(uninformative, training=Training(balance=balance)).bias for balance in (0, 0.5, 1)]
+    assert sigmoid(np.array(biases)) == pytest.approx([0.1, 0.25, 0.5], abs=0.01)
+
+
 def test_odd_rows_and_a_stored_model(spark, model):
     texts = [*ODD_TEXTS, prose(0, 200_000), "“IDIOTS”"]
     table = with_clashing_columns(documents(spark, texts))
