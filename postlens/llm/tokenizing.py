@@ -135,9 +135,18 @@ TokenizerLoader = Callable[[], JsonTokenizer | PieceTokenizer]
 
 
 def share_tokenizer(spark: SparkSession, path: str | Path) -> TokenizerLoader:
-    """Broadcast a vocabulary file, and return a function with which a task opens it."""
+    """Broadcast a vocabulary file, and return a function with which a task gets its tokenizer.
+
+    A worker opens the file once and keeps the tokenizer, with the words that it has counted, in the broadcast value.
+    """
     kind = {".json": JsonTokenizer, ".model": PieceTokenizer}.get(Path(path).suffix)
     if kind is None:
         raise InputError(f"{path} is neither a tokenizers file (.json) nor a sentencepiece model (.model)")
-    content = spark.sparkContext.broadcast(Path(path).read_bytes())
-    return lambda: kind(content.value)
+    shared = spark.sparkContext.broadcast({"content": Path(path).read_bytes()})
+
+    def load() -> JsonTokenizer | PieceTokenizer:
+        if "opened" not in shared.value:
+            shared.value["opened"] = kind(shared.value["content"])
+        return shared.value["opened"]
+
+    return load
