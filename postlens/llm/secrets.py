@@ -44,7 +44,13 @@ class Kind:
 
 _TOKEN = "[A-Za-z0-9_-]"
 # How the tokens of some widely used services begin.
-_VENDORS = ("ghp_", "gho_", "ghs_", "github_pat_", "glpat-", "xoxb-", "xoxp-", "sk_live_", "AIza")
+_VENDORS = (
+    *("ghp_", "gho_", "ghu_", "ghs_", "ghr_", "github_pat_"),
+    "glpat-",
+    *("xoxa-", "xoxb-", "xoxp-", "xoxr-", "xoxs-"),
+    *("sk_live_", "rk_live_"),
+    "AIza",
+)
 
 # Assignments and the published shapes of keys and tokens.
 KINDS = (
