@@ -19,6 +19,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -38,6 +39,8 @@ ship_with_tasks(__name__)
 _LISTS_PER_PLACE = 512
 # The copies of so many texts are skipped before shingling. Those of any others drop out one step later.
 _MOST_COPIED_TEXTS = 200_000
+# To count links, lists of up to so many documents are paired off, and longer ones are multiplied so many at a time.
+_LONGEST_PAIRED_LIST, _LISTS_PER_PRODUCT = 16, 1024
 _SET_COLUMNS = ("size", "typicality", "list_ids", "weights")
 
 
@@ -56,7 +59,7 @@ def jaccard_classes(
     the union. ``block_documents`` bounds the work of a task and does not affect the result.
 
     ``count_links`` adds ``n_links``, the exact number of documents that each links with directly. No pairs are
-    listed, but every tile is then searched in full, which is quadratic in the distinct texts of a cluster.
+    listed, but all overlaps in every tile are then added up, which is quadratic in the distinct texts of a cluster.
 
     A null or blank text has an empty set and links with nothing. Rows that share an id are one document, with the
     greatest of their texts. A row without an id links with nothing and has no component.
@@ -187,16 +190,13 @@ def _count_links(cells: DataFrame, sets: DataFrame, percent: int, block_document
 
     def count_tile(rows: pa.Table) -> pa.Table:
         cell, low, high = (rows[name][0].as_py() for name in ("cell", *TILE))
-        index, homes = _index(rows, percent), list(map(set, _as_lists(rows["cells"])))
-        blocks, copies = rows["block"].to_pylist(), rows["n"].to_pylist()
-
-        def counts_here(one: int, other: int) -> bool:
-            return {blocks[one], blocks[other]} == {low, high} and min(homes[one] & homes[other]) == cell
-
-        counts = [
-            sum(copies[other] for other in index.partners(one) if counts_here(one, other)) for one in range(len(rows))
-        ]
-        return pa.table({"id": rows["id"], "n_links": counts})
+        sizes, blocks, copies = (rows[name].to_numpy().astype(np.int64) for name in ("size", "block", "n"))
+        weights, homes = (pc.list_flatten(rows[name]).to_numpy() for name in ("weights", "cells"))
+        linked = (100 + percent) * _overlaps(rows["list_ids"], weights) >= percent * (sizes[:, None] + sizes)
+        linked &= _overlaps(rows["cells"], homes < cell) == 0
+        if low != high:
+            linked &= blocks[:, None] != blocks
+        return pa.table({"id": rows["id"], "n_links": linked @ copies})
 
     members = cells.withColumn("kin", F.lit(None).cast("long"))
     described = sets.join(cells.groupBy("id").agg(F.collect_list("cell").alias("cells")), "id")
@@ -204,6 +204,31 @@ def _count_links(cells: DataFrame, sets: DataFrame, percent: int, block_document
     return tiles.groupBy("cell", *TILE).applyInArrow(count_tile, "id long, n_links long").groupBy("id").sum("n_links")
 
 
+def _overlaps(list_ids: pa.ChunkedArray, weights: np.ndarray) -> np.ndarray:
+    """For any two different rows, the weight of the lists that hold both. ``weights`` follows the flattened ids."""
+    list_ids, weights = list_ids.combine_chunks(), weights.astype(np.float64)
+    owners = pc.list_parent_indices(list_ids).to_numpy()
+    _, lists, lengths = np.unique(list_ids.flatten().to_numpy(), return_inverse=True, return_counts=True)
+    order = np.argsort(lists)
+    is_short = lengths[lists[order]] <= _LONGEST_PAIRED_LIST
+    short, long = order[is_short], order[~is_short]
+    # Doubles hold these sums of integers exactly.
+    overlaps = np.zeros((len(list_ids), len(list_ids)))
+    for step in range(1, lengths[lists[short]].max(initial=0)):
+        same = lists[short[step:]] == lists[short[:-step]]
+        one, other = short[step:][same], short[:-step][same]
+        np.add.at(overlaps, (owners[one], owners[other]), weights[one])
+        np.add.at(overlaps, (owners[other], owners[one]), weights[other])
+    products, columns = np.divmod(np.unique(lists[long], return_inverse=True)[1], _LISTS_PER_PRODUCT)
+    for product in np.unique(products):
+        own = products == product
+        dense = np.zeros((len(list_ids), columns[own].max() + 1))
+        dense[owners[long[own]], columns[own]] = weights[long[own]]
+        overlaps += dense @ np.sign(dense).T
+    np.fill_diagonal(overlaps, 0)
+    return overlaps
+
+
 def _index(rows: pa.Table, percent: int) -> TileIndex:
     return TileIndex(rows["size"].to_pylist(), _as_lists(rows["list_ids"]), _as_lists(rows["weights"]), percent)
 

@@ -166,8 +166,8 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's class, where links need 80% of their five-word shingles in common."""
-    return jaccard_classes(read_documents(spark, folder))
+    """Each document's class and number of links, where links need 80% of their five-word shingles in common."""
+    return jaccard_classes(read_documents(spark, folder), count_links=True)
 
 
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:

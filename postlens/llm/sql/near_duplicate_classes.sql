@@ -27,9 +27,14 @@ links AS (
     FROM shared JOIN sizes AS a ON a.doc_id = one JOIN sizes AS b ON b.doc_id = other
     WHERE 100 * n >= 80 * (a.n_shingles + b.n_shingles - n)
 ),
+degrees AS (
+    SELECT one AS doc_id, count(*) AS n_others FROM links WHERE one != other GROUP BY one
+),
 reached(doc_id, found) AS (
     SELECT doc_id, doc_id FROM sizes
     UNION
     SELECT doc_id, other FROM reached JOIN links ON one = found
 )
-SELECT doc_id, n_shingles, min(found) AS component_id FROM sizes JOIN reached USING (doc_id) GROUP BY ALL
+SELECT doc_id, n_shingles, min(found) AS component_id, coalesce(n_others, 0) AS n_links
+FROM sizes JOIN reached USING (doc_id) LEFT JOIN degrees USING (doc_id)
+GROUP BY ALL

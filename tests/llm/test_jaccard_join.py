@@ -3,13 +3,16 @@
 import random
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from postlens.llm import shingles
+from postlens.llm import jaccard_join, shingles
 from postlens.llm.divide_skip import TileIndex, merge_skip, spanning_links
 from postlens.llm.jaccard_join import drop_near_duplicates, jaccard_classes
+from postlens.llm.queries import near_duplicate_classes
 from tests.llm import brute_force
 from tests.llm.samples import ODD_TEXTS, documents, edited, prose, with_clashing_columns
 from tests.support import frame, rows
@@ -43,6 +46,13 @@ def test_a_tile_is_connected_as_by_all_pairs(members, percent):
     assert connected == brute_force.least_reachable(everyone, known + links)
 
 
+def test_overlaps_add_up_short_lists_and_several_products_of_long_ones():
+    sets = [random.Random(seed).sample(range(3000), 40 * seed) for seed in range(52)]
+    weights = np.array([1 + list_id % 3 for own in sets for list_id in own])
+    wanted = [[sum(1 + list_id % 3 for list_id in set(a) & set(b)) * (a is not b) for b in sets] for a in sets]
+    assert jaccard_join._overlaps(pa.chunked_array([sets[:9], sets[9:]]), weights).tolist() == wanted
+
+
 def _hard_corpus():
     """A hot cluster with stragglers, many exact copies, a drifting chain, and a passage that most texts have."""
     draw, hot, passage = random.Random(0), prose(0, 120), prose(1, 60)
@@ -77,5 +87,13 @@ def test_one_row_of_each_class_stays_with_its_columns(spark):
     assert {value for row in rows(kept) for value in row[2:]} == {"mine"}
 
 
+def test_the_query_counts_direct_links(spark, tmp_path):
+    words = prose(0, 124).split()
+    texts = [*(" ".join(words[start : start + 104]) for start in (0, 0, 10, 20)), prose(1, 50), None]
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    found = near_duplicate_classes(spark, str(tmp_path)).select("doc_id", "component_id", "n_links")
+    assert rows(found) == [(0, 0, 2), (1, 0, 2), (2, 0, 3), (3, 0, 1), (4, 4, 0), (5, 5, 0)]
+
+
 def test_empty_table(spark):
     assert rows(jaccard_classes(documents(spark, []))) == []
