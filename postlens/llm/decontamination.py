@@ -1,17 +1,20 @@
 """Find and cut passages of test items in training documents, with a suffix automaton of the items.
 
-The automaton is broadcast and the documents stream through it where they are read, so the corpus is not shuffled.
-A benchmark too large for one automaton is cut into shards. Each shard but the last then takes a pass of its own,
-which keeps only its findings.
+The automaton is built on an executor and written to the shared folder. The documents stream through it where they
+are read, so the corpus is not shuffled. A benchmark too large for one automaton is cut into shards, which are built
+side by side. A task holds one at a time, so each but the last takes a pass of its own, which keeps only its findings.
 """
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
+from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,7 +34,7 @@ from postlens.llm.suffix_automaton import Occurrences, SuffixAutomaton
 from postlens.llm.tables import text_digest, working_name
 from postlens.plans.lookup import Lookup
 from postlens.plans.shipping import ship_with_tasks
-from postlens.plans.staging import materialize
+from postlens.plans.staging import materialize, scratch_folder
 
 ship_with_tasks(__name__)
 
@@ -59,13 +62,11 @@ def find_contamination(
     Every row stays. A null or empty text has no words, on either side. Repeated items count once, and an item
     without an id hits words but is not listed.
     """
-    items = benchmark.select(F.col("item_id").cast("string"), "text").distinct()
-    n_shards = max(1, -(-(items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // shard_bytes))
-    shards = [items.where(F.pmod(F.xxhash64("item_id", "text"), n_shards) == shard) for shard in range(n_shards)]
+    shards = _share_automata(benchmark, window, shard_bytes)
     earlier, scan = working_name("earlier"), working_name("scan")
-    scanned = _with_findings(documents, shards[:-1], text, window, earlier)
+    scanned = _with_findings(documents, shards[:-1], text, earlier)
     before, now = F.col(earlier), F.col(scan)
-    scanned = scanned.withColumn(scan, _scan(shards[-1], window, F.col(text), before["spans"]))
+    scanned = scanned.withColumn(scan, _scan(shards[-1], F.col(text), before["spans"]))
     item_ids = F.array_union(now["item_ids"], F.coalesce(before["item_ids"], F.array()))
     return scanned.withColumns(
         {
@@ -80,15 +81,38 @@ def find_contamination(
     ).drop(earlier, scan)
 
 
-def _with_findings(documents: DataFrame, shards: list[DataFrame], text: str, window: int, name: str) -> DataFrame:
+def _share_automata(benchmark: DataFrame, window: int, shard_bytes: int) -> list[str]:
+    """Build each shard's automaton in a task, into a file of its own. Returns the names that ``SparkFiles`` knows."""
+
+    def build(shard: pa.Table) -> pa.Table:
+        automaton = SuffixAutomaton.of(Words.of(shard["text"].combine_chunks(), NON_ALPHANUMERIC), window)
+        return pa.table({"payload": [pickle.dumps((vars(automaton), shard["item_id"].combine_chunks()))]})
+
+    spark = benchmark.sparkSession
+    # An item without words gives even an empty benchmark an automaton, whose scan counts the documents' words.
+    blank = spark.sql("SELECT string(NULL), string(NULL)")
+    items = benchmark.select(F.col("item_id").cast("string"), "text").union(blank).distinct()
+    n_shards = max(1, -(-(items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // shard_bytes))
+    shards = items.withColumn("shard", F.pmod(F.xxhash64("item_id", "text"), n_shards)).groupBy("shard")
+    automata, folder = shards.applyInArrow(build, "payload binary"), scratch_folder(spark, "automata")
+    automata.write.option("maxRecordsPerFile", 1).parquet(folder)
+    written = spark.read.schema(automata.schema).parquet(folder)
+    files = written.select("_metadata.file_path", "_metadata.file_name").collect()
+    # Spark fetches the files for its executors, since Python may be unable to open the shared file system.
+    for file in files:
+        spark.sparkContext.addFile(file.file_path)
+    return sorted(file.file_name for file in files)
+
+
+def _with_findings(documents: DataFrame, shards: list[str], text: str, name: str) -> DataFrame:
     """Add the column ``name`` with what ``shards`` find in each text, or null."""
     if not shards:
         return documents.withColumn(name, F.lit(None).cast(f"struct<{_FINDINGS}>"))
     digest = working_name("digest")
     keyed = documents.withColumn(digest, text_digest(text))
     found = []
-    for items in shards:
-        scanned = keyed.select(digest, _scan(items, window, F.col(text), F.lit(None).cast(_SPANS)).alias("scan"))
+    for shard in shards:
+        scanned = keyed.select(digest, _scan(shard, F.col(text), F.lit(None).cast(_SPANS)).alias("scan"))
         hits = scanned.where("scan.n_hit > 0").select(digest, "scan.spans", "scan.item_ids", "scan.longest_match")
         found.append(materialize(hits.distinct()))
     merged = named(
@@ -100,15 +124,12 @@ def _with_findings(documents: DataFrame, shards: list[DataFrame], text: str, win
     return Lookup.of(findings, [digest]).attach(keyed).drop(digest)
 
 
-def _scan(items: DataFrame, window: int, text: Column, earlier_spans: Column) -> Column:
-    shard = items.toArrow()
-    automaton = SuffixAutomaton.of(Words.of(shard["text"].combine_chunks(), NON_ALPHANUMERIC), window)
-    shared = items.sparkSession.sparkContext.broadcast((vars(automaton), shard["item_id"].combine_chunks()))
-
+def _scan(shard: str, text: Column, earlier_spans: Column) -> Column:
     @F.arrow_udf(_SCAN)
     @releases_memory
     def scan(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        fields, item_ids = shared.value
+        with pq.ParquetFile(SparkFiles.get(shard)) as file:
+            fields, item_ids = pickle.loads(file.read(use_threads=False)["payload"][0].as_buffer())
         own = SuffixAutomaton(**fields)
         for texts, spans in batches:
             for part in slices(texts):

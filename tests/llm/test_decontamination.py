@@ -51,6 +51,18 @@ def test_hits_and_items_whatever_the_number_of_shards(spark, shard_bytes):
         assert (hit or row.clean_text == text) and row.digest == "mine"
 
 
+def test_the_benchmark_is_neither_collected_nor_broadcast(spark, monkeypatch):
+    def refuse(*_):
+        raise AssertionError("the benchmark left the executors")
+
+    items = [(seed, prose(seed, 30)) for seed in range(6)]
+    table, benchmark = documents(spark, [text for _, text in items]), frame(spark, SCHEMA, items)
+    monkeypatch.setattr(type(benchmark), "toArrow", refuse)
+    monkeypatch.setattr(type(spark.sparkContext), "broadcast", refuse)
+    found = by_id(find_contamination(table, benchmark, shard_bytes=400))
+    assert [(row.n_hit, row.item_ids) for row in found] == [(30, [str(seed)]) for seed, _ in items]
+
+
 def test_the_limits_on_length_and_coverage(spark):
     item = prose(0, 30).replace("w", "é").split()
     sizes = [(12, 248), (13, 247), (13, 248), (20, 200_000)]
