@@ -68,6 +68,8 @@ class JsonTokenizer:
         splits_words = (
             splitter.get("type") == "ByteLevel"
             and splitter.get("use_regex", True)
+            # A prefix space would be put before every word that is encoded alone, not just before the text.
+            and not splitter.get("add_prefix_space", True)
             and not settings.get("normalizer")
             and not any(set(token["content"]) & set(_SPACES + _STOPS) or token["rstrip"] for token in added)
         )
@@ -84,7 +86,7 @@ class JsonTokenizer:
         """The number of tokens in each text.
 
         The byte-level splitter always cuts between a visible character and white space, and between a letter and
-        punctuation. With that splitter, a word that recurs is therefore encoded only once.
+        punctuation. Unless it adds a prefix space, a word that recurs is therefore encoded only once.
         """
         if self._count_words is None:
             return self._count_whole(texts).to_numpy()

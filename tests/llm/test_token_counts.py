@@ -1,5 +1,6 @@
 """Spliced token counts against the libraries' counts of whole texts."""
 
+import json
 import random
 
 import pytest
@@ -37,6 +38,17 @@ def test_cuts_anywhere_give_the_count_of_the_whole(spark, name):
     assert [row.n_tokens for row in by_id(counted)] == _whole_counts(name, texts)
 
 
+def test_a_prefix_space_counts_as_in_the_whole_text(spark, tmp_path):
+    settings, path = json.loads(tokenizer_file(BYTE_BPE).read_bytes()), tmp_path / "prefixed.json"
+    settings["pre_tokenizer"]["add_prefix_space"] = True
+    path.write_text(json.dumps(settings))
+    texts = ["one\ntwo, three.\nfour", *ODD_TEXTS, *_jumbles(20), *_jumbles(600)]
+    counted = count_tokens(documents(spark, texts), path, chunk_chars=200, overlap_chars=64)
+    tokenizer = Tokenizer.from_file(str(path))
+    wanted = [len(tokenizer.encode(text or "", add_special_tokens=False)) for text in texts]
+    assert [row.n_tokens for row in by_id(counted)] == wanted
+
+
 def test_the_overlap_widens_only_when_alignment_fails(spark, monkeypatch):
     overlaps, cut = [], token_counts._cut
     monkeypatch.setattr(token_counts, "_cut", lambda *arguments: overlaps.append(arguments[2]) or cut(*arguments))
