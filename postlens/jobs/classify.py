@@ -2,6 +2,9 @@
 
 Each publishes its tables in one commit and returns its one-row ``metrics``. Test posts never influence
 a model. A label without examples or an empty vocabulary stops the job with a ``TrainingError``.
+
+A long search for the logistic model saves its progress inside the output folder. If the job is stopped and
+started again on the same examples, the search goes on from there.
 """
 
 from collections.abc import Sequence
@@ -12,7 +15,7 @@ from pyspark.sql import functions as F
 from postlens.corpus import Corpus
 from postlens.functions.shapes import bigint, named, stack
 from postlens.jobs.profile import write_profile, write_reports
-from postlens.jobs.publish import publishing
+from postlens.jobs.publish import publishing, rounds_table
 from postlens.models import bayes, hinge, logistic
 from postlens.operators import duplicates, language, metrics
 from postlens.operators.features import TrainingSet
@@ -22,13 +25,21 @@ from postlens.plans.staging import materialize
 from postlens.schema import TRAIN
 from postlens.sources.store import Commit
 
+PROGRESS_FOLDER = "_progress"
+
 
 def _sizes(training: TrainingSet) -> list[Column]:
     return named(n_train=bigint(training.n_examples), n_terms=bigint(training.n_terms))
 
 
 def _bayes_against_logistic(
-    corpus: Corpus, commit: Commit, recipe: Recipe, n_folds: int, max_iterations: int, reported: Sequence[str]
+    corpus: Corpus,
+    commit: Commit,
+    output: str,
+    recipe: Recipe,
+    n_folds: int,
+    max_iterations: int,
+    reported: Sequence[str],
 ) -> DataFrame:
     """Train Naive Bayes and cross-validated logistic regression on shared features, and measure both."""
     spark = corpus.spark
@@ -40,8 +51,12 @@ def _bayes_against_logistic(
         commit.replace("bayes_predictions", bayes.fit_multinomial(training).predict(test))
 
     def run_logistic() -> logistic.Search:
-        model, search = logistic.fit_logistic_cv(training, n_folds, max_iterations=max_iterations)
-        commit.replace("logistic_predictions", logistic.predict_probability(model, test))
+        model, search = logistic.fit_logistic_cv(
+            training, n_folds, max_iterations=max_iterations, progress_folder=f"{output}/{PROGRESS_FOLDER}"
+        )
+        rounds = {f"folds at C = {c:.3g}": n for c, n in search.n_rounds.items()} | {"logistic": model.n_rounds}
+        predictions = logistic.predict_probability(model, test)
+        commit.replace_all({"logistic_predictions": predictions, "training_rounds": rounds_table(spark, rounds)})
         return search
 
     search, _ = together(spark, run_logistic, run_bayes)
@@ -75,7 +90,7 @@ def run_standard(corpus: Corpus, output: str, n_folds: int = 20, max_iterations:
     with publishing(corpus, output) as commit:
         scores, _ = together(
             corpus.spark,
-            lambda: _bayes_against_logistic(corpus, commit, STANDARD, n_folds, max_iterations, reported),
+            lambda: _bayes_against_logistic(corpus, commit, output, STANDARD, n_folds, max_iterations, reported),
             lambda: write_profile(corpus, commit),
         )
     return scores
@@ -88,7 +103,7 @@ def run_lowercase(corpus: Corpus, output: str, n_folds: int = 5, max_iterations:
     with publishing(corpus, output) as commit:
         scores, *_ = together(
             corpus.spark,
-            lambda: _bayes_against_logistic(corpus, commit, LOWERCASE, n_folds, max_iterations, reported),
+            lambda: _bayes_against_logistic(corpus, commit, output, LOWERCASE, n_folds, max_iterations, reported),
             lambda: write_reports(corpus, commit, ["column_info", "describe_strings", "event_counts"]),
             lambda: commit.replace("duplicate_histogram", histogram),
         )
@@ -105,11 +120,12 @@ def run_no_reposts(corpus: Corpus, output: str) -> DataFrame:
     def classify(commit: Commit) -> DataFrame:
         training = corpus.training_set(NO_REPOSTS)
         model = hinge.fit_hinge(training)
-        predictions, objective, _ = together(
+        predictions, objective, *_ = together(
             corpus.spark,
             lambda: commit.replace("predictions", model.predict(corpus.test_bags(NO_REPOSTS))),
             lambda: hinge.hinge_objective(model, training),
             lambda: commit.replace("model", model.coefficients()),
+            lambda: commit.replace("training_rounds", rounds_table(corpus.spark, {"hinge": model.n_rounds})),
         )
         scores = metrics.measure(predictions, "n_test", *metrics.COUNTS, "accuracy", "f1_real")
         leading = [*_sizes(training), "n_test", F.lit(objective).alias("objective")]

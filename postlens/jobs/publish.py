@@ -1,12 +1,12 @@
 """Publishing results, and jobs that publish one intermediate table for other teams and models to share."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from postlens.corpus import Corpus
-from postlens.functions.shapes import stack
+from postlens.functions.shapes import literal_table, stack
 from postlens.models import bayes
 from postlens.operators.features import Weighting, feature_values
 from postlens.operators.holdout import holdout, labelled_holdout
@@ -25,6 +25,11 @@ def publishing(corpus: Corpus, output: str) -> Iterator[Commit]:
         yield commit
 
 
+def rounds_table(spark: SparkSession, rounds: Mapping[str, int]) -> DataFrame:
+    """``(fit, n_rounds)``: how many passes over the examples each iterative fit of a job took."""
+    return literal_table(spark, ({"fit": fit, "n_rounds": n_rounds} for fit, n_rounds in rounds.items()))
+
+
 def publish_holdout(corpus: Corpus, output: str) -> DataFrame:
     """Publish both post sets as the table ``holdout``, with a folder per split, in place of any earlier one."""
     with publishing(corpus, output) as commit:

@@ -1,164 +1,224 @@
-"""Training examples packed into sparse blocks, for classifiers that need many passes over them."""
+"""Training examples packed into sparse blocks, for classifiers that need many rounds over them.
+
+A hash of its ``row_id`` puts each example into a *shard* of about 128, and a block is made of whole shards. So neither
+depends on the cluster, and the shards do not even depend on the number of blocks.
+"""
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from math import ceil
-from typing import Any
+from functools import cached_property
+from itertools import pairwise
+from math import ceil, sqrt
+from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postlens.functions.fields import is_real
 from postlens.functions.shapes import named
 from postlens.models.linear import LinearModel
+from postlens.models.sparse import Bands, banded
 from postlens.operators.features import TrainingSet, feature_values
 from postlens.operators.holdout import stratified_folds
 from postlens.plans.concurrency import together
 from postlens.plans.lookup import Lookup
 from postlens.plans.shipping import ship_with_tasks
-from postlens.plans.staging import materialize_measured
+from postlens.plans.staging import materialize
 
 ship_with_tasks(__name__)
 
 # Weights are addressed by coordinate: the intercept comes first and the terms follow it.
 INTERCEPT = 0
 
-# The number of feature values that one task works on at a time.
+SHARD_EXAMPLES = 128
+# The number of feature values that one task works on at a time, when it trains a single model.
 BLOCK_VALUES_SETTING = "spark.postlens.blockValues"
 _DEFAULT_BLOCK_VALUES = 4_000_000
+# The state of this many models takes about as much memory as the block that they train on.
+_MODELS_PER_BLOCK_SIZE = 16
+MIN_BLOCKS = 4
+# Until blocks are full, their number and their size both grow with the root of the data, in units of this many values.
+_VALUES_WORTH_A_TASK = 80_000
+_BATCHES = 16
 
 
-class Block:
-    """A bounded number of examples as compressed sparse rows, in a fixed pseudo-random order.
+class Batch(NamedTuple):
+    """The examples from ``first`` up to ``end`` of a block, which are updated together.
 
-    Each row starts with a value of 1 for the intercept. Values carry the sign of the label, positive
-    for real, so a row's dot product with the weights is its margin. ``columns`` are positions in
-    ``coordinates``, the sorted coordinates that occur in this block, and ``rows`` has each value's example.
+    ``by_column`` is their transposed matrix. Its rows are ``columns``, each held by ``crowding`` of the examples.
     """
 
-    def __init__(
-        self,
-        coordinates: np.ndarray,
-        row_starts: np.ndarray,
-        columns: np.ndarray,
-        values: np.ndarray,
-        folds: np.ndarray,
-    ):
-        self.coordinates, self.row_starts, self.values, self.folds = coordinates, row_starts, values, folds
-        self.columns = columns.astype(np.intp)
-        self.is_fake = values[row_starts] < 0
-        self.rows = np.repeat(np.arange(len(row_starts)), np.diff(row_starts, append=len(values)))
-        # Reusing one buffer for all products halves their cost.
-        self._cells = np.empty(len(values))
-
-    def _times_values(self, factors: np.ndarray, positions: np.ndarray, power: int) -> np.ndarray:
-        cells = factors.astype(np.float64, copy=False).take(positions, out=self._cells, mode="clip")
-        for _ in range(power):
-            cells *= self.values
-        return cells
-
-    def margins(self, weights: np.ndarray) -> np.ndarray:
-        """Per example, the dot product of its values and ``weights``."""
-        return np.add.reduceat(self._times_values(weights, self.columns, 1), self.row_starts)
-
-    def column_sums(self, per_example: np.ndarray, power: int = 1) -> np.ndarray:
-        """Per coordinate, the sum of its values raised to ``power``, each times its example's factor."""
-        return np.bincount(self.columns, self._times_values(per_example, self.rows, power))
+    first: int
+    end: int
+    by_example: Bands
+    columns: np.ndarray
+    crowding: np.ndarray
+    by_column: Bands
+
+
+class Block(NamedTuple):
+    """A bounded number of examples.
+
+    Each has a value of 1 for the intercept. Values carry the sign of the label, positive for real, so an example's dot
+    product with the weights is its margin. A *column* is a position in ``coordinates``. The first ``n_shared`` are in
+    ascending order and are the intercept and the terms that other blocks hold too; the rest occur only here. Per
+    column, ``portions`` is this block's part of the examples that hold it, and ``squares`` sums its squared values.
+    ``places`` orders the examples of a shard.
+    """
+
+    coordinates: np.ndarray
+    n_shared: int
+    portions: np.ndarray
+    squares: np.ndarray
+    signs: np.ndarray
+    folds: np.ndarray
+    shards: np.ndarray
+    places: np.ndarray
+    batches: list[Batch]
+
+    @classmethod
+    def of(cls, rows: pa.Table, n_examples: int) -> Block:
+        """From ``(draw, shard, sign, fold, coordinate, df, value)``, in a set of ``n_examples``.
+
+        ``draw`` identifies an example. The last three are null for a term outside the vocabulary.
+        """
+        _, firsts, example = np.unique(rows["draw"].to_numpy(), return_index=True, return_inverse=True)
+        shards, signs, folds = (rows[name].to_numpy()[firsts] for name in ("shard", "sign", "fold"))
+        shards = np.unique(shards, return_inverse=True)[1]
+        known, size = rows["value"].is_valid(), len(firsts)
+
+        def with_intercept(name: str, own: float) -> np.ndarray:
+            return np.concatenate([np.full(size, own), rows[name].filter(known).to_numpy()])
+
+        example = np.concatenate([np.arange(size), example[known.to_numpy()]])
+        values = with_intercept("value", 1.0) * signs[example]
+        coordinates, seen, columns, counts = np.unique(with_intercept("coordinate", INTERCEPT), True, True, True)
+        portions = counts / with_intercept("df", n_examples)[seen]
+        is_private = (portions == 1) & (coordinates != INTERCEPT)
+        shared_first = np.argsort(is_private, kind="stable")
+        columns = np.argsort(shared_first)[columns]
+
+        by_shard = np.argsort(shards, kind="stable")
+        places = np.argsort(by_shard) - np.searchsorted(shards[by_shard], shards)
+        order, batches = _in_batches(example, columns, values)
+        return cls(
+            coordinates[shared_first],
+            int((~is_private).sum()),
+            portions[shared_first].astype(np.float32),
+            np.bincount(columns, values * values),
+            *(own[order] for own in (signs, folds, shards, places)),
+            batches,
+        )
+
+
+def _in_batches(example: np.ndarray, columns: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, list[Batch]]:
+    """Deal examples out to batches. Gives them in the order of the batches' rows, and the batches."""
+    lengths = np.bincount(example)
+    dealt = np.arange(len(lengths)) % _BATCHES
+    batches = []
+    for number, (first, end) in enumerate(pairwise([0, *np.cumsum(np.bincount(dealt))])):
+        own = dealt[example] == number
+        *_, by_example = banded(example[own], columns[own], values[own])
+        used, crowding, by_column = banded(columns[own], example[own], values[own])
+        rank = np.argsort(np.argsort(lengths[dealt == number], kind="stable")).astype(np.int32)
+        by_column = [(rank[members // _BATCHES], cells) for members, cells in by_column]
+        batches.append(Batch(first, end, by_example, used, crowding.astype(np.float32), by_column))
+    return np.lexsort((lengths, dealt)), batches
 
 
 def packed(*values: Any) -> pa.Array:
-    """A binary column with one cell for each of ``values``."""
-    return pa.array([cloudpickle.dumps(value) for value in values], pa.binary())
-
-
-def unpacked(batches: Iterable[pa.RecordBatch | pa.Table]) -> Iterator[Any]:
-    """The values that :func:`packed` put in the ``payload`` column of ``batches``."""
-    return (cloudpickle.loads(cell.as_buffer()) for batch in batches for cell in batch["payload"])
-
-
-def _pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    batches = list(batches)
-    if not batches:
-        return
-    rows = pa.Table.from_batches(batches)
-    draws, firsts, example = np.unique(rows["draw"].to_numpy(), return_index=True, return_inverse=True)
-    signs, folds = rows["sign"].to_numpy()[firsts], rows["fold"].to_numpy()[firsts]
-    known = rows["value"].is_valid()
-    cells = rows.select(["coordinate", "value"]).filter(known)
-    # Put in front, each example's intercept stays first under the stable sort.
-    example = np.concatenate([np.arange(len(draws)), example[known.to_numpy()]])
-    used = np.concatenate([np.full(len(draws), INTERCEPT), cells["coordinate"].to_numpy()])
-    values = np.concatenate([np.ones(len(draws), np.float32), cells["value"].to_numpy()]) * signs[example]
-    order = np.argsort(example, kind="stable")
-    coordinates = np.sort(pc.unique(used))
-    columns = pc.index_in(used[order], value_set=pa.array(coordinates)).to_numpy()
-    payload = packed((coordinates, np.flatnonzero(columns == 0), columns, values[order], folds))
-    yield pa.record_batch(
-        {"block": [TaskContext.get().partitionId()], "n_coordinates": [len(coordinates)], "payload": payload}
-    )
+    """A binary column with one cell for each of ``values``, which are made of arrays and built-in types."""
+    return pa.array([pickle.dumps(value, pickle.HIGHEST_PROTOCOL) for value in values], pa.binary())
 
 
-def blocks_in(batches: Iterable[pa.RecordBatch | pa.Table]) -> Iterator[Block]:
-    """The blocks in rows of :attr:`PackedSet.blocks`."""
-    return (Block(*arrays) for arrays in unpacked(batches))
+def unpacked(rows: pa.RecordBatch | pa.Table) -> list[Any]:
+    """The values that :func:`packed` put in the ``payload`` column."""
+    return [pickle.loads(cell.as_buffer()) for cell in rows["payload"]]
+
+
+def block_in(row: pa.Table) -> Block:
+    """The block in a row of :attr:`PackedSet.blocks`."""
+    ((*arrays, batches),) = unpacked(row)
+    return Block(*arrays, [Batch(*batch) for batch in batches])
 
 
 @dataclass(frozen=True)
 class PackedSet:
-    """A training set as blocks. ``n_uses`` sums the blocks' numbers of coordinates."""
+    """A training set as a table of ``(block, payload)``, with blocks numbered below ``n_blocks``."""
 
     training: TrainingSet
     vocabulary: Lookup
     blocks: DataFrame
     n_blocks: int
-    n_uses: int
+    n_folds: int | None
 
     @property
     def n_coordinates(self) -> int:
         """The length of a weight vector."""
         return self.training.n_terms + 1
 
-    def model(self, weights: DataFrame) -> LinearModel:
-        """The model that has the given ``(coordinate, weight)``."""
+    @cached_property
+    def fingerprint(self) -> list[int | None]:
+        """Numbers that are equal in another run only if its blocks are."""
+        examples = self.training.bags.agg(F.bit_xor(F.xxhash64("row_id", "label", "bag"))).first()[0]
+        terms = self.vocabulary.table.agg(F.bit_xor(F.xxhash64("term", "df"))).first()[0]
+        return [examples, terms, self.n_blocks, self.n_folds]
+
+    def model(self, weights: DataFrame, n_rounds: int) -> LinearModel:
+        """The model that has the given ``(coordinate, weight)`` after ``n_rounds``."""
         named_weights = weights.join(self.vocabulary.table.hint("merge"), "coordinate", "left")
         table = named_weights.select("term", "idf", F.col("weight").cast("double").alias("score"))
         # The intercept's row has no term, so no text will ever match it.
         terms = Lookup.of(table, ["term"], score=F.max(F.when(F.col("term").isNull(), F.col("score"))))
-        training = self.training
-        return LinearModel(terms, terms.measures, training.kind.weighting, training.n_terms, training.n_examples)
+        sizes = self.training.n_terms, self.training.n_examples, n_rounds
+        return LinearModel(terms, terms.measures, self.training.kind.weighting, *sizes)
 
 
-def pack(training: TrainingSet, n_folds: int | None = None) -> PackedSet:
+def pack(
+    training: TrainingSet, n_folds: int | None = None, n_models: int = 1, n_blocks: int | None = None
+) -> PackedSet:
     """Pack ``training``, with stratified folds if asked, into a checkpoint.
 
-    An example's block and its place there follow from hashes of its ``row_id``, whatever the cluster.
+    By default there are as many blocks as leave room for the state of ``n_models`` in a task, and at least
+    ``MIN_BLOCKS``. There are never more blocks than shards.
     """
     training.check_trainable()
-    spark = training.bags.sparkSession
+    spark, n_examples = training.bags.sparkSession, training.n_examples
+    n_shards = ceil(n_examples / SHARD_EXAMPLES)
+    size = (training.n_values + n_examples) * (1 + n_models / _MODELS_PER_BLOCK_SIZE)
+    block_values = int(spark.conf.get(BLOCK_VALUES_SETTING, str(_DEFAULT_BLOCK_VALUES)))
+    n_blocks = min(n_blocks or ceil(max(MIN_BLOCKS, sqrt(size / _VALUES_WORTH_A_TASK), size / block_values)), n_shards)
 
     def coordinates() -> Lookup:
-        return training.numbered_terms().select("idf", (F.col("term_id") + 1).alias("coordinate"))
+        return training.numbered_terms().select("df", "idf", (F.col("term_id") + 1).alias("coordinate"))
 
     def folded() -> DataFrame:
         return stratified_folds(training.bags, n_folds) if n_folds else training.bags.withColumn("fold", F.lit(0))
 
+    def pack_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if batches := list(batches):
+            *arrays, parts = Block.of(pa.Table.from_batches(batches), n_examples)
+            payload = packed((*arrays, [*map(tuple, parts)]))
+            yield pa.record_batch({"block": batches[0]["block"][:1], "payload": payload})
+
     vocabulary, bags = together(spark, coordinates, folded)
-    block_values = int(spark.conf.get(BLOCK_VALUES_SETTING, str(_DEFAULT_BLOCK_VALUES)))
-    n_blocks = ceil((training.n_values + training.n_examples) / block_values)
     # Hashing one long is a permutation, so the draw identifies an example as well as shuffling it.
-    cell = named(
-        draw=F.xxhash64("row_id"), sign=F.when(is_real(), 1).otherwise(-1).cast("byte"), value=F.expr("float(value)")
-    )
-    values = feature_values(bags, vocabulary, training.kind.weighting, partitions=n_blocks)
-    rows = values.select("fold", "coordinate", *cell)
-    blocks, seen = materialize_measured(
-        rows.mapInArrow(_pack_partition, "block long, n_coordinates long, payload binary"),
-        n_uses=F.sum("n_coordinates"),
+    draw = F.xxhash64("row_id")
+    shard = F.pmod(draw, n_shards)
+    sign = F.when(is_real(), 1).otherwise(-1).cast("byte")
+    placed = bags.select("bag", "fold", *named(draw=draw, shard=shard, sign=sign, block=(shard % n_blocks).cast("int")))
+    values = feature_values(
+        placed,
+        vocabulary,
+        training.kind.weighting,
+        example=["block", "draw"],
+        place=lambda rows: rows.repartitionById(n_blocks, "block"),
     )
-    return PackedSet(training, vocabulary, blocks, n_blocks, seen["n_uses"])
+    rows = values.selectExpr("block", "draw", "shard", "sign", "fold", "coordinate", "df", "float(value) AS value")
+    blocks = materialize(rows.mapInArrow(pack_partition, "block int, payload binary"))
+    return PackedSet(training, vocabulary, blocks, n_blocks, n_folds)

@@ -41,7 +41,8 @@ class LinearModel:
 
     ``biases`` has an entry per score, and ``weights`` a column of the same name beside ``term`` and
     ``idf``. A model has either ``score_fake`` and ``score_real``, or one ``score`` that is positive
-    for real. Only terms with an ``idf`` belong to its vocabulary of ``n_terms``.
+    for real. Only terms with an ``idf`` belong to its vocabulary of ``n_terms``. ``n_rounds`` counts the
+    passes over the examples that an iterative fit took.
     """
 
     weights: Lookup
@@ -49,6 +50,7 @@ class LinearModel:
     weighting: Weighting
     n_terms: int
     n_examples: int
+    n_rounds: int | None = None
 
     @property
     def vocabulary(self) -> DataFrame:

@@ -169,14 +169,14 @@ def joined_term_rows(bags: DataFrame, terms: Lookup) -> DataFrame:
 
 
 def term_rows_by_example(
-    bags: DataFrame, terms: Lookup, example: Sequence[str], partitions: int | None = None
+    bags: DataFrame, terms: Lookup, example: Sequence[str], place: Callable[[DataFrame], DataFrame] | None = None
 ) -> DataFrame:
-    """:func:`joined_term_rows`, partitioned so that each example stays together."""
-    partitioning = [partitions, *example] if partitions else example
+    """:func:`joined_term_rows`, partitioned so that each example stays together: by hash, or as ``place`` does it."""
+    place = place or (lambda rows: rows.repartition(*example))
     if terms.fits_broadcast:
         # A broadcast join keeps the partitioning, and whole bags are cheaper to move than term rows.
-        return joined_term_rows(bags.repartition(*partitioning), terms)
-    return joined_term_rows(bags, terms).repartition(*partitioning)
+        return joined_term_rows(place(bags), terms)
+    return place(joined_term_rows(bags, terms))
 
 
 def raw_value(weighting: Weighting, idf: str = "idf") -> Column:
@@ -191,14 +191,14 @@ def feature_values(
     terms: Lookup,
     weighting: Weighting,
     example: Sequence[str] = ("row_id",),
-    partitions: int | None = None,
+    place: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Term rows with the columns of ``terms`` and a ``value``, which is null outside the vocabulary.
 
     TF-IDF values have unit length over the vocabulary terms of their example.
     """
     value = raw_value(weighting)
-    rows = term_rows_by_example(bags, terms, example, partitions)
+    rows = term_rows_by_example(bags, terms, example, place)
     return rows.withColumn("value", unit_length(value, example) if weighting is Weighting.TFIDF else value)
 
 

@@ -3,18 +3,20 @@
 from unittest.mock import patch
 
 import numpy as np
+import pyarrow as pa
 import pytest
-from pyspark import SparkContext
+from pyspark import SparkContext, TaskContext
 
 from postlens.corpus import Corpus
 from postlens.errors import TrainingError
-from postlens.models import hinge, logistic, passes
-from postlens.models.blocks import BLOCK_VALUES_SETTING, Block, pack
-from postlens.models.descent import Stage, fit_path, trace_paths
-from postlens.models.passive_aggressive import fit_passive_aggressive, fit_passive_aggressive_packed, learn_shards
+from postlens.models import hinge, logistic, rounds, sparse
+from postlens.models.blocks import BLOCK_VALUES_SETTING, MIN_BLOCKS, Block, pack
+from postlens.models.consensus import Fit
+from postlens.models.passive_aggressive import PassiveAggressive, fit_passive_aggressive, learn_shards
+from postlens.models.rounds import SAVE_SECONDS_SETTING, train, trained_model
 from postlens.operators import metrics
 from postlens.operators.features import TrainingSet
-from postlens.operators.recipes import NO_REPOSTS
+from postlens.operators.recipes import LOWERCASE, NO_REPOSTS, STANDARD
 from postlens.queries import models as queries
 from tests import dense
 from tests.support import assert_same_rows, frame, rows
@@ -32,6 +34,20 @@ def tiny_training_set(spark, *examples):
     return TrainingSet.of(table, None)
 
 
+def test_sparse_products_equal_dense_ones():
+    draw = np.random.default_rng(0)
+    matrix = draw.normal(size=(40, 70)) * (draw.random((40, 70)) < np.linspace(0, 1, 40)[:, None] ** 2)
+    order, _, bands = sparse.banded(*matrix.nonzero(), matrix[matrix != 0])
+    columns = draw.normal(size=(70, 3))
+    assert sparse.times(bands, columns) == pytest.approx(matrix[order] @ columns, abs=1e-5)
+    assert sparse.times(bands, columns, squared=True) == pytest.approx(matrix[order] ** 2 @ columns, abs=1e-5)
+
+
+@pytest.mark.parametrize("recipe", [STANDARD, LOWERCASE, NO_REPOSTS], ids=lambda recipe: recipe.name)
+def test_the_corpus_of_the_exact_fits_lies_in_several_blocks(corpus, recipe):
+    assert pack(corpus.training_set(recipe)).blocks.count() > 1
+
+
 def test_logistic_model_reaches_the_minimum(spark, awkward):
     terms, train, _ = dense.load(awkward, "standard")
     reached = dense.logistic_objective(train, *coefficients(queries.logistic_model(spark, awkward), terms), c=1)
@@ -94,21 +110,22 @@ def test_hinge_model_is_near_the_minimum(spark, awkward):
     assert reached == pytest.approx(dense.hinge_objective(train, *dense.hinge_fit(train)), abs=0.01)
 
 
-def test_descent_recovers_from_a_huge_first_step(spark):
+def test_hinge_fit_copes_with_a_very_weak_penalty(spark):
     training = tiny_training_set(spark, ("aa", "fake"), ("aa bb", "fake"), ("bb", "real"))
-    model = fit_path(pack(training), [Stage(c=1 / 3e-4, tolerance=1e-3, target=1.0, width=0.02)], max_iterations=200)
-    assert hinge.hinge_objective(model, training) < 0.01
+    assert hinge.hinge_objective(hinge.fit_hinge(training, max_iterations=200), training) < 0.01
 
 
 def test_passive_aggressive_updates_by_hand():
-    # A real example with x = (2, 0), a fake one without terms, and a fake one with x = (0, 0.5).
-    starts, columns, values = np.array([0, 2, 3]), np.array([0, 1, 0, 0, 2]), np.array([1, 2, -1, -1, -0.5])
-    block = Block(np.arange(3), starts, columns, values, np.zeros(3))
+    def learned(shards):
+        # A real example with x = (2, 0), a fake one without terms, and a fake one with x = (0, 0.5).
+        examples = {"draw": [0, 1, 2], "shard": shards, "sign": [1, -1, -1], "fold": [0, 0, 0]}
+        terms = {"coordinate": [1, None, 2], "df": [1, None, 1], "value": [2, None, 0.5]}
+        changes, n_shards = learn_shards(Block.of(pa.table(examples | terms), 3), np.zeros(3), c=1.0).T
+        return (changes / 2**24).tolist(), n_shards.tolist()
+
     # In one shard, the first update holds for all three steps and the last for one of them.
-    changes, n_shards = learn_shards(block, np.zeros(3), c=1.0, shard_examples=3)
-    assert changes == pytest.approx([0.25 - 1 / 3, 0.5, -0.5 / 3]) and n_shards.tolist() == [1, 1, 1]
-    changes, n_shards = learn_shards(block, np.zeros(3), c=1.0, shard_examples=2)
-    assert changes.tolist() == [0.25 - 1, 0.5, -0.5] and n_shards.tolist() == [2, 1, 1]
+    assert learned([0, 0, 0]) == (pytest.approx([0.25 - 1 / 3, 0.5, -0.5 / 3]), [1, 1, 1])
+    assert learned([0, 0, 1]) == ([0.25 - 1, 0.5, -0.5], [2, 1, 1])
 
 
 def test_passive_aggressive_predictions(spark, awkward):
@@ -125,7 +142,7 @@ def originals(spark, sample):
     return Corpus(spark, sample).training_set(NO_REPOSTS)
 
 
-@pytest.mark.parametrize("block_values", [4_000_000, 12_000])
+@pytest.mark.parametrize("block_values", [4_000_000, 4_000])
 def test_mixing_keeps_passive_aggressive_accurate(originals, set_conf, block_values):
     def accuracy(model):
         return metrics.measure(model.predict(originals.bags), "accuracy").first()[0]
@@ -135,25 +152,80 @@ def test_mixing_keeps_passive_aggressive_accurate(originals, set_conf, block_val
     assert accuracy(fit_passive_aggressive(originals)) >= hinge_accuracy - 0.05
 
 
+def coefficients_of(training, learner, n_blocks=None):
+    data = pack(training, n_blocks=n_blocks)
+    assert data.blocks.count() == (n_blocks or MIN_BLOCKS)
+    return rows(trained_model(data, learner, *train(data, [learner])).coefficients())
+
+
 def test_passive_aggressive_does_not_depend_on_the_cores(originals, set_conf):
     def coefficients_with(cores):
         set_conf("spark.sql.shuffle.partitions", cores)
         with patch.object(SparkContext, "defaultParallelism", cores):
-            return rows(fit_passive_aggressive_packed(pack(originals), epochs=2).coefficients())
+            return coefficients_of(originals, PassiveAggressive(epochs=2))
+
+    assert coefficients_with(1) == coefficients_with(5)
+
+
+def test_passive_aggressive_gives_the_very_same_model_on_1_3_and_40_blocks(originals):
+    one, three, forty = (coefficients_of(originals, PassiveAggressive(epochs=3), n) for n in (1, 3, 40))
+    assert one == three == forty and any(weight for _, _, weight, _ in one)
+
+
+def test_the_minimum_does_not_depend_on_the_blocks_or_the_depth_of_their_tree(originals, monkeypatch):
+    fit = Fit(logistic.LogLoss.of(originals), c=0.1, tolerance=1e-5, max_rounds=60)
+    expected = coefficients_of(originals, fit, n_blocks=1)
+    monkeypatch.setattr(rounds, "FAN_IN", 2)
+    assert_same_rows(coefficients_of(originals, fit, n_blocks=5), expected, tolerance=1e-5)
+
+
+def test_learners_that_share_their_rounds_end_as_they_would_alone(originals):
+    data, learners = pack(originals), [hinge.hinge_learner(originals, max_iterations=4), PassiveAggressive(epochs=1)]
+    for learner, shared in zip(learners, train(data, learners), strict=True):
+        (alone,) = train(data, [learner])
+        assert shared.n_rounds == alone.n_rounds
+        assert rows(shared.carried.drop("learner")) == rows(alone.carried.drop("learner"))
+
+
+def test_a_lost_task_changes_neither_the_model_nor_the_figures(originals):
+    class LosingTasks(PassiveAggressive):
+        def step(self, block, number, memory):
+            if TaskContext.get().attemptNumber() == 0 and TaskContext.get().partitionId() == number:
+                raise OSError("lost")
+            return PassiveAggressive.step(self, block, number, memory)
+
+    data = pack(originals)
+    (lost,), (kept,) = train(data, [LosingTasks(epochs=2)]), train(data, [PassiveAggressive(epochs=2)])
+    assert rows(lost.carried) == rows(kept.carried) and lost.figures.tolist() == [originals.n_examples]
+
+
+def test_the_final_fit_starts_from_the_fold_models(originals):
+    warm, _ = logistic.fit_logistic_cv(originals, n_folds=20, cs=[1.0])
+    cold = logistic.fit_logistic(originals, c=1.0)
+    assert warm.n_rounds < cold.n_rounds
+    assert_same_rows(rows(warm.coefficients()), rows(cold.coefficients()), tolerance=5e-3)
+
 
-    set_conf(BLOCK_VALUES_SETTING, 12_000)
-    assert_same_rows(coefficients_with(1), coefficients_with(5))
+def test_a_stopped_search_goes_on_from_its_last_saved_round(spark, originals, set_conf, tmp_path):
+    run, numbers = rounds._Rounds.run, []
 
+    def stop_once_in_round_five(self, number, learners):
+        numbers.append(number)
+        if numbers == [0, 1, 2, 3, 4, 5]:
+            raise OSError("stopped")
+        return run(self, number, learners)
 
-def test_results_do_not_depend_on_the_blocks_or_the_depth_of_their_tree(originals, set_conf, monkeypatch):
-    def totals():
-        paths = [[Stage(c, 1e-3, held_out=fold) for c in (0.01, 0.03, 0.1)[: 3 - 2 * fold]] for fold in (0, 1)]
-        data = pack(originals, n_folds=3)
-        return data.n_blocks, np.array([end for path in trace_paths(data, paths, max_iterations=50) for end in path])
+    def search(training=originals):
+        return logistic.cross_validate(training, n_folds=3, cs=[1e-4, 1], progress_folder=str(tmp_path))
 
-    one, expected = totals()
-    set_conf(BLOCK_VALUES_SETTING, 5_000)
-    monkeypatch.setattr(passes, "FAN_IN", 2)
-    many, found = totals()
-    assert one == 1 and many > 4
-    assert found == pytest.approx(expected, rel=1e-5)
+    expected = logistic.cross_validate(originals, n_folds=3, cs=[1e-4, 1])
+    assert expected.n_rounds[1e-4] <= 5 < expected.n_rounds[1]
+    set_conf(SAVE_SECONDS_SETTING, 0)
+    with patch.object(rounds._Rounds, "run", stop_once_in_round_five):
+        with pytest.raises(OSError, match="stopped"):
+            search()
+        assert search() == search() == expected
+        assert numbers == [*range(6), *range(5, expected.n_rounds[1])]
+        del numbers[1:]
+        search(tiny_training_set(spark, *[("aa", "fake"), ("bb", "real")] * 3))
+        assert numbers[1] == 0

@@ -16,7 +16,6 @@ from postlens.errors import InputError, StoreError, TrainingError
 from postlens.functions import cleaning
 from postlens.jobs import classify, compare, measuring, publish, serving, studies
 from postlens.models import hinge
-from postlens.models.blocks import BLOCK_VALUES_SETTING
 from postlens.models.logistic import CANDIDATE_CS
 from postlens.operators.recipes import STANDARD
 from postlens.queries import jobs as queries
@@ -55,8 +54,11 @@ def check_two_models(scores, store, folder, recipe, n_folds):
         assert [row[0] for row in rows(store.read(f"{model}_predictions"))] == test.row_ids
 
 
-def test_standard_job(corpus, awkward, store):
-    (scores,) = classify.run_standard(corpus, store.root.uri).collect()
+def test_standard_job(corpus, awkward, store, caplog):
+    with caplog.at_level("INFO", "postlens.models.rounds"):
+        (scores,) = classify.run_standard(corpus, store.root.uri).collect()
+    (n_learners, n_blocks, n_rounds), _ = (record.args for record in caplog.records if "trained" in record.msg)
+    assert n_learners == 10 and n_blocks > 1 and n_rounds < 100
     check_two_models(scores, store, awkward, "standard", n_folds=20)
     (lenient,) = (row for row in stated(awkward, "binary_report") if row["tally"] == "lenient")
     assert scores.bayes_tally_f1 == pytest.approx(lenient["f1"])
@@ -73,10 +75,7 @@ def test_lowercase_job(corpus, awkward, store):
         assert_matches_sql(store.read(report), awkward, report)
 
 
-@pytest.mark.parametrize("block_values", [4_000_000, 1_500], ids=["one block", "sliced weights"])
-def test_no_reposts_job_reports_on_the_model_that_it_wrote(corpus, awkward, store, set_conf, block_values):
-    set_conf(BLOCK_VALUES_SETTING, block_values)
-    set_conf("spark.sql.shuffle.partitions", 2)
+def test_no_reposts_job_reports_on_the_model_that_it_wrote(corpus, awkward, store):
     (scores,) = classify.run_no_reposts(corpus, store.root.uri).collect()
     terms, train, test = dense.load(awkward, "no_reposts")
     written = rows(store.read("model").select("term", "weight", "intercept"))
@@ -86,6 +85,8 @@ def test_no_reposts_job_reports_on_the_model_that_it_wrote(corpus, awkward, stor
     assert scores.objective == pytest.approx(dense.hinge_objective(train, *dense.hinge_fit(train)), abs=0.01)
     assert scores.accuracy == pytest.approx(test.accuracy(*model))
     assert [row[2] for row in rows(store.read("predictions"))] == pytest.approx(test.x @ model[0] + model[1])
+    ((fit, n_rounds),) = rows(store.read("training_rounds"))
+    assert fit == "hinge" and 1 < n_rounds < 100
     languages = [tuple(row.values()) for row in stated(awkward, "language_counts") if row["split"] == "train"]
     assert rows(store.read("language_counts")) == sorted(languages)
 
