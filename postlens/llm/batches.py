@@ -96,7 +96,7 @@ def struct(**fields: np.ndarray | pa.Array) -> pa.StructArray:
 
 @dataclass(frozen=True)
 class Words:
-    """The words of several texts in order, with A-Z lower-cased.
+    """The words of several texts in order, with A-Z lower-cased unless their case was to be kept.
 
     Word ``i`` is ``distinct[codes[i]]``, and text ``t`` has the words from ``bounds[t]`` up to ``bounds[t + 1]``.
     ``starts`` and ``ends`` are offsets into the bytes that :func:`unpack` gives.
@@ -109,7 +109,7 @@ class Words:
     ends: np.ndarray
 
     @classmethod
-    def of(cls, texts: pa.Array, separators: bytes) -> Words:
+    def of(cls, texts: pa.Array, separators: bytes, keep_case: bool = False) -> Words:
         """Split ``texts`` at the given ASCII characters."""
         data, limits = unpack(texts)
         raw = data.tobytes()
@@ -118,7 +118,8 @@ class Words:
         joined[1:-1] = inside[1:] & inside[:-1]
         joined[limits] = False
         starts, ends = np.flatnonzero(inside & ~joined[:-1]), np.flatnonzero(inside & ~joined[1:]) + 1
-        words = pack(raw.translate(_LOWER_CASE, separators), bounds_of(ends - starts), pa.large_string())
+        letters = raw.translate(None if keep_case else _LOWER_CASE, separators)
+        words = pack(letters, bounds_of(ends - starts), pa.large_string())
         coded = words.dictionary_encode()
         return cls(coded.dictionary, coded.indices.to_numpy(), np.searchsorted(starts, limits), starts, ends)
 

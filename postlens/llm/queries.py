@@ -6,28 +6,33 @@ Where an operator's output is large, such as token ids or formatted text, the re
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import groupby
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from postlens.functions.shapes import named
+from postlens.functions.shapes import bigint, named
 from postlens.llm import byte_bpe
 from postlens.llm.chat_windows import chat_sections, read_targets, read_turns
+from postlens.llm.conversation_repair import FAULTS
 from postlens.llm.decontamination import find_contamination
+from postlens.llm.edit_tables import DELETE
 from postlens.llm.embedding_dedup import near_duplicate_vectors
 from postlens.llm.jaccard_join import jaccard_classes
 from postlens.llm.license_templates import FAMILY_NAMES
 from postlens.llm.licenses import scan_licenses
+from postlens.llm.periodic_runs import find_runs
+from postlens.llm.pivot_search import PivotTable
 from postlens.llm.secrets import KINDS, scan_secrets
 from postlens.llm.tables import in_small_batches, read_input, tokenizer_file
 from postlens.llm.token_counts import count_tokens
 from postlens.llm.toxicity import ToxicityModel, fit_toxicity, labelled_texts
 from postlens.plans.shipping import ship_with_tasks
+from postlens.plans.staging import materialize, spread
 
 ship_with_tasks(__name__)
 
@@ -188,3 +193,65 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
         listed(F.col("secrets")).alias("spans"),
         *(F.size(having("verdict", verdict)).cast("long").alias(f"n_{verdict}") for verdict in ("live", "example")),
     )
+
+
+def run_report(documents: DataFrame) -> DataFrame:
+    """Each document's number of periodic runs, the one that repeats most often, and digests of all and of the rest.
+
+    Of runs that repeat equally often, the first by start and then by period is reported.
+    """
+
+    def more_repetitive(best: Column, run: Column) -> Column:
+        return F.when(run["length"] * best["period"] > best["length"] * run["period"], run).otherwise(best)
+
+    lines = F.transform("runs", lambda run: F.format_string("%d,%d,%d\n", run["start"], run["length"], run["period"]))
+    found = find_runs(documents).withColumn("top", F.aggregate("runs", F.get("runs", 0), more_repetitive))
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "top.*",
+        F.expr("1000 * top.length div top.period").alias("exponent_milli"),
+        *named(runs_sha256=F.sha2(F.array_join(lines, ""), 256), collapsed_sha256=F.sha2("collapsed_text", 256)),
+    )
+
+
+def repair_report(repairs: DataFrame, expected: DataFrame) -> DataFrame:
+    """Sum up the result of ``plan_repairs`` per conversation: its faults, the cost, the edits and a digest of the result.
+
+    ``repaired_sha256`` digests the lines ``role:text``. A ``conv_id`` of ``expected`` that has no rows left is reported
+    as an empty conversation. A digest cannot be computed in parts, so the sections of a long one stream through it.
+    """
+
+    def total(amount: Callable[[Column], Column]) -> Column:
+        return F.aggregate("steps", bigint(0), lambda so_far, step: F.try_add(so_far, amount(step).cast("long")))
+
+    counts = {
+        "gaps": total(itemgetter("gap")),
+        **{fault: total(lambda step, fault=fault: step["fault"].eqNullSafe(fault)) for fault in FAULTS},
+        "illegal": total(itemgetter("illegal")),
+        "cost": total(itemgetter("cost")),
+    }
+    kept = F.filter("steps", lambda step: step["edit"] != DELETE)
+    lines = F.array_join(F.transform(kept, lambda step: F.concat_ws(":", step["role"], step["text"])), "\n")
+    parts = repairs.select("conv_id", "section", *named(**counts, audit=F.array_join("steps.edit", ""), lines=lines))
+    is_whole = F.col("section").isNull()
+    parts = materialize(parts.withColumn("lines", F.when(is_whole, F.sha2("lines", 256)).otherwise(F.col("lines"))))
+
+    has_lines, sections = F.col("lines") != "", parts.where(~is_whole).withColumn("key", F.struct("conv_id"))
+    follows = has_lines & (F.count_if(has_lines).over(Window.partitionBy("key").orderBy("section")) > 1)
+    continued = sections.withColumn("lines", F.concat(F.when(follows, "\n").otherwise(""), "lines"))
+    digests = _fold_by_first_column(continued.sortWithinPartitions("key", "section").select("key", "lines"))
+    audit = F.array_join(F.sort_array(F.collect_list(F.struct("section", "audit")))["audit"], "").alias("audit")
+    divided = sections.groupBy("key").agg(*(F.try_sum(name).alias(name) for name in counts), audit).join(digests, "key")
+
+    present = parts.select(F.struct("conv_id").alias("key"))
+    absent = expected.select(F.struct("conv_id").alias("key")).distinct().join(present.distinct(), "key", "left_anti")
+    empty = absent.select("key", *named(**dict.fromkeys(counts, bigint(0)), audit="", lines=F.sha2(F.lit(""), 256)))
+    others = divided.union(empty).select("key.conv_id", *counts, "audit", "lines")
+    return parts.where(is_whole).drop("section").union(others).withColumnRenamed("lines", "repaired_sha256")
+
+
+def top_inner_products(spark: SparkSession, folder: str) -> DataFrame:
+    """For every hundredth vector by id, the ten others with which it has the highest inner product."""
+    vectors = spread(read_input(spark, folder, "embeddings"))
+    return PivotTable.build(vectors).search(vectors.where("vec_id % 100 = 0"), k=10)
