@@ -4,9 +4,14 @@ Java's ``\w`` and ``\s`` know only ASCII, so both classes are spelled out. Namin
 property matches about four times faster than listing its ranges.
 """
 
-# Bodies of the two character classes: Unicode letters, numbers and "_"; Unicode white space and
+import numpy as np
+
+from postlens.functions.code_points import class_body, ranges_where
+
+# Bodies of the character classes: Unicode letters; these with numbers and "_"; Unicode white space and
 # the four ASCII separator controls.
-WORD = r"\p{L}\p{N}_"
+LETTER = class_body(ranges_where(np.strings.isalpha))
+WORD = class_body(ranges_where(np.strings.isalnum)) + "_"
 SPACE = r"\p{IsWhite_Space}\x1c\x1d\x1e\x1f"
 
 # Noise that the cleaners delete.
@@ -27,7 +32,7 @@ WIDE_EMOJI = r"[\x{24C2}-\x{1F251}\x{1F300}-\x{1F64F}\x{1F680}-\x{1F6FF}]"
 SPACE_RUN = rf"[{SPACE}]+"
 TOKEN = rf"[^{SPACE}]+"
 TERM = rf"[{WORD}]{{2,}}"
-LETTER_RUN = r"\p{L}+"
+LETTER_RUN = f"[{LETTER}]+"
 
 # Signs that a post passes on someone else's: retweet, modified tweet and repost markers and tags.
 MARKER = "(?:RT|rt|MT|mt|RP|rp)"

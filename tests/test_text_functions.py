@@ -78,6 +78,21 @@ def test_white_space_is_the_same_as_pythons(spark):
     assert spaces == "".join(filter(str.isspace, everything))
 
 
+def test_word_characters_and_letters_are_pythons_whatever_the_jvm_knows(spark):
+    everything = "".join(chr(point) for point in range(sys.maxunicode + 1) if not 0xD800 <= point < 0xE000)
+    kept = "".join(c for c in everything if c.isalnum() or c.isspace() or c == "_")
+    non_letters = partial(cleaning.remove_pattern, pattern=patterns.LETTER_RUN)
+    assert set(apply(spark, cleaning.strip_non_word, everything)[0]) ^ set(kept) == set()
+    assert set(apply(spark, non_letters, everything)[0]) ^ {c for c in everything if not c.isalpha()} == set()
+
+
+def test_letters_newer_than_the_jvm_survive_cleaning_and_make_terms(spark):
+    # An Old Polish O and a Vithkuqi A, both from Unicode 14, with their small forms.
+    text = "@\ua7c0x M\ua7c0ka, \U00010570\U00010597!"
+    assert apply(spark, cleaning.clean_standard, text) == [" M\ua7c0ka \U00010570\U00010597"]
+    assert apply(spark, tokens.word_terms, text) == [["\ua7c1x", "m\ua7c1ka", "\U00010597\U00010597"]]
+
+
 @given(TEXTS)
 def test_tokens_and_tidy_white_space_agree_with_split(spark, texts):
     assert apply(spark, tokens.whitespace_tokens, *texts) == [text.split() for text in texts]
