@@ -69,13 +69,13 @@ def _new_paths(spark: SparkSession, inbox: str, stored: Snapshot, max_files: int
 
 
 def _apply_new_files(
-    store: Store, inbox: str, apply: Apply, max_files: int | None, by_header: bool = False
+    store: Store, inbox: str, apply: Apply, max_files: int | None, by_header: bool = False, recover: bool = False
 ) -> Snapshot:
     paths = _new_paths(store.spark, inbox, store.snapshot(), max_files)
     # The first run commits even without files, so that readers find empty tables.
     if paths or "files" not in store.snapshot():
         with store.commit() as commit:
-            take_delivery(commit, post_files.read_records(store.spark, paths, by_header), apply)
+            take_delivery(commit, post_files.read_records(store.spark, paths, by_header, recover), apply)
     return store.snapshot()
 
 
@@ -87,13 +87,26 @@ def _start(table: DataFrame, output: str, name: str, key: str) -> None:
 
 
 def load_files(
-    spark: SparkSession, inbox: str, output: str, max_files: int | None = None, by_header: bool = False
+    spark: SparkSession,
+    inbox: str,
+    output: str,
+    max_files: int | None = None,
+    by_header: bool = False,
+    recover: bool = False,
 ) -> Snapshot:
     """Append the records of the new files in ``inbox``, or of the first ``max_files`` by name, to ``posts``.
 
     Fields are taken by position unless ``by_header`` is set. Either way the ledger shows how a header deviates.
+    ``recover`` is for files with broken quoting or mixed line ends; see :mod:`postlens.sources.post_files`.
     """
-    return _apply_new_files(Store(spark, output), inbox, append_posts, max_files, by_header)
+    return _apply_new_files(Store(spark, output), inbox, append_posts, max_files, by_header, recover)
+
+
+def record_statuses(loaded: Snapshot) -> DataFrame:
+    """Every record that :func:`load_files` has met: ``loaded`` and with its values, or with the reason against it."""
+    set_aside = post_files.rejections(loaded.read("quarantine")).withColumnRenamed("reason", "status")
+    records = loaded.read("posts").withColumn("status", F.lit("loaded")).unionByName(set_aside, True)
+    return records.select("file_name", "record_no", "status", *POST_COLUMNS)
 
 
 def start_examples(posts: DataFrame, output: str, source: str = "train_posts") -> None:

@@ -6,6 +6,11 @@ nothing is trimmed. Records end in a line feed, with or without a carriage retur
 
 Fields are taken by position, or on request by the names in each file's own header.
 
+A record whose quote never closes is rejected as its first line alone, so the records after it are still read. Damaged
+files can be read with ``recover``, which adds three rules. A line that starts with ten or more digits and a tab always
+starts a record, so a stray quote cannot pair off with one in a later post. Text after a closing quote joins the field,
+which loses its quotes. And one carriage return is dropped from the end of every line, also inside quotes.
+
 A file is known by its name alone. A very large one may also come as a folder ``file_name=<name>.parts``
 of parts whose names sort in order.
 """
@@ -27,7 +32,14 @@ from postlens.plans.lookup import Lookup
 from postlens.plans.numbering import running_sums
 from postlens.plans.staging import scratch_folder, shuffle_width, stage_as_parquet
 from postlens.schema import POST_COLUMNS, POST_RECORD
-from postlens.sources.records import CHUNK_LINES, ENDS_IN_QUOTES, FIELD, QUOTED_BODY, assemble_records
+from postlens.sources.records import (
+    CHUNK_LINES,
+    ENDS_IN_QUOTES,
+    FIELD,
+    QUOTED_BODY,
+    assemble_records,
+    without_carriage_return,
+)
 
 # The columns of a post file's header, in order, each with its name in the tables.
 HEADER = {
@@ -86,16 +98,17 @@ def list_files(spark: SparkSession, folder: str) -> dict[str, list[str]]:
     return dict(sorted(files.items()))
 
 
-def parse_records(records: DataFrame, by_header: bool = False) -> DataFrame:
+def parse_records(records: DataFrame, by_header: bool = False, recover: bool = False) -> DataFrame:
     """Add the typed post columns to assembled records. An unfit one gets a ``reason``; it and a header keep their text.
 
     With ``by_header``, a column is the field under its exact name. Unknown columns are ignored and absent ones are
-    null, but a file without one of ``NEEDED_COLUMNS`` is unfit as a whole, its header included.
+    null, but a file without one of ``NEEDED_COLUMNS`` is unfit as a whole, its header included. ``recover`` must be
+    as it was when the records were assembled.
     """
     record = F.col("record")
-    # A line that ends in a carriage return comes from a file with Windows line ends.
-    windows = record.endswith("\r") & ~F.col("oversized")
-    records = records.withColumn("record", F.when(windows, F.left(record, F.length(record) - 1)).otherwise(record))
+    if not recover:
+        trimmed = F.when(F.col("oversized"), record).otherwise(without_carriage_return(record))
+        records = records.withColumn("record", trimmed)
     places, n_fields, incomplete = range(len(HEADER)), len(HEADER), F.lit(False)
     if by_header:
         records = _layouts(records).attach(records)
@@ -113,7 +126,7 @@ def parse_records(records: DataFrame, by_header: bool = False) -> DataFrame:
         if field.dataType == LongType():
             reason = reason.when(texts[field.name].isNotNull() & values[field.name].isNull(), f"bad_{field.name}")
     # A filter is not pushed below a generator. Below a projection, it would split each record again for every field.
-    split = records.select("*", as_rows([{"_fields": _split_fields(record)}]))
+    split = records.select("*", as_rows([{"_fields": _split_fields(record, recover)}]))
     parsed = split.select("file_name", "record_no", "piece_no", "record", *named(**values, reason=reason))
     return parsed.withColumn("record", F.when(~is_accepted(), record))
 
@@ -144,8 +157,12 @@ def header_faults(header: Column) -> dict[str, Column]:
     }
 
 
-def _split_fields(record: Column) -> Column:
+def _split_fields(record: Column, recover: bool = False) -> Column:
     def unquoted(field: Column) -> Column:
+        if recover:
+            body, rest = (F.regexp_extract(field, rf'(?s)\A"({QUOTED_BODY})"(.*)', group) for group in (1, 2))
+            joined = F.concat(F.replace(body, F.lit('""'), F.lit('"')), rest)
+            return F.when(field.startswith('"'), joined).otherwise(field)
         body = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
         # Text after a closing quote shows that the quotes were part of the value.
         return F.when(field.rlike(rf'\A"{QUOTED_BODY}"\z'), body).otherwise(field)
@@ -161,9 +178,11 @@ def _typed(text: Column, field: StructField) -> Column:
     return text
 
 
-def read_records(spark: SparkSession, paths: str | Sequence[str], by_header: bool = False) -> DataFrame:
+def read_records(
+    spark: SparkSession, paths: str | Sequence[str], by_header: bool = False, recover: bool = False
+) -> DataFrame:
     """Every record of the files under ``paths``, headers included; see :func:`accepted` and :func:`rejected`."""
-    return parse_records(assemble_records(scan_lines(spark.read, paths)), by_header)
+    return parse_records(assemble_records(scan_lines(spark.read, paths), recover=recover), by_header, recover)
 
 
 def is_accepted() -> Column:

@@ -4,14 +4,20 @@ A quoted field may hold line breaks, so whether a line starts a record depends o
 it. Spark's multi-line CSV reader therefore gives each file to a single task. Here files are read as
 plain splittable text instead. Each line is reduced to its effect on one bit of state, "inside a
 quoted field"; effects are combined within chunks of lines, and then across each file's chunks.
+
+A quote that never closes must not swallow the lines after it. Whether it will close is a second bit, which is passed
+backwards in the same way: a line enters a quoted field only if a later line leaves it in time.
 """
 
+from collections.abc import Sequence
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from postlens.functions.shapes import named
 from postlens.plans.lookup import Lookup
-from postlens.plans.staging import materialize_measured
+from postlens.plans.staging import materialize, materialize_measured
 
 CHUNK_LINES = 1 << 15
 # A longer record, which only a runaway quote makes, is passed on line by line instead of as one value.
@@ -21,6 +27,8 @@ MAX_RECORD_BYTES = 256 << 20
 QUOTED_BODY = '(?:[^"]++|"")*+'
 FIELD = rf'(?:"{QUOTED_BODY}"|(?!"))[^\t]*+'
 ENDS_IN_QUOTES = rf'\A(?:{FIELD}\t)*+"{QUOTED_BODY}\z'
+# In a damaged file, a line that starts with a whole post id is taken for a new record even inside quotes.
+RECORD_START = r"\A[0-9]{10,}+\t"
 
 _PLACE = ("_path", "_block", "_run")
 _CHUNK = ("file_name", *_PLACE, "_rest")
@@ -28,17 +36,30 @@ _RECORD = ("file_name", "record_no")
 
 
 def assemble_records(
-    lines: DataFrame, chunk_lines: int = CHUNK_LINES, max_record_bytes: int = MAX_RECORD_BYTES
+    lines: DataFrame, chunk_lines: int = CHUNK_LINES, max_record_bytes: int = MAX_RECORD_BYTES, recover: bool = False
 ) -> DataFrame:
     """Turn a scan of lines into ``(file_name, record_no, piece_no, record, oversized)``.
 
     ``lines`` comes straight from :func:`postlens.sources.post_files.scan_lines`. A file's first line
     is its record 0, and empty lines between records are skipped. A record is one row with ``piece_no`` 0.
     One beyond ``max_record_bytes`` is flagged, and has a row for each of its lines, numbered from 0.
+
+    If a quoted field is still open at the end of its file, the record is its first line alone, and reading goes on
+    with the next line. With ``recover``, the same holds on reaching a ``RECORD_START``, and every line loses one
+    carriage return at its end.
     """
-    scanned, seen = materialize_measured(_scan_chunks(lines, chunk_lines), n_bytes=F.sum(_line_bytes()))
-    pieces = _number_records(scanned)
-    if (seen["n_bytes"] or 0) > max_record_bytes:
+    lines = lines.withColumn("_filled", ~F.col("line").isin("", "\r"))
+    if recover:
+        lines = lines.withColumn("line", without_carriage_return(F.col("line")))
+    # The id only orders the lines of one block, which a retried task reads in the same order.
+    placed = lines.withColumn("_pos", F.monotonically_increasing_id())
+    placed = placed.withColumn("_run", F.col("_pos") - F.col("_pos") % chunk_lines)
+    # Looking ahead takes another pass, and changes nothing if all files end outside quotes without it.
+    reading = None if recover else _read(placed.withColumn("_will_close", F.lit(True)))
+    if not reading or reading.ends_in_quotes:
+        reading = _read(_look_ahead(materialize(placed), recover))
+    pieces = reading.pieces
+    if reading.n_bytes > max_record_bytes:
         pieces = _mark_runaways(pieces, max_record_bytes)
     else:
         pieces = pieces.withColumn("_runaway_from", F.lit(None).cast("long"))
@@ -52,6 +73,47 @@ def assemble_records(
     return alone.unionByName(pieces.where(~F.col("_whole") & ~oversized).groupBy(*_RECORD).agg(*joined))
 
 
+def without_carriage_return(line: Column) -> Column:
+    """The line less one carriage return at its end, which files with Windows line ends have."""
+    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+
+
+class _Reading(NamedTuple):
+    pieces: DataFrame
+    n_bytes: int
+    ends_in_quotes: bool
+
+
+def _read(placed: DataFrame) -> _Reading:
+    scanned, seen = materialize_measured(_scan_chunks(placed), n_bytes=F.sum(_line_bytes()))
+    pieces, ends_in_quotes = _number_records(scanned)
+    return _Reading(pieces, seen["n_bytes"] or 0, ends_in_quotes)
+
+
+def _stays_in_quotes(line: Column) -> Column:
+    """Whether a line that starts inside a quoted field also ends inside one."""
+    return ~line.contains('"') | F.concat(F.lit('"'), line).rlike(ENDS_IN_QUOTES)
+
+
+def _look_ahead(placed: DataFrame, recover: bool) -> DataFrame:
+    """Add ``_will_close``: whether a field that is open after this line is closed in time.
+
+    The next line that settles this is found within the line's run, or else among the first such lines of later runs.
+    """
+    line, run = F.col("line"), ("file_name", *_PLACE)
+    settles = F.when(F.lit(recover) & line.rlike(RECORD_START), False).when(~_stays_in_quotes(line), True)
+    marked = placed.withColumn("_settles", settles)
+
+    def next_settled(within: Sequence[str], order: Sequence[str]) -> Column:
+        later = Window.partitionBy(*within).orderBy(*map(F.desc, order)).rowsBetween(Window.unboundedPreceding, -1)
+        return F.last("_settles", ignorenulls=True).over(later)
+
+    first_settled = F.min_by("_settles", F.when(F.col("_settles").isNotNull(), F.col("_pos"))).alias("_settles")
+    runs = marked.groupBy(*run).agg(first_settled).select(*run, next_settled(["file_name"], _PLACE).alias("_beyond"))
+    will_close = F.coalesce(next_settled(run, ["_pos"]), "_beyond", F.lit(False))
+    return Lookup.of(runs, run).attach(marked).select(*placed.columns, will_close.alias("_will_close"))
+
+
 def _line_bytes() -> Column:
     return F.octet_length("line") + 1
 
@@ -74,25 +136,21 @@ def _state_after(so_far: WindowSpec, rows: DataFrame) -> DataFrame:
     )
 
 
-def _scan_chunks(lines: DataFrame, chunk_lines: int) -> DataFrame:
+def _scan_chunks(placed: DataFrame) -> DataFrame:
     """Each line's quote state and record count within its chunk, for both ways of entering the chunk."""
     line = F.col("line")
-    # The id only orders the lines of one block, which a retried task reads in the same order.
-    placed = lines.withColumn("_pos", F.monotonically_increasing_id())
-    placed = placed.withColumn("_run", F.col("_pos") - F.col("_pos") % chunk_lines)
     # A run's first line is a chunk of its own, so that a header can later be set aside as one.
     in_run = Window.partitionBy("file_name", *_PLACE).orderBy("_pos")
-    quoted = line.contains('"')
     placed = placed.withColumns(
         {
             "_rest": F.row_number().over(in_run) > 1,
-            "_out": quoted & line.rlike(ENDS_IN_QUOTES),
-            "_in": ~quoted | F.concat(F.lit('"'), line).rlike(ENDS_IN_QUOTES),
+            "_out": F.col("_will_close") & line.contains('"') & line.rlike(ENDS_IN_QUOTES),
+            "_in": _stays_in_quotes(line),
         }
     )
     in_chunk = Window.partitionBy(*_CHUNK).orderBy("_pos")
     so_far = in_chunk.rowsBetween(Window.unboundedPreceding, 0)
-    filled = ~line.isin("", "\r")
+    filled = F.col("_filled")
     scanned = _state_after(so_far, placed).withColumns(
         {
             "_out_before": F.lag("_out_after", 1, False).over(in_chunk),
@@ -104,15 +162,15 @@ def _scan_chunks(lines: DataFrame, chunk_lines: int) -> DataFrame:
     counted = scanned.withColumns(
         {f"{way}_records": F.count_if(filled & ~F.col(f"{way}_before")).over(so_far) for way in ("_out", "_in")}
     )
-    return counted.withColumn("_filled", filled).drop("_pos", "_out", "_in", "_flipped")
+    return counted.drop("_pos", "_out", "_in", "_flipped", "_will_close")
 
 
 def _as_entered(column: str) -> Column:
     return F.when(F.col("_entered_in"), F.col(f"_in_{column}")).otherwise(F.col(f"_out_{column}"))
 
 
-def _number_records(scanned: DataFrame) -> DataFrame:
-    """Settle how each chunk is entered, and with that the record that each line belongs to."""
+def _number_records(scanned: DataFrame) -> tuple[DataFrame, bool]:
+    """Settle how each chunk is entered, and with that each line's record and whether any file ends inside quotes."""
     in_file = Window.partitionBy("file_name").orderBy(*_PLACE, "_rest")
     so_far = in_file.rowsBetween(Window.unboundedPreceding, 0)
     header = F.col("_header")
@@ -125,8 +183,10 @@ def _number_records(scanned: DataFrame) -> DataFrame:
     records = F.when(header, 0).otherwise(_as_entered("records"))
     earlier = (F.sum(records).over(so_far) - records).alias("_earlier")
     earlier_lines = (F.sum("_lines").over(so_far) - F.col("_lines")).alias("_earlier_lines")
-    entries = Lookup.of(chunks.select(*_CHUNK, "_header", "_entered_in", earlier, earlier_lines), _CHUNK)
-    return (
+    left_open = (F.col("_out_after") & F.lead("_run").over(in_file).isNull()).alias("_left_open")
+    entries = chunks.select(*_CHUNK, "_header", "_entered_in", earlier, earlier_lines, left_open)
+    entries = Lookup.of(entries, _CHUNK, any_left_open=F.max("_left_open"))
+    pieces = (
         entries.attach(scanned)
         .where(header | F.col("_filled") | _as_entered("before"))
         .select(
@@ -137,6 +197,7 @@ def _number_records(scanned: DataFrame) -> DataFrame:
             "line",
         )
     )
+    return pieces, bool(entries.measures["any_left_open"])
 
 
 def _mark_runaways(pieces: DataFrame, max_record_bytes: int) -> DataFrame:

@@ -8,17 +8,20 @@ import random
 import pytest
 from pyspark.errors import AnalysisException
 
-from postlens.schema import POSTS
+from postlens.jobs.ingest import load_files, record_statuses
+from postlens.schema import POST_COLUMNS, POSTS
 from postlens.sources import post_files
 from postlens.sources.records import assemble_records
 from tests.awkward import FILE_NAMES, NOISE
+from tests.line_reader import recovered_records
 from tests.support import frame, rows
 
 HEADER = "\t".join(post_files.HEADER)
 
 
-def read(spark, folder, **limits):
-    return post_files.parse_records(assemble_records(post_files.scan_lines(spark.read, str(folder)), **limits))
+def read(spark, folder, recover=False, **limits):
+    records = assemble_records(post_files.scan_lines(spark.read, str(folder)), recover=recover, **limits)
+    return post_files.parse_records(records, recover=recover)
 
 
 def texts(records):
@@ -55,12 +58,45 @@ def test_each_fault_has_its_reason(spark, tmp_path):
         " ": (None, "bad_post_id"),
         HEADER: ("tweetText", "bad_post_id"),
         "1\td\t2.0": ("d", "bad_user_id"),
-        '1\t"never closed\n2\te': (None, "unclosed_quote"),
+        '1\t"never closed': (None, "unclosed_quote"),
+        "2\te": ("e", None),
     }
     (tmp_path / "faults.tsv").write_text("\n".join([HEADER, *cases]))
     records = read(spark, tmp_path)
     assert texts(records) == [(n, *outcome) for n, outcome in enumerate(cases.values(), 1)]
-    assert [row[-1] for row in rows(post_files.rejected(records))] == list(cases)[2:]
+    assert [row[-1] for row in rows(post_files.rejected(records))] == list(cases)[2:-1]
+
+
+@pytest.mark.parametrize(("chunk_lines", "block_bytes"), [(2, 1 << 20), (1_000, 900)])
+def test_recovery_equals_reading_character_by_character(spark, set_conf, tmp_path, chunk_lines, block_bytes):
+    set_conf("spark.sql.files.maxPartitionBytes", block_bytes)
+    set_conf("spark.sql.files.openCostInBytes", 1)
+    pick, expected = random.Random(chunk_lines), []
+    for name, starts in {"ids.tsv": ["1234567890\t", "123456789\t", ""], "no ids.tsv": ["7\t", "7\t", ""]}.items():
+        pieces = ['"', '"', '""', "\t", "\t", "a", "5", "\r"]
+        lines = [pick.choice(starts) + "".join(pick.choices(pieces, k=pick.randrange(5))) for _ in range(500)]
+        lines += ['7\t"open', *["7\tplain"] * 20, '7\t""x']
+        (tmp_path / name).write_bytes("\n".join(lines).encode())
+        expected += [(name, *record) for record in recovered_records(lines)]
+    records = read(spark, tmp_path, recover=True, chunk_lines=chunk_lines).where("record_no > 0")
+    loaded_values = (f"if(reason IS NULL, {name}, NULL)" for name in POST_COLUMNS)
+    assert rows(records.selectExpr("file_name", "record_no", "nvl(reason, 'loaded')", *loaded_values)) == expected
+
+
+def test_a_stray_quote_costs_one_record_and_is_quarantined_with_its_line(spark, tmp_path):
+    lines = ['1000000001\t"stray', '1000000002\t"Wow" big\r', '1000000003\t"two\r', 'lines"\t5\r']
+    (tmp_path / "inbox").mkdir()
+    (tmp_path / "inbox" / "a.tsv").write_bytes("\n".join([HEADER, *lines]).encode())
+    loaded = load_files(spark, str(tmp_path / "inbox"), str(tmp_path / "output"), recover=True)
+    found = rows(record_statuses(loaded).select("record_no", "status", "post_text", "user_id"))
+    assert found == [(1, "unclosed_quote", None, None), (2, "loaded", "Wow big", None), (3, "loaded", "two\nlines", 5)]
+    assert rows(loaded.read("quarantine")) == [("a.tsv", 1, 0, "unclosed_quote", lines[0])]
+
+
+def test_without_recovery_a_quoted_text_may_hold_what_looks_like_a_record(spark, tmp_path):
+    (tmp_path / "a.tsv").write_text("\n".join([HEADER, '1\t"a', '1000000002\tb"', '3\t"open', "", "4\tc", "5\td"]))
+    wanted = [(1, "a\n1000000002\tb", None), (2, None, "unclosed_quote"), (3, "c", None), (4, "d", None)]
+    assert texts(read(spark, tmp_path, chunk_lines=2)) == wanted
 
 
 def test_every_line_of_a_runaway_record_reaches_the_quarantine(spark, tmp_path):
