@@ -1,46 +1,53 @@
-"""Word-by-word translation into the main language, by a join with a glossary."""
+"""Word-by-word translation of cleaned posts into the main language, by a join with a glossary."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postlens.functions import patterns
+from postlens.functions.cleaning import clean_standard
+from postlens.functions.patterns import SPACE
 from postlens.functions.shapes import bigint, named
 from postlens.operators.language import UNKNOWN, LanguageDetector
 from postlens.plans.lookup import Lookup
-from postlens.plans.staging import materialize
+from postlens.plans.staging import materialize, spread
 
 MAIN_LANGUAGE = "en"
 
-# Letters with their combining marks and inner apostrophes.
-_WORD = r"\p{L}[\p{L}\p{M}]*+(?:['’]\p{L}[\p{L}\p{M}]*+)*+"
-# What lies between words. Links, handles and escapes hold letters too, but are never translated.
-_NOISE = "|".join((patterns.LINK, patterns.ESCAPED_LINK, patterns.MENTION, patterns.ESCAPES))
-_GAP_AND_WORD = rf"((?:{_NOISE}|\P{{L}})*+)({_WORD})?"
+_GAP_AND_TOKEN = rf"([{SPACE}]*+)([^{SPACE}]*+)"
+
+
+def _cleaned_entry(text: str) -> Column:
+    return F.regexp_extract(clean_standard(text), rf"(?s)[^{SPACE}](?:.*[^{SPACE}])?", 0)
 
 
 def usual_senses(glossary: DataFrame) -> Lookup:
-    """``(lang, word, main_word)``: for each lower-cased word its most usual translation, the smallest on a tie."""
-    senses = glossary.select("lang", "sense_no", *named(word=F.lower(F.trim("word")), main_word=F.trim("main_word")))
+    """``(lang, word, main_word)``: for each lower-cased word its most usual translation, the smallest on a tie.
+
+    Both sides are cleaned like posts and trimmed. An entry is ignored if that leaves either side empty.
+    """
+    sides = named(word=F.lower(_cleaned_entry("word")), main_word=_cleaned_entry("main_word"))
+    senses = glossary.select("lang", "sense_no", *sides).where("word != '' AND main_word != ''")
     usual = F.min(F.struct("sense_no", "main_word"))["main_word"].alias("main_word")
-    return Lookup.of(senses.where("main_word != ''").groupBy("lang", "word").agg(usual), ["lang", "word"])
+    return Lookup.of(senses.groupBy("lang", "word").agg(usual), ["lang", "word"])
 
 
 def translate(
     posts: DataFrame, detector: LanguageDetector, senses: Lookup, main_language: str = MAIN_LANGUAGE
 ) -> DataFrame:
-    """Replace ``post_text`` by its detected ``lang``, ``translated_text``, ``n_translated`` and ``n_untranslated``.
+    """Replace ``post_text`` by its ``lang``, ``translated_text``, ``n_translated`` and ``n_untranslated``.
 
-    Each word of a foreign post gives way to its usual sense in the post's language, and all else stays as it is,
-    including words that the glossary lacks. A post in the main language or in none is unchanged, and both its
-    counts are 0. ``split`` and ``row_id`` identify a post.
+    The text is first cleaned by the standard rule, and the language is that of what remains. Each token of a foreign
+    post then gives way, once, to its usual sense in that language. White space and tokens that the glossary lacks
+    stay. A post in the main language or in none is only cleaned, and both its counts are 0. ``split`` and ``row_id``
+    identify a post.
     """
     others = [column for column in posts.columns if column != "post_text"]
-    languages = detector.detect(posts.select("split", "row_id", "post_text"), "post_text")
-    detected = materialize(posts.join(languages, ["split", "row_id"]))
+    cleaned = materialize(spread(posts).withColumn("post_text", clean_standard("post_text")))
+    languages = detector.detect(cleaned.select("split", "row_id", "post_text"), "post_text")
+    detected = materialize(cleaned.join(languages, ["split", "row_id"]))
     is_foreign = ~F.col("lang").isin(main_language, UNKNOWN)
 
-    gaps, words = (F.regexp_extract_all("post_text", F.lit(_GAP_AND_WORD), group) for group in (1, 2))
-    pieces = F.posexplode(F.arrays_zip(gaps.alias("gap"), words.alias("spelled"))).alias("place", "piece")
+    gaps, tokens = (F.regexp_extract_all("post_text", F.lit(_GAP_AND_TOKEN), group) for group in (1, 2))
+    pieces = F.posexplode(F.arrays_zip(gaps.alias("gap"), tokens.alias("spelled"))).alias("place", "piece")
     rows = detected.where(is_foreign).select(*others, "lang", pieces).withColumn("word", F.lower("piece.spelled"))
     rendered = F.concat("piece.gap", F.coalesce("main_word", "piece.spelled")).alias("text")
     results = named(

@@ -29,5 +29,5 @@ def language_cross_validation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def translate_posts(spark: SparkSession, folder: str) -> DataFrame:
-    """Every raw post with its words put into the main language, so that one vocabulary can serve all languages."""
+    """Every cleaned post with its words put into the main language, so that one vocabulary can serve all languages."""
     return Corpus(spark, folder).translated_posts()

@@ -11,17 +11,17 @@ from postlens.sources.store import Store
 from tests.support import assert_matches_sql, frame, read_records, rows, stated
 
 
-def test_only_the_words_of_foreign_posts_change(spark, either_join):
+def test_all_posts_are_cleaned_and_the_tokens_of_foreign_ones_translated_once(spark, either_join):
     samples = [("en", "the cat sat on the mat"), ("xx", "zuk vöb d'zuk vób kuz"), ("yy", "жук")]
     glossary = [("zuk", "xx", 2, "worse"), ("Zuk ", "xx", 1, "storm"), ("zuk", "xx", 1, "wind"), ("zuk", "yy", 1, "a")]
     glossary += [("vöb", "xx", 1, None), ("vöb", "xx", 2, ""), ("vöb", "xx", 3, "New York"), ("cat", "xx", 1, "dog")]
-    glossary += [("d'zuk", "xx", 1, "today"), ("vób", "xx", 1, "sea")]
+    glossary += [("d'zuk", "xx", 1, "\u3000to-day! "), ("vo\u0301b", "xx", 1, "zuk"), ("kuz", "xx", 1, "42")]
     wanted = {
-        "ZUK, vöb!\n#zuk kuz": ("xx", "storm, New York!\n#storm kuz", 3, 1),
-        "'d'zuk' vób @zuk http://zuk &amp;\\nzuk ": ("xx", "'today' sea @zuk http://zuk &amp;\\nstorm ", 3, 0),
+        "ZUK, vöb!\n#zuk kuz": ("xx", "storm New York\nstorm kuz", 3, 1),
+        " 'd'zuk'\xa0vo\u0301b @zuk http://zuk &amp;\\nzuk ": ("xx", " today\xa0zuk   storm ", 3, 0),
         "zuk " * 20_000: ("xx", "storm " * 20_000, 20_000, 0),
-        "the cat sat on the zuk": ("en", "the cat sat on the zuk", 0, 0),
-        "123": ("N/A", "123", 0, 0),
+        "the cat sat on the zuk!": ("en", "the cat sat on the zuk", 0, 0),
+        "123": ("N/A", "", 0, 0),
         None: ("N/A", None, 0, 0),
     }
     translated = translate(
