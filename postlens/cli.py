@@ -21,6 +21,7 @@ from postlens.jobs import (
     retrain,
     serving,
     translated,
+    trees,
     word_lists,
 )
 from postlens.operators.recipes import RECIPES, STANDARD
@@ -41,6 +42,7 @@ _OPTIONS = {
     "recipes": {"choices": RECIPES, "nargs": "+", "default": list(RECIPES)},
     "folds": {"type": int, "help": "number of cross-validation folds, in place of the job's own"},
     "by-header": {"action": "store_true", "help": "find columns by their names in each file's header"},
+    "recover": {"action": "store_true", "help": "expect broken quoting and mixed line ends"},
     "predictions": {"required": True, "help": "Parquet table of keys and predictions"},
     "labels": {"required": True, "help": "Parquet table of keys and labels"},
     "key": {"default": "row_id", "help": "column that pairs predictions with labels"},
@@ -118,6 +120,8 @@ def _parser() -> argparse.ArgumentParser:
         "translated": translated.run_translated,
         "no-reposts": classify.run_no_reposts,
         "light": classify.run_light,
+        "decision-tree": trees.run_decision_tree,
+        "random-forest": trees.run_random_forest,
         "profile": profile.run_profile,
         "compare-models": compare.run_feature_model_menu,
         "holdout": publish.publish_holdout,
@@ -158,8 +162,8 @@ def _parser() -> argparse.ArgumentParser:
     add_job(
         "load",
         ingest.load_files,
-        "inbox output max-files by-header",
-        lambda run: (run.spark, run.inbox, run.output, run.max_files, run.by_header),
+        "inbox output max-files by-header recover",
+        lambda run: (run.spark, run.inbox, run.output, run.max_files, run.by_header, run.recover),
     )
     for name, job in {"merge-examples": ingest.merge_examples, "upsert-posts": ingest.upsert_posts}.items():
         add_job(name, job, "inbox output max-files", lambda run: (run.spark, run.inbox, run.output, run.max_files))

@@ -23,7 +23,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DoubleType, IntegerType, StructField, StructType
 
 from postlens.models.blocks import MIN_BLOCKS, Block, PackedSet, block_in, packed, unpacked
 from postlens.models.linear import LinearModel
@@ -44,7 +44,9 @@ _DEFAULT_SAVE_SECONDS = 600
 
 # A block has a row per learner for its state, and one for its share of each slice, which later holds the reply.
 _STATE = -1
-_CARRIED = StructType().add("learner", "integer").add("block", "integer").add("slice", "integer").add("payload", "binary")
+_CARRIED = StructType(
+    [*(StructField(key, IntegerType()) for key in ("learner", "block", "slice")), StructField("payload", BinaryType())]
+)
 _WORKED = StructType([*_CARRIED, StructField("figures", ArrayType(DoubleType()))])
 # A round's partitions are known in advance and its rows are few, so adapting and compiling its plan would only cost.
 _ROUND_SETTINGS = ("adaptive.enabled", "codegen.wholeStage", "constraintPropagation.enabled")

@@ -19,7 +19,7 @@ Bands = list[tuple[np.ndarray, np.ndarray]]
 
 
 def banded(rows: np.ndarray, columns: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray, Bands]:
-    """Arrange cells by row. Gives the rows that occur, shortest and then lowest first, their lengths and their bands."""
+    """Arrange cells by row. Gives the rows that occur, shortest and then lowest first, their lengths and bands."""
     order = np.argsort(rows, kind="stable")
     names, starts, lengths = np.unique(rows[order], return_index=True, return_counts=True)
     shortest_first = np.argsort(lengths, kind="stable")
