@@ -26,7 +26,7 @@ class Kind:
     """A kind of credential: a ``value`` of at least ``min_chars`` after a ``context``.
 
     Both are patterns without capturing groups. Every match of a ``certain`` kind is reported, and a match of any
-    other kind only if it is judged live. If there are ``clues``, every match must contain one of them.
+    other kind unless it is an example or a placeholder. If there are ``clues``, every match must contain one of them.
     """
 
     name: str
@@ -68,11 +68,20 @@ KINDS = (
     Kind("jwt", rf"(?<!{_TOKEN})eyJ{_TOKEN}{{8,}}+\.eyJ{_TOKEN}{{8,}}+\.{_TOKEN}{{16,}}", clues=(".eyJ",)),
     Kind("bearer", "[A-Za-z0-9+/_.=-]{20,}", context="Bearer ", clues=("Bearer ",)),
     Kind("url", r"[^\s/@]{6,}+(?=@)", context=r"://[^\s/:@]++:", clues=("@",)),
-    Kind("private_key", r"[A-Za-z0-9+/=\s]{64,}+(?=-----END)", context="PRIVATE KEY-----", clues=("-----END",)),
+    # Base64, with header lines as in an encrypted key, and with line breaks that may be escaped as in JSON.
+    Kind(
+        "private_key",
+        r"(?:[A-Za-z0-9+/=\s\\:,]|-(?!----)){64,}+(?=-----END)",
+        context="PRIVATE KEY-----",
+        clues=("-----END",),
+    ),
 )
 
-# What people write in place of a credential: telltale fragments, or a lower-case word or variable name.
-_PLACEHOLDER = r"(?i:example|sample|dummy|change_?me|placeholder|your|passw|secret|xxxx|123456|abcdef)|\A[a-z_.-]+\z"
+# What people write in place of a credential: telltale fragments, or a reference to a variable.
+_PLACEHOLDER = (
+    r"(?i:example|sample|dummy|change_?me|placeholder|your|passw(?:or)?d|secret|x{4,}|\*{4,}|123456(?:78?9?)?|abcdef)"
+    r"|\A(?:\$[A-Z_]++|\$?\{++[\w.]++\}++|<[\w.-]++>)\z"
+)
 _LIVE_CHARS, _LIVE_BITS = 8, 2.5
 _SECRETS = (
     "array<struct<kind: string, start: long, end: long, verdict: string, "
@@ -95,10 +104,12 @@ def scan_secrets(
     A secret has its ``kind``, the ``start`` and exclusive ``end`` of its value in code points, its ``sha256``,
     ``n_repositories``, ``n_owners`` and a ``verdict``. It is an ``example`` if it occurs in ``example_repositories``
     of ``example_owners``, else ``live`` if it looks random, and else ``weak``. Matches of one kind are leftmost and
-    do not overlap. ``redacted_text`` has ``mask`` in place of every secret but the examples.
+    do not overlap. ``redacted_text`` has ``mask`` in place of every secret but the examples, however weak. A value
+    counts as a placeholder only if fragments such as "example" or "your" make up most of it.
 
     Every row stays, and copies within a repository do not make a value more common. A null or empty text has no
-    secrets. Null owners count as one owner, and an owner's null repositories as one repository.
+    secrets, and a very long one is scanned whole. Null owners count as one owner, and an owner's null repositories as
+    one repository. An input column with the name of an added one is replaced.
     """
     row, found = working_name("row"), working_name("found")
     suspect = F.coalesce(reduce(or_, (kind.occurs_in(F.col(text)) for kind in kinds)), F.lit(False))
@@ -108,9 +119,9 @@ def scan_secrets(
     candidates = materialize(_candidates(texts, kinds))
 
     widespread = (F.col("n_repositories") >= example_repositories) & (F.col("n_owners") >= example_owners)
-    verdict = F.when(widespread, EXAMPLE).when(F.col("looks_live"), LIVE).otherwise(WEAK)
+    verdict = F.when(widespread, EXAMPLE).when(F.col("looks_random") & ~F.col("is_placeholder"), LIVE).otherwise(WEAK)
     judged = Lookup.of(_ownership(candidates), ["sha256"]).attach(candidates).withColumn("verdict", verdict)
-    findings = _by_row(judged.where(F.col("certain") | (F.col("verdict") == LIVE))).toDF(row, found)
+    findings = _by_row(judged.where(F.col("certain") | ~(widespread | F.col("is_placeholder")))).toDF(row, found)
 
     none = F.array().cast(_SECRETS)
     redacted = _redact(F.col(text), F.col(found)["cuts"], mask)
@@ -132,7 +143,8 @@ def _candidates(texts: DataFrame, kinds: Sequence[Kind]) -> DataFrame:
                 *named(kind_no=number, kind=kind.name, certain=kind.certain, valid=F.length(value) >= kind.min_chars),
                 *named(gap_chars=F.length(gap), gap_bytes=F.octet_length(gap)),
                 *named(chars=F.length(value), bytes=F.octet_length(value)),
-                *named(sha256=F.sha2(value, 256), looks_live=_looks_live(value)),
+                *named(sha256=F.sha2(value, 256)),
+                *named(looks_random=_looks_random(value), is_placeholder=_is_placeholder(value)),
             )
 
         return F.zip_with(*(F.regexp_extract_all("text", pattern, group) for group in (1, 2)), describe)
@@ -150,15 +162,19 @@ def _candidates(texts: DataFrame, kinds: Sequence[Kind]) -> DataFrame:
     )
 
 
-def _looks_live(value: Column) -> Column:
-    """Whether a value is long enough, is no placeholder, and has enough entropy per character."""
+def _is_placeholder(value: Column) -> Column:
+    return 2 * F.length(F.regexp_replace(value, _PLACEHOLDER, "")) < F.length(value)
+
+
+def _looks_random(value: Column) -> Column:
+    """Whether a value is long enough and has enough entropy per character."""
 
     def add_bits(total: Column, character: Column) -> Column:
         share = 1 - F.length(F.replace(value, character)) / F.length(value)
         return total - share * F.log2(share)
 
     entropy = F.aggregate(F.array_distinct(F.split(value, "")), F.lit(0.0), add_bits)
-    return (F.length(value) >= _LIVE_CHARS) & ~value.rlike(_PLACEHOLDER) & (entropy >= _LIVE_BITS)
+    return (F.length(value) >= _LIVE_CHARS) & (entropy >= _LIVE_BITS)
 
 
 def _ownership(candidates: DataFrame) -> DataFrame:
