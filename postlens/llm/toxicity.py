@@ -5,8 +5,8 @@ Here every labelled sentence that names a group is paired with copies that name
 squared change of the logit is added to the logistic loss.
 
 Features are words and their stems, counted with the saturation of BM25 and scaled by their naive Bayes log-count
-ratio (Wang and Manning, 2012). Spark counts them over all labelled texts and keeps those that best indicate
-toxicity. Only the weights are fitted in one process, on a bounded number of sparse rows.
+ratio (Wang and Manning, 2012). A model learns from a bounded sample of the labelled texts, which is drawn before any
+text moves. Spark counts the terms of that sample, and every term that indicates toxicity there gets a weight.
 """
 
 from __future__ import annotations
@@ -56,8 +56,9 @@ class Training:
     """The settings of a fit.
 
     ``pairing`` weighs the squared logit change of one sentence against the loss of one text, and ``penalty`` the
-    squared weights. The model has at most ``max_terms`` terms. Its weights are fitted on all rows if they have at
-    most ``max_entries`` non-zero entries, and else on a sample of that size.
+    squared weights. The model learns from about ``max_rows`` labelled rows at most, drawn by a hash of their text. If
+    these and their counterfactuals have more than ``max_entries`` feature values, the weights are fitted on as many
+    whole rows of them as have that many. No term is ever dropped for lack of room.
 
     Toxic texts are rare, which pulls their scores down. ``balance`` says how far the fit makes up for that: at 0
     all texts weigh the same, and at 1 both classes do, which finds more of them but also raises false alarms.
@@ -66,7 +67,7 @@ class Training:
     pairing: float = 2.0
     penalty: float = 0.5
     balance: float = 0.5
-    max_terms: int = 8192
+    max_rows: int = 20_000
     max_entries: int = 5_000_000
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS
 
@@ -82,7 +83,8 @@ class ToxicityModel:
     def score(self, documents: DataFrame, text: str = "text", threshold: float = 0.7) -> DataFrame:
         """Add ``score``, from 0 to 1 and higher for a likelier toxic text, and ``predicted``: 1 from ``threshold`` on.
 
-        Nothing is shuffled and every row stays. A null or empty text is scored by the bias alone.
+        Nothing is shuffled and every row stays. A null or empty text is scored by the bias alone, and a very long
+        one as a whole. An input column with the name of an added one is replaced.
         """
 
         @F.arrow_udf("double")
@@ -125,9 +127,11 @@ def fit_toxicity(
     Without toxic examples the model has no terms, and without any examples it scores everything 0.5.
     """
     rows = examples.select(*named(text=F.coalesce(text, F.lit("")), label=F.col(label).try_cast("int")))
-    rows, seen = materialize_measured(rows.where("label IN (0, 1)").distinct(), n=F.count("*"), toxic=F.sum("label"))
+    rows = rows.where("label IN (0, 1)")
+    drawn = rows.where(F.pmod(F.xxhash64("label", "text"), max(rows.count(), 1)) < training.max_rows)
+    rows, seen = materialize_measured(drawn.distinct(), n=F.count("*"), toxic=F.sum("label"))
     n_toxic = seen["toxic"] or 0
-    terms, ratios = _indicative_terms(rows, n_toxic, seen["n"] - n_toxic, training.max_terms)
+    terms, ratios = _indicative_terms(rows, n_toxic, seen["n"] - n_toxic)
     pairs = counterfactual_pairs(rows, training.identity_terms)
     weight = _class_weight(n_toxic, seen["n"] - n_toxic, training.balance)
     cases = rows.withColumn("weight", weight).unionByName(pairs, allowMissingColumns=True)
@@ -208,8 +212,8 @@ def _features(texts: pa.Array, terms: pa.Array) -> SparseRows:
     return SparseRows(rows, columns, counts * (_SATURATION + 1) / (counts + damping), (len(texts), len(terms)))
 
 
-def _indicative_terms(rows: DataFrame, n_toxic: int, n_clean: int, max_terms: int) -> tuple[pa.Array, np.ndarray]:
-    """The terms whose excess in toxic texts is most significant by a G-test, and their log-count ratios."""
+def _indicative_terms(rows: DataFrame, n_toxic: int, n_clean: int) -> tuple[pa.Array, np.ndarray]:
+    """The terms that stand in several toxic texts, and in more than their share, with their log-count ratios."""
 
     @releases_memory
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -227,10 +231,7 @@ def _indicative_terms(rows: DataFrame, n_toxic: int, n_clean: int, max_terms: in
     toxic, clean, share = F.col("toxic"), F.col("clean"), (n_toxic + 1) / (n_toxic + n_clean + 2)
     # One imagined text of the usual mix keeps the ratio finite.
     ratio = F.log((toxic + share) / share) - F.log((clean + 1 - share) / (1 - share))
-    evidence = toxic * F.log(toxic / (toxic + clean) / share)
-    evidence += F.coalesce(clean * F.log(clean / (toxic + clean) / (1 - share)), F.lit(0))
-    best = counts.where((toxic > 1) & (ratio > 0)).orderBy(evidence.desc(), "term").limit(max_terms)
-    chosen = best.select("term", ratio.alias("ratio")).toArrow().sort_by("term")
+    chosen = counts.where((toxic > 1) & (ratio > 0)).select("term", ratio.alias("ratio")).toArrow().sort_by("term")
     return chosen["term"].combine_chunks(), chosen["ratio"].to_numpy()
 
 

@@ -1,6 +1,8 @@
 """The toxicity classifier: held-out accuracy, and what counterfactual pairing does for neutral mentions."""
 
 import random
+import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -8,6 +10,7 @@ import pytest
 from postlens.llm.paired_logistic import SparseRows, fit_paired, sigmoid
 from postlens.llm.queries import toxicity_scores
 from postlens.llm.toxicity import ToxicityModel, Training, counterfactual_pairs, fit_toxicity, labelled_texts
+from tests.llm.brute_force import words
 from tests.llm.samples import ODD_TEXTS, by_id, documents, prose, with_clashing_columns
 from tests.support import frame, read_records, rows
 
@@ -62,8 +65,59 @@ def test_the_solver_reaches_the_minimum():
     assert np.abs([*(dense.T @ slopes + 0.5 * found), slopes[labels >= 0].sum() + 0.5 * bias]).max() < 1e-3
 
 
-def test_a_bounded_sample_still_learns(spark, biased):
-    small = fit_toxicity(biased, training=Training(max_entries=1500))
+def _plain_features(text):
+    own = words(text)
+    counts = Counter([*own, *(f"{word[:length]}-" for word in own for length in (4, 6) if len(word) > length)])
+    return {term: n * 2.2 / (n + 1.2 * (0.25 + 0.75 * len(own) / 300)) for term, n in counts.items()}
+
+
+def test_features_weights_and_scores_equal_a_dense_fit_in_plain_python(spark):
+    draw, insults = random.Random(1), ["red blockheads", "blockheaded", "dolts"]
+    examples = [(f"{prose(n, 9, 30)} {draw.choice(insults) if n % 3 == 0 else 'fine'}", n % 3 == 0) for n in range(90)]
+    texts, labels = [text for text, _ in examples], np.array([toxic for _, toxic in examples])
+    toxic, clean = (Counter(t for text, y in examples if y == label for t in _plain_features(text)) for label in (1, 0))
+    share = 31 / 92
+    ratios = {t: np.log((n + share) / share * (1 - share) / (clean[t] + 1 - share)) for t, n in toxic.items() if n > 1}
+    terms = sorted(term for term, ratio in ratios.items() if ratio > 0)
+
+    def matrix(own):
+        return np.array([[*(_plain_features(text).get(term, 0) * ratios[term] for term in terms), 1] for text in own])
+
+    naming = [text for text in texts if "red" in text]
+    changes = np.vstack([matrix(naming) - matrix([text.replace("red", to) for text in naming]) for to in ("blue", "")])
+    x, weights = matrix(texts), np.where(labels, 2**0.5, 1) * 90 / (30 * 2**0.5 + 60)
+    quadratic, point = 2 * changes.T @ changes + 0.5 * np.eye(len(terms) + 1), np.zeros(len(terms) + 1)
+    for _ in range(30):
+        p = sigmoid(x @ point)
+        hessian = quadratic + (x.T * weights * p * (1 - p)) @ x
+        point -= np.linalg.solve(hessian, quadratic @ point + x.T @ (weights * (p - labels)))
+    table = frame(spark, SCHEMA, [(text, int(label)) for text, label in examples])
+    model = fit_toxicity(table, training=Training(identity_terms=[("red", "blue")]))
+    probes = [*texts[:9], "red", "Blockhead! " * 400, ""]
+    assert model.terms.to_pylist() == terms
+    assert _scores(spark, model, probes) == pytest.approx(sigmoid(matrix(probes) @ point), abs=1e-4)
+
+
+def test_no_term_is_dropped_however_many_there_are(spark):
+    many = " ".join(np.base_repr(number, 36).lower() for number in range(20_000))
+    examples = frame(spark, SCHEMA, [(many, 1), (f"{many}!", 1), ("", 0)])
+    assert len(fit_toxicity(examples, training=Training(identity_terms=[])).terms) == 20_000
+
+
+def test_held_out_labels_change_no_score(spark, biased, tmp_path):
+    def scores(folder, flipped):
+        texts, labels = zip(*biased.collect(), strict=True)
+        labels = [(i, label ^ (flipped and zlib.crc32(b"%d" % i) % 3 == 1)) for i, label in enumerate(labels)]
+        documents(spark, texts).write.parquet(str(folder / "documents.parquet"))
+        frame(spark, "doc_id long, toxic int", labels).write.parquet(str(folder / "labels.parquet"))
+        return rows(toxicity_scores(spark, str(folder)))
+
+    assert scores(tmp_path / "plain", False) == scores(tmp_path / "flipped", True)
+
+
+@pytest.mark.parametrize("bound", [{"max_entries": 1500}, {"max_rows": 300}], ids=str)
+def test_a_bounded_sample_still_learns(spark, biased, bound):
+    small = fit_toxicity(biased, training=Training(**bound))
     abusive, neutral = _scores(spark, small, ["those people are morons", "those people are here"])
     assert abusive >= 0.7 > neutral
 
