@@ -12,6 +12,7 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ from postlens.llm.token_counts import count_tokens
 from postlens.plans.lookup import Lookup
 from postlens.plans.numbering import number_rows
 from postlens.plans.shipping import ship_with_tasks
+from postlens.plans.staging import materialize
 
 ship_with_tasks(__name__)
 
@@ -35,8 +37,8 @@ _ORDER = ("unnumbered", "turn", "role", "text")
 class Budget:
     """A window has at most ``max_tokens``, of which history takes at most ``history_tokens`` in ``history_turns``.
 
-    A conversation is cut into sections of ``section_turns`` turns, which separate tasks can take. A window never
-    spans two sections, but its system turn and history do cross over.
+    A long conversation is cut into sections of about ``section_turns`` turns, which separate tasks can take. It is cut
+    only where a window ends anyway, so this setting has no effect on the windows.
     """
 
     max_tokens: int = 1024
@@ -56,6 +58,18 @@ class Budget:
             yield history, start, stop
             start = stop
 
+    def exits(self, before: Sequence[int], first_new: int, n_system: int) -> list[int]:
+        """For each turn at which the first window of a section could start, where that of the next one then does.
+
+        Both are counted from ``first_new``. The turns have to go on for a whole window after the section.
+        """
+        end, exits = min(first_new + self.section_turns, len(before) - 1), {}
+        for start in reversed(range(first_new, end)):
+            *_, stop = next(self.spans(before, start, n_system))
+            exits[start] = exits.get(stop, stop - first_new)
+        within_reach = max(bisect_right(before, before[first_new] + self.max_tokens), first_new + 2)
+        return [exits[start] for start in range(first_new, min(end, within_reach))]
+
 
 def escape(text: Column | str) -> Column:
     """Double every backslash, then break each control string with one, so that none is left in the text."""
@@ -90,7 +104,7 @@ def chat_windows(conversations: DataFrame, tokenizer: str | Path, budget: Budget
     A turn is never cut: one that cannot fit gets a window of its own, which is marked over budget. The system turn
     is the first turn, if it has that role. A null role or text counts as empty. Turns without a number come last,
     ties are ordered by role and rendered text, and repeated rows are separate turns. Rows without a ``conv_id``
-    form one conversation.
+    form one conversation. Other columns are ignored, whatever their names.
     """
     return chat_sections(conversations, tokenizer, budget).select("conv_id", F.inline_outer("windows"))
 
@@ -107,34 +121,69 @@ def chat_sections(conversations: DataFrame, tokenizer: str | Path, budget: Budge
         *(escape(F.coalesce(column, F.lit(""))).alias(column) for column in ("role", "text")),
     )
     rendered = F.concat(F.lit(OPEN), "role", F.lit(TEXT), "text", F.lit(CLOSE))
-    counted = count_tokens(_in_sections(turns.withColumn("text", rendered), budget), tokenizer)
-    return _windows(_with_prefix_sums(counted.select("*", "conversation.conv_id")), budget)
+    turns = turns.withColumn("text", rendered)
+    sizes = turns.groupBy("conversation").agg(F.count("*").alias("n_turns"))
+    long = Lookup.of(sizes.where(F.col("n_turns") > budget.section_turns), ["conversation"])
+    short = long.attach(turns).where("n_turns IS NULL").drop("n_turns") if long.n_rows else turns
+    counted = count_tokens(short, tokenizer).withColumns(dict.fromkeys(("place", "section"), F.lit(None).cast("long")))
+    if long.n_rows:
+        others = count_tokens(long.attach(turns).where("n_turns IS NOT NULL").drop("n_turns"), tokenizer)
+        counted = counted.unionByName(_in_sections(materialize(others), long.table, budget))
+    return _windows(_with_prefix_sums(counted), budget)
 
 
-def _in_sections(turns: DataFrame, budget: Budget) -> DataFrame:
-    """Add each turn's ``section``, and copy the turns that later sections need as context into them.
+def _in_sections(turns: DataFrame, sizes: DataFrame, budget: Budget) -> DataFrame:
+    """Give the turns of long conversations their ``place``, and put them into sections that start with a window.
 
-    Only the turns of a long conversation are numbered here, by many tasks, and get a ``place``.
+    Where a window starts depends on all turns before it. So each stretch of ``section_turns`` first works out, from
+    token counts alone, where it would be left for each way of entering it. Only these few numbers are then chained.
     """
-    size = budget.section_turns
-    sizes = turns.groupBy("conversation").agg(F.count("*").alias("n_turns"))
-    long = Lookup.of(sizes.where(F.col("n_turns") > size), ["conversation"])
-    undivided = dict.fromkeys(("place", "section"), F.lit(None).cast("long"))
-    if not long.n_rows:
-        return turns.withColumns(undivided)
-    marked = long.attach(turns)
-    numbered = number_rows(marked.where("n_turns IS NOT NULL"), ["conversation", *_ORDER], "row_no")
+    numbered = number_rows(turns, ["conversation", *_ORDER], "row_no")
     firsts = Lookup.of(numbered.groupBy("conversation").agg(F.min("row_no").alias("first")), ["conversation"])
-    place, last = F.col("row_no") - F.col("first"), F.floor((F.col("n_turns") - 1) / size)
-    as_history = F.least(last, F.floor((place + budget.history_turns) / size))
-    furthest = F.when((place == 0) & (F.col("role") == SYSTEM), last).otherwise(as_history)
-    sections = F.explode(F.sequence(F.floor(place / size), furthest))
-    divided = firsts.attach(numbered).select(*turns.columns, place.alias("place"), sections.alias("section"))
-    return marked.where("n_turns IS NULL").drop("n_turns").withColumns(undivided).unionByName(divided)
+    placed = firsts.attach(numbered).select(*turns.columns, (F.col("row_no") - F.col("first")).alias("place"))
+
+    @F.arrow_udf("array<long>")
+    def exits(before: pa.Array, first_new: pa.Array, n_system: pa.Array) -> pa.Array:
+        arguments = zip(before.to_pylist(), first_new.to_pylist(), n_system.to_pylist(), strict=True)
+        return pa.array([budget.exits(*section) for section in arguments], pa.list_(pa.int64()))
+
+    def chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        end = 0
+        for batch in batches:
+            bounds = []
+            for first, ways in zip(batch["section"].to_pylist(), batch["exits"].to_pylist(), strict=True):
+                start = end if first else 0
+                end = first + ways[start - first] if start - first < len(ways) else start
+                bounds.append((start, end))
+            starts, ends = np.array(bounds, np.int64).T
+            yield pa.record_batch({"conversation": batch["conversation"], "section": starts, "end": ends})
+
+    starts = F.explode(F.sequence(F.lit(0), F.col("n_turns") - 1, F.lit(budget.section_turns))).alias("section")
+    # Every turn has a token, so no window reaches further ahead than this.
+    end = F.col("section") + budget.section_turns + budget.max_tokens + 1
+    stretches = sizes.select("conversation", starts).withColumn("end", end)
+    counts = _with_prefix_sums(_dealt(placed.withColumn("text", F.lit("")), stretches, budget))
+    ways = named(conversation=F.struct("conv_id"), exits=exits("tokens", "n_carried", "n_system"))
+    ordered = counts.select("section", *ways).repartition("conversation")
+    ordered = ordered.sortWithinPartitions("conversation", "section")
+    sections = materialize(ordered.mapInArrow(chain, stretches.schema.toNullable()).where("`end` > section"))
+    return _dealt(placed, sections, budget)
+
+
+def _dealt(turns: DataFrame, sections: DataFrame, budget: Budget) -> DataFrame:
+    """For each ``section``, its turns from that place up to ``end``, with the system turn and the history before."""
+    size, first = budget.section_turns, F.greatest(F.col("section") - budget.history_turns, F.lit(0))
+    stretches = F.explode(F.sequence(F.floor(first / size), F.floor((F.col("end") - 1) / size)))
+    nearby = turns.withColumn("stretch", F.floor(F.col("place") / size))
+    nearby = nearby.join(sections.withColumn("stretch", stretches), ["conversation", "stretch"])
+    own = nearby.where((F.col("place") >= first) & (F.col("place") < F.col("end"))).drop("stretch")
+    openings = Lookup.of(turns.where((F.col("place") == 0) & (F.col("role") == SYSTEM)), ["conversation"])
+    return own.unionByName(openings.attach(sections.where(first > 0)).dropna(subset="place")).drop("end")
 
 
 def _with_prefix_sums(turns: DataFrame) -> DataFrame:
-    """One row per section, with its ``turns`` in order and the tokens and characters up to the end of each."""
+    """One row per section, with lists over its turns in order, and the tokens and characters ahead of each."""
+    turns = turns.select("*", "conversation.conv_id")
     in_order = Window.partitionBy("conv_id", "section").orderBy("place", *_ORDER)
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     turn = named(
@@ -143,7 +192,17 @@ def _with_prefix_sums(turns: DataFrame) -> DataFrame:
         chars=F.sum(F.length("text")).over(so_far),
     )
     summed = turns.select("conv_id", "section", F.struct(*turn, "role", "text").alias("turn"))
-    return summed.groupBy("conv_id", "section").agg(F.sort_array(F.collect_list("turn")).alias("turns"))
+    sections = summed.groupBy("conv_id", "section").agg(F.sort_array(F.collect_list("turn")).alias("turns"))
+    first = F.get("turns", 0)
+    return sections.withColumns(
+        {
+            **{f"{field}s": F.col("turns")[field] for field in ("place", "role", "text")},
+            "tokens": F.array_prepend("turns.tokens", 0),
+            "chars": F.array_prepend("turns.chars", 0),
+            "n_system": ((first["place"] == 0) & (first["role"] == SYSTEM)).cast("int"),
+            "n_carried": F.size(F.filter("turns.place", lambda place: place < F.col("section"))),
+        }
+    )
 
 
 def _windows(sections: DataFrame, budget: Budget) -> DataFrame:
@@ -154,16 +213,7 @@ def _windows(sections: DataFrame, budget: Budget) -> DataFrame:
         arguments = zip(before.to_pylist(), first_new.to_pylist(), n_system.to_pylist(), strict=True)
         return pa.array([list(budget.spans(*section)) for section in arguments], span_type)
 
-    first = F.get("turns", 0)
-    n_carried = F.size(F.filter("turns.place", lambda place: place < F.col("section") * budget.section_turns))
-    spans = sections.withColumns(
-        {
-            **{f"{field}s": F.col("turns")[field] for field in ("place", "role", "text")},
-            "tokens": F.array_prepend("turns.tokens", 0),
-            "chars": F.array_prepend("turns.chars", 0),
-            "n_system": ((first["place"] == 0) & (first["role"] == SYSTEM)).cast("int"),
-        }
-    ).withColumn("spans", choose_spans("tokens", n_carried, "n_system"))
+    spans = sections.withColumn("spans", choose_spans("tokens", "n_carried", "n_system"))
     windows = F.transform("spans", lambda span: _window(span, budget.max_tokens))
     return spans.select("conv_id", "section", windows.alias("windows"))
 

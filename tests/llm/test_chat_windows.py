@@ -65,6 +65,40 @@ def test_windows_fit_keep_the_system_turn_and_mask_repeats(spark, section_turns)
     assert seen == chats and len(windows) > 3 * len(chats)
 
 
+def _packed_naively(tokens, has_system, budget):
+    """``(first_turn, n_repeated, n_new, n_tokens)`` of each window, filled one turn at a time."""
+    system, start = [0] * has_system, 0
+    while start < len(tokens):
+        body = max(start, has_system)
+        history, new = [], [body] * (body < len(tokens))
+
+        def size(*more):
+            return sum(tokens[turn] for turn in (*system, *history, *new, *more))
+
+        for turn in reversed(range(max(has_system, body - budget.history_turns), body)):
+            if size(turn) > budget.max_tokens or sum(tokens[turn:body]) > budget.history_tokens:
+                break
+            history.append(turn)
+        while body + len(new) < len(tokens) and size(body + len(new)) <= budget.max_tokens:
+            new.append(body + len(new))
+        yield start, len(system + history) if start else 0, body + len(new) - start, size()
+        start = body + len(new)
+
+
+@pytest.mark.parametrize("section_turns", [1024, 25, 2])
+def test_windows_are_those_of_a_naive_packer_wherever_sections_end(spark, section_turns):
+    draw, budget = random.Random(1), Budget(160, history_turns=2, history_tokens=50, section_turns=section_turns)
+    tokenizer, turns, expected = Tokenizer.from_file(str(tokenizer_file(TOKENIZER))), [], []
+    for conv_id, n_turns in enumerate([1, 1, 3, 26, 150, 151]):
+        roles = ["system"] * (conv_id % 2) + ["user", "assistant"] * n_turns
+        chat = [(role, prose(n, draw.choice([0, 1, 2, 3, 4, 5, 12, 70]))) for n, role in enumerate(roles[:n_turns])]
+        tokens = [len(tokenizer.encode(f"<turn>{role}<text>{text}</turn>\n")) for role, text in chat]
+        turns += [(conv_id, n, *turn) for n, turn in enumerate(chat)]
+        expected += [(conv_id, *window) for window in _packed_naively(tokens, conv_id % 2, budget)]
+    windows = _windows(spark, turns, budget)
+    assert [(row.conv_id, row.first_turn, row.n_repeated, row.n_new, row.n_tokens) for row in windows] == expected
+
+
 def test_a_turn_beyond_the_budget_stays_whole(spark):
     texts = ["hi", prose(0, 20_000), "thanks"]
     turns = [(1, n, role, text) for n, (role, text) in enumerate(zip(("user", "assistant", "user"), texts))]
