@@ -2,23 +2,23 @@
 
 The automaton is built on an executor and written to the shared folder. The documents stream through it where they
 are read, so the corpus is not shuffled. A benchmark too large for one automaton is cut into shards, which are built
-side by side. A task holds one at a time, so each but the last takes a pass of its own, which keeps only its findings.
+side by side. The corpus is still read once: each batch of texts is split into words and then run through all shards.
+A task keeps a few shards at hand and reads the others in turn, so its memory does not grow with the benchmark.
 """
 
 from __future__ import annotations
 
 import pickle
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postlens.functions.shapes import named, union_all
 from postlens.llm.batches import (
     NON_ALPHANUMERIC,
     Words,
@@ -31,16 +31,17 @@ from postlens.llm.batches import (
     unpack,
 )
 from postlens.llm.suffix_automaton import Occurrences, SuffixAutomaton
-from postlens.llm.tables import text_digest, working_name
-from postlens.plans.lookup import Lookup
+from postlens.llm.tables import working_name
 from postlens.plans.shipping import ship_with_tasks
-from postlens.plans.staging import materialize, scratch_folder
+from postlens.plans.staging import scratch_folder
 
 ship_with_tasks(__name__)
 
-_SPANS = "array<struct<first_word: long, n_words: long>>"
-_FINDINGS = f"spans: {_SPANS}, item_ids: array<string>, longest_match: long"
-_SCAN = f"struct<{_FINDINGS}, n_words: long, n_hit: long, cut_text: string>"
+_SCAN = (
+    "spans array<struct<first_word: long, n_words: long>>, item_ids array<string>, longest_match long, "
+    "n_words long, n_hit long, cut_text string"
+)
+_SHARDS_AT_HAND = 2
 
 
 def find_contamination(
@@ -60,25 +61,22 @@ def find_contamination(
     ``max_percent`` of the words. ``shard_bytes`` of item text make one automaton and do not affect the result.
 
     Every row stays. A null or empty text has no words, on either side. Repeated items count once, and an item
-    without an id hits words but is not listed.
+    without an id hits words but is not listed. Very long texts are matched whole. An input column with the name of an
+    added one is replaced.
     """
-    shards = _share_automata(benchmark, window, shard_bytes)
-    earlier, scan = working_name("earlier"), working_name("scan")
-    scanned = _with_findings(documents, shards[:-1], text, earlier)
-    before, now = F.col(earlier), F.col(scan)
-    scanned = scanned.withColumn(scan, _scan(shards[-1], F.col(text), before["spans"]))
-    item_ids = F.array_union(now["item_ids"], F.coalesce(before["item_ids"], F.array()))
+    scan = working_name("scan")
+    scanned, now = documents.withColumn(scan, _scan(_share_automata(benchmark, window, shard_bytes), text)), F.col(scan)
     return scanned.withColumns(
         {
             "n_words": now["n_words"],
             "n_hit": now["n_hit"],
             "spans": now["spans"],
-            "longest_match": F.greatest(now["longest_match"], before["longest_match"]),
-            "item_ids": F.sort_array(F.array_compact(item_ids)),
+            "longest_match": now["longest_match"],
+            "item_ids": F.sort_array(F.array_distinct(F.array_compact(now["item_ids"]))),
             "clean_text": F.coalesce(now["cut_text"], text),
             "contaminated": (now["n_hit"] > 0) & (100 * now["n_hit"] >= max_percent * now["n_words"]),
         }
-    ).drop(earlier, scan)
+    ).drop(scan)
 
 
 def _share_automata(benchmark: DataFrame, window: int, shard_bytes: int) -> list[str]:
@@ -95,7 +93,7 @@ def _share_automata(benchmark: DataFrame, window: int, shard_bytes: int) -> list
     n_shards = max(1, -(-(items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // shard_bytes))
     shards = items.withColumn("shard", F.pmod(F.xxhash64("item_id", "text"), n_shards)).groupBy("shard")
     automata, folder = shards.applyInArrow(build, "payload binary"), scratch_folder(spark, "automata")
-    automata.write.option("maxRecordsPerFile", 1).parquet(folder)
+    automata.write.option("maxRecordsPerFile", 1).parquet(folder, compression="none")
     written = spark.read.schema(automata.schema).parquet(folder)
     files = written.select("_metadata.file_path", "_metadata.file_name").collect()
     # Spark fetches the files for its executors, since Python may be unable to open the shared file system.
@@ -104,60 +102,41 @@ def _share_automata(benchmark: DataFrame, window: int, shard_bytes: int) -> list
     return sorted(file.file_name for file in files)
 
 
-def _with_findings(documents: DataFrame, shards: list[str], text: str, name: str) -> DataFrame:
-    """Add the column ``name`` with what ``shards`` find in each text, or null."""
-    if not shards:
-        return documents.withColumn(name, F.lit(None).cast(f"struct<{_FINDINGS}>"))
-    digest = working_name("digest")
-    keyed = documents.withColumn(digest, text_digest(text))
-    found = []
-    for shard in shards:
-        scanned = keyed.select(digest, _scan(shard, F.col(text), F.lit(None).cast(_SPANS)).alias("scan"))
-        hits = scanned.where("scan.n_hit > 0").select(digest, "scan.spans", "scan.item_ids", "scan.longest_match")
-        found.append(materialize(hits.distinct()))
-    merged = named(
-        spans=F.flatten(F.collect_list("spans")),
-        item_ids=F.flatten(F.collect_list("item_ids")),
-        longest_match=F.max("longest_match"),
-    )
-    findings = union_all(found).groupBy(digest).agg(F.struct(*merged).alias(name))
-    return Lookup.of(findings, [digest]).attach(keyed).drop(digest)
+def _load(shard: str) -> tuple[SuffixAutomaton, pa.Array]:
+    with pq.ParquetFile(SparkFiles.get(shard), memory_map=True) as file:
+        fields, item_ids = pickle.loads(file.read(use_threads=False)["payload"][0].as_buffer())
+    return SuffixAutomaton(**fields), item_ids
 
 
-def _scan(shard: str, text: Column, earlier_spans: Column) -> Column:
+def _scan(shards: list[str], text: str) -> Column:
     @F.arrow_udf(_SCAN)
     @releases_memory
-    def scan(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        with pq.ParquetFile(SparkFiles.get(shard)) as file:
-            fields, item_ids = pickle.loads(file.read(use_threads=False)["payload"][0].as_buffer())
-        own = SuffixAutomaton(**fields)
-        for texts, spans in batches:
+    def scan(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        at_hand = [*map(_load, shards[:_SHARDS_AT_HAND])]
+        for texts in batches:
             for part in slices(texts):
-                yield _scan_texts(own, item_ids, texts[part], spans[part])
+                yield _scan_texts(chain(at_hand, map(_load, shards[_SHARDS_AT_HAND:])), texts[part])
 
     # Without this, a filter on the result would be pushed below it and scan every text twice.
-    return scan.asNondeterministic()(text, earlier_spans)
-
-
-def _scan_texts(automaton: SuffixAutomaton, item_ids: pa.Array, texts: pa.Array, earlier: pa.Array) -> pa.StructArray:
-    words = Words.of(texts, NON_ALPHANUMERIC)
-    found = automaton.find(words)
-    owners = np.searchsorted(words.bounds, found.ends, "right") - 1
-    longest = np.zeros(len(texts), np.int64)
-    np.maximum.at(longest, owners, found.match_lengths)
-
-    known = earlier.flatten()
-    known_starts = known.field("first_word").to_numpy() + words.bounds[pc.list_parent_indices(earlier).to_numpy()]
-    starts, stops = _merge_spans(
-        np.concatenate([found.ends + 1 - automaton.window_lengths[found.windows], known_starts]),
-        np.concatenate([found.ends + 1, known_starts + known.field("n_words").to_numpy()]),
-        words.bounds,
-    )
+    return scan.asNondeterministic()(text)
+
+
+def _scan_texts(shards: Iterable[tuple[SuffixAutomaton, pa.Array]], texts: pa.Array) -> pa.StructArray:
+    words, longest, spans, items = Words.of(texts, NON_ALPHANUMERIC), np.zeros(len(texts), np.int64), [], []
+    for automaton, item_ids in shards:
+        found = automaton.find(words)
+        owners = np.searchsorted(words.bounds, found.ends, "right") - 1
+        np.maximum.at(longest, owners, found.match_lengths)
+        stops = found.ends + 1
+        spans.append(_merge_spans(stops - automaton.window_lengths[found.windows], stops, words.bounds))
+        items.append(_items_by_text(automaton, item_ids, found, owners))
+    starts, stops = _merge_spans(*np.hstack(spans), words.bounds)
+    owners, item_ids = pa.concat_tables(items).sort_by("text").columns
     bounds = np.searchsorted(starts, words.bounds)
     first_words = starts - np.repeat(words.bounds[:-1], np.diff(bounds))
     return struct(
         spans=lists(bounds, struct(first_word=first_words, n_words=stops - starts)),
-        item_ids=_items_by_text(automaton, item_ids, found, owners, len(texts)),
+        item_ids=lists(np.searchsorted(owners.to_numpy(), np.arange(len(texts) + 1)), item_ids.combine_chunks()),
         longest_match=longest,
         n_words=words.counts,
         n_hit=np.diff(bounds_of(stops - starts)[bounds]),
@@ -174,14 +153,12 @@ def _merge_spans(starts: np.ndarray, stops: np.ndarray, text_bounds: np.ndarray)
     return starts[opens[:-1]], reach[opens[1:]]
 
 
-def _items_by_text(
-    automaton: SuffixAutomaton, item_ids: pa.Array, found: Occurrences, owners: np.ndarray, n_texts: int
-) -> pa.ListArray:
+def _items_by_text(automaton: SuffixAutomaton, item_ids: pa.Array, found: Occurrences, owners: np.ndarray) -> pa.Table:
     owners, windows = _distinct_pairs(owners, found.windows)
     firsts = automaton.item_bounds[windows]
     counts = automaton.item_bounds[windows + 1] - firsts
     owners, items = _distinct_pairs(np.repeat(owners, counts), automaton.item_numbers[ranges(firsts, counts)])
-    return lists(np.searchsorted(owners, np.arange(n_texts + 1)), item_ids.take(items))
+    return pa.table({"text": owners, "item_id": item_ids.take(items)})
 
 
 def _distinct_pairs(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

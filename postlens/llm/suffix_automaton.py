@@ -7,9 +7,9 @@ longest one, down to just above the longest of the state that its suffix link le
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property
 from itertools import pairwise
 
 import numpy as np
@@ -35,11 +35,12 @@ class Occurrences:
 
 @dataclass(frozen=True)
 class SuffixAutomaton:
-    """The automaton as flat arrays. An edge's key is ``state * len(vocabulary) + word``."""
+    """The automaton as flat arrays. A state's edges lie between its ``edge_bounds``, ordered by word."""
 
     vocabulary: pa.Array
     bigrams: np.ndarray
-    edge_keys: np.ndarray
+    edge_bounds: np.ndarray
+    edge_words: np.ndarray
     edge_targets: np.ndarray
     links: np.ndarray
     lengths: np.ndarray
@@ -70,12 +71,13 @@ class SuffixAutomaton:
         nearest = np.where(window_lengths > 0, np.arange(len(links)), np.maximum(links, _ROOT))
         while (nearest != nearest[nearest]).any():
             nearest = nearest[nearest]
-        edge_keys = (state * n_words + word for state, out in enumerate(graph.edges) for word in out)
+        edges = np.fromiter((edge for out in graph.edges for edge in sorted(out.items())), (np.int32, 2))
         return cls(
             vocabulary=items.distinct,
             bigrams=np.unique(codes[:-1] * n_words + codes[1:]),
-            edge_keys=np.fromiter(edge_keys, np.int64),
-            edge_targets=np.fromiter((target for out in graph.edges for target in out.values()), np.int32),
+            edge_bounds=bounds_of(np.fromiter(map(len, graph.edges), np.int32)).astype(np.int32),
+            edge_words=edges[:, 0].copy(),
+            edge_targets=edges[:, 1].copy(),
             links=links,
             lengths=lengths,
             window_lengths=window_lengths,
@@ -120,25 +122,24 @@ class SuffixAutomaton:
 
     def _stream(self, words: list[int], restarts: list[bool]) -> tuple[np.ndarray, np.ndarray]:
         """After each word, the state of the longest item fragment that ends there, and its length."""
-        edges, links, lengths = self._tables
-        n_words, states, matched = len(self.vocabulary), [], []
+        bounds, edge_words, targets = self.edge_bounds.data, self.edge_words.data, self.edge_targets.data
+        links, lengths, states, matched = self.links.data, self.lengths.data, [], []
         state = length = _ROOT
         for word, restart in zip(words, restarts, strict=True):
             if restart:
                 state, length = _ROOT, 0
-            while (target := edges.get(state * n_words + word)) is None:
+            while True:
+                end = bounds[state + 1]
+                edge = bisect_left(edge_words, word, bounds[state], end)
+                if edge < end and edge_words[edge] == word:
+                    break
                 state = links[state]
                 length = lengths[state]
-            state, length = target, length + 1
+            state, length = targets[edge], length + 1
             states.append(state)
             matched.append(length)
         return np.array(states, np.int64), np.array(matched, np.int64)
 
-    @cached_property
-    def _tables(self) -> tuple[dict[int, int], memoryview, memoryview]:
-        edges = dict(zip(self.edge_keys.tolist(), self.edge_targets.tolist(), strict=True))
-        return edges, self.links.data, self.lengths.data
-
 
 class _Graph:
     """The automaton while it grows."""

@@ -1,5 +1,7 @@
 """The suffix automaton against a lookup of every window."""
 
+from itertools import pairwise
+
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -51,6 +53,21 @@ def test_hits_and_items_whatever_the_number_of_shards(spark, shard_bytes):
         assert (hit or row.clean_text == text) and row.digest == "mine"
 
 
+def test_the_documents_are_read_once_for_ten_shards(spark):
+    items, reads = [(seed, prose(seed, 30)) for seed in range(60)], spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    table = documents(spark, [f"{one} {other}" for (_, one), (_, other) in pairwise(items)])
+    benchmark, shard_bytes = frame(spark, SCHEMA, items), sum(len(text) for _, text in items) // 10
+    found = find_contamination(table.mapInArrow(counted, table.schema), benchmark, shard_bytes=shard_bytes)
+    assert [(row.n_hit, set(row.item_ids)) for row in by_id(found)] == [(60, {str(n), str(n + 1)}) for n in range(59)]
+    assert reads.value == 59
+
+
 def test_the_benchmark_is_neither_collected_nor_broadcast(spark, monkeypatch):
     def refuse(*_):
         raise AssertionError("the benchmark left the executors")
