@@ -9,6 +9,8 @@
 4. Cells are cut into bounded tiles, in which DivideSkip merges the short lists and probes the long ones. Every
    block first meets its cell's leader. Only documents that are then outside the cell's largest component go on to
    meet the other blocks, so a huge cluster takes linear work and no link that would join two classes is missed.
+5. Jaccard distance is a metric, so the documents within half the allowed distance of one leader, its *core*, all link
+   with each other. Their links are counted from the size of the core, and only the others are counted in tiles.
 
 Shingles and lists are told apart by 64-bit hashes. Nothing else is approximate.
 """
@@ -16,6 +18,7 @@ Shingles and lists are told apart by 64-bit hashes. Nothing else is approximate.
 from __future__ import annotations
 
 from itertools import pairwise
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -23,11 +26,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from postlens.functions.shapes import named
+from postlens.functions.shapes import named, union_all
 from postlens.llm.components import connected_components
 from postlens.llm.divide_skip import TileIndex, spanning_links
 from postlens.llm.shingles import set_size, shared_lists
-from postlens.llm.tables import one_row_per_id, text_digest, working_name
+from postlens.llm.tables import one_row_per_id, text_digest, with_unambiguous_id, working_name
 from postlens.llm.tiles import TILE, block_of, deal_tiles, n_blocks
 from postlens.plans.lookup import Lookup
 from postlens.plans.shipping import ship_with_tasks
@@ -59,10 +62,11 @@ def jaccard_classes(
     the union. ``block_documents`` bounds the work of a task and does not affect the result.
 
     ``count_links`` adds ``n_links``, the exact number of documents that each links with directly. No pairs are
-    listed, but all overlaps in every tile are then added up, which is quadratic in the distinct texts of a cluster.
+    listed. The work is linear in a cluster's core, plus its size times the number of its texts outside the core.
 
     A null or blank text has an empty set and links with nothing. Rows that share an id are one document, with the
-    greatest of their texts. A row without an id links with nothing and has no component.
+    greatest of their texts. A row without an id links with nothing and has no component. Very long texts are compared
+    whole, and other columns are ignored, whatever their names.
     """
     rows = one_row_per_id(documents.select(F.col(id_column).cast("long"), text).toDF("id", "text"), "id", "text")
     return _classes(rows, width, percent, block_documents, count_links).withColumnRenamed("id", id_column)
@@ -76,10 +80,13 @@ def drop_near_duplicates(
     percent: int = 80,
     block_documents: int = 512,
 ) -> DataFrame:
-    """The rows of ``documents`` that have the least id in their class of :func:`jaccard_classes`, or no id."""
-    documents = one_row_per_id(documents, id_column, text)
+    """The rows of ``documents`` that have the least id in their class of :func:`jaccard_classes`.
+
+    Of rows that agree in id and text, one stays. A row without an id cannot be told from others, and neither can one
+    whose id also stands on a different text. Such rows always stay, and no other is dropped for them.
+    """
     key, copy_of = working_name("id"), working_name("copy_of")
-    keyed = documents.withColumn(key, F.col(id_column).cast("long"))
+    keyed = with_unambiguous_id(documents, id_column, text, key)
     classes = _classes(keyed.select(key, text).toDF("id", "text"), width, percent, block_documents)
     copies = classes.where("id != component_id").select("id", "component_id").toDF(key, copy_of)
     return Lookup.of(copies, [key]).attach(keyed).where(F.col(copy_of).isNull()).drop(key, copy_of)
@@ -96,12 +103,16 @@ def _classes(rows: DataFrame, width: int, percent: int, block_documents: int, co
     candidates = materialize(_candidates(lists, texts.select(F.col("first").alias("id"), "size"), percent))
     cells = materialize(_cells(candidates))
     sets = candidates.select("id", *_SET_COLUMNS)
+    blocks = cells.groupBy("cell").agg(n_blocks(F.sum("load"), block_documents).alias("n_blocks"))
+    crowded = Lookup.of(blocks.where("n_blocks > 1"), ["cell"])
+    cells, any_crowded = crowded.attach(cells).fillna({"n_blocks": 1}), crowded.n_rows > 0
 
-    classes = texts.join(_connect(cells, sets, percent, block_documents).toDF("first", "least"), "first", "left")
+    components = _connect(cells, any_crowded, sets, percent, block_documents)
+    classes = texts.join(components.toDF("first", "least"), "first", "left")
     results = {"n_shingles": F.col("size"), "component_id": F.when(linkable, F.col("least")).otherwise(F.col("id"))}
     if count_links:
         copies = texts.select(F.col("first").alias("id"), "n")
-        counts = _count_links(cells, sets.join(copies, "id"), percent, block_documents)
+        counts = _count_links(cells, any_crowded, sets, copies, percent, block_documents)
         classes = classes.join(counts.toDF("first", "n_others"), "first", "left").fillna(0, "n_others")
         results["n_links"] = F.when(linkable, F.col("n") - 1 + F.col("n_others")).otherwise(0)
     classes = materialize(classes.withColumn("least", F.coalesce("least", "first")).drop("first", "size"))
@@ -154,17 +165,17 @@ def _cells(candidates: DataFrame) -> DataFrame:
     return postings.join(leaders, F.col("list_id") == F.col("led")).select("cell", "id", "load").distinct()
 
 
-def _connect(cells: DataFrame, sets: DataFrame, percent: int, block_documents: int) -> DataFrame:
-    """``(node, component)`` for the candidates that link with one of a smaller id, directly or not."""
-    blocks = cells.groupBy("cell").agg(n_blocks(F.sum("load"), block_documents).alias("n_blocks"))
-    crowded = Lookup.of(blocks.where("n_blocks > 1"), ["cell"])
-    cells = crowded.attach(cells).fillna({"n_blocks": 1})
-
+def _with_leaders(cells: DataFrame, sets: DataFrame) -> DataFrame:
+    """The members of each cell by ``block``, with the leader in every block."""
     every_block, own_block = F.sequence(F.lit(0), F.col("n_blocks") - 1), F.array(block_of(F.col("n_blocks")))
     homes = F.when(F.col("id") == F.col("cell"), every_block).otherwise(own_block)
-    with_leaders = cells.join(sets, "id").select("*", F.col("id").alias("kin"), F.explode(homes).alias("block"))
-    components = connected_components(_search(with_leaders, ["cell", "block"], percent))
-    if not crowded.n_rows:
+    return cells.join(sets, "id").select("*", F.col("id").alias("kin"), F.explode(homes).alias("block"))
+
+
+def _connect(cells: DataFrame, any_crowded: bool, sets: DataFrame, percent: int, block_documents: int) -> DataFrame:
+    """``(node, component)`` for the candidates that link with one of a smaller id, directly or not."""
+    components = connected_components(_search(_with_leaders(cells, sets), ["cell", "block"], percent))
+    if not any_crowded:
         return components
 
     members = cells.where("n_blocks > 1").join(components, F.col("id") == F.col("node"), "left")
@@ -185,8 +196,26 @@ def _search(members: DataFrame, tile: list[str], percent: int) -> DataFrame:
     return members.groupBy(*tile).applyInArrow(search_tile, "one long, other long")
 
 
-def _count_links(cells: DataFrame, sets: DataFrame, percent: int, block_documents: int) -> DataFrame:
-    """Per text, the copies of all other texts that it links with. A pair counts in the least cell that holds both."""
+def _cores(cells: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """``(id, kin)``: the most typical leader from which a text is at most half the allowed distance away, if any."""
+
+    def near_leader(rows: pa.Table) -> pa.Table:
+        leader = pc.index(rows["id"], rows["cell"][0]).as_py()
+        near = rows.select(["id", "cell"]).take([leader, *_index(rows, ceil((100 + percent) / 2)).partners(leader)])
+        return near.append_column("typicality", pa.repeat(rows["typicality"][leader], len(near)))
+
+    blocks = _with_leaders(cells, sets).groupBy("cell", "block")
+    near = blocks.applyInArrow(near_leader, "id long, cell long, typicality double")
+    return near.groupBy("id").agg(F.max(F.struct("typicality", "cell"))["cell"].alias("kin"))
+
+
+def _count_links(
+    cells: DataFrame, any_crowded: bool, sets: DataFrame, copies: DataFrame, percent: int, block_documents: int
+) -> DataFrame:
+    """Per text, the copies of all other texts that it links with.
+
+    A pair counts in its core if it has one in common, and else in the least cell that holds both.
+    """
 
     def count_tile(rows: pa.Table) -> pa.Table:
         cell, low, high = (rows[name][0].as_py() for name in ("cell", *TILE))
@@ -194,14 +223,22 @@ def _count_links(cells: DataFrame, sets: DataFrame, percent: int, block_document
         weights, homes = (pc.list_flatten(rows[name]).to_numpy() for name in ("weights", "cells"))
         linked = (100 + percent) * _overlaps(rows["list_ids"], weights) >= percent * (sizes[:, None] + sizes)
         linked &= _overlaps(rows["cells"], homes < cell) == 0
+        kins, in_core = rows["kin"].fill_null(0).to_numpy(), rows["kin"].is_valid().to_numpy()
+        linked &= ~((kins[:, None] == kins) & in_core[:, None] & in_core)
         if low != high:
             linked &= blocks[:, None] != blocks
         return pa.table({"id": rows["id"], "n_links": linked @ copies})
 
-    members = cells.withColumn("kin", F.lit(None).cast("long"))
-    described = sets.join(cells.groupBy("id").agg(F.collect_list("cell").alias("cells")), "id")
+    members, counts = cells.withColumn("kin", F.lit(None).cast("long")), []
+    if any_crowded:
+        cores = materialize(_cores(cells.where("n_blocks > 1"), sets, percent).join(copies, "id"))
+        totals = Lookup.of(cores.groupBy("kin").agg(F.sum("n").alias("total")), ["kin"])
+        counts.append(totals.attach(cores).selectExpr("id", "total - n AS n_links"))
+        members = cells.join(cores.drop("n"), "id", "left")
+    described = sets.join(copies, "id").join(cells.groupBy("id").agg(F.collect_list("cell").alias("cells")), "id")
     tiles = deal_tiles(members.join(described, "id"), ["cell"], block_documents, census=members)
-    return tiles.groupBy("cell", *TILE).applyInArrow(count_tile, "id long, n_links long").groupBy("id").sum("n_links")
+    counts.append(tiles.groupBy("cell", *TILE).applyInArrow(count_tile, "id long, n_links long"))
+    return union_all(counts).groupBy("id").sum("n_links")
 
 
 def _overlaps(list_ids: pa.ChunkedArray, weights: np.ndarray) -> np.ndarray:

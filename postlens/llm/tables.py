@@ -1,5 +1,6 @@
 """The input tables of the corpus operators, and steps that make any table safe to work on."""
 
+import logging
 import os
 import uuid
 from pathlib import Path
@@ -10,10 +11,12 @@ from pyspark.sql import functions as F
 from postlens.errors import InputError
 from postlens.llm.batches import SLICE_BYTES
 from postlens.plans.lookup import Lookup
-from postlens.plans.staging import spread
+from postlens.plans.staging import materialize, spread
 from postlens.sources.filesystem import SharedPath
 from postlens.sources.tables import table_location
 
+logger = logging.getLogger(__name__)
+
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 REQUIRED_COLUMNS = {
@@ -74,18 +77,39 @@ def text_digest(text: Column | str) -> Column:
     return F.unhex(F.sha2(F.coalesce(text, F.lit("")), 256))
 
 
+def _repeated_ids(table: DataFrame, id_column: str, n_rows: str) -> Lookup:
+    counts = table.where(F.col(id_column).isNotNull()).groupBy(id_column).agg(F.count("*").alias(n_rows))
+    return Lookup.of(counts.where(F.col(n_rows) > 1), [id_column])
+
+
 def one_row_per_id(table: DataFrame, id_column: str, *preference: str) -> DataFrame:
-    """Of the rows that share an id, keep the greatest by ``preference``. Rows without an id all stay.
+    """Of the rows that share an id, keep the greatest by ``preference``, with a warning. Rows without an id all stay.
 
     Only the ids are shuffled to find repeats, so a table with unique ids is returned as it is.
     """
-    n_rows = working_name("n_rows")
-    counts = table.where(F.col(id_column).isNotNull()).groupBy(id_column).agg(F.count("*").alias(n_rows))
-    repeated = Lookup.of(counts.where(F.col(n_rows) > 1), [id_column])
+    n_rows, row = working_name("n_rows"), working_name("row")
+    repeated = _repeated_ids(table, id_column, n_rows)
     if not repeated.n_rows:
         return table
-    row = working_name("row")
+    logger.warning("%d values of %s stand on several rows, of which one each is judged", repeated.n_rows, id_column)
     marked = repeated.attach(table.select(id_column, F.struct("*").alias(row)))
     rank = F.struct(*(F.col(row)[column] for column in preference), F.to_json(row))
     chosen = marked.where(F.col(n_rows).isNotNull()).groupBy(id_column).agg(F.max_by(row, rank).alias(row))
     return marked.where(F.col(n_rows).isNull()).select(row).union(chosen.select(row)).select(f"{row}.*")
+
+
+def with_unambiguous_id(table: DataFrame, id_column: str, content: str, name: str) -> DataFrame:
+    """Keep one of the rows that agree in id and ``content``, and add the id as the long ``name``.
+
+    It is null where one id stands on different contents. As in :func:`one_row_per_id`, only repeated rows are shuffled.
+    """
+    own_id = F.col(id_column).cast("long")
+    rows = table.select(own_id.alias("id"), F.struct("*").alias("row"))
+    repeated = _repeated_ids(rows, "id", "n_rows")
+    if not repeated.n_rows:
+        return table.withColumn(name, own_id)
+    marked = repeated.attach(rows)
+    versions = marked.where("n_rows IS NOT NULL").groupBy("id", F.sha2(F.col("row")[content], 256))
+    versions = materialize(versions.agg(F.max_by("row", F.to_json("row")).alias("row")).select("id", "row"))
+    judged = _repeated_ids(versions, "id", "n_rows").attach(versions).unionByName(marked.where("n_rows IS NULL"))
+    return judged.select("row.*", F.when(F.col("n_rows").isNull(), F.col("id")).alias(name))

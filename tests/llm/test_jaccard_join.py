@@ -72,6 +72,20 @@ def test_classes_and_links_whatever_the_tiles_and_hot_shingles(spark, monkeypatc
     assert rows(found) == brute_force.jaccard_classes(dict(enumerate(texts)))
 
 
+def test_a_tight_cluster_is_counted_without_pairing_its_blocks(spark, monkeypatch):
+    deal_tiles, dealt = jaccard_join.deal_tiles, []
+
+    def recording(*arguments, **options):
+        dealt.append(deal_tiles(*arguments, **options))
+        return dealt[-1]
+
+    monkeypatch.setattr(jaccard_join, "deal_tiles", recording)
+    texts = [f"{prose(0, 200)} own{number}" for number in range(400)] + [edited(prose(0, 200), 1, 3)]
+    found = jaccard_classes(documents(spark, texts), block_documents=20, count_links=True)
+    assert rows(found) == brute_force.jaccard_classes(dict(enumerate(texts)))
+    assert dealt[-1].count() < 2 * len(texts)
+
+
 def test_the_limit_is_inclusive_and_whole_texts_count(spark):
     words, long = prose(0, 104).split(), prose(1, 150_000)
     texts = [" ".join(words), " ".join(words[:84]), " ".join(words[21:])]
@@ -79,9 +93,9 @@ def test_the_limit_is_inclusive_and_whole_texts_count(spark):
     assert [row[2] for row in rows(jaccard_classes(documents(spark, texts)))] == [0, 0, 2, 3, 3, 5]
 
 
-def test_one_row_of_each_class_stays_with_its_columns(spark):
-    wanted = [(None, "same"), (-3, "SAME"), (7, "zzz"), (8, "aaa"), (9, None), (10, None)]
-    table = [(5, "same"), (5, "same"), (7, "aaa"), *wanted]
+def test_one_row_of_each_class_stays_with_its_columns_and_so_do_different_texts_of_one_id(spark):
+    wanted = [(None, "same"), (-3, "SAME"), (7, "aaa"), (7, "zzz"), (8, "aaa"), (9, None), (10, None)]
+    table = [(5, "same"), (5, "same"), (7, "aaa"), (9, None), *wanted]
     kept = drop_near_duplicates(with_clashing_columns(frame(spark, "doc_id long, text string", table)))
     assert [row[:2] for row in rows(kept)] == wanted
     assert {value for row in rows(kept) for value in row[2:]} == {"mine"}
@@ -96,4 +110,4 @@ def test_the_query_counts_direct_links(spark, tmp_path):
 
 
 def test_empty_table(spark):
-    assert rows(jaccard_classes(documents(spark, []))) == []
+    assert rows(jaccard_classes(documents(spark, []), count_links=True)) == []
