@@ -4,17 +4,19 @@ Each stage takes a session, the documents that the stage before it kept, and the
 is written as Parquet and read again, so a lost executor never costs more than part of one stage.
 
 Texts are judged whole. A null or empty text has nothing to find and ends up without tokens, and nulls in other
-columns pass through. Of repeated rows, the second stage keeps one. Further columns pass unchanged through all stages
-but the last, and empty tables give empty ones.
+columns pass through. Of repeated rows the second stage keeps one, but different texts under one id all stay. Further
+columns pass unchanged through all stages but the last, whatever their names, and empty tables give empty ones.
 """
 
 import argparse
 from collections.abc import Callable
 from functools import wraps
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postlens.errors import InputError
 from postlens.llm import byte_bpe
 from postlens.llm.decontamination import find_contamination
 from postlens.llm.jaccard_join import drop_near_duplicates
@@ -23,8 +25,11 @@ from postlens.llm.secrets import scan_secrets
 from postlens.llm.tables import in_small_batches, read_input, tokenizer_file, working_name
 from postlens.plans.staging import scratch_folder
 from postlens.session import build_session
+from postlens.sources.filesystem import SharedPath
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
+# Small files that tell which input a run belongs to, and that a stage's table is whole.
+_INPUT, _FINISHED = "_INPUT", "_FINISHED"
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
@@ -86,22 +91,41 @@ STAGES = [
 ]
 
 
+def _stage_folder(output: SharedPath, name: str) -> SharedPath:
+    """The folder in which the stage has finished, or else the first of its folders that no attempt has used."""
+    folders = (output / (f"{name}-retry-{attempt}" if attempt else name) for attempt in count())
+    return next(folder for folder in folders if (folder / _FINISHED).exists() or not folder.exists())
+
+
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Apply all stages to ``documents`` and return the last one's table.
 
-    Each stage writes a folder of its name under ``output``, by default a new one under ``spark.checkpoint.dir``.
+    Each stage writes a folder of its name under ``output``, by default a new one under ``spark.checkpoint.dir``. All
+    inputs are checked before the first stage starts. A second run with the same input and ``output`` skips the stages
+    that have finished, and repeats a stopped one in a folder ``<name>-retry-<n>``.
     """
-    output = output or scratch_folder(spark, "corpus")
-    docs = read_input(spark, sf_dir, "documents")
+    docs, *_ = (read_input(spark, sf_dir, name) for name in ("documents", "labels", "benchmark"))
+    if missing := [column for column in COLUMNS if column not in docs.columns]:
+        raise InputError(f"the documents in {sf_dir} lack the columns {', '.join(missing)}")
+    if not tokenizer_file(RANKS).exists():
+        raise InputError(f"the vocabulary {tokenizer_file(RANKS)} does not exist")
+    root = SharedPath(spark, output or scratch_folder(spark, "corpus"))
+    if not (root / _INPUT).exists():
+        (root / _INPUT).create(sf_dir)
+    if (earlier_input := (root / _INPUT).read_text()) != sf_dir:
+        raise InputError(f"{root.uri} holds a run on the input {earlier_input}")
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{output}/{name}")
-        docs = spark.read.parquet(f"{output}/{name}")
+        folder = _stage_folder(root, name)
+        if not folder.exists():
+            stage(spark, docs, sf_dir).write.parquet(folder.uri)
+            (folder / _FINISHED).create("")
+        docs = spark.read.parquet(folder.uri)
     return docs
 
 
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("--input", required=True, help="folder of the tables documents, labels and benchmark")
-    parser.add_argument("--output", required=True, help="folder in which each stage writes a new table")
+    parser.add_argument("--output", required=True, help="folder in which each stage writes its table")
     options = parser.parse_args()
     run(build_session(), options.input, options.output)
