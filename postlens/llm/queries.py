@@ -6,7 +6,7 @@ Where an operator's output is large, such as token ids or formatted text, the re
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from itertools import groupby
 from operator import itemgetter
 
@@ -31,6 +31,7 @@ from postlens.llm.secrets import KINDS, scan_secrets
 from postlens.llm.tables import in_small_batches, read_input, tokenizer_file
 from postlens.llm.token_counts import count_tokens
 from postlens.llm.toxicity import ToxicityModel, fit_toxicity, labelled_texts
+from postlens.llm.url_reputation import Rule, judge_urls
 from postlens.plans.shipping import ship_with_tasks
 from postlens.plans.staging import materialize, spread
 
@@ -130,6 +131,12 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select("doc_id", is_held_out(F.col("doc_id")).alias("held_out"), "score", "predicted")
 
 
+def url_report(pages: DataFrame, outcomes: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """Each page's verdict: that of its rule, or else of its host's reputation among the ``(url, bad)`` outcomes."""
+    judged = judge_urls(pages, outcomes, rules)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "bad_rate", "bad_rate_low")
+
+
 def round_trip_digests() -> list[Column]:
     """The digests of the ids and of the decoded bytes that a verified encoding gives."""
     return named(ids_sha256=F.sha2("token_ids", 256), decoded_sha256=F.sha2("decoded", 256))
@@ -216,7 +223,7 @@ def run_report(documents: DataFrame) -> DataFrame:
 
 
 def repair_report(repairs: DataFrame, expected: DataFrame) -> DataFrame:
-    """Sum up the result of ``plan_repairs`` per conversation: its faults, the cost, the edits and a digest of the result.
+    """Sum up the result of ``plan_repairs`` per conversation: its faults, cost and edits, and a digest of it.
 
     ``repaired_sha256`` digests the lines ``role:text``. A ``conv_id`` of ``expected`` that has no rows left is reported
     as an empty conversation. A digest cannot be computed in parts, so the sections of a long one stream through it.

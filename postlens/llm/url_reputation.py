@@ -31,6 +31,8 @@ _LEVELS = ("site", "domain", "suffix", "crawl")
 _ADDRESS = r"\A(\[.*\]|\d+(\.\d+){3})\z"
 # A prior is worth so many pages: at least, at most, and where the data cannot tell.
 _WEAKEST_PRIOR, _STRONGEST_PRIOR, _DEFAULT_PRIOR = 1.0, 1000.0, 10.0
+# Below this, the cube root of a gamma is no longer near normal. Raising a shape to it only widens a credible interval.
+_LEAST_SHAPE = 0.12
 
 
 @dataclass(frozen=True)
@@ -73,7 +75,8 @@ def judge_urls(
     is above ``max_bad_rate``.
 
     Every row stays, repeated or not. A URL that is null or has no host has no reputation and is allowed. Outcomes
-    with a null are ignored and repeated ones all count; without any, only the rules block.
+    with a null are ignored and repeated ones all count; without any, only the rules block. Very long URLs are read
+    whole. An input column with the name of an added one is replaced.
     """
     key, reputation = working_name("site"), working_name("reputation")
     standing = host_reputation(pages.select(F.col(url).alias("url")), outcomes, confidence, compound_suffixes)
@@ -116,16 +119,15 @@ def host_reputation(
 
 
 def beta_quantile(alpha: Column, beta: Column, probability: float) -> Column:
-    """A quantile of the beta distribution, from the normal approximation of its logit."""
-
-    def digamma(value: Column) -> Column:
-        return F.log(value + 0.5) - 1 / value
-
-    def trigamma(value: Column) -> Column:
-        return 1 / (value + 0.5) + 1 / (value * value)
-
-    spread = F.sqrt(trigamma(alpha) + trigamma(beta))
-    return 1 / (1 + F.exp(digamma(beta) - digamma(alpha) - NormalDist().inv_cdf(probability) * spread))
+    """A quantile of the beta distribution, by Paulson's (1942) method: cube roots of gammas are nearly normal."""
+    if probability > 0.5:
+        return 1 - beta_quantile(beta, alpha, 1 - probability)
+    z = NormalDist().inv_cdf(probability)
+    alpha, beta = (F.greatest(shape, F.lit(_LEAST_SHAPE)) for shape in (alpha, beta))
+    a, b = 1 / (9 * alpha), 1 / (9 * beta)
+    room = F.greatest((1 - a) ** 2 - z * z * a, F.lit(0.0))
+    odds = alpha / beta * (room / ((1 - a) * (1 - b) - z * F.sqrt(a * (1 - b) ** 2 + b * room))) ** 3
+    return 1 - 1 / (1 + odds)
 
 
 def _site(host: Column) -> Column:

@@ -1,9 +1,12 @@
 """URL parts, rule precedence, and how evidence about hosts is shrunk."""
 
+from collections import defaultdict
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from postlens.llm.queries import url_report
 from postlens.llm.url_reputation import ALLOW, BLOCK, Rule, beta_quantile, host_reputation, judge_urls
 from tests.llm.samples import by_id, runs_python, with_clashing_columns
 from tests.support import frame, rows
@@ -60,6 +63,50 @@ def test_hosts_inherit_from_their_domain_until_they_have_evidence(spark, either_
     assert dict(zip(wanted, (row.verdict for row in by_id(judged)), strict=True)) == wanted
 
 
+def _plain_posteriors(evidence, depth=3):
+    """``(alpha, beta)`` for names of ``depth`` labels that have ``(bad, n)``."""
+    if not depth:
+        return {name: (bad + 0.5, n - bad + 0.5) for name, (bad, n) in evidence.items()}
+    families, excess, possible = defaultdict(list), 0, 0
+    for name, counts in evidence.items():
+        families[name.partition(".")[2]].append(counts)
+    for members in families.values():
+        if known := [counts for counts in members if counts[1]]:
+            bad, n = np.array(known).T
+            weights = n * 11 / (10 + n)
+            mean, kept = np.average(bad / n, weights=weights), weights * (1 - weights / weights.sum())
+            excess += weights @ (bad / n - mean) ** 2 - mean * (1 - mean) * kept @ (1 / n)
+            possible += mean * (1 - mean) * kept @ (1 - 1 / n)
+    strength = 10 if possible < 1 else np.clip(possible / excess - 1, 1, 1000) if excess > 0 else 1000
+
+    def passed_up(counts):
+        return np.array(counts) * (strength + 1) / (strength + max(counts[1], 1))
+
+    above = _plain_posteriors({name: sum(map(passed_up, own)) for name, own in families.items()}, depth - 1)
+    posteriors = {}
+    for name, (bad, n) in evidence.items():
+        (alpha, beta), (own_bad, own_n) = above[name.partition(".")[2]], passed_up((bad, n)) * (depth > 1)
+        prior = (alpha - own_bad) / (alpha + beta - own_n)
+        posteriors[name] = bad + strength * prior, n - bad + strength * (1 - prior)
+    return posteriors
+
+
+def test_the_report_has_the_posteriors_of_a_plain_version_and_blocks_by_them(spark):
+    draw, counts = np.random.default_rng(2), {"h.unseen.com": (0, 0)}
+    for suffix, mean in {"com": 0.2, "org": 0.4, "biz": 0.8}.items():
+        for domain, rate in enumerate(draw.beta(5 * mean, 5 - 5 * mean, 8)):
+            for host, n in enumerate(draw.integers(0, 30, 5).tolist()):
+                counts[f"h{host}.d{domain}.{suffix}"] = int(draw.binomial(n, draw.beta(9 * rate, 9 - 9 * rate))), n
+    pages = _pages(spark, [f"http://{host}/" for host in counts])
+    report = by_id(url_report(pages, _outcomes(spark, counts), [Rule(ALLOW, "d0.biz", "/")]))
+    posteriors = _plain_posteriors(counts).values()
+    assert [row.bad_rate for row in report] == pytest.approx([alpha / (alpha + beta) for alpha, beta in posteriors])
+    for row, posterior in zip(report, posteriors, strict=True):
+        low = np.quantile(draw.beta(*posterior, 20_000), 0.05)
+        assert abs(low - 0.5) < 0.02 or row.verdict == (BLOCK if low > 0.5 and not row.rule else ALLOW)
+    assert {row.verdict for row in report if not row.rule} == {ALLOW, BLOCK}
+
+
 def test_the_prior_strength_is_recovered_and_shrinking_beats_raw_rates(spark):
     draw = np.random.default_rng(0)
     rates = {f"h{n}.d{alpha}.com": draw.beta(alpha, 20 - alpha) for alpha in (2, 6, 12) for n in range(150)}
@@ -70,12 +117,17 @@ def test_the_prior_strength_is_recovered_and_shrinking_beats_raw_rates(spark):
     assert np.square(shrunk - true).mean() < 0.6 * np.square(raw - true).mean()
 
 
-@pytest.mark.parametrize(("alpha", "beta"), [(2, 2), (9, 3), (5, 40), (300, 100)])
+@pytest.mark.parametrize(("alpha", "beta"), [(2, 2), (9, 3), (5, 40), (300, 100), (4.6, 0.5), (0.01, 9)])
 def test_the_bound_is_close_to_the_exact_quantile(spark, alpha, beta):
     exact = np.quantile(np.random.default_rng(0).beta(alpha, beta, 200_000), 0.05)
     (bound,) = spark.range(1).select(beta_quantile(F.lit(alpha), F.lit(beta), 0.05)).first()
     assert bound == pytest.approx(exact, abs=0.025)
 
 
+def test_the_bound_errs_towards_allowing_where_a_shape_is_tiny(spark):
+    (bound,) = spark.range(1).select(beta_quantile(F.lit(9), F.lit(1e-9), 0.05)).first()
+    assert 0.9 < bound < 1
+
+
 def test_empty_tables(spark):
     assert rows(judge_urls(_pages(spark, []), frame(spark, "url string, bad int", []))) == []
