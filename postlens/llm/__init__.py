@@ -3,5 +3,5 @@
 Nothing else in the package imports this subpackage, so it can be left out of an installation.
 
 Operators that work row by row return their input with further columns, and replace an input column of the same
-name. Operators that compare rows return one row per id. None reads a column that it is not told about.
+name. Operators that compare rows return columns of their own, by id. None reads a column that it is not told about.
 """

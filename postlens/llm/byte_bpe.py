@@ -90,7 +90,7 @@ def encode(
 
     With ``verify``, the same pass decodes the ids again into the bytes ``decoded``. Nothing is shuffled, and
     every row stays, repeated or not. A null or empty text has no ids. A word longer than ``MAX_RECURSIVE_BYTES``
-    gets the same merges in the same order from a heap.
+    gets the same merges in the same order from a heap. An input column with the name of an added one is replaced.
     """
     spark, split = documents.sparkSession, splitter(pattern)
     tables, known_words = _share_ranks(spark, ranks), spark.sparkContext.broadcast({})
@@ -115,7 +115,8 @@ def encode(
 def decode(documents: DataFrame, ranks: str | Path, token_ids: str = "token_ids") -> DataFrame:
     """Add ``decoded``, the bytes that the packed ids stand for. They need not be whole UTF-8 characters.
 
-    Null ids give no bytes, an unknown id gives U+FFFD, and bytes after the last whole id are ignored.
+    Null ids give no bytes, an unknown id gives U+FFFD, and bytes after the last whole id are ignored. An input column
+    called ``decoded`` is replaced.
     """
     tables = _share_ranks(documents.sparkSession, ranks)
 

@@ -51,7 +51,7 @@ def repair_conversations(conversations: DataFrame, costs: Costs = COSTS) -> Data
 def plan_repairs(conversations: DataFrame, costs: Costs = COSTS, section_bytes: int = SECTION_BYTES) -> DataFrame:
     """``(conv_id, section, steps)`` for a table of ``(conv_id, turn, role, text)``.
 
-    A conversation is one row with a null ``section``, unless it exceeds ``section_bytes``. Its steps, in order, leave it
+    A conversation is one row with a null ``section``, unless it exceeds ``section_bytes``. Its steps leave it
     empty or with role initials ``s?(ua)+``, at the least total cost; on a tie, with the alphabetically first edits.
 
     - ``edit`` is K (keep), R (give another role), D (delete) or I (insert an empty turn), and ``cost`` is its price.
@@ -100,7 +100,8 @@ def _judged_turns(is_repeat: Column) -> Column:
     text = F.col("text")
     fault = F.when(~text.rlike(r"[^\x20\x09-\x0D]"), BLANK).when(is_repeat, DUPLICATE)
     fault = fault.when(~text.rlike(_ENDS_A_SENTENCE), TRUNCATED).alias("fault")
-    return F.sort_array(F.collect_list(F.struct("turn", "role", "text", is_repeat.alias("repeat"), fault))).alias("turns")
+    turn = F.struct("turn", "role", "text", is_repeat.alias("repeat"), fault)
+    return F.sort_array(F.collect_list(turn)).alias("turns")
 
 
 def _between_nothing() -> dict[str, Column]:

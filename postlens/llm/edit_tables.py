@@ -105,7 +105,7 @@ class EditTables:
         self._block_vectors, self._block_states = self._for_blocks(len(vectors))
 
     def _for_blocks(self, n_vectors: int) -> tuple[np.ndarray, np.ndarray]:
-        """By block and following vector, the two parts of its :class:`Effect`. A block's first turn is its top digit."""
+        """By block and following vector, both parts of its :class:`Effect`. A block's first turn is its top digit."""
         turn_vectors = np.array(self._before, np.uint16).reshape(n_vectors, _N_SYMBOLS).T
         turn_states = np.array([[to for _, to in own] for own in self._choices], np.uint8)
         turn_states = turn_states.reshape(n_vectors, _N_SYMBOLS, len(STATES)).swapaxes(0, 1)

@@ -39,7 +39,9 @@ def scan_licenses(
     ``licenses`` lists every match as ``(template, word, label, score)``: the template's place in ``templates``,
     the word at which it starts, counted from 0, and the share of its IDF weight that is there.
 
-    Every row stays, repeated or not. A null or empty text has no words and no matches.
+    Every row stays, repeated or not. A null or empty text has no words and no matches, and a very long one is scanned
+    whole. Of template words with equal IDF, the earlier becomes an anchor. An input column with the name of an added
+    one is replaced.
     """
     if not templates or not all(_words_of(template.text) for template in templates) or n_anchors < 2:
         raise ValueError("a scan needs templates that have words, and at least two anchors")

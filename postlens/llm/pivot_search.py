@@ -197,7 +197,7 @@ class PivotTable:
         vector: str = "embedding",
         block_bytes: int = BLOCK_BYTES,
     ) -> DataFrame:
-        """``(query_id, rank, vec_id, score)``: the ``k`` highest inner products of each query, or all if there are fewer.
+        """``(query_id, rank, vec_id, score)``: the ``k`` highest inner products of each query, or all if fewer.
 
         Queries are read as in :meth:`build`, and never find their own id. Ties go to the smaller id. Where rows
         repeat or share an id, a pair of ids counts once, with its highest score. A component or score beyond the range

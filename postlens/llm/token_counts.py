@@ -44,7 +44,7 @@ def count_tokens(
 
     ``tokenizer`` is a ``.json`` file for ``tokenizers`` or a ``.model`` for ``sentencepiece``. A text of up to
     ``chunk_chars`` characters is a single chunk and is counted where it is read. Copies of a longer text are
-    encoded once.
+    encoded once. An input column called ``n_tokens`` is replaced.
 
     Every row stays, repeated or not. A null or empty text has no tokens. A text without any stable boundary,
     such as one endless word, ends up as a single chunk.

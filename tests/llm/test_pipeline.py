@@ -4,8 +4,10 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 import corpus_pipeline
+from postlens.errors import InputError
 from tests.llm.brute_force import sha256
 from tests.llm.samples import edited, prose
 from tests.support import rows
@@ -48,6 +50,38 @@ def test_each_stage_acts_on_its_cases_and_on_nothing_else(spark, tmp_path):
     assert rows(encoded.select("doc_id", "decoded_sha256")) == digests
 
 
+def test_a_missing_column_is_refused_before_the_first_stage(spark, tmp_path):
+    _write_inputs(tmp_path, {}, {}, [])
+    pq.write_table(pa.table({"doc_id": [1], "text": ["a"]}), tmp_path / "documents.parquet")
+    with pytest.raises(InputError, match="lack the columns lang, source, n_chars"):
+        corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "out"))
+    assert not (tmp_path / "out").exists()
+
+
+def test_a_stopped_run_goes_on_with_its_unfinished_stage(spark, tmp_path, monkeypatch):
+    started, output = [], str(tmp_path / "out")
+
+    def first(spark, docs, folder):
+        started.append("first")
+        return docs.where("doc_id > 1")
+
+    def second(spark, docs, folder):
+        started.append("second")
+        return docs.selectExpr("doc_id" if started.count("second") > 1 else "int(raise_error('stopped')) AS doc_id")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", first), ("second", second)])
+    _write_inputs(tmp_path, {1: "a", 2: "b"}, {}, [])
+    with pytest.raises(Exception, match="stopped"):
+        corpus_pipeline.run(spark, str(tmp_path), output)
+    for _ in range(2):
+        assert rows(corpus_pipeline.run(spark, str(tmp_path), output)) == [(2,)]
+    assert started == ["first", "second", "second"] and (tmp_path / "out" / "second-retry-1").exists()
+    (tmp_path / "other").mkdir()
+    _write_inputs(tmp_path / "other", {}, {}, [])
+    with pytest.raises(InputError, match="holds a run on the input"):
+        corpus_pipeline.run(spark, str(tmp_path / "other"), output)
+
+
 def test_empty_tables(spark, tmp_path):
     _write_inputs(tmp_path, {}, {}, [])
     assert rows(corpus_pipeline.run(spark, str(tmp_path))) == []
