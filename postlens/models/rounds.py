@@ -237,14 +237,17 @@ def reply_to(shares: DataFrame, n_senders: int, reply: Callable[..., np.ndarray]
         key = rows.select(["learner", "pool", "slice"]).slice(0, 1).rename_columns({"pool": "block"})
         return key.append_column("payload", packed(_total(rows)))
 
-    def pass_on(rows: pa.Table, sums: pa.Table) -> pa.Table:
-        return replies(rows, *unpacked(sums)[0])
+    def pass_on(rows: pa.Table) -> pa.Table:
+        return replies(rows.filter(rows["block"].is_valid()), *unpacked(rows.filter(rows["block"].is_null()))[0])
 
     if n_senders <= FAN_IN:
         return shares.groupBy("learner", "slice").applyInArrow(add_and_reply, _CARRIED)
-    pools = shares.withColumn("pool", F.expr(f"int(block div {FAN_IN:d})")).groupBy("learner", "slice", "pool")
-    sums = reply_to(pools.applyInArrow(pool, _CARRIED), ceil(n_senders / FAN_IN), lambda *share: share[-1])
-    return pools.cogroup(sums.groupBy("learner", "slice", "block")).applyInArrow(pass_on, _CARRIED)
+    members, key = shares.withColumn("pool", F.expr(f"int(block div {FAN_IN:d})")), ("learner", "slice", "pool")
+    pools = members.groupBy(*key).applyInArrow(pool, _CARRIED)
+    sums = reply_to(pools, ceil(n_senders / FAN_IN), lambda *share: share[-1]).withColumnRenamed("block", "pool")
+    # Not a cogroup: Spark estimates its size as the product of both sides, and a checkpoint keeps the estimate. That
+    # number would be squared in every round, until merely computing it took minutes.
+    return members.unionByName(sums, allowMissingColumns=True).groupBy(*key).applyInArrow(pass_on, _CARRIED)
 
 
 def _total(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
