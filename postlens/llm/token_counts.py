@@ -4,12 +4,17 @@ A long text is cut into overlapping chunks, which many tasks encode with offsets
 be wrong, so two neighbours are spliced only at a *stable boundary*: the start of a word that both encode alike,
 at the same offsets, out of reach of both cuts. The tokenizer keeps no state across such a boundary. The left
 chunk is thus right up to it and the right chunk from it on, and by induction the spliced count is that of the
-whole text. A text with a seam that has no such boundary is cut again with a wider overlap.
+whole text.
+
+What a seam contributes, its *gain*, is the tokens of the text from the left chunk on less those from the right chunk
+on, whichever boundary is used. So a seam without a stable boundary is mended alone, by a *bridge* with a wider overlap,
+and the rest of its text is not encoded again. Consecutive failed seams share one bridge.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import ceil
 from pathlib import Path
 
 import pyarrow as pa
@@ -21,7 +26,7 @@ from pyspark.sql.types import StructType
 from postlens.functions.shapes import as_rows, named, union_all
 from postlens.llm.batches import releases_memory, slices
 from postlens.llm.tables import text_digest, working_name
-from postlens.llm.tokenizing import TokenizerLoader, share_tokenizer
+from postlens.llm.tokenizing import JsonTokenizer, PieceTokenizer, TokenizerLoader, share_tokenizer
 from postlens.plans.lookup import Lookup
 from postlens.plans.shipping import ship_with_tasks
 from postlens.plans.staging import materialize_measured
@@ -29,6 +34,8 @@ from postlens.plans.staging import materialize_measured
 ship_with_tasks(__name__)
 
 _WIDENING = 8
+# Encoding with offsets takes a few seconds for this many characters.
+_TASK_CHARS = 4 << 20
 _BOUNDARIES = "array<struct<word: struct<start: int, end: int, ids: array<int>>, tokens_before: long>>"
 _ENCODED_CHUNK = f"n_tokens long, head {_BOUNDARIES}, tail {_BOUNDARIES}"
 
@@ -47,7 +54,7 @@ def count_tokens(
     encoded once. An input column called ``n_tokens`` is replaced.
 
     Every row stays, repeated or not. A null or empty text has no tokens. A text without any stable boundary,
-    such as one endless word, ends up as a single chunk.
+    such as one endless word, ends up as a single bridge.
     """
     if not 0 < overlap_chars <= chunk_chars:
         raise ValueError("the overlap must be positive and no longer than a chunk")
@@ -76,18 +83,28 @@ def _count_single(text: Column, load: TokenizerLoader) -> Column:
 
 
 def _count_long(texts: DataFrame, load: TokenizerLoader, stride: int, overlap: int) -> DataFrame:
-    """``(digest, n_tokens)`` for each distinct text, widening the overlap until all its seams align."""
-    counted, pending = [], texts
-    while True:
-        chunks = _encode(_cut(pending, stride, overlap), load, stride, overlap)
-        counts, seen = materialize_measured(_splice(chunks), n_failed=F.count_if(~F.col("aligned")))
-        counted.append(counts.where("aligned").select("digest", "n_tokens"))
-        if not seen["n_failed"]:
-            return union_all(counted)
-        failed = Lookup.of(counts.where("NOT aligned").select("digest", "aligned"), ["digest"])
-        pending = failed.attach(texts).where("NOT aligned")
+    """``(digest, n_tokens)`` for each distinct text, widening the overlap of every seam until it aligns."""
+    has_failed = F.col("gain").isNull()
+    chunks, seen = materialize_measured(_cut(texts, stride, overlap), n_chunks=F.count("*"))
+    encoded = _encode(_shared_out(chunks, seen["n_chunks"], stride, "digest", "chunk_no"), load, stride, overlap)
+    seams, seen = materialize_measured(_splice(encoded), n_failed=F.count_if(has_failed))
+    gains, bridges = [seams.select("digest", "gain")], _bridges_over(seams.where(has_failed))
+    while seen["n_failed"]:
         overlap *= _WIDENING
-        stride = max(stride, overlap)
+        tried, seen = materialize_measured(
+            _splice_bridges(bridges, chunks, seen["n_failed"], load, stride, overlap),
+            n_failed=F.sum(F.when(has_failed, F.col("last") - F.col("first"))),
+        )
+        gains.append(tried.select("digest", "gain"))
+        bridges = tried.where(has_failed).drop("gain")
+    return union_all(gains).groupBy("digest").agg(F.sum("gain").alias("n_tokens"))
+
+
+def _shared_out(pieces: DataFrame, n_pieces: int, piece_chars: int, *keys: str) -> DataFrame:
+    """Size tasks by characters to encode. Spark would go by shuffled bytes, which are few for so much work."""
+    cores = pieces.sparkSession.sparkContext.defaultParallelism
+    n_tasks = min(n_pieces, max(cores, n_pieces * piece_chars // _TASK_CHARS))
+    return pieces.repartition(max(n_tasks, 1), *keys)
 
 
 def _cut(texts: DataFrame, stride: int, overlap: int) -> DataFrame:
@@ -106,23 +123,25 @@ def _cut(texts: DataFrame, stride: int, overlap: int) -> DataFrame:
     )
 
 
+def _describe(tokenizer: JsonTokenizer | PieceTokenizer, chunk: str, cut: int, overlap: int) -> tuple[int, list, list]:
+    """A chunk's token count and, for its overlaps from the start and from ``cut``, the words out of reach of a cut."""
+    n_tokens, words = tokenizer.encode_edges(chunk, overlap, cut)
+    head, tail = (
+        [
+            ((word.start - origin, word.end - origin, word.ids), word.tokens_before)
+            for word in words[1:-1]
+            if origin + tokenizer.reach <= word.start and word.end <= origin + overlap - tokenizer.reach
+        ]
+        for origin in (0, cut)
+    )
+    return n_tokens, head, tail
+
+
 def _encode(chunks: DataFrame, load: TokenizerLoader, stride: int, overlap: int) -> DataFrame:
-    """Each chunk's token count and, for both its overlaps, the words out of reach of the cuts."""
+    """Each chunk as :func:`_describe` gives it."""
     schema = StructType.fromDDL(_ENCODED_CHUNK)
     arrow_type = to_arrow_type(schema)
 
-    def describe(tokenizer, chunk: str) -> tuple:
-        n_tokens, words = tokenizer.encode_edges(chunk, overlap, stride)
-        sides = [
-            [
-                ((word.start - origin, word.end - origin, word.ids), word.tokens_before)
-                for word in words[1:-1]
-                if origin + tokenizer.reach <= word.start and word.end <= origin + overlap - tokenizer.reach
-            ]
-            for origin in (0, stride)
-        ]
-        return n_tokens, *sides
-
     @F.arrow_udf(schema)
     @releases_memory
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -130,13 +149,14 @@ def _encode(chunks: DataFrame, load: TokenizerLoader, stride: int, overlap: int)
         for texts in batches:
             tokenizer = tokenizer or load()
             for part in slices(texts):
-                yield pa.array([describe(tokenizer, chunk) for chunk in texts[part].to_pylist()], arrow_type)
+                described = [_describe(tokenizer, chunk, stride, overlap) for chunk in texts[part].to_pylist()]
+                yield pa.array(described, arrow_type)
 
     return chunks.withColumn("encoded", encode("chunk")).select("digest", "chunk_no", "n_chunks", "encoded.*")
 
 
 def _splice(chunks: DataFrame) -> DataFrame:
-    """``(digest, n_tokens, aligned)``.
+    """``(digest, seam, gain)``, where seam ``i`` ends chunk ``i - 1``. Without a stable boundary, the gain is null.
 
     A seam adds the left chunk's tokens before the boundary and takes away the right chunk's, so the sum over all
     seams and the last chunk counts every token once.
@@ -149,8 +169,45 @@ def _splice(chunks: DataFrame) -> DataFrame:
     boundary = F.get(F.filter("words", lambda own: F.array_contains("across.word", own["word"])), 0)
     partner = F.get("across", (F.array_position("across.word", boundary["word"]) - 1).cast("int"))
     gain = F.coalesce("rest", boundary["tokens_before"] - partner["tokens_before"])
-    return (
-        seams.select("digest", gain.alias("gain"))
-        .groupBy("digest")
-        .agg(F.sum("gain").alias("n_tokens"), F.every(F.col("gain").isNotNull()).alias("aligned"))
-    )
+    return seams.select("digest", "seam", gain.alias("gain"))
+
+
+def _bridges_over(failed_seams: DataFrame) -> DataFrame:
+    """``(digest, first, last)``: the chunks before and after each run of consecutive seams."""
+    run = F.col("seam") - F.row_number().over(Window.partitionBy("digest").orderBy("seam"))
+    ends = named(first=F.min("seam") - 1, last=F.max("seam"))
+    return failed_seams.withColumn("run", run).groupBy("digest", "run").agg(*ends).drop("run")
+
+
+def _splice_bridges(
+    bridges: DataFrame, chunks: DataFrame, n_seams: int, load: TokenizerLoader, stride: int, overlap: int
+) -> DataFrame:
+    """Add each bridge's ``gain`` at this overlap. Its text is put together from the stored chunks."""
+
+    @F.arrow_udf("long")
+    @releases_memory
+    def gain(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            yield pa.array([_bridge_gain(load(), overlap, **bridge.as_py()) for bridge in batch], pa.int64())
+
+    numbers = F.sequence("first", F.col("last") + ceil(overlap / stride) - 1)
+    needed = bridges.withColumn("chunk_no", F.explode(numbers)).join(chunks, ["digest", "chunk_no"])
+    is_last = F.col("chunk_no") == F.col("n_chunks") - 1
+    own = F.when(is_last, F.col("chunk")).otherwise(F.left("chunk", F.lit(stride))).alias("own")
+    text = F.array_join(F.sort_array(F.collect_list(F.struct("chunk_no", own)))["own"], "")
+    grouped = _shared_out(needed, n_seams, stride + 2 * overlap, "digest", "first").groupBy(*bridges.columns)
+    cut = ((F.col("last") - F.col("first")) * stride).alias("cut")
+    whole = grouped.agg(*named(text=text, reaches_end=F.bool_or(is_last)))
+    return whole.select(*bridges.columns, gain(F.struct("text", cut, "reaches_end")).alias("gain"))
+
+
+def _bridge_gain(
+    tokenizer: JsonTokenizer | PieceTokenizer, overlap: int, text: str, cut: int, reaches_end: bool
+) -> int | None:
+    """How many more tokens there are from the start of ``text`` on than from ``cut`` on, if that can be proven."""
+    if reaches_end:
+        from_start, from_cut = tokenizer.count(pa.array([text, text[cut:]], pa.large_string()))
+        return int(from_start - from_cut)
+    _, _, tail = _describe(tokenizer, text[: cut + overlap], cut, overlap)
+    head = dict(_describe(tokenizer, text[cut : cut + overlap], overlap, overlap)[1])
+    return next((tokens_before - head[word] for word, tokens_before in tail if word in head), None)

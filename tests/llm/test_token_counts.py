@@ -49,13 +49,29 @@ def test_a_prefix_space_counts_as_in_the_whole_text(spark, tmp_path):
     assert [row.n_tokens for row in by_id(counted)] == wanted
 
 
-def test_the_overlap_widens_only_when_alignment_fails(spark, monkeypatch):
-    overlaps, cut = [], token_counts._cut
-    monkeypatch.setattr(token_counts, "_cut", lambda *arguments: overlaps.append(arguments[2]) or cut(*arguments))
-    for text, wanted in ((prose(1, 3000), [64]), (prose(1, 3000)[:900] + "x" * 300 + prose(2, 3000), [64, 512])):
-        overlaps.clear()
-        counted = count_tokens(documents(spark, [text]), tokenizer_file(BYTE_BPE), chunk_chars=1000, overlap_chars=64)
-        assert [counted.first().n_tokens] == _whole_counts(BYTE_BPE, [text]) and overlaps == wanted
+@pytest.mark.parametrize(
+    ("word_chars", "wanted"),
+    [(0, []), (300, [(512, [(0, 1)])]), (2_300, [(512, [(0, 3)])]), (900, [(512, [(0, 1)]), (4_096, [(0, 1)])])],
+)
+def test_the_overlap_widens_only_at_the_seams_that_fail(spark, monkeypatch, word_chars, wanted):
+    widenings, splice = [], token_counts._splice_bridges
+
+    def recording(bridges, *arguments):
+        widenings.append((arguments[-1], rows(bridges.select("first", "last"))))
+        return splice(bridges, *arguments)
+
+    monkeypatch.setattr(token_counts, "_splice_bridges", recording)
+    text = prose(1, 3000)[:900] + "x" * word_chars + prose(2, 3000)
+    counted = count_tokens(documents(spark, [text]), tokenizer_file(BYTE_BPE), chunk_chars=1000, overlap_chars=64)
+    assert [counted.first().n_tokens] == _whole_counts(BYTE_BPE, [text]) and widenings == wanted
+
+
+@pytest.mark.parametrize("name", [BYTE_BPE, "piece_bpe_32k.model"])
+def test_many_bridges_in_one_text_give_the_count_of_the_whole(spark, name):
+    stretches = [prose(4, 60), "x" * 150, "ab" * 400, " " * 700, "7" * 260, "日本" * 90, "<|endoftext|>" * 20]
+    texts = ["".join(random.Random(seed).choices(stretches, k=40)) for seed in range(20)]
+    counted = count_tokens(documents(spark, texts), tokenizer_file(name), chunk_chars=200, overlap_chars=64)
+    assert [row.n_tokens for row in by_id(counted)] == _whole_counts(name, texts)
 
 
 def test_huge_and_repeated_rows_keep_their_columns(spark, either_join):
