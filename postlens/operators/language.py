@@ -2,27 +2,30 @@
 
 Grams never span words, so each distinct word is cut into grams and scored once. A text's score is
 then the sum over its words, which is some twenty times fewer rows than its grams.
+
+Profiles within the broadcast limit go to the executors, and no text is shuffled or stored. Larger ones stay a table
+to which the words are joined, with the same result.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postlens.functions.cleaning import strip_links
 from postlens.functions.shapes import named
 from postlens.functions.tokens import letter_runs, word_grams
+from postlens.operators.gram_table import TIE, GramTable
 from postlens.operators.holdout import stratified_folds
-from postlens.plans.concurrency import together
-from postlens.plans.lookup import Lookup
+from postlens.plans.lookup import Lookup, broadcast_limit
 from postlens.plans.numbering import rank_counts
 from postlens.plans.staging import materialize, shuffle_width, spread
 
 UNKNOWN = "N/A"
 
-# Scores this close to the highest tie with it, and the smallest language code wins.
-_TIE = 1e-9
 # Scores are held in long form, with a row for every so many languages, because summing columns is much faster.
 _ROW_LANGUAGES = 16
 
@@ -59,11 +62,54 @@ def language_profiles(samples: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class LanguageDetector:
+    """Tells the language of texts from profiles that were learned once."""
+
+    profiles: "ShippedProfiles | JoinedProfiles"
+
+    @classmethod
+    def fit(cls, samples: DataFrame) -> "LanguageDetector":
+        """Learn from a table of ``(lang, sample_text)``."""
+        spark, counts = samples.sparkSession, Lookup.of(_gram_counts(_usable(samples)), ["lang", "gram"])
+        if counts.n_rows and counts.fits_broadcast:
+            cells = counts.table.toArrow()
+            if GramTable.bytes_for(cells) <= broadcast_limit(spark):
+                return cls(ShippedProfiles(spark.sparkContext.broadcast(vars(GramTable.of(cells)))))
+        return cls(JoinedProfiles.of(counts.table))
+
+    def detect(self, rows: DataFrame, text: str, unknown: str = UNKNOWN, name: str = "lang") -> DataFrame:
+        """Replace column ``text`` by the language of the whole text, links aside.
+
+        A text without any known gram is ``unknown``.
+        """
+        texts = spread(rows).withColumn("_words", letter_runs(strip_links(text))).drop(text)
+        others = [column for column in rows.columns if column != text]
+        return self.profiles.judge(texts).select(*others, F.coalesce("_lang", F.lit(unknown)).alias(name))
+
+
+@dataclass(frozen=True)
+class ShippedProfiles:
+    """The fields of a :class:`GramTable` on every executor, which needs no copy of the class to unpack them."""
+
+    fields: Broadcast
+
+    def judge(self, texts: DataFrame) -> DataFrame:
+        """Replace ``_words`` by their likeliest ``_lang``, if they have one."""
+        fields = self.fields
+
+        @F.arrow_udf("string")
+        def language(words: pa.Array) -> pa.Array:
+            return GramTable(**fields.value).languages(words)
+
+        return texts.withColumn("_lang", language("_words")).drop("_words")
+
+
+@dataclass(frozen=True)
+class JoinedProfiles:
     """The log probability of every known gram in each of any number of languages.
 
     The languages are cut into ``n_groups`` groups of ``width``. ``groups`` lists the codes of each ``_group``, and
     ``log_probs`` has a row per gram and group with a column per place in the group. With key columns ``by``, such
-    as ``fold``, both hold a separate detector for each of their values.
+    as ``fold``, both hold separate profiles for each of their values.
     """
 
     by: tuple[str, ...]
@@ -73,14 +119,8 @@ class LanguageDetector:
     log_probs: Lookup
 
     @classmethod
-    def fit(cls, samples: DataFrame) -> "LanguageDetector":
-        """Learn from a table of ``(lang, sample_text)``."""
-        return cls.from_counts(_gram_counts(_usable(samples)))
-
-    @classmethod
-    def from_counts(cls, counts: DataFrame, by: Sequence[str] = ()) -> "LanguageDetector":
-        """Learn from ``(lang, gram, n)``, separately for each value of the columns ``by``."""
-        counts = materialize(counts)
+    def of(cls, counts: DataFrame, by: Sequence[str] = ()) -> "JoinedProfiles":
+        """Learn from the materialized ``(lang, gram, n)``, separately for each value of the columns ``by``."""
         groups = _language_groups(counts, by)
         n_groups, width = (groups.measures[name] or 0 for name in ("n_groups", "width"))
 
@@ -92,18 +132,12 @@ class LanguageDetector:
         table = groups.attach(_per_group(counts, n_groups)).groupBy(*keys).agg(*map(log_prob, range(max(width, 1))))
         return cls(tuple(by), n_groups, width, groups, Lookup.of(table, keys))
 
-    def detect(self, rows: DataFrame, text: str, unknown: str = UNKNOWN, name: str = "lang") -> DataFrame:
-        """Replace column ``text`` by the language of the whole text, links aside.
-
-        A text without any known gram is ``unknown``.
-        """
-        return self.judge(stage_words(spread(rows).withColumn(text, strip_links(text)), text), unknown, name)
-
-    def judge(self, texts: DataFrame, unknown: str = UNKNOWN, name: str = "lang") -> DataFrame:
-        """:meth:`detect` for rows that have been through :func:`stage_words`."""
-        others = [column for column in texts.columns if column not in ("_row", "_words")]
+    def judge(self, texts: DataFrame) -> DataFrame:
+        """Replace ``_words`` by their likeliest ``_lang``, if they have one."""
+        others = [column for column in texts.columns if column != "_words"]
         if not self.n_groups:
-            return texts.select(*others, F.lit(unknown).alias(name))
+            return texts.select(*others, F.lit(None).cast("string").alias("_lang"))
+        texts = materialize(texts.withColumn("_row", F.monotonically_increasing_id()))
         scores, word = [f"_{place}" for place in range(self.width)], [*self.by, "_group", "_key"]
         sums = [F.sum(score).alias(score) for score in scores]
         uses = texts.select(*others, "_row", F.explode_outer("_words").alias("_word"))
@@ -116,15 +150,9 @@ class LanguageDetector:
             joined = (F.flatten(F.array_compact(in_order[part])).alias(part) for part in ("_codes", "_scores"))
             scored = scored.groupBy("_row", *others).agg(*joined)
         ranked = scored.withColumn("_best", F.array_max("_scores"))
-        first_tied = F.array_position(F.transform("_scores", lambda score: F.col("_best") - score <= _TIE), True)
+        first_tied = F.array_position(F.transform("_scores", lambda score: F.col("_best") - score <= TIE), True)
         winner = F.when(F.col("_best").isNotNull(), F.get("_codes", first_tied.cast("int") - 1))
-        return ranked.select(*others, F.coalesce(winner, F.lit(unknown)).alias(name))
-
-
-def stage_words(rows: DataFrame, text: str) -> DataFrame:
-    """Number the rows and cut ``text`` into words, which can be done while the detector is still being fitted."""
-    numbered = {"_row": F.monotonically_increasing_id(), "_words": letter_runs(text)}
-    return materialize(rows.withColumns(numbered).drop(text))
+        return ranked.select(*others, winner.alias("_lang"))
 
 
 def _per_group(rows: DataFrame, n_groups: int) -> DataFrame:
@@ -144,12 +172,10 @@ def _language_groups(counts: DataFrame, by: Sequence[str]) -> Lookup:
     return Lookup.of(table, [*by, "_group"], n_groups=F.max("_group") + 1, width=F.max(F.size("_codes")))
 
 
-def language_counts(posts: DataFrame, fit: Callable[[], LanguageDetector], unknown: str = UNKNOWN) -> DataFrame:
-    """Rows per split and language, ranked. Copies of a text are judged once, by the detector that ``fit`` returns."""
-    copies = posts.groupBy("split", strip_links("post_text").alias("bare_text")).count()
-    detector, texts = together(posts.sparkSession, fit, lambda: stage_words(copies, "bare_text"))
-    detected = detector.judge(texts, unknown)
-    counts = detected.groupBy("split", "lang").agg(F.sum("count").alias("n_rows"))
+def language_counts(posts: DataFrame, detector: LanguageDetector, unknown: str = UNKNOWN) -> DataFrame:
+    """Rows per split and language, ranked."""
+    detected = detector.detect(posts.select("split", "post_text"), "post_text", unknown)
+    counts = detected.groupBy("split", "lang").agg(F.count("*").alias("n_rows"))
     return rank_counts(counts, "lang", "n_rows", within=["split"])
 
 
@@ -162,6 +188,7 @@ def cross_validate(samples: DataFrame, n_folds: int = 5) -> DataFrame:
     folded = stratified_folds(usable, n_folds, by="lang", order="sample_id")
     other_folds = F.array_remove(F.sequence(F.lit(0), F.lit(n_folds - 1)), F.col("fold"))
     counts = _gram_counts(folded, ["fold"]).withColumn("fold", F.explode(other_folds))
-    detected = LanguageDetector.from_counts(counts, ["fold"]).detect(folded, "sample_text", name="detected")
+    detector = LanguageDetector(JoinedProfiles.of(materialize(counts), ["fold"]))
+    detected = detector.detect(folded, "sample_text", name="detected")
     cells = detected.groupBy("lang", "detected").agg(F.count("*").alias("n_samples"))
     return cells.withColumn("share", F.col("n_samples") / F.sum("n_samples").over(Window.partitionBy("lang")))

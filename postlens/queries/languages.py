@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from postlens.corpus import Corpus
 from postlens.operators import language
+from postlens.plans.concurrency import together
 
 
 def language_profiles(spark: SparkSession, folder: str) -> DataFrame:
@@ -20,7 +21,7 @@ def detect_language(spark: SparkSession, folder: str) -> DataFrame:
 def language_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Rows per detected language in each post set, ranked."""
     corpus = Corpus(spark, folder)
-    return language.language_counts(corpus.posts, lambda: corpus.language_detector)
+    return language.language_counts(*together(spark, lambda: corpus.posts, lambda: corpus.language_detector))
 
 
 def language_cross_validation(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,8 +1,8 @@
 """Language detection. The passages are made up for the tests."""
 
 from postlens.operators import language
-from postlens.queries.languages import language_cross_validation
-from tests.support import frame, rows
+from postlens.queries.languages import detect_language, language_cross_validation
+from tests.support import assert_matches_sql, frame, rows
 
 
 def detect(spark, samples, *texts, **options):
@@ -17,14 +17,24 @@ def test_the_whole_text_counts_but_not_its_links(spark, either_join):
     assert detect(spark, samples, *texts) == ["aa", "xx", "xx", "N/A", "N/A", "N/A"]
 
 
-def test_a_text_without_spaces_is_judged_whole(spark):
+def test_a_text_without_spaces_is_judged_whole(spark, either_join):
     assert detect(spark, [("aa", "abab"), ("xx", "xyxy")], "ab" * 50_000 + "xy" * 60_000, "ab" * 50_000) == ["xx", "aa"]
 
 
-def test_a_tie_goes_to_the_smallest_code(spark):
+def test_a_tie_goes_to_the_smallest_code(spark, either_join):
     assert detect(spark, [("b", "same"), ("a", "same"), ("A", "123")], "same") == ["a"]
 
 
+def test_texts_without_any_word_and_letters_beyond_the_basic_plane(spark, either_join):
+    samples = [("aa", "abab"), ("zh", "\U00020000\U00020001")]
+    assert detect(spark, samples, None, "", "12") == ["N/A"] * 3
+    assert detect(spark, samples, "\U00020001", "b") == ["zh", "aa"]
+
+
+def test_shipped_and_joined_profiles_both_follow_the_rule(spark, awkward, either_join):
+    assert_matches_sql(detect_language(spark, awkward), awkward, "detect_language")
+
+
 def test_without_samples_every_language_is_unknown(spark):
     assert detect(spark, [(None, "text"), ("en", "1")], "text", unknown="Unknown") == ["Unknown"]
 

@@ -58,5 +58,11 @@ def test_deduplication_combines_before_its_only_shuffle(plans_of):
     assert plans.count("hashpartitioning") == 1
 
 
+def test_languages_are_detected_without_moving_a_text(spark, awkward, capsys):
+    QUERIES["detect_language"](spark, awkward).explain()
+    plan = capsys.readouterr().out
+    assert "FileScan parquet" in plan and not re.search("Exchange|ExistingRDD", plan)
+
+
 def test_each_post_is_prepared_once(plans_of):
     assert len(re.findall(r"^\(\d+\) ArrowEvalPython", plans_of("holdout_metrics"), re.MULTILINE)) == 2
