@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import json
 import os
+from bisect import bisect_left, bisect_right
 from collections.abc import Callable
 from dataclasses import dataclass
-from itertools import groupby
 from pathlib import Path
 from string import ascii_letters
 
@@ -40,14 +40,22 @@ class Word:
     tokens_before: int
 
 
-def _words(numbers: list[int], ids: list[int], offsets: list[tuple[int, int]], head: int, tail: int) -> list[Word]:
-    """The words that start before ``head`` or from ``tail`` on, given each token's word number."""
+def _words(
+    numbers: list[int], ids: list[int], offsets: Callable[[int], tuple[int, int]], head: int, tail: int
+) -> list[Word]:
+    """The words that start before ``head`` or from ``tail`` on, given each token's ascending word number."""
+
+    def word_start(token: int) -> int:
+        return offsets(bisect_left(numbers, numbers[token]))[0]
+
     words, first = [], 0
-    for _, tokens in groupby(numbers):
-        stop = first + len(list(tokens))
-        if not head <= offsets[first][0] < tail:
-            words.append(Word(offsets[first][0], offsets[stop - 1][1], tuple(ids[first:stop]), first))
-        first = stop
+    while first < len(ids):
+        if head <= (start := offsets(first)[0]) < tail:
+            first = bisect_left(range(len(ids)), tail, first + 1, key=word_start)
+        else:
+            stop = bisect_right(numbers, numbers[first], first)
+            words.append(Word(start, offsets(stop - 1)[1], tuple(ids[first:stop]), first))
+            first = stop
     return words
 
 
@@ -105,7 +113,7 @@ class JsonTokenizer:
     def encode_edges(self, text: str, head: int, tail: int) -> tuple[int, list[Word]]:
         """The number of tokens in ``text``, and its words that start before ``head`` or from ``tail`` on."""
         encoding = self._library.encode(text, add_special_tokens=False)
-        return len(encoding), _words(encoding.word_ids, encoding.ids, encoding.offsets, head, tail)
+        return len(encoding), _words(encoding.word_ids, encoding.ids, encoding.token_to_chars, head, tail)
 
 
 class PieceTokenizer:
@@ -130,7 +138,7 @@ class PieceTokenizer:
         ids = encoding["ids"]
         opens = self._opens[ids]
         opens[1:] &= ~self._blank[ids[:-1]]
-        return len(ids), _words(np.cumsum(opens).tolist(), ids, encoding["offsets"], head, tail)
+        return len(ids), _words(np.cumsum(opens).tolist(), ids, encoding["offsets"].__getitem__, head, tail)
 
 
 TokenizerLoader = Callable[[], JsonTokenizer | PieceTokenizer]
