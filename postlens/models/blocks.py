@@ -23,7 +23,7 @@ from postlens.functions.fields import is_real
 from postlens.functions.shapes import named
 from postlens.models.linear import LinearModel
 from postlens.models.sparse import Bands, banded
-from postlens.operators.features import TrainingSet, feature_values
+from postlens.operators.features import TrainingSet, Weighting, raw_value, term_rows_by_example
 from postlens.operators.holdout import stratified_folds
 from postlens.plans.concurrency import together
 from postlens.plans.lookup import Lookup
@@ -82,10 +82,11 @@ class Block(NamedTuple):
     batches: list[Batch]
 
     @classmethod
-    def of(cls, rows: pa.Table, n_examples: int) -> Block:
+    def of(cls, rows: pa.Table, n_examples: int, unit_length: bool = False) -> Block:
         """From ``(draw, shard, sign, fold, coordinate, df, value)``, in a set of ``n_examples``.
 
-        ``draw`` identifies an example. The last three are null for a term outside the vocabulary.
+        ``draw`` identifies an example. The last three are null for a term outside the vocabulary. With ``unit_length``,
+        each example's values are scaled here, which spares Spark a sort of all term rows.
         """
         _, firsts, example = np.unique(rows["draw"].to_numpy(), return_index=True, return_inverse=True)
         shards, signs, folds = (rows[name].to_numpy()[firsts] for name in ("shard", "sign", "fold"))
@@ -97,6 +98,8 @@ class Block(NamedTuple):
 
         example = np.concatenate([np.arange(size), example[known.to_numpy()]])
         values = with_intercept("value", 1.0) * signs[example]
+        if unit_length:
+            values[size:] /= np.sqrt(np.bincount(example[size:], np.square(values[size:])))[example[size:]]
         coordinates, seen, columns, counts = np.unique(with_intercept("coordinate", INTERCEPT), True, True, True)
         portions = counts / with_intercept("df", n_examples)[seen]
         is_private = (portions == 1) & (coordinates != INTERCEPT)
@@ -189,7 +192,7 @@ def pack(
     """
     training.check_trainable()
     spark, n_examples = training.bags.sparkSession, training.n_examples
-    n_shards = ceil(n_examples / SHARD_EXAMPLES)
+    n_shards, unit_length = ceil(n_examples / SHARD_EXAMPLES), training.kind.weighting is Weighting.TFIDF
     size = (training.n_values + n_examples) * (1 + n_models / _MODELS_PER_BLOCK_SIZE)
     block_values = int(spark.conf.get(BLOCK_VALUES_SETTING, str(_DEFAULT_BLOCK_VALUES)))
     n_blocks = min(n_blocks or ceil(max(MIN_BLOCKS, sqrt(size / _VALUES_WORTH_A_TASK), size / block_values)), n_shards)
@@ -202,7 +205,7 @@ def pack(
 
     def pack_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if batches := list(batches):
-            *arrays, parts = Block.of(pa.Table.from_batches(batches), n_examples)
+            *arrays, parts = Block.of(pa.Table.from_batches(batches), n_examples, unit_length)
             payload = packed((*arrays, [*map(tuple, parts)]))
             yield pa.record_batch({"block": batches[0]["block"][:1], "payload": payload})
 
@@ -212,13 +215,8 @@ def pack(
     shard = F.pmod(draw, n_shards)
     sign = F.when(is_real(), 1).otherwise(-1).cast("byte")
     placed = bags.select("bag", "fold", *named(draw=draw, shard=shard, sign=sign, block=(shard % n_blocks).cast("int")))
-    values = feature_values(
-        placed,
-        vocabulary,
-        training.kind.weighting,
-        example=["block", "draw"],
-        place=lambda rows: rows.repartitionById(n_blocks, "block"),
-    )
-    rows = values.selectExpr("block", "draw", "shard", "sign", "fold", "coordinate", "df", "float(value) AS value")
+    rows = term_rows_by_example(placed, vocabulary, ["draw"], lambda rows: rows.repartitionById(n_blocks, "block"))
+    value = raw_value(training.kind.weighting).alias("value")
+    rows = rows.select("block", "draw", "shard", "sign", "fold", "coordinate", "df", value)
     blocks = materialize(rows.mapInArrow(pack_partition, "block int, payload binary"))
     return PackedSet(training, vocabulary, blocks, n_blocks, n_folds)

@@ -11,7 +11,7 @@ from __future__ import annotations
 import gc
 import logging
 import time
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from contextlib import closing
 from itertools import pairwise
 from math import ceil
@@ -19,16 +19,14 @@ from typing import Any, NamedTuple, Protocol
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DoubleType, IntegerType, StructField, StructType
+from pyspark.sql.types import BinaryType, IntegerType, StructField, StructType
 
 from postlens.models.blocks import MIN_BLOCKS, Block, PackedSet, block_in, packed, unpacked
 from postlens.models.linear import LinearModel
-from postlens.plans.shipping import ship_with_tasks
-from postlens.plans.staging import materialize_measured
+from postlens.plans.shipping import pickled_once, ship_with_tasks
+from postlens.plans.staging import materialize
 from postlens.sources.store import Store
 
 ship_with_tasks(__name__)
@@ -47,7 +45,6 @@ _STATE = -1
 _CARRIED = StructType(
     [*(StructField(key, IntegerType()) for key in ("learner", "block", "slice")), StructField("payload", BinaryType())]
 )
-_WORKED = StructType([*_CARRIED, StructField("figures", ArrayType(DoubleType()))])
 # A round's partitions are known in advance and its rows are few, so adapting and compiling its plan would only cost.
 _ROUND_SETTINGS = ("adaptive.enabled", "codegen.wholeStage", "constraintPropagation.enabled")
 
@@ -111,7 +108,7 @@ def train(
     carried = start.carried.withColumn("learner", F.lit(0)) if start else _no_rows(data.blocks.sparkSession, _CARRIED)
     journal = Journal(data, learners, progress_folder) if progress_folder else None
     n_rounds, carried, endings = (journal and journal.load()) or Progress(0, carried, {})
-    with closing(_Rounds(data, carried)) as rounds:
+    with closing(_Rounds(data, learners, carried)) as rounds:
         while active := {i: learner for i, learner in enumerate(learners) if i not in endings}:
             figures = rounds.run(n_rounds, active)
             n_rounds += 1
@@ -142,10 +139,52 @@ def _no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema)).limit(0)
 
 
+class _Tasks(NamedTuple):
+    """What the tasks of a run do with their rows. A slice is ``width`` coordinates wide."""
+
+    learners: Sequence[Learner]
+    width: int
+
+    def work(self, number: int, active: list[int], block_row: pa.Table, rows: pa.Table) -> tuple[pa.Table, np.ndarray]:
+        """What a block carries after the round of this number, and the figures of the ``active`` learners."""
+        _spare_long_lived_objects()
+        block, block_no = block_in(block_row), block_row["number"][0].as_py()
+        kept, figures = [], []
+        for i in active:
+            move = self.learners[i].step(block, number, _memory(rows, i))
+            kept.append(_to_carry(i, block_no, block, move, self.width))
+            figures.append(move.figures)
+        return pa.concat_tables(kept), np.concatenate(figures, dtype=np.float64)
+
+    def add(self, rows: pa.Table, to_blocks: bool) -> pa.Table:
+        """Sum all shares of a slice, and answer their senders."""
+        return self._answers(rows, *_total(rows), to_blocks)
+
+    def pool(self, rows: pa.Table) -> pa.Table:
+        """The shares of some neighbours as one."""
+        key = rows.select(["learner", "pool", "slice"]).slice(0, 1).rename_columns({"pool": "block"})
+        return key.append_column("payload", packed(_total(rows)))
+
+    def pass_on(self, rows: pa.Table, to_blocks: bool) -> pa.Table:
+        """Answer the members of a pool from the sums that it got, which stand on the row without a sender."""
+        (sums,) = unpacked(rows.filter(rows["block"].is_null()))
+        return self._answers(rows.filter(rows["block"].is_valid()), *sums, to_blocks)
+
+    def _answers(self, rows: pa.Table, offsets: np.ndarray, sums: np.ndarray, to_blocks: bool) -> pa.Table:
+        """A pool gets the sums at its own offsets, and a block its learner's reply to them."""
+        _spare_long_lived_objects()
+        learner, first = self.learners[rows["learner"][0].as_py()], rows["slice"][0].as_py() * self.width
+        answers = []
+        for at, share in unpacked(rows):
+            own = sums.take(np.searchsorted(offsets, at), axis=0)
+            answers.append((at, learner.reply(at.astype(np.int64) + first, share, own) if to_blocks else own))
+        return rows.select(["learner", "block", "slice"]).append_column("payload", packed(*answers))
+
+
 class _Rounds:
     """The blocks, cached with one in each partition, and what they carry from round to round."""
 
-    def __init__(self, data: PackedSet, carried: DataFrame):
+    def __init__(self, data: PackedSet, learners: Sequence[Learner], carried: DataFrame):
         session = data.blocks.sparkSession.newSession()
         session.conf.set("spark.sql.shuffle.partitions", max(data.n_blocks, 2))
         for setting in _ROUND_SETTINGS:
@@ -154,47 +193,59 @@ class _Rounds:
         blocks, self.carried = (_no_rows(session, rows.schema).union(rows) for rows in (data.blocks, carried))
         self._n_blocks = data.n_blocks
         self._blocks = blocks.toDF("number", "payload").repartitionById(data.n_blocks, "number").persist()
-        self._width = min(ceil(data.n_coordinates / min(data.n_blocks, MIN_BLOCKS)), _MAX_SLICE_WIDTH)
-        self._summed_figures = _array_sum(F.col("figures"))
+        self._by_block = self._blocks.groupBy("number")
+        width = min(ceil(data.n_coordinates / min(data.n_blocks, MIN_BLOCKS)), _MAX_SLICE_WIDTH)
+        self._tasks = pickled_once(_Tasks(learners, width))
+        # Figures are added in a job's last stage, where Spark counts a retried task only once.
+        self._figures = session.sparkContext.accumulator(0.0)
 
     def run(self, number: int, learners: dict[int, Learner]) -> dict[int, np.ndarray]:
-        """Run the round of this number, and return each learner's figures."""
-        width = self._width
-
-        def reply(learner: int, slice_no: int, offsets: np.ndarray, share: np.ndarray, sums: np.ndarray) -> np.ndarray:
-            return learners[learner].reply(offsets.astype(np.int64) + slice_no * width, share, sums)
+        """Run the round of this number for the learners at these positions, and return the figures of each."""
+        tasks, active, summed = self._tasks, list(learners), self._figures
+        summed.value = 0.0
 
         def work(block_row: pa.Table, rows: pa.Table) -> pa.Table:
-            _spare_long_lived_objects()
-            block, block_no = block_in(block_row), block_row["number"][0].as_py()
-            kept, figures = [], []
-            for i, learner in learners.items():
-                move = learner.step(block, number, _memory(rows, i))
-                kept.append(_to_carry(i, block_no, block, move, width))
-                figures.extend(move.figures.astype(float))
-            kept = pa.concat_tables(kept)
-            return kept.append_column("figures", pa.array([figures, *[None] * (len(kept) - 1)]))
-
-        active = f"learner IN ({', '.join(map(str, learners))})"
-        states, shares = (self.carried.where(f"{active} AND slice {test} {_STATE}") for test in ("=", "!="))
-        received = states.union(reply_to(shares, self._n_blocks, reply)).repartitionById(self._n_blocks, "block")
-        worked = self._blocks.groupBy("number").cogroup(received.groupBy("block")).applyInArrow(work, _WORKED)
-        worked, seen = materialize_measured(worked, figures=self._summed_figures)
-        self.carried = worked.drop("figures")
+            kept, figures = tasks.work(number, active, block_row, rows)
+            summed.add(figures)
+            return kept
+
+        is_active = f"learner IN ({', '.join(map(str, active))})"
+        states, shares = (self.carried.where(f"{is_active} AND slice {test} {_STATE}") for test in ("=", "!="))
+        received = states.union(self._answers(shares, self._n_blocks)).repartitionById(self._n_blocks, "block")
+        self.carried = materialize(self._by_block.cogroup(received.groupBy("block")).applyInArrow(work, _CARRIED))
         ends = np.cumsum([learner.n_figures for learner in learners.values()])
-        return dict(zip(learners, np.split(np.array(seen["figures"]), ends), strict=False))
+        return dict(zip(learners, np.split(summed.value, ends), strict=False))
+
+    def _answers(self, shares: DataFrame, n_senders: int, to_blocks: bool = True) -> DataFrame:
+        """Replace each share by what its sender needs to know of the sums over its learner and slice.
+
+        Beyond ``FAN_IN`` senders, neighbours first pool their shares, and the sums that a pool gets are passed on.
+        """
+        tasks, key = self._tasks, ("learner", "slice", "pool")
+
+        def add(rows: pa.Table) -> pa.Table:
+            return tasks.add(rows, to_blocks)
+
+        def pool(rows: pa.Table) -> pa.Table:
+            return tasks.pool(rows)
+
+        def pass_on(rows: pa.Table) -> pa.Table:
+            return tasks.pass_on(rows, to_blocks)
+
+        if n_senders <= FAN_IN:
+            return shares.groupBy("learner", "slice").applyInArrow(add, _CARRIED)
+        members = shares.withColumn("pool", F.expr(f"int(block div {FAN_IN:d})"))
+        pools = members.groupBy(*key).applyInArrow(pool, _CARRIED)
+        sums = self._answers(pools, ceil(n_senders / FAN_IN), to_blocks=False).withColumnRenamed("block", "pool")
+        # Not a cogroup: Spark estimates its size as the product of both sides, and a checkpoint keeps the estimate.
+        # That number would be squared in every round, until merely computing it took minutes.
+        return members.unionByName(sums, allowMissingColumns=True).groupBy(*key).applyInArrow(pass_on, _CARRIED)
 
     def close(self) -> None:
         """Release the cached blocks."""
         self._blocks.unpersist()
 
 
-def _array_sum(arrays: Column) -> Column:
-    """The elementwise sum of the arrays that are not null."""
-    vectors = array_to_vector(F.coalesce(arrays, F.array(F.lit(0.0))))
-    return vector_to_array(Summarizer.sum(vectors, arrays.isNotNull().cast("double")))
-
-
 def _spare_long_lived_objects() -> None:
     """A worker collects garbage after each task, and walking its imported libraries can take longer than a round."""
     if not gc.get_freeze_count():
@@ -218,38 +269,6 @@ def _to_carry(learner: int, block_no: int, block: Block, move: Move, width: int)
     return pa.table({name: pa.array(values, pa.int32()) for name, values in keys.items()} | {"payload": payloads})
 
 
-def reply_to(shares: DataFrame, n_senders: int, reply: Callable[..., np.ndarray]) -> DataFrame:
-    """Replace each share by ``reply(learner, slice, offsets, share, sums)``, with the sums over its learner and slice.
-
-    Beyond ``FAN_IN`` senders, neighbours first pool their shares, and the sums that a pool gets are passed on to them.
-    """
-
-    def replies(rows: pa.Table, offsets: np.ndarray, sums: np.ndarray) -> pa.Table:
-        _spare_long_lived_objects()
-        key = rows["learner"][0].as_py(), rows["slice"][0].as_py()
-        own = ((at, reply(*key, at, share, sums.take(np.searchsorted(offsets, at), 0))) for at, share in unpacked(rows))
-        return rows.select(["learner", "block", "slice"]).append_column("payload", packed(*own))
-
-    def add_and_reply(rows: pa.Table) -> pa.Table:
-        return replies(rows, *_total(rows))
-
-    def pool(rows: pa.Table) -> pa.Table:
-        key = rows.select(["learner", "pool", "slice"]).slice(0, 1).rename_columns({"pool": "block"})
-        return key.append_column("payload", packed(_total(rows)))
-
-    def pass_on(rows: pa.Table) -> pa.Table:
-        return replies(rows.filter(rows["block"].is_valid()), *unpacked(rows.filter(rows["block"].is_null()))[0])
-
-    if n_senders <= FAN_IN:
-        return shares.groupBy("learner", "slice").applyInArrow(add_and_reply, _CARRIED)
-    members, key = shares.withColumn("pool", F.expr(f"int(block div {FAN_IN:d})")), ("learner", "slice", "pool")
-    pools = members.groupBy(*key).applyInArrow(pool, _CARRIED)
-    sums = reply_to(pools, ceil(n_senders / FAN_IN), lambda *share: share[-1]).withColumnRenamed("block", "pool")
-    # Not a cogroup: Spark estimates its size as the product of both sides, and a checkpoint keeps the estimate. That
-    # number would be squared in every round, until merely computing it took minutes.
-    return members.unionByName(sums, allowMissingColumns=True).groupBy(*key).applyInArrow(pass_on, _CARRIED)
-
-
 def _total(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """The offsets that occur in some shares and the sums at them, taken in a fixed order."""
     shares = unpacked(rows)

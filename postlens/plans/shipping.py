@@ -1,9 +1,13 @@
 """Send task code along with the tasks, so that executors need no copy of the package."""
 
+import pickle
 import sys
+from typing import TypeVar, cast
 
 from pyspark import cloudpickle
 
+Value = TypeVar("Value")
+
 
 def ship_with_tasks(module_name: str) -> None:
     """Pickle the module's functions and classes by value.
@@ -12,3 +16,19 @@ def ship_with_tasks(module_name: str) -> None:
     imports ``annotations`` from ``__future__``.
     """
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
+class _Pickled:
+    def __init__(self, value: object):
+        self._bytes = cloudpickle.dumps(value)
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (self._bytes,)
+
+
+def pickled_once(value: Value) -> Value:
+    """A stand-in that turns into ``value`` when it reaches a task, and cannot be used before.
+
+    Pickling code by value is slow, and a loop of short jobs would otherwise do so anew for each.
+    """
+    return cast(Value, _Pickled(value))
