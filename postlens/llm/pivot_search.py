@@ -4,8 +4,13 @@ Two vectors are at least as far apart as their distances to any pivot differ. Th
 distance from below, and so, with their lengths, their inner product from above. A query scores its candidates in the
 order of these bounds and stops when none of the rest could still enter its top k.
 
-Vectors and queries are each hashed into blocks of bounded size, and a task searches one block of vectors for one block
-of queries. Neither side is broadcast or collected, and copies of one vector are spread over all blocks.
+The same bound rules out whole *regions* before anything is shuffled. A region holds the vectors nearest to one centre,
+and is summed up by its least and greatest distance to each pivot. A query's k-th score in a sample is a *floor* under
+its true one, so it visits only the regions whose bound reaches that floor.
+
+A region's vectors and its visitors are each hashed into blocks of bounded size, and a task searches one block of
+vectors for one block of queries. Only the sample and the summaries are collected or sent to every task, and copies of
+one vector are spread over all blocks of their region.
 """
 
 from __future__ import annotations
@@ -23,7 +28,8 @@ from pyspark.sql import functions as F
 
 from postlens.errors import InputError
 from postlens.functions.shapes import named
-from postlens.llm.batches import lists
+from postlens.llm.batches import bounds_of, lists, struct
+from postlens.llm.tables import with_fields
 from postlens.plans.numbering import top_rows
 from postlens.plans.shipping import ship_with_tasks
 from postlens.plans.staging import stage_as_parquet
@@ -32,12 +38,16 @@ ship_with_tasks(__name__)
 
 SCALE, N_PIVOTS = 1024, 32
 BLOCK_BYTES = 32 << 20
-# Pivots are chosen from a sample of at most this size. The choice affects the speed, never the result.
+# Pivots, centres and floors come from a sample of at most this size. It affects the speed, never the result.
 SAMPLE_BYTES = 2 << 20
+REGION_ROWS, MAX_REGIONS = 4096, 1024
 # A task goes through its vectors in strips that stay in the processor's cache.
 _STRIP_ROWS = 4096
 _MAX_TASKS = 1 << 17
+# Stored distances are rounded, so every bound is loosened by more than that can have cost.
+_ROUNDING = 1e-6
 _LONG = np.iinfo(np.int64)
+_NOTHING = (np.empty(0, np.int64),) * 2
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.int64()})
 
 
@@ -54,7 +64,39 @@ class Points(NamedTuple):
         """From ``(id, vector, distances)``."""
         vectors = _matrix(rows["vector"].combine_chunks(), width)
         distances = pc.list_flatten(rows["distances"]).to_numpy().reshape(len(rows), -1).T.copy()
-        return cls(rows["id"].to_numpy(), vectors, np.square(vectors, dtype=np.float64).sum(axis=1), distances)
+        return cls(rows["id"].to_numpy(), vectors, _squares(vectors), distances)
+
+    @classmethod
+    def measured(cls, rows: pa.Table, pivots: np.ndarray) -> Points:
+        """From ``(id, vector)``."""
+        vectors = _matrix(rows["vector"].combine_chunks(), pivots.shape[1])
+        return cls(rows["id"].to_numpy(), vectors, _squares(vectors), _distances(vectors, pivots).T.copy())
+
+
+class Regions(NamedTuple):
+    """The regions that hold vectors: their numbers, their sizes, and per pivot the range of their distances to it."""
+
+    numbers: np.ndarray
+    sizes: np.ndarray
+    nearest: np.ndarray
+    farthest: np.ndarray
+
+    def bounds(self, queries: Points) -> np.ndarray:
+        """Per query and region, a number that no score in the region exceeds. The first pivot is the origin."""
+        apart = np.zeros((len(queries.ids), len(self.numbers)))
+        for own, nearest, farthest in zip(queries.distances[..., None], self.nearest, self.farthest, strict=True):
+            np.maximum(apart, np.maximum(nearest - own, own - farthest), out=apart)
+        slack = 2 * _ROUNDING * (self.farthest.max(axis=0) + queries.distances.max(axis=0)[:, None])
+        return _most((self.farthest[0] + slack) ** 2 + queries.squares[:, None], apart - slack)
+
+
+def _most(squares: np.ndarray, least_distances: np.ndarray) -> np.ndarray:
+    """The highest whole inner product of two vectors, from the sum of their squared lengths and their distance."""
+    return np.maximum(np.floor((squares * (1 + 1e-9) - np.maximum(least_distances, 0) ** 2) / 2), _LONG.min)
+
+
+def _squares(vectors: np.ndarray) -> np.ndarray:
+    return np.square(vectors, dtype=np.float64).sum(axis=1)
 
 
 def _matrix(vectors: pa.ListArray, width: int) -> np.ndarray:
@@ -66,16 +108,17 @@ def _matrix(vectors: pa.ListArray, width: int) -> np.ndarray:
 
 def _distances(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
     vectors = vectors.astype(np.float64)
-    squares = np.square(vectors).sum(axis=1)[:, None] + np.square(pivots).sum(axis=1) - 2 * vectors @ pivots.T
+    squares = _squares(vectors)[:, None] + _squares(pivots) - 2 * vectors @ pivots.T
     return np.sqrt(np.maximum(squares, 0)).astype(np.float32)
 
 
 def farthest_first(sample: np.ndarray, n_pivots: int) -> np.ndarray:
     """The origin, and then again and again the vector of ``sample`` that is farthest from all pivots so far."""
-    pivots = np.zeros((1, sample.shape[1]))
+    pivots, apart = [np.zeros(sample.shape[1])], np.inf
     while len(pivots) < min(n_pivots, len(sample) + 1):
-        pivots = np.vstack([pivots, sample[_distances(sample, pivots).min(axis=1).argmax()]])
-    return pivots
+        apart = np.minimum(apart, _squares(sample - pivots[-1]))
+        pivots.append(sample[apart.argmax()].astype(np.float64))
+    return np.array(pivots)
 
 
 class Strip:
@@ -84,8 +127,7 @@ class Strip:
     def __init__(self, points: Points, queries: Points):
         self._points, self._queries, self.n_scored = points, queries, 0
         longest = points.squares.max(), queries.squares.max()
-        # Stored distances are rounded, so every bound is loosened by more than that can have cost.
-        self._slack = 1e-6 * (float(points.distances.max() + queries.distances.max()) + np.sqrt(longest).sum())
+        self._slack = _ROUNDING * (float(points.distances.max() + queries.distances.max()) + np.sqrt(longest).sum())
         # Floating point is exact, and much faster, while no partial sum can outgrow its mantissa.
         reach = np.sqrt(longest).prod()
         kind = np.float32 if reach < 2**23 else np.float64 if reach < 2**52 else object
@@ -94,14 +136,14 @@ class Strip:
     def _bounds(self, query: int) -> np.ndarray:
         """For each candidate, a whole number that its score cannot exceed."""
         apart = np.abs(self._points.distances - self._queries.distances[:, query, None]).max(axis=0)
-        squares = (self._points.squares + self._queries.squares[query]) * (1 + 1e-9)
-        least_distances = np.maximum(apart.astype(np.float64) - self._slack, 0)
-        return np.maximum(np.floor((squares - least_distances**2) / 2), _LONG.min)
+        return _most(self._points.squares + self._queries.squares[query], apart.astype(np.float64) - self._slack)
 
-    def improve(self, query: int, ids: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The query's best ``k`` ids and their scores, among those so far and this strip."""
+    def improve(
+        self, query: int, ids: np.ndarray, scores: np.ndarray, k: int, floor: int = _LONG.min
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The query's best ``k`` ids and their scores, among those so far and what reaches ``floor`` in this strip."""
         bounds, own_ids = self._bounds(query), self._points.ids
-        alive, batch_size = np.flatnonzero(own_ids != self._queries.ids[query]), 2 * k
+        alive, batch_size = np.flatnonzero((own_ids != self._queries.ids[query]) & (bounds >= floor)), 2 * k
         while True:
             if len(ids) == k:
                 reach = bounds[alive]
@@ -112,7 +154,7 @@ class Strip:
             batch, alive, batch_size = alive[:batch_size], alive[batch_size:], 8 * batch_size
             found = self._vectors.take(batch, axis=0) @ self._asked[query]
             found = (found.clip(_LONG.min, _LONG.max) if found.dtype == object else found).astype(np.int64)
-            good = found >= (scores[-1] if len(ids) == k else _LONG.min)
+            good = found >= (scores[-1] if len(ids) == k else floor)
             ids, scores = _best(np.append(ids, own_ids[batch[good]]), np.append(scores, found[good]), k)
             self.n_scored += len(batch)
 
@@ -127,11 +169,11 @@ def _search_tile(rows: pa.Table, width: int, k: int) -> pa.Table:
     candidates, asked = rows.filter(pc.invert(rows["is_query"])), rows.filter(rows["is_query"])
     if not len(candidates) or not len(asked):
         return _FOUND.empty_table()
-    queries = Points.of(asked, width)
-    best = [(np.empty(0, np.int64),) * 2] * len(asked)
+    queries, floors = Points.of(asked, width), asked["floor"].to_numpy()
+    best = [_NOTHING] * len(asked)
     for first in range(0, len(candidates), _STRIP_ROWS):
         strip = Strip(Points.of(candidates.slice(first, _STRIP_ROWS), width), queries)
-        best = [strip.improve(query, *so_far, k) for query, so_far in enumerate(best)]
+        best = [strip.improve(query, *so_far, k, floors[query]) for query, so_far in enumerate(best)]
     ids, scores = zip(*best, strict=True)
     found = pa.table([np.repeat(queries.ids, [*map(len, ids)]), np.concatenate(ids), np.concatenate(scores)], _FOUND)
     return found.group_by(["query_id", "vec_id"]).aggregate([("score", "max")]).rename_columns(_FOUND.names)
@@ -144,25 +186,39 @@ def _quantised(vectors: DataFrame, id_column: str, vector: str, scale: float) ->
     return usable.select(*named(id=F.col(id_column).cast("long"), vector=whole))
 
 
-def _with_distances(points: DataFrame, pivots: np.ndarray) -> DataFrame:
-    step = max(1, BLOCK_BYTES // pivots[0].nbytes)
+def _placed(points: DataFrame, pivots: np.ndarray, centres: np.ndarray) -> DataFrame:
+    """Add the ``distances`` to the pivots, and as ``region`` the number of the nearest centre."""
+    step = max(1, BLOCK_BYTES // (pivots[0].nbytes + 8 * len(centres)))
 
-    @F.arrow_udf("array<float>")
-    def distances(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    @F.arrow_udf("distances array<float>, region long")
+    def place(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            parts = (_matrix(batch[at : at + step], pivots.shape[1]) for at in range(0, len(batch), step))
-            found = np.concatenate([_distances(part, pivots) for part in parts])
-            yield lists(np.arange(len(batch) + 1) * len(pivots), found.ravel())
+            for at in range(0, len(batch), step):
+                part = _matrix(batch[at : at + step], pivots.shape[1])
+                yield struct(distances=_as_lists(_distances(part, pivots)), region=_distances(part, centres).argmin(1))
+
+    return with_fields(points, place("vector"))
+
+
+def _as_lists(matrix: np.ndarray) -> pa.ListArray:
+    return lists(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel())
 
-    return points.withColumn("distances", distances("vector"))
+
+def _summarised(rows: DataFrame, n_pivots: int) -> Regions:
+    cells = rows.select("region", F.posexplode("distances").alias("pivot", "distance"))
+    spans = cells.groupBy("pivot", "region").agg(F.count("*"), F.min("distance"), F.max("distance")).toArrow()
+    spans = spans.sort_by([("pivot", "ascending"), ("region", "ascending")])
+    _, numbers, sizes, *ends = (column.to_numpy().reshape(n_pivots, len(spans) // n_pivots) for column in spans.columns)
+    return Regions(numbers[0], sizes[0], *(end.astype(np.float64) for end in ends))
 
 
 @dataclass(frozen=True)
 class PivotTable:
-    """An index for any number of searches: ``rows`` holds ``(id, vector, distances)`` for ``n_rows`` vectors."""
+    """An index for any number of searches: ``rows`` holds ``(id, vector, distances, region)`` for every vector."""
 
     rows: DataFrame
-    n_rows: int
+    regions: Regions
+    sample: Points
     pivots: np.ndarray
     scale: float
 
@@ -175,9 +231,12 @@ class PivotTable:
         scale: float = SCALE,
         n_pivots: int = N_PIVOTS,
         sample_bytes: int = SAMPLE_BYTES,
+        region_rows: int = REGION_ROWS,
     ) -> PivotTable:
         """Index every vector in the shared folder. A component ``x`` becomes the long ``floor(scale * x)``.
 
+        There is a region for every ``region_rows`` vectors, up to ``MAX_REGIONS`` and the size of the sample.
+
         Rows with a null id, a null vector or a null or non-finite component take no part. A vector that is shorter
         than others, or empty, is filled up with zeros. Other columns are ignored, whatever their names.
         """
@@ -185,9 +244,44 @@ class PivotTable:
         n_rows, width = points.agg(F.count("*"), F.greatest(F.max(F.size("vector")), F.lit(1))).first()
         n_sampled = sample_bytes // (8 * width)
         drawn = points.where(F.pmod(F.xxhash64("id"), max(n_rows, 1)) < 2 * n_sampled)
-        sample = drawn.orderBy(F.xxhash64("id")).limit(n_sampled).toArrow()["vector"].combine_chunks()
-        pivots = farthest_first(_matrix(sample, width), n_pivots)
-        return cls(stage_as_parquet(_with_distances(points, pivots), "pivot-table"), n_rows, pivots, scale)
+        sample = drawn.orderBy(F.xxhash64("id")).limit(n_sampled).toArrow()
+        n_regions = min(ceil(n_rows / region_rows), MAX_REGIONS)
+        chosen = farthest_first(_matrix(sample["vector"].combine_chunks(), width), max(n_pivots, n_regions + 1))
+        pivots, centres = chosen[:n_pivots], chosen[1 : n_regions + 1] if len(sample) else chosen
+        rows = stage_as_parquet(_placed(points, pivots, centres), "pivot-table")
+        return cls(rows, _summarised(rows, len(pivots)), Points.measured(sample, pivots), pivots, scale)
+
+    def route(self, queries: DataFrame, k: int = 10, id_column: str = "vec_id", vector: str = "embedding") -> DataFrame:
+        """``(id, vector, distances, floor, regions)``: each usable query, with the regions that may hold its top ``k``.
+
+        The lengths of ``regions`` tell what a search will cost, in work that is linear in the queries.
+        """
+        if k < 1:
+            raise InputError("a search has to ask for at least one neighbour")
+        regions, sample, pivots = self.regions, self.sample, self.pivots
+        step = max(1, BLOCK_BYTES // (pivots[0].nbytes + 32 * len(regions.numbers)))
+
+        def routed(rows: pa.RecordBatch) -> pa.RecordBatch:
+            asked, floors = Points.measured(pa.table(rows), pivots), np.full(len(rows), _LONG.min)
+            if len(sample.ids):
+                strip = Strip(sample, asked)
+                for query in range(len(rows)):
+                    _, scores = strip.improve(query, *_NOTHING, k)
+                    floors[query] = scores[-1] if len(scores) == k else _LONG.min
+            visits = regions.bounds(asked) >= floors[:, None]
+            visited = lists(bounds_of(visits.sum(axis=1)), regions.numbers[visits.nonzero()[1]])
+            added = {"distances": _as_lists(asked.distances.T), "floor": floors, "regions": visited}
+            return pa.record_batch({"id": rows["id"], "vector": rows["vector"], **added})
+
+        def route_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield from (routed(batch.slice(at, step)) for at in range(0, len(batch), step))
+
+        # Components beyond those of the longest indexed vector only ever meet zeros.
+        cut = F.slice("vector", 1, pivots.shape[1])
+        schema = "id long, vector array<long>, distances array<float>, floor long, regions array<long>"
+        usable = _quantised(queries, id_column, vector, self.scale).withColumn("vector", cut)
+        return usable.mapInArrow(route_batches, schema)
 
     def search(
         self,
@@ -203,28 +297,36 @@ class PivotTable:
         repeat or share an id, a pair of ids counts once, with its highest score. A component or score beyond the range
         of a long counts as the nearest long. Without vectors or queries, the result is empty.
         """
-        if k < 1:
-            raise InputError("a search has to ask for at least one neighbour")
         n_pivots, width = self.pivots.shape
-        # Components beyond those of the longest indexed vector only ever meet zeros.
-        asked = _quantised(queries, id_column, vector, self.scale).withColumn("vector", F.slice("vector", 1, width))
-        asked = stage_as_parquet(_with_distances(asked, self.pivots), "queries")
-        block_rows = max(1, block_bytes // (8 * width + 4 * n_pivots))
-        cores = self.rows.sparkSession.sparkContext.defaultParallelism
-        n_across = max(ceil(self.n_rows / block_rows), min(cores, ceil(self.n_rows / _STRIP_ROWS)), 1)
-        n_down = max(ceil(asked.count() / block_rows), 1)
+        asked = stage_as_parquet(self.route(queries, k, id_column, vector), "queries")
+        visitors = asked.withColumn("region", F.explode("regions")).drop("regions")
+        grids, n_tiles = self._grids(visitors, max(1, block_bytes // (8 * width + 4 * n_pivots)))
 
+        first, n_across, n_down = map(F.col, ("first", "n_across", "n_down"))
         across, down = (F.pmod(F.xxhash64("id"), n_blocks) for n_blocks in (n_across, n_down))
-        column = F.sequence(across, F.lit(n_across * n_down - 1).cast("long"), F.lit(n_across).cast("long"))
-        row = F.sequence(down * n_across, (down + 1) * n_across - 1)
-        tiles = self.rows.select("*", *named(is_query=False, tile=F.explode(column)))
-        tiles = tiles.union(asked.select("*", *named(is_query=True, tile=F.explode(row))))
+        column = F.sequence(first + across, first + n_across * n_down - 1, n_across)
+        row = F.sequence(first + down * n_across, first + (down + 1) * n_across - 1)
+        both = self.rows.unionByName(visitors, allowMissingColumns=True).join(F.broadcast(grids), "region")
+        is_query = F.col("floor").isNotNull()
+        tile = F.explode(F.when(is_query, row).otherwise(column))
+        tiles = both.select("id", "vector", "distances", "floor", *named(is_query=is_query, tile=tile))
 
         def search_tile(rows: pa.Table) -> pa.Table:
             return _search_tile(rows, width, k)
 
-        n_tasks = min(n_across * n_down, _MAX_TASKS)
+        n_tasks = min(max(n_tiles, 1), _MAX_TASKS)
         tiles = tiles.withColumn("task", (F.col("tile") % n_tasks).cast("int")).repartitionById(n_tasks, "task")
         found = tiles.groupBy("task", "tile").applyInArrow(search_tile, "query_id long, vec_id long, score long")
         ranked = top_rows(found, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
         return ranked.select("query_id", "rank", "vec_id", "score")
+
+    def _grids(self, visitors: DataFrame, block_rows: int) -> tuple[DataFrame, int]:
+        """For each visited region its ``first`` tile and its blocks of vectors and queries, and the number of tiles."""
+        spark = self.rows.sparkSession
+        visited, n_visitors = (column.to_numpy() for column in visitors.groupBy("region").count().toArrow().columns)
+        per_core = max(_STRIP_ROWS, ceil(self.regions.sizes.sum() / spark.sparkContext.defaultParallelism))
+        sizes = self.regions.sizes[np.searchsorted(self.regions.numbers, visited)]
+        n_across, n_down = -(-sizes // min(block_rows, per_core)), -(-n_visitors // block_rows)
+        firsts = bounds_of(n_across * n_down)
+        grids = pa.table({"region": visited, "first": firsts[:-1], "n_across": n_across, "n_down": n_down})
+        return spark.createDataFrame(grids), int(firsts[-1])
