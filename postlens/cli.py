@@ -39,6 +39,7 @@ _OPTIONS = {
     "model": {"required": True, "help": "folder of the saved model"},
     "inbox": {"required": True, "help": "folder in which files arrive"},
     "recipe": {"choices": RECIPES, "default": STANDARD.name},
+    "classifier": {"choices": serving.CLASSIFIERS, "default": serving.DEFAULT_CLASSIFIER},
     "recipes": {"choices": RECIPES, "nargs": "+", "default": list(RECIPES)},
     "folds": {"type": int, "help": "number of cross-validation folds, in place of the job's own"},
     "by-header": {"action": "store_true", "help": "find columns by their names in each file's header"},
@@ -133,8 +134,18 @@ def _parser() -> argparse.ArgumentParser:
         f"{_CORPUS} output recipes",
         lambda run: (run.corpus(), run.output, run.recipes),
     )
-    for name, job in {"features": publish.publish_features, "train": serving.train_and_save}.items():
-        add_job(name, job, f"{_CORPUS} output recipe", lambda run: (run.corpus(), run.output, RECIPES[run.recipe]))
+    add_job(
+        "features",
+        publish.publish_features,
+        f"{_CORPUS} output recipe",
+        lambda run: (run.corpus(), run.output, RECIPES[run.recipe]),
+    )
+    add_job(
+        "train",
+        serving.train_and_save,
+        f"{_CORPUS} output recipe classifier",
+        lambda run: (run.corpus(), run.output, RECIPES[run.recipe], None, run.classifier),
+    )
     add_job(
         "score",
         serving.score_feed,

@@ -1,16 +1,23 @@
 """Train a classifier once, save it with all that scoring needs, and label new posts from that alone."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens.corpus import Corpus
-from postlens.errors import StoreError
+from postlens.errors import InputError, StoreError
+from postlens.jobs.classify import PROGRESS_FOLDER
 from postlens.jobs.publish import publishing
-from postlens.models import bayes
+from postlens.models import bayes, logistic, trees
+from postlens.models.certificate import certify_logistic
+from postlens.models.hinge import fit_hinge
 from postlens.models.linear import LinearModel
-from postlens.operators.features import Weighting, to_bags
+from postlens.models.passive_aggressive import fit_passive_aggressive
+from postlens.operators.features import TrainingSet, Weighting, to_bags
 from postlens.operators.lexicon import LEXICON_TABLES, Lexicon
 from postlens.operators.recipes import STANDARD, Recipe
 from postlens.plans.concurrency import together
@@ -18,31 +25,91 @@ from postlens.plans.lookup import Lookup
 from postlens.schema import LABELS
 from postlens.sources.store import Snapshot, Store
 
+DEFAULT_CLASSIFIER = "multinomial_nb"
+_SEARCH_FOLDS = 5
+
+
+class Fitted(NamedTuple):
+    """A classifier as it is saved: its tables by name, and the figures that loading needs and checks."""
+
+    tables: dict[str, DataFrame]
+    settings: dict[str, Any]
+
+
+def _bayes(training: TrainingSet, progress_folder: str) -> Fitted:
+    model = bayes.fit_multinomial(training)
+    return Fitted({"model": bayes.multinomial_parameters(model)}, {"biases": model.biases})
+
+
+def _one_score(fit: Callable[[TrainingSet], LinearModel], training: TrainingSet, progress_folder: str) -> Fitted:
+    model = fit(training)
+    return Fitted({"model": model.coefficients()}, {"biases": model.biases})
+
+
+def _logistic(n_folds: int | None, training: TrainingSet, progress_folder: str) -> Fitted:
+    if n_folds:
+        model, search = logistic.fit_logistic_cv(training, n_folds, progress_folder=progress_folder)
+        c, tables = search.best_c, {"cv_scores": search.table(training.bags.sparkSession)}
+    else:
+        c, tables = 1.0, {}
+        model = logistic.fit_logistic(training, c)
+    tables |= {"model": model.coefficients(), "certificate": certify_logistic(model, training.bags, c)}
+    return Fitted(tables, {"biases": model.biases, "c": c})
+
+
+def _trees(growth: trees.Growth, training: TrainingSet, progress_folder: str) -> Fitted:
+    vocabulary = Lookup.of(training.numbered_vocabulary().drop("df"), ["term"])
+    nodes = trees.grow(training, vocabulary, growth)
+    return Fitted({"model": trees.node_table(nodes, vocabulary)}, {"n_nodes": len(nodes.left)})
+
+
+CLASSIFIERS: dict[str, Callable[[TrainingSet, str], Fitted]] = {
+    DEFAULT_CLASSIFIER: _bayes,
+    "logistic": partial(_logistic, None),
+    "logistic_cv": partial(_logistic, _SEARCH_FOLDS),
+    "hinge": partial(_one_score, fit_hinge),
+    "passive_aggressive": partial(_one_score, fit_passive_aggressive),
+    "decision_tree": partial(_trees, trees.DECISION_TREE),
+    "random_forest": partial(_trees, trees.RANDOM_FOREST),
+}
+
 
 def train_and_save(
-    corpus: Corpus, model_folder: str, recipe: Recipe = STANDARD, posts: DataFrame | None = None
+    corpus: Corpus,
+    model_folder: str,
+    recipe: Recipe = STANDARD,
+    posts: DataFrame | None = None,
+    classifier: str = DEFAULT_CLASSIFIER,
 ) -> None:
-    """Fit multinomial Naive Bayes and save vocabulary, model, word lists and the whole recipe in one commit.
+    """Fit a classifier and save vocabulary, model, word lists and the whole recipe in one commit.
 
-    The model learns from ``posts``, by default the corpus's training posts.
+    The model learns from ``posts``, by default the corpus's training posts. ``classifier`` is one of ``CLASSIFIERS``.
+    A logistic model is saved with a ``certificate`` of how close it is to the best one, and a stopped search for its
+    strength goes on when it is started again. A folder holds one kind of classifier, so that its reports cannot go
+    stale and the columns of its predictions never change under a stream.
     """
+    if classifier not in CLASSIFIERS:
+        raise InputError(f"there is no classifier '{classifier}'; choose from {', '.join(CLASSIFIERS)}")
     recipe_settings = recipe.settings()
     with publishing(corpus, model_folder) as commit:
+        held = commit.notes.get("settings", {"classifier": classifier}).get("classifier", DEFAULT_CLASSIFIER)
+        if held != classifier:
+            raise InputError(f"{model_folder} holds a {held} model; save {classifier} in a folder of its own")
 
         def save_model() -> None:
             examples = None if posts is None else recipe.training_examples(posts, corpus.lexicon)
             training = corpus.training_set(recipe, examples=examples)
-            model, _ = together(
+            fitted, _ = together(
                 corpus.spark,
-                lambda: bayes.fit_multinomial(training),
+                lambda: CLASSIFIERS[classifier](training, f"{model_folder}/{PROGRESS_FOLDER}"),
                 lambda: commit.replace("vocabulary", training.numbered_vocabulary()),
             )
-            commit.replace("model", bayes.multinomial_parameters(model))
-            commit.notes["settings"] = {
+            commit.replace_all(fitted.tables)
+            commit.notes["settings"] = fitted.settings | {
+                "classifier": classifier,
                 "recipe": recipe_settings,
-                "biases": model.biases,
-                "n_terms": model.n_terms,
-                "n_examples": model.n_examples,
+                "n_terms": training.n_terms,
+                "n_examples": training.n_examples,
             }
 
         def save_word_lists() -> None:
@@ -53,11 +120,12 @@ def train_and_save(
 
 @dataclass(frozen=True)
 class SavedModel:
-    """A frozen classifier together with the text preparation that it expects."""
+    """A frozen classifier together with the text preparation that it expects. Only a logistic model has a ``c``."""
 
     recipe: Recipe
     lexicon: Lexicon | None
-    model: LinearModel
+    model: LinearModel | trees.Forest
+    c: float | None = None
 
     @classmethod
     def load(cls, spark: SparkSession, model_folder: str) -> "SavedModel":
@@ -73,23 +141,41 @@ class SavedModel:
             raise StoreError(f"{model_folder} holds no completely written model")
         if isinstance(saved.notes["settings"]["recipe"], str):
             raise StoreError(f"the model in {model_folder} was saved without the steps of its recipe; train it again")
-        recipe = Recipe.from_settings(saved.notes["settings"]["recipe"])
+        settings = saved.notes["settings"]
+        recipe = Recipe.from_settings(settings["recipe"])
         lexicon, model = together(
             spark,
             lambda: Lexicon.of(*map(saved.read, LEXICON_TABLES)) if recipe.prepares_test_text else None,
-            lambda: _load_weights(saved, model_folder),
+            lambda: (_load_trees if "n_nodes" in settings else _load_weights)(saved, model_folder),
         )
-        return cls(recipe, lexicon, model)
+        return cls(recipe, lexicon, model, settings.get("c"))
 
     def predict(self, posts: DataFrame) -> DataFrame:
-        """Replace ``post_text`` by both scores and a prediction. The other columns must identify a post."""
-        return self.model.predict(to_bags(self.recipe.for_scoring(posts, self.lexicon)))
+        """Replace ``post_text`` by the scores and a prediction. The other columns must identify a post.
+
+        Naive Bayes gives a score per label, logistic regression and trees give ``p_fake``, and the others one ``score``
+        that is positive for real.
+        """
+        bags = to_bags(self.recipe.for_scoring(posts, self.lexicon))
+        return self.model.predict(bags) if self.c is None else logistic.predict_probability(self.model, bags)
 
 
-def _load_weights(saved: Snapshot, model_folder: str) -> LinearModel:
+def _load_trees(saved: Snapshot, model_folder: str) -> trees.Forest:
     settings = saved.notes["settings"]
-    per_label = (F.max(F.when(F.col("label") == x, F.col("weight"))).alias(f"score_{x}") for x in LABELS)
-    table = saved.read("model").groupBy("term").agg(*per_label).join(saved.read("vocabulary"), "term")
+    vocabulary = Lookup.of(saved.read("vocabulary").drop("df"), ["term"])
+    nodes = trees.Nodes.from_table(saved.read("model"))
+    if (len(nodes.left), vocabulary.n_rows) != (settings["n_nodes"], settings["n_terms"]):
+        raise StoreError(f"{model_folder} lacks some of its {settings['n_nodes']} nodes or {settings['n_terms']} terms")
+    return trees.Forest(vocabulary, nodes)
+
+
+def _load_weights(saved: Snapshot, model_folder: str) -> LinearModel:
+    settings, table = saved.notes["settings"], saved.read("model")
+    if "score" in settings["biases"]:
+        table = table.withColumnRenamed("weight", "score")
+    else:
+        per_label = (F.max(F.when(F.col("label") == x, F.col("weight"))).alias(f"score_{x}") for x in LABELS)
+        table = table.groupBy("term").agg(*per_label).join(saved.read("vocabulary"), "term")
     weights = Lookup.of(table.select("term", "idf", *settings["biases"]).dropna(), ["term"])
     if weights.n_rows != settings["n_terms"]:
         raise StoreError(f"{model_folder} has weights for {weights.n_rows} of its {settings['n_terms']} terms")

@@ -28,6 +28,7 @@ from postlens.operators.features import TrainingSet, Weighting, feature_values
 from postlens.plans.lookup import Lookup
 from postlens.plans.shipping import ship_with_tasks
 from postlens.plans.staging import materialize, shuffle_width
+from postlens.schema import FAKE, REAL
 
 ship_with_tasks(__name__)
 
@@ -144,10 +145,12 @@ def _copies(examples: pa.RecordBatch, tree: int, growth: Growth) -> np.ndarray:
     return np.searchsorted(_RESAMPLING, _uniform(examples["draw"].to_numpy(), np.array([tree])))
 
 
-def vectors(bags: DataFrame, vocabulary: Lookup, weighting: Weighting) -> DataFrame:
-    """Replace ``bag`` by a ``vector`` of ``(term_id, value)``, for examples with a unique ``row_id``."""
+def vectors(
+    bags: DataFrame, vocabulary: Lookup, weighting: Weighting, example: tuple[str, ...] = ("row_id",)
+) -> DataFrame:
+    """Replace ``bag`` by a ``vector`` of ``(term_id, value)``. The columns in ``example`` identify an example."""
     others, width = [name for name in bags.columns if name != "bag"], shuffle_width(bags.sparkSession)
-    values = feature_values(bags, vocabulary, weighting, place=lambda rows: rows.repartition(width, "row_id"))
+    values = feature_values(bags, vocabulary, weighting, example, lambda rows: rows.repartition(width, *example))
     cell = F.when(F.col("value").isNotNull(), F.struct("term_id", "value"))
     return values.groupBy(*others).agg(F.collect_list(cell).alias("vector"))
 
@@ -289,3 +292,19 @@ def with_leaves(examples: DataFrame, nodes: Nodes) -> DataFrame:
 
     others = [name for name in examples.columns if name != "vector"]
     return examples.withColumn("vector", reach("vector")).select(*others, "vector.*")
+
+
+@dataclass(frozen=True)
+class Forest:
+    """One or more trees as a classifier, over a vocabulary of ``(term, term_id, idf)``."""
+
+    vocabulary: Lookup
+    nodes: Nodes
+    weighting: Weighting = Weighting.TFIDF
+
+    def predict(self, bags: DataFrame) -> DataFrame:
+        """Replace ``bag`` by ``p_fake`` and the ``prediction``. The other columns must identify an example."""
+        example = tuple(name for name in bags.columns if name != "bag")
+        scored = with_leaves(vectors(bags, self.vocabulary, self.weighting, example), self.nodes)
+        prediction = F.when(F.col("p_fake") >= 0.5, FAKE).otherwise(REAL)
+        return scored.select(*example, "p_fake", prediction.alias("prediction"))
