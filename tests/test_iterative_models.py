@@ -17,6 +17,7 @@ from postlens.models.rounds import SAVE_SECONDS_SETTING, train, trained_model
 from postlens.operators import metrics
 from postlens.operators.features import TrainingSet
 from postlens.operators.recipes import LOWERCASE, NO_REPOSTS, STANDARD
+from postlens.plans.lookup import BROADCAST_LIMIT_SETTING
 from postlens.queries import models as queries
 from tests import dense
 from tests.support import assert_same_rows, frame, rows
@@ -172,6 +173,13 @@ def test_passive_aggressive_gives_the_very_same_model_on_1_3_and_40_blocks(origi
     assert one == three == forty and any(weight for _, _, weight, _ in one)
 
 
+def test_a_vocabulary_too_large_to_broadcast_gives_the_same_model(originals, set_conf):
+    fit = Fit(logistic.LogLoss.of(originals), c=1.0, tolerance=0, max_rounds=3)
+    expected = coefficients_of(originals, fit)
+    set_conf(BROADCAST_LIMIT_SETTING, 5_000)
+    assert_same_rows(coefficients_of(originals, fit), expected, tolerance=1e-4)
+
+
 def test_the_minimum_does_not_depend_on_the_blocks_or_the_depth_of_their_tree(originals, monkeypatch):
     fit = Fit(logistic.LogLoss.of(originals), c=0.1, tolerance=1e-5, max_rounds=60)
     expected = coefficients_of(originals, fit, n_blocks=1)
