@@ -99,12 +99,12 @@ def family_mentions(text: str | None) -> list[tuple[int, str]]:
     ]
 
 
-def certain_secrets(text: str | None) -> list[tuple[str, int, int]]:
+def certain_secrets(text: str | None, whole_matches: bool = False) -> list[tuple[str, int, int]]:
     """``(kind, start, end)`` of the assigned values, access keys and hex strings, in order."""
     assignment = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
     rules = [("assign", assignment, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
     found = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole_matches else group))
         for kind, pattern, group, least in rules
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
