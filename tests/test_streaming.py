@@ -8,7 +8,6 @@ from unittest.mock import patch
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from postlens.errors import InputError
 from postlens.jobs.serving import SavedModel, train_and_save
 from postlens.operators.recipes import LIGHT
 from postlens.queries import streams
@@ -117,8 +116,16 @@ def test_a_cluster_must_choose_the_width_of_the_state(spark, monkeypatch, set_co
     set_conf("spark.sql.shuffle.partitions", 500)
     assert runner.state_partitions(spark) == 500
     spark.conf.unset("spark.sql.shuffle.partitions")
-    with pytest.raises(InputError, match=runner.STATE_PARTITIONS_SETTING):
-        runner.state_partitions(spark)
+    assert runner.state_partitions(spark) == max(200, spark.sparkContext.defaultParallelism)
+
+
+def test_a_stream_runs_on_a_cluster_without_any_partition_setting(spark, awkward, tmp_path, monkeypatch, set_conf):
+    monkeypatch.setattr(runner, "is_local", lambda _: False)
+    set_conf("spark.sql.shuffle.partitions", 8)
+    spark.conf.unset("spark.sql.shuffle.partitions")
+    feed.dedup_texts(watch(spark, f"{awkward}/post_feed*", "post_feed"), str(tmp_path)).awaitTermination()
+    assert_matches_sql(Store(spark, str(tmp_path)).read("texts"), awkward, "stream_dedup_posts")
+    assert spark.conf.get("spark.sql.shuffle.partitions", None) is None
 
 
 @pytest.fixture(scope="module")
