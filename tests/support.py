@@ -62,6 +62,11 @@ def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence], t
     assert len(actual) == len(expected)
 
 
+def checkpoints(spark: SparkSession) -> set[str]:
+    """The names of the application's checkpoints that are on disk."""
+    return set(SharedPath(spark, spark.sparkContext.getCheckpointDir()).names())
+
+
 def run_sql(folder: str | Path, statement: str) -> pa.Table:
     """Run DuckDB SQL over the input tables in ``folder``."""
     with duckdb.connect() as connection:

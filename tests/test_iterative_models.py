@@ -1,5 +1,7 @@
 """Logistic, hinge and passive-aggressive classifiers against exact dense solutions."""
 
+import os
+from pathlib import Path
 from unittest.mock import patch
 
 import numpy as np
@@ -20,7 +22,7 @@ from postlens.operators.recipes import LOWERCASE, NO_REPOSTS, STANDARD
 from postlens.plans.lookup import BROADCAST_LIMIT_SETTING
 from postlens.queries import models as queries
 from tests import dense
-from tests.support import assert_same_rows, frame, rows
+from tests.support import assert_same_rows, checkpoints, frame, rows
 
 
 def coefficients(table, terms):
@@ -237,3 +239,17 @@ def test_a_stopped_search_goes_on_from_its_last_saved_round(spark, originals, se
         del numbers[1:]
         search(tiny_training_set(spark, *[("aa", "fake"), ("bb", "real")] * 3))
         assert numbers[1] == 0
+
+
+def test_a_run_keeps_only_its_last_checkpoint_and_no_shuffle_of_its_rounds(spark):
+    def shuffles():
+        folders = spark.sparkContext._jsc.sc().env().blockManager().getLocalDiskDirs()
+        return {file.name.split("_")[1] for folder in folders for file in Path(folder).glob("*/shuffle_*.data")}
+
+    data = pack(tiny_training_set(spark, *[("aa", "fake"), ("bb", "real")] * 100))
+    stored, shuffled = checkpoints(spark), shuffles()
+    (ending,) = train(data, [PassiveAggressive(epochs=3)])
+    assert len(checkpoints(spark) - stored) == 1
+    assert ending.carried.collect() and len(data.blocks.collect()) == data.n_blocks
+    # The one that placed the blocks.
+    assert len(shuffles() - shuffled) <= 1
