@@ -253,3 +253,24 @@ def test_a_run_keeps_only_its_last_checkpoint_and_no_shuffle_of_its_rounds(spark
     assert ending.carried.collect() and len(data.blocks.collect()) == data.n_blocks
     # The one that placed the blocks.
     assert len(shuffles() - shuffled) <= 1
+
+
+def test_a_large_search_takes_its_candidates_in_turn_and_resumes_between_them(spark, monkeypatch, tmp_path):
+    training, groups = tiny_training_set(spark, *[("aa", "fake"), ("bb", "real")] * 3), []
+
+    def stop_once_at_the_second(data, learners, *arguments, **options):
+        groups.append([learner.c for learner in learners])
+        if len(groups) == 2:
+            raise OSError("stopped")
+        return train(data, learners, *arguments, **options)
+
+    def fit():
+        return logistic.fit_logistic_cv(training, n_folds=3, cs=[0.1, 1], progress_folder=str(tmp_path))
+
+    monkeypatch.setattr(logistic, "SHARED_ROUND_VALUES", 1, raising=False)
+    monkeypatch.setattr(logistic, "train", stop_once_at_the_second)
+    with pytest.raises(OSError, match="stopped"):
+        fit()
+    model, search = fit()
+    assert groups == [[0.1], [1], [1], [0.1], [0.1]] and search.mean_accuracy == {0.1: 1.0, 1.0: 1.0}
+    assert_same_rows(rows(model.coefficients()), rows(logistic.fit_logistic(training, 0.1).coefficients()), 1e-3)
