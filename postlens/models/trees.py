@@ -1,8 +1,9 @@
 """Decision trees and random forests on sparse features, grown a level at a time (Panda et al., 2009).
 
-Examples stay where they are and carry their current node in every tree. For each level they count the labels per node,
-term and value; Spark adds the counts up and picks each node's best split. Only non-zero values are ever touched, since
-the examples without a term are its node's totals less those with it. All trees share each pass.
+Examples are packed once into blocks of bounded size, which are only read from then on. For each level, a block finds
+its examples' nodes from the terms that the trees test, and counts the labels per node, term and value. Spark deals the
+counts out in slices, each slice rates its splits, and the best of each node is taken. Only non-zero values are ever
+touched, since the examples without a term are its node's totals less those with it. All trees share each pass.
 
 The application sees one row per split, and the settings bound the number of those whatever the size of the data.
 """
@@ -18,16 +19,17 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postlens.errors import InputError
 from postlens.functions.fields import is_fake
 from postlens.functions.shapes import named
+from postlens.models.blocks import packed, unpacked
 from postlens.operators.features import TrainingSet, Weighting, feature_values
 from postlens.plans.lookup import Lookup
 from postlens.plans.shipping import ship_with_tasks
-from postlens.plans.staging import materialize, shuffle_width
+from postlens.plans.staging import Scratch, materialize, shuffle_width, single_use
 from postlens.schema import FAKE, REAL
 
 ship_with_tasks(__name__)
@@ -39,7 +41,14 @@ MAX_NODES = 1 << 22
 _NONE = -1
 # The chances that a resample holds an example at most 0, 1, 2, ... times: a Poisson distribution of mean 1.
 _RESAMPLING = np.cumsum(np.exp(-1) / np.cumprod([1.0, *range(1, 16)]))
-_COUNTS = "node long, term long, bin long, low double, high double, fake long, real long, n_fake long, n_real long"
+# One task works on about this many feature values, or counts, at a time.
+TASK_VALUES = 1_000_000
+# So many values are hashed at a time, to stay within the processor's cache.
+_CACHED_VALUES = 1 << 14
+# A block's examples per label in one bin of values. The key is the node times the number of terms, plus the term.
+_COUNT = np.dtype([("key", "i8"), ("low", "f8"), ("high", "f8"), ("fake", "i4"), ("real", "i4")])
+_SPLIT = "node long, term long, threshold double, fake long, real long, gain double"
+_GOLDEN_GAMMA = 0x9E3779B97F4A7C15
 
 
 @dataclass(frozen=True)
@@ -108,48 +117,90 @@ class Nodes(NamedTuple):
         return grown
 
 
-class _Cells(NamedTuple):
-    """The non-zero values of some examples."""
+class _Postings(NamedTuple):
+    """The non-zero values of some examples, by term and then by value. Those of ``terms[i]`` begin at ``starts[i]``."""
 
-    examples: np.ndarray
+    n_examples: int
     terms: np.ndarray
+    starts: np.ndarray
+    examples: np.ndarray
     values: np.ndarray
 
     @classmethod
-    def of(cls, vectors: pa.ListArray) -> _Cells:
-        return cls(*(part.to_numpy() for part in (pc.list_parent_indices(vectors), *vectors.flatten().flatten())))
-
-    def only(self, chosen: np.ndarray) -> _Cells:
-        return _Cells(*(part[chosen] for part in self))
-
-    def descend(self, nodes: Nodes, at: np.ndarray) -> np.ndarray:
-        """Where the examples are one level below the nodes ``at``. Those in a leaf stay there."""
-        tested = self.only(np.flatnonzero(nodes.term[at][self.examples] == self.terms))
-        below = np.where(nodes.left[at] == _NONE, at, nodes.left[at])
-        below[tested.examples] += tested.values > nodes.threshold[at[tested.examples]]
-        return below
-
-
-def _uniform(keys: np.ndarray, salts: np.ndarray) -> np.ndarray:
-    """A number from 0 to 1 for each pair of a key and a salt, by the finaliser of SplitMix64."""
-    bits = keys.astype(np.uint64) + salts.astype(np.uint64) * 0x9E3779B97F4A7C15
-    bits = (bits ^ bits >> 30) * 0xBF58476D1CE4E5B9
-    bits = (bits ^ bits >> 27) * 0x94D049BB133111EB
-    return (bits >> 11).view(np.int64) * 2.0**-53
-
-
-def _copies(examples: pa.RecordBatch, tree: int, growth: Growth) -> np.ndarray:
+    def of(cls, vectors: pa.ListArray) -> _Postings:
+        parts = pc.list_parent_indices(vectors), *vectors.flatten().flatten()
+        examples, terms, values = (part.to_numpy() for part in parts)
+        order = _order_by(terms, values)
+        distinct, starts = np.unique(terms[order], return_index=True)
+        return cls(len(vectors), distinct, np.append(starts, len(order)), examples[order].astype("i4"), values[order])
+
+    def leaves(self, nodes: Nodes) -> Iterator[np.ndarray]:
+        """For each tree, the leaf of each example. A level reads only the values of the terms that it tests."""
+        onward = np.where(nodes.left == _NONE, np.arange(len(nodes.left)), nodes.left)
+        for tree in range(nodes.n_trees):
+            at, level = np.full(self.n_examples, tree), np.array([tree])
+            while len(inner := level[nodes.left[level] != _NONE]):
+                terms = np.unique(nodes.term[inner])
+                first, end = (self.starts[self.terms.searchsorted(terms, side)] for side in ("left", "right"))
+                sizes = end - first
+                cells = (end - sizes.cumsum()).repeat(sizes) + np.arange(sizes.sum())
+                cells = cells[nodes.term.take(at.take(self.examples.take(cells))) == terms.repeat(sizes)]
+                tested = self.examples[cells]
+                goes_right = self.values[cells] > nodes.threshold[at[tested]]
+                at = onward.take(at)
+                at[tested] += goes_right
+                level = np.concatenate([nodes.left[inner], nodes.left[inner] + 1])
+            yield at
+
+
+def _order_by(keys: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """The positions in order of non-negative key and then of value."""
+    by_value = np.argsort(values)
+    if (int(keys.max(initial=0)) + 1) * len(keys) >= 2**63:
+        return by_value[np.argsort(keys[by_value], kind="stable")]
+    # Sorting plain numbers that end in their position is several times faster than a stable sort.
+    return by_value[np.sort(keys[by_value] * len(keys) + np.arange(len(keys))) % max(len(keys), 1)]
+
+
+def _mix(bits: np.ndarray) -> np.ndarray:
+    """Scramble ``bits`` in place, by the finaliser of SplitMix64."""
+    bits ^= bits >> 30
+    bits *= 0xBF58476D1CE4E5B9
+    bits ^= bits >> 27
+    bits *= 0x94D049BB133111EB
+    return bits
+
+
+def _copies(draws: np.ndarray, tree: int, growth: Growth) -> np.ndarray:
     """How often each example is in the sample of a tree."""
     if not growth.resampled:
-        return np.ones(len(examples), np.int64)
-    return np.searchsorted(_RESAMPLING, _uniform(examples["draw"].to_numpy(), np.array([tree])))
+        return np.ones(len(draws), np.int64)
+    bits = _mix(draws.astype(np.uint64) + tree * _GOLDEN_GAMMA % 2**64)
+    return np.searchsorted(_RESAMPLING, (bits >> 11).view(np.int64) * 2.0**-53)
+
+
+def _drawn(terms: np.ndarray, examples: np.ndarray, at: np.ndarray, chance: float) -> np.ndarray:
+    """The positions of the values whose term is drawn by the node that their example is ``at``."""
+    if chance >= 1:
+        return np.arange(len(terms))
+    salts, is_drawn = (at + 1).astype(np.uint64) * _GOLDEN_GAMMA, np.empty(len(terms), bool)
+    for first in range(0, len(terms), _CACHED_VALUES):
+        part = slice(first, first + _CACHED_VALUES)
+        bits = salts.take(examples[part], mode="wrap")
+        bits += terms[part].view(np.uint64)
+        is_drawn[part] = _mix(bits) < ceil(chance * 2**53) << 11
+    return np.flatnonzero(is_drawn)
 
 
 def vectors(
-    bags: DataFrame, vocabulary: Lookup, weighting: Weighting, example: tuple[str, ...] = ("row_id",)
+    bags: DataFrame, vocabulary: Lookup, weighting: Weighting, example: tuple[str, ...] = ("row_id",), n_values: int = 0
 ) -> DataFrame:
-    """Replace ``bag`` by a ``vector`` of ``(term_id, value)``. The columns in ``example`` identify an example."""
-    others, width = [name for name in bags.columns if name != "bag"], shuffle_width(bags.sparkSession)
+    """Replace ``bag`` by a ``vector`` of ``(term_id, value)``. The columns in ``example`` identify an example.
+
+    If the number of values is known, the partitions hold about ``TASK_VALUES`` at most.
+    """
+    others = [name for name in bags.columns if name != "bag"]
+    width = max(shuffle_width(bags.sparkSession), ceil(n_values / TASK_VALUES))
     values = feature_values(bags, vocabulary, weighting, example, lambda rows: rows.repartition(width, *example))
     cell = F.when(F.col("value").isNotNull(), F.struct("term_id", "value"))
     return values.groupBy(*others).agg(F.collect_list(cell).alias("vector"))
@@ -164,93 +215,133 @@ def grow(training: TrainingSet, vocabulary: Lookup, growth: Growth = DECISION_TR
     training.check_trainable()
     if growth.most_nodes > MAX_NODES:
         raise InputError(f"{growth} could give more than {MAX_NODES} nodes; lower max_depth or raise min_share")
-    labelled = vectors(training.bags.select("row_id", "label", "bag"), vocabulary, training.kind.weighting)
-    roots = F.sequence(F.lit(0), F.lit(growth.n_trees - 1))
-    examples = materialize(labelled.select("vector", *named(draw=F.xxhash64("row_id"), is_fake=is_fake(), at=roots)))
-    nodes, first_new = _roots(examples, growth), 0
+    with Scratch() as scratch:
+        blocks = materialize(_blocks(training, vocabulary))
+    context, chance = blocks.sparkSession.sparkContext, max(growth.term_share, training.n_terms**-0.5)
+    n_slices = max(context.defaultParallelism, ceil(training.n_values * growth.n_trees * chance / TASK_VALUES))
+    nodes, first_new = _roots(blocks, growth), 0
     least_size = max(growth.min_share * (nodes.n_fake + nodes.n_real))
-    for level in range(growth.max_depth):
+    for _ in range(growth.max_depth):
         is_open = (np.minimum(nodes.n_fake, nodes.n_real) > 0) & (nodes.n_fake + nodes.n_real >= least_size)
         is_open[:first_new] = False
         if not is_open.any():
             break
-        shared = examples.sparkSession.sparkContext.broadcast((tuple(nodes), is_open))
-        examples = materialize(_descended(examples, shared)) if level else examples
-        splits = _best_splits(_label_counts(examples, shared, growth, training.n_terms)).toArrow()
+        shared = context.broadcast((tuple(nodes), is_open))
+        splits = single_use(_best_splits(blocks, _Level(shared, growth, chance, training.n_terms, n_slices))).toArrow()
+        shared.unpersist()
         nodes, first_new = nodes.split(splits), len(is_open)
+    scratch.release()
     return nodes
 
 
-def _roots(examples: DataFrame, growth: Growth) -> Nodes:
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            copies = np.stack([_copies(batch, tree, growth) for tree in range(growth.n_trees)])
-            fake = copies @ batch["is_fake"].to_numpy(zero_copy_only=False)
-            yield pa.record_batch({"tree": np.arange(len(fake)), "fake": fake, "real": copies.sum(axis=1) - fake})
-
-    tallies = examples.select("draw", "is_fake").mapInArrow(tally, "tree long, fake long, real long")
-    _, fake, real = tallies.groupBy("tree").sum("fake", "real").toArrow().sort_by("tree").columns
-    return Nodes.leaves(fake.to_numpy(), real.to_numpy())
+def _blocks(training: TrainingSet, vocabulary: Lookup) -> DataFrame:
+    """A ``payload`` per partition, with its examples' draws, whether each is fake, and their postings."""
 
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if batches := list(batches):
+            draws, fakes, cells = (column.combine_chunks() for column in pa.Table.from_batches(batches).columns)
+            block = draws.to_numpy(), fakes.to_numpy(zero_copy_only=False), tuple(_Postings.of(cells))
+            yield pa.record_batch({"payload": packed(block)})
 
-def _nodes_by_tree(examples: pa.RecordBatch) -> np.ndarray:
-    return examples["at"].flatten().to_numpy().reshape(len(examples), -1).T.astype(np.intp, order="C")
+    bags, n_values = training.bags.select("row_id", "label", "bag"), training.n_values + training.n_examples
+    labelled = vectors(bags, vocabulary, training.kind.weighting, n_values=n_values)
+    examples = labelled.select(*named(draw=F.xxhash64("row_id"), is_fake=is_fake()), "vector")
+    return examples.mapInArrow(pack, "payload binary")
 
 
-def _descended(examples: DataFrame, shared: Broadcast) -> DataFrame:
-    def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        nodes = Nodes(*shared.value[0])
+def _roots(blocks: DataFrame, growth: Growth) -> Nodes:
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            cells = _Cells.of(batch["vector"])
-            below = np.column_stack([cells.descend(nodes, at) for at in _nodes_by_tree(batch)]).astype(np.int32)
-            lists = pa.ListArray.from_arrays(np.arange(0, below.size + 1, below.shape[1]), below.ravel())
-            yield batch.drop_columns("at").append_column("at", lists)
-
-    return examples.mapInArrow(descend, examples.schema.toNullable())
+            for draws, fakes, _ in unpacked(batch):
+                samples = (_copies(draws, tree, growth) for tree in range(growth.n_trees))
+                fake, real = zip(*((copies @ fakes, copies @ ~fakes) for copies in samples), strict=True)
+                yield pa.record_batch({"tree": np.arange(len(fake)), "fake": np.array(fake), "real": np.array(real)})
 
+    tallies = blocks.mapInArrow(tally, "tree long, fake long, real long")
+    _, fake, real = tallies.groupBy("tree").sum("fake", "real").toArrow().sort_by("tree").columns
+    return Nodes.leaves(fake.to_numpy(), real.to_numpy())
 
-def _label_counts(examples: DataFrame, shared: Broadcast, growth: Growth, n_terms: int) -> DataFrame:
-    """For each open node, drawn term and bin of values: the lowest and highest value, and the examples per label."""
-    chance = max(growth.term_share, n_terms**-0.5)
-    totals = [("value", "min"), ("value", "max"), ("fake", "sum"), ("real", "sum")]
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        nodes, is_open = Nodes(*shared.value[0]), shared.value[1]
-        for batch in batches:
-            cells, fakes, found = _Cells.of(batch["vector"]), batch["is_fake"].to_numpy(zero_copy_only=False), []
-            for tree, at in enumerate(_nodes_by_tree(batch)):
-                copies = _copies(batch, tree, growth) * is_open[at]
-                drawn = cells.only(np.flatnonzero(_uniform(cells.terms, (at + 1)[cells.examples]) < chance))
-                owners, terms, values = drawn.only(copies[drawn.examples] > 0)
-                keys = {"node": at[owners], "term": terms, "bin": (values / growth.resolution).astype(np.int64)}
-                labels = {"fake": (copies * fakes)[owners], "real": (copies * ~fakes)[owners]}
-                found.append(pa.table(keys | labels | {"value": values}))
-            counts = pa.concat_tables(found).group_by([*keys], use_threads=False).aggregate(totals)
-            sizes = (pa.array(own[counts["node"].to_numpy()]) for own in (nodes.n_fake, nodes.n_real))
-            yield from pa.table([*counts.columns, *sizes], _COUNTS.split()[::2]).to_batches()
-
-    return examples.mapInArrow(count, _COUNTS)
-
-
-def _best_splits(counts: DataFrame) -> DataFrame:
+class _Level(NamedTuple):
+    """The search for the splits of one level. ``shared`` holds the nodes so far, and which of them are open."""
+
+    shared: Broadcast
+    growth: Growth
+    chance: float
+    n_terms: int
+    n_slices: int
+
+    def count(self, draws: np.ndarray, fakes: np.ndarray, postings: _Postings) -> pa.RecordBatch:
+        """A block's ``(slice, payload)``: a ``_COUNT`` for each open node, drawn term and bin of values."""
+        nodes, is_open = Nodes(*self.shared.value[0]), self.shared.value[1]
+        terms, examples, found = postings.terms.repeat(np.diff(postings.starts)), postings.examples.astype(np.intp), []
+        for tree, at in enumerate(postings.leaves(nodes)):
+            cells = _drawn(terms, examples, at, self.chance)
+            cells = cells[is_open[at[examples[cells]]]]
+            by_node = np.sort(at[examples[cells]] << 32 | cells)
+            copies = _copies(draws[examples[by_node & 0xFFFFFFFF]], tree, self.growth)
+            by_node, copies = by_node[copies > 0], copies[copies > 0]
+            cells = by_node & 0xFFFFFFFF
+            values, fake = postings.values[cells], copies * fakes[examples[cells]]
+            bins = self._binned((by_node >> 32) * self.n_terms + terms[cells], values, values, fake, copies - fake)
+            found.append(np.asarray(np.rec.fromarrays(bins, dtype=_COUNT)))
+        counts = np.concatenate(found)
+        slices = (_mix(counts["key"].astype(np.uint64)) >> 32) % self.n_slices
+        slices = slices.astype(np.min_scalar_type(self.n_slices))
+        parts = np.split(counts.take(np.argsort(slices, kind="stable")), np.cumsum(np.bincount(slices)))
+        filled = {number: part.tobytes() for number, part in enumerate(parts) if len(part)}
+        return pa.record_batch({"slice": pa.array([*filled], "int32"), "payload": pa.array(filled.values(), "binary")})
+
+    def _binned(self, *counts: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Combine the fields of counts, which are in order of key and lowest value, to one count per key and bin."""
+        keys, low, high, *labels = counts
+        bins = (low / self.growth.resolution).astype(np.int64)
+        starts = np.flatnonzero((np.diff(keys, prepend=-1) != 0) | (np.diff(bins, prepend=-1) != 0))
+        sums = (np.diff(own.cumsum(dtype=np.int64)[np.roll(starts, -1) - 1], prepend=0) for own in labels)
+        return keys[starts], low[starts], np.maximum.reduceat(high, starts), *sums
+
+    def rate(self, counts: np.ndarray) -> pa.RecordBatch:
+        """For each node, its first split of the highest worthwhile gain among all the counts of one slice."""
+        nodes, counts = Nodes(*self.shared.value[0]), counts.take(_order_by(counts["key"], counts["low"]))
+        keys, low, high, *labels = self._binned(*(counts[name] for name in _COUNT.names))
+        is_lowest = np.diff(keys, prepend=-1) != 0
+        below = np.where(is_lowest, 0.0, np.roll(high, 1))
+        highest = (np.roll(np.flatnonzero(is_lowest), -1) - 1)[np.cumsum(is_lowest) - 1]
+        fake, real = (sums[highest] - sums + own for own, sums in zip(labels, map(np.cumsum, labels), strict=True))
+        node = keys // self.n_terms
+        n_fake, n_real = nodes.n_fake[node], nodes.n_real[node]
+        gain = _impurity(n_fake, n_real) - _impurity(fake, real) - _impurity(n_fake - fake, n_real - real)
+        gain[low - below <= _MIN_GAP] = 0
+        most = np.zeros(len(nodes.left))
+        np.maximum.at(most, node, gain)
+        best = np.flatnonzero((gain == most[node]) & (gain > _MIN_GAIN))
+        best = best[np.unique(node[best], return_index=True)[1]]
+        split = node[best], keys[best] % self.n_terms, (low[best] + below[best]) / 2
+        return pa.record_batch([*split, fake[best], real[best], gain[best]], _SPLIT.split()[::2])
+
+
+def _impurity(fake: np.ndarray, real: np.ndarray) -> np.ndarray:
+    return 2.0 * fake * real / np.maximum(fake + real, 1)
+
+
+def _best_splits(blocks: DataFrame, level: _Level) -> DataFrame:
     """``(node, term, threshold, fake, real)`` for the nodes worth splitting, with the examples that go right.
 
-    A window holds the bins of one node and term, so the resolution bounds it however common the term is.
+    The counts of one node and term meet in one slice, with at most one from each block for each bin.
     """
-    totals = named(low=F.min("low"), high=F.max("high"), fake=F.sum("fake"), real=F.sum("real"))
-    bins = counts.groupBy("node", "n_fake", "n_real", "term", "bin").agg(*totals)
-    downwards = Window.partitionBy("node", "term").orderBy(F.desc("bin"))
-    from_top = {label: F.sum(label).over(downwards) for label in ("fake", "real")}
-    cuts = bins.withColumns(from_top | {"below": F.lead("high", 1, 0.0).over(downwards)})
 
-    def impurity(fake: str, real: str) -> str:
-        return f"try_divide(2D * ({fake}) * ({real}), {fake} + {real})"
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for draws, fakes, postings in unpacked(batch):
+                yield level.count(draws, fakes, _Postings(*postings))
+
+    def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if counts := b"".join(cell.as_buffer() for batch in batches for cell in batch["payload"]):
+            yield level.rate(np.frombuffer(counts, _COUNT))
 
-    gain = f"{impurity('n_fake', 'n_real')} - {impurity('fake', 'real')} - {impurity('n_fake - fake', 'n_real - real')}"
-    rated = cuts.selectExpr("*", f"{gain} AS gain", "(low + below) / 2 AS threshold")
+    counts = blocks.mapInArrow(count, "slice int, payload binary").repartitionById(level.n_slices, "slice")
     best = F.expr("max_by(struct(term, threshold, fake, real), struct(gain, -term, -threshold)) AS best")
-    worthwhile = rated.where(f"gain > {_MIN_GAIN} AND low - below > {_MIN_GAP}")
-    return worthwhile.groupBy("node").agg(best).select("node", "best.*")
+    return counts.mapInArrow(rate, _SPLIT).groupBy("node").agg(best).select("node", "best.*")
 
 
 def node_table(nodes: Nodes, vocabulary: Lookup) -> DataFrame:
@@ -281,11 +372,7 @@ def with_leaves(examples: DataFrame, nodes: Nodes) -> DataFrame:
         # A resample of very few examples can be empty.
         shares = np.divide(own.n_fake, sizes, out=np.full(len(sizes), 0.5), where=sizes > 0)
         for batch in batches:
-            cells, leaves = _Cells.of(batch), np.tile(np.arange(own.n_trees)[:, None], len(batch))
-            cells = cells.only(np.isin(cells.terms, own.term))
-            for at in leaves:
-                while (own.left[at] != _NONE).any():
-                    at[:] = cells.descend(own, at)
+            leaves = np.stack([*_Postings.of(batch).leaves(own)])
             lists = pa.ListArray.from_arrays(np.arange(0, leaves.size + 1, len(leaves)), leaves.T.ravel())
             p_fake = sum(shares[at] for at in leaves) / len(leaves)
             yield pa.StructArray.from_arrays([lists, pa.array(p_fake)], ["leaves", "p_fake"])

@@ -114,3 +114,19 @@ def test_a_job_without_real_examples_publishes_nothing(spark, awkward, altered,
     with pytest.raises(TrainingError, match="no training example with the label 'real'"):
         run_decision_tree(Corpus(spark, altered(train_posts=fakes)), str(tmp_path))
     assert Store(spark, str(tmp_path)).snapshot().names() == []
+
+
+def test_examples_are_stored_once_and_small_tasks_grow_the_same_trees(corpus, monkeypatch):
+    training, growth = corpus.training_set(LOWERCASE), replace(trees.RANDOM_FOREST, n_trees=5, max_depth=4)
+    vocabulary, stored, materialize = training.numbered_terms(), [], trees.materialize
+    expected = trees.grow(training, vocabulary, growth)
+
+    def noting_rows(table):
+        table = materialize(table)
+        stored.append(table.count())
+        return table
+
+    monkeypatch.setattr(trees, "materialize", noting_rows)
+    monkeypatch.setattr(trees, "TASK_VALUES", (training.n_values + training.n_examples) // 19, raising=False)
+    assert all(map(np.array_equal, expected, trees.grow(training, vocabulary, growth)))
+    assert len(stored) == 1 and 19 <= stored[0] < training.n_examples
