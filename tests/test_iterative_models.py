@@ -274,3 +274,19 @@ def test_a_large_search_takes_its_candidates_in_turn_and_resumes_between_them(sp
     model, search = fit()
     assert groups == [[0.1], [1], [1], [0.1], [0.1]] and search.mean_accuracy == {0.1: 1.0, 1.0: 1.0}
     assert_same_rows(rows(model.coefficients()), rows(logistic.fit_logistic(training, 0.1).coefficients()), 1e-3)
+
+
+def test_runs_share_their_python_workers_where_sessions_are_isolated(spark, monkeypatch):
+    class NamingItsDaemon(PassiveAggressive):
+        def step(self, block, number, memory):
+            return PassiveAggressive.step(self, block, number, memory)._replace(figures=np.array([os.getppid()]))
+
+    def isolated_session(self, new_session=type(spark).newSession):
+        session = new_session(self)
+        session.conf.set("spark.sql.artifact.isolation.enabled", True)
+        return session
+
+    data = pack(tiny_training_set(spark, ("aa", "fake"), ("bb", "real")))
+    monkeypatch.setattr(type(spark), "newSession", isolated_session)
+    (first,), (second,) = (train(data, [NamingItsDaemon(epochs=0)]) for _ in range(2))
+    assert first.figures.tolist() == second.figures.tolist()
