@@ -71,6 +71,17 @@ def test_a_small_lookup_reads_few_buckets_and_shuffles_only_its_rows(spark, stor
     assert measured(plan, "shuffleRecordsWritten") <= 6
 
 
+def test_many_tasks_share_the_writing_of_large_buckets_evenly(spark, store, set_conf, monkeypatch):
+    set_conf(store_module.BUCKET_BYTES_SETTING, 1_000_000)
+    monkeypatch.setattr(store_module, "WRITER_BYTES", 125_000, raising=False)
+    with store.commit() as commit:
+        commit.upsert("table", spark.range(40_000).selectExpr("id AS key", "md5(string(id)) AS value"), keys=["key"])
+    writer = "regexp_extract(input_file_name(), 'part-([0-9]+)') AS writer"
+    sizes = [size for _, size in rows(store.read("table").selectExpr(writer).groupBy("writer").count())]
+    assert sum(sizes) == 40_000 and max(sizes) < 4_000
+    assert store.snapshot().rows_for("table", spark.range(0, 50_000, 10_000).toDF("key")).count() == 4
+
+
 def test_small_appends_are_merged_without_rewriting_a_large_table(spark, store, monkeypatch):
     monkeypatch.setattr(store_module, "MAX_FOLDERS", 3)
     oldest = set()
