@@ -276,6 +276,11 @@ def test_a_large_search_takes_its_candidates_in_turn_and_resumes_between_them(sp
     assert_same_rows(rows(model.coefficients()), rows(logistic.fit_logistic(training, 0.1).coefficients()), 1e-3)
 
 
+def test_a_block_leaves_room_for_its_packing(originals, set_conf):
+    set_conf(BLOCK_VALUES_SETTING, (originals.n_values + originals.n_examples) // 2)
+    assert pack(originals).blocks.count() >= 8
+
+
 def test_runs_share_their_python_workers_where_sessions_are_isolated(spark, monkeypatch):
     class NamingItsDaemon(PassiveAggressive):
         def step(self, block, number, memory):
