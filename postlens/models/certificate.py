@@ -5,6 +5,8 @@ times their entropies, less half the squared length of the weights that they imp
 own margins, scaled to agree, make that bound exact at the minimum. Nothing here relies on the solver or its state.
 """
 
+from math import ceil
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,9 +14,12 @@ from postlens.functions.fields import is_fake, is_real
 from postlens.functions.shapes import bigint, named, stack
 from postlens.models.linear import LinearModel
 from postlens.operators.features import feature_values
-from postlens.plans.staging import materialize_measured
+from postlens.plans.staging import materialize_measured, shuffle_width
 from postlens.schema import FAKE, LABELS, REAL
 
+# One task sorts about this many term rows at most.
+TASK_CELLS = 500_000
+
 
 def certify_logistic(model: LinearModel, bags: DataFrame, c: float = 1.0) -> DataFrame:
     """One row of ``(n_examples, objective, lower_bound, excess_share)`` for ``model`` on the labelled ``bags``.
@@ -28,7 +33,10 @@ def certify_logistic(model: LinearModel, bags: DataFrame, c: float = 1.0) -> Dat
     sign = F.when(is_real(), 1.0).otherwise(-1.0)
     labelled = bags.where(F.col("label").isin(*LABELS)).select("row_id", "label", "bag")
     own = named(margin=sign * score, is_first=F.row_number().over(example.orderBy("term")) == 1)
-    cells = feature_values(labelled, model.weights, model.weighting).select("label", "term", "value", *own)
+    (n_cells,) = labelled.agg(_sum(F.size("bag.ends") + 1)).first()
+    width = max(shuffle_width(bags.sparkSession), ceil(n_cells / TASK_CELLS))
+    cells = feature_values(labelled, model.weights, model.weighting, place=lambda x: x.repartition(width, "row_id"))
+    cells = cells.select("label", "term", "value", *own)
     loss, slope = _softplus(-F.col("margin")), F.exp(-_softplus(F.col("margin")))
     sums = {"loss": loss, FAKE: F.when(is_fake(), slope), REAL: F.when(is_real(), slope)}
     per_example = {name: _sum(F.when(F.col("is_first"), value)) for name, value in sums.items()}

@@ -2,7 +2,9 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from postlens.models import certificate as certificate_module
 from postlens.models.certificate import certify_logistic
 from postlens.models.linear import LinearModel
 from postlens.operators.features import Weighting, to_bags
@@ -55,3 +57,18 @@ def test_the_minimum_lies_between_the_bound_and_a_worse_model(spark, examples, e
 def test_without_both_labels_the_bound_is_zero(spark, texts):
     found = certificate(spark, texts, np.zeros(len(TERMS)), 0)
     assert tuple(found) == pytest.approx((len(texts), C * len(texts) * np.log(2), 0, float(bool(texts))))
+
+
+def test_the_number_of_tasks_follows_the_number_of_term_rows(spark, examples, monkeypatch):
+    (texts, train), sizes, stage = examples, [], certificate_module.materialize_measured
+
+    def noting_sizes(cells, **measures):
+        stored, seen = stage(cells, **measures)
+        sizes.extend(size for _, size in stored.groupBy(F.spark_partition_id()).count().collect())
+        return stored, seen
+
+    monkeypatch.setattr(certificate_module, "TASK_CELLS", 20, raising=False)
+    monkeypatch.setattr(certificate_module, "materialize_measured", noting_sizes)
+    best = dense.logistic_fit(train, C)
+    assert certificate(spark, texts, *best).objective == pytest.approx(dense.logistic_objective(train, *best, C))
+    assert max(sizes) < sum(sizes) / 16
