@@ -44,7 +44,8 @@ class Grammar(NamedTuple):
                 joins = symbols[1:] == symbols[:-1]
             else:
                 # A random division joins a quarter of all neighbours. It affects only the height of the grammar.
-                is_left = (symbols * (draw.integers(1 << 32, dtype=np.uint32) | 1)).view(np.int32) < 0
+                # Symbols count from one here, since zero would fall on the same side in every division.
+                is_left = ((symbols + 1) * (draw.integers(1 << 32, dtype=np.uint32) | 1)).view(np.int32) < 0
                 joins = is_left[:-1] > is_left[1:]
             if joins.any():
                 levels.append(Level(symbols, np.flatnonzero(np.concatenate([[True], ~joins, [True]])), has_blocks))

@@ -96,6 +96,10 @@ def test_the_report_on_odd_texts_and_ties(spark):
     assert sorted(rows(report), key=repr) == sorted((naive_report(*document) for document in documents), key=repr)
 
 
+def test_a_text_without_words_may_be_alone_in_its_batch(spark):
+    assert rows(run_report(frame(spark, "doc_id long, text string", [(0, "")]))) == [naive_report(0, "")]
+
+
 def test_a_very_long_text_is_searched_to_its_end(spark):
     unique, loop = " ".join(map(str, range(200_000))), " ".join(f"w{i}" for i in range(70_001))
     text = " ".join([unique, loop, loop, loop, *["ha"] * 100_000])
