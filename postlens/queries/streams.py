@@ -8,7 +8,9 @@ from postlens.jobs.serving import SavedModel, train_and_save
 from postlens.operators.recipes import LIGHT
 from postlens.plans.concurrency import together
 from postlens.plans.staging import scratch_folder
+from postlens.sources.filesystem import SharedPath
 from postlens.sources.store import Store
+from postlens.sources.tables import table_location
 from postlens.streaming import feed, files, training
 from postlens.streaming.sources import replay, replay_files
 
@@ -17,6 +19,10 @@ def _feed(corpus: Corpus) -> DataFrame:
     return replay(corpus.table("post_feed"), "post_feed")
 
 
+def _feed_bytes(corpus: Corpus) -> int:
+    return SharedPath(corpus.spark, table_location(corpus.folder, "post_feed")).size()
+
+
 def _feed_and_frozen_model(corpus: Corpus) -> list:
     def frozen_model() -> SavedModel:
         model_folder = scratch_folder(corpus.spark, "model")
@@ -60,8 +66,8 @@ def stream_hourly_fakes(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_dedup_posts(spark: SparkSession, folder: str) -> DataFrame:
     """The first message of each text in the feed, ignoring links, with its number of copies."""
-    output = scratch_folder(spark, "texts")
-    feed.dedup_texts(_feed(Corpus(spark, folder)), output).awaitTermination()
+    corpus, output = Corpus(spark, folder), scratch_folder(spark, "texts")
+    feed.dedup_texts(_feed(corpus), output, expected_bytes=_feed_bytes(corpus)).awaitTermination()
     return Store(spark, output).read("texts")
 
 

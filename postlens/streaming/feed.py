@@ -2,6 +2,7 @@
 
 No job sets a watermark: a message or a redelivery counts correctly however late it comes, and no result
 depends on the order or batching of arrivals. The price is one state entry per message, held in RocksDB.
+If the size of all the feed's files is known, as in a backfill, ``expected_bytes`` fits the state's partitions to it.
 """
 
 from pyspark.sql import DataFrame
@@ -73,7 +74,9 @@ def count_hourly_fakes(feed: DataFrame, model: SavedModel, output: str, every: s
     return start(_once(messages), output, update, every)
 
 
-def dedup_texts(feed: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
+def dedup_texts(
+    feed: DataFrame, output: str, every: str | None = None, expected_bytes: int | None = None
+) -> StreamingQuery:
     """Keep ``texts``: for each bare text its message with the smallest ``feed_id``, and its number of copies."""
     texts = (
         _once(with_bare_text(feed).select("feed_id", "post_id", "bare_text"))
@@ -85,4 +88,4 @@ def dedup_texts(feed: DataFrame, output: str, every: str | None = None) -> Strea
     def update(commit: Commit, changed: DataFrame) -> None:
         commit.upsert("texts", changed, keys=["bare_text"])
 
-    return start(texts, output, update, every, mode="update")
+    return start(texts, output, update, every, mode="update", expected_bytes=expected_bytes)

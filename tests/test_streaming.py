@@ -154,3 +154,29 @@ def test_messages_count_in_the_hour_of_posting_however_late(spark, awkward, alte
     assert rows(streams.stream_hourly_fakes(spark, awkward)) == expected
     resumed = interrupted("post_feed", lambda messages, output: feed.count_hourly_fakes(messages, frozen_model, output))
     assert rows(resumed.read("hourly_fakes")) == expected
+
+
+@pytest.fixture
+def backfill_width(spark, awkward, monkeypatch, set_conf, tmp_path):
+    """Run a backfill as on a cluster without any partition setting, and count the partitions of its state."""
+    monkeypatch.setattr(runner, "is_local", lambda _: False)
+    monkeypatch.setattr(streams, "scratch_folder", lambda _, purpose: str(tmp_path / purpose))
+    set_conf("spark.sql.shuffle.partitions", 8)
+    spark.conf.unset("spark.sql.shuffle.partitions")
+
+    def run(backfill):
+        backfill(spark, awkward)
+        return len(list(tmp_path.glob("*/_stream/state/0/[0-9]*")))
+
+    return run
+
+
+def test_the_width_of_the_state_follows_the_expected_input_unless_it_is_chosen(spark, set_conf):
+    assert runner.state_partitions(spark, 0) == spark.sparkContext.defaultParallelism
+    assert runner.state_partitions(spark, 5_000 * runner.STATE_INPUT_BYTES) == 5_000
+    set_conf(runner.STATE_PARTITIONS_SETTING, 3)
+    assert runner.state_partitions(spark, 5_000 * runner.STATE_INPUT_BYTES) == 3
+
+
+def test_a_small_backfill_of_texts_keeps_one_state_partition_per_core(spark, backfill_width):
+    assert backfill_width(streams.stream_dedup_posts) == spark.sparkContext.defaultParallelism
