@@ -52,8 +52,8 @@ def stream_score_posts(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_event_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Running counts of distinct messages, posts and authors per news event."""
-    output = scratch_folder(spark, "events")
-    feed.count_events(_feed(Corpus(spark, folder)), output).awaitTermination()
+    corpus, output = Corpus(spark, folder), scratch_folder(spark, "events")
+    feed.count_events(_feed(corpus), output, expected_bytes=_feed_bytes(corpus)).awaitTermination()
     return Store(spark, output).read("event_counts")
 
 

@@ -36,7 +36,9 @@ def score_messages(feed: DataFrame, model: SavedModel, output: str, every: str |
     return start(_once(feed.select("feed_id", "post_id", "post_text")), output, update, every)
 
 
-def count_events(feed: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
+def count_events(
+    feed: DataFrame, output: str, every: str | None = None, expected_bytes: int | None = None
+) -> StreamingQuery:
     """Keep the exact numbers of distinct messages, posts and authors per event in ``event_counts``.
 
     A stream cannot count distinct values, so this finds the ids that are new in each batch and adds
@@ -57,7 +59,7 @@ def count_events(feed: DataFrame, output: str, every: str | None = None) -> Stre
         counts = (F.count_if(F.col("kind") == kind).alias(name) for kind, name in enumerate(counted))
         add_counts(commit, "event_counts", new.groupBy("event").agg(*counts), ["event"])
 
-    return start(first_sightings, output, update, every)
+    return start(first_sightings, output, update, every, expected_bytes=expected_bytes)
 
 
 def count_hourly_fakes(feed: DataFrame, model: SavedModel, output: str, every: str | None = None) -> StreamingQuery:

@@ -180,3 +180,7 @@ def test_the_width_of_the_state_follows_the_expected_input_unless_it_is_chosen(s
 
 def test_a_small_backfill_of_texts_keeps_one_state_partition_per_core(spark, backfill_width):
     assert backfill_width(streams.stream_dedup_posts) == spark.sparkContext.defaultParallelism
+
+
+def test_a_small_backfill_of_event_counts_keeps_one_state_partition_per_core(spark, backfill_width):
+    assert backfill_width(streams.stream_event_counts) == spark.sparkContext.defaultParallelism
