@@ -59,8 +59,9 @@ def stream_event_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_hourly_fakes(spark: SparkSession, folder: str) -> DataFrame:
     """Per event and hour of posting, how many messages the frozen model calls fake."""
-    output = scratch_folder(spark, "hourly")
-    feed.count_hourly_fakes(*_feed_and_frozen_model(Corpus(spark, folder)), output).awaitTermination()
+    corpus, output = Corpus(spark, folder), scratch_folder(spark, "hourly")
+    messages, model = _feed_and_frozen_model(corpus)
+    feed.count_hourly_fakes(messages, model, output, expected_bytes=_feed_bytes(corpus)).awaitTermination()
     return Store(spark, output).read("hourly_fakes")
 
 

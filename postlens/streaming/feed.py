@@ -62,7 +62,9 @@ def count_events(
     return start(first_sightings, output, update, every, expected_bytes=expected_bytes)
 
 
-def count_hourly_fakes(feed: DataFrame, model: SavedModel, output: str, every: str | None = None) -> StreamingQuery:
+def count_hourly_fakes(
+    feed: DataFrame, model: SavedModel, output: str, every: str | None = None, expected_bytes: int | None = None
+) -> StreamingQuery:
     """Keep ``hourly_fakes``: per event and hour of posting, the messages, those called fake and the late ones."""
     hour = ["event", "post_day", "post_hour"]
     late = F.col("received_at") > F.col("created_at") + F.expr(_LATE_AFTER)
@@ -73,7 +75,7 @@ def count_hourly_fakes(feed: DataFrame, model: SavedModel, output: str, every: s
     def update(commit: Commit, batch: DataFrame) -> None:
         add_counts(commit, "hourly_fakes", model.predict(materialize(batch)).groupBy(*hour).agg(*counts), hour)
 
-    return start(_once(messages), output, update, every)
+    return start(_once(messages), output, update, every, expected_bytes=expected_bytes)
 
 
 def dedup_texts(

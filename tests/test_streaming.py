@@ -184,3 +184,7 @@ def test_a_small_backfill_of_texts_keeps_one_state_partition_per_core(spark, bac
 
 def test_a_small_backfill_of_event_counts_keeps_one_state_partition_per_core(spark, backfill_width):
     assert backfill_width(streams.stream_event_counts) == spark.sparkContext.defaultParallelism
+
+
+def test_a_small_backfill_of_hourly_fakes_keeps_one_state_partition_per_core(spark, backfill_width):
+    assert backfill_width(streams.stream_hourly_fakes) == spark.sparkContext.defaultParallelism
