@@ -45,8 +45,9 @@ def stream_load_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_score_posts(spark: SparkSession, folder: str) -> DataFrame:
     """Each message labelled once, despite redeliveries, by the frozen model of the light recipe."""
-    output = scratch_folder(spark, "scores")
-    feed.score_messages(*_feed_and_frozen_model(Corpus(spark, folder)), output).awaitTermination()
+    corpus, output = Corpus(spark, folder), scratch_folder(spark, "scores")
+    messages, model = _feed_and_frozen_model(corpus)
+    feed.score_messages(messages, model, output, expected_bytes=_feed_bytes(corpus)).awaitTermination()
     return Store(spark, output).read("predictions")
 
 

@@ -27,13 +27,16 @@ def _once(messages: DataFrame) -> DataFrame:
     return messages.dropDuplicates(["feed_id"])
 
 
-def score_messages(feed: DataFrame, model: SavedModel, output: str, every: str | None = None) -> StreamingQuery:
+def score_messages(
+    feed: DataFrame, model: SavedModel, output: str, every: str | None = None, expected_bytes: int | None = None
+) -> StreamingQuery:
     """Append each message's scores and prediction to the table ``predictions``."""
 
     def update(commit: Commit, messages: DataFrame) -> None:
         commit.append("predictions", model.predict(materialize(messages)))
 
-    return start(_once(feed.select("feed_id", "post_id", "post_text")), output, update, every)
+    messages = _once(feed.select("feed_id", "post_id", "post_text"))
+    return start(messages, output, update, every, expected_bytes=expected_bytes)
 
 
 def count_events(

@@ -188,3 +188,7 @@ def test_a_small_backfill_of_event_counts_keeps_one_state_partition_per_core(spa
 
 def test_a_small_backfill_of_hourly_fakes_keeps_one_state_partition_per_core(spark, backfill_width):
     assert backfill_width(streams.stream_hourly_fakes) == spark.sparkContext.defaultParallelism
+
+
+def test_a_small_backfill_of_predictions_keeps_one_state_partition_per_core(spark, backfill_width):
+    assert backfill_width(streams.stream_score_posts) == spark.sparkContext.defaultParallelism
