@@ -1,6 +1,7 @@
 """Logistic, hinge and passive-aggressive classifiers against exact dense solutions."""
 
 import os
+import tracemalloc
 from pathlib import Path
 from unittest.mock import patch
 
@@ -11,6 +12,7 @@ from pyspark import SparkContext, TaskContext
 
 from postlens.corpus import Corpus
 from postlens.errors import TrainingError
+from postlens.jobs import compare
 from postlens.models import hinge, logistic, rounds, sparse
 from postlens.models.blocks import BLOCK_VALUES_SETTING, MIN_BLOCKS, Block, pack
 from postlens.models.consensus import Fit
@@ -295,3 +297,44 @@ def test_runs_share_their_python_workers_where_sessions_are_isolated(spark, monk
     monkeypatch.setattr(type(spark), "newSession", isolated_session)
     (first,), (second,) = (train(data, [NamingItsDaemon(epochs=0)]) for _ in range(2))
     assert first.figures.tolist() == second.figures.tolist()
+
+
+def term_rows_of_a_block(n_examples=25_000, length=20):
+    example = np.arange(n_examples).repeat(length)
+    coordinate = 1 + (example * 7 + np.tile(np.arange(length), n_examples) * 31) % 1_000
+    examples = {"draw": example, "shard": example // 128, "sign": example % 3 // 2 * 2 - 1, "fold": example * 0}
+    return pa.table(examples | {"coordinate": coordinate, "df": coordinate + n_examples, "value": coordinate / 1_000})
+
+
+def with_peak_bytes(work):
+    tracemalloc.start()
+    try:
+        return work(), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_shards_learn_the_same_in_groups_and_in_little_memory(monkeypatch):
+    table = term_rows_of_a_block()
+    block, start = Block.of(table, 50_000), np.linspace(-1, 1, 1_001)
+    totals, peak = with_peak_bytes(lambda: learn_shards(block, start, c=1.0))
+    assert peak < 55 * len(table)
+    monkeypatch.setattr("postlens.models.passive_aggressive._GROUP_VALUES", 2 * len(table))
+    assert np.array_equal(totals, learn_shards(block, start, c=1.0))
+
+
+def test_a_large_menu_holds_one_kind_of_features_at_a_time(spark, corpus, monkeypatch, tmp_path):
+    stored, n_held = [], []
+
+    def noting_what_is_held(training):
+        data = pack(training)
+        tables = (data.blocks, training.bags)
+        stored.append({Path(table._jdf.logicalPlan().rdd().getCheckpointFile().get()).name for table in tables})
+        n_held.append(sum(bool(own & checkpoints(spark)) for own in stored))
+        return data
+
+    monkeypatch.setattr(compare, "SIDE_BY_SIDE_BYTES", 0, raising=False)
+    monkeypatch.setattr(compare, "pack", noting_what_is_held)
+    monkeypatch.delitem(compare.FEATURE_KINDS, "tfidf")
+    assert compare.run_feature_model_menu(corpus, str(tmp_path)).count() == 8
+    assert n_held == [1, 1]
