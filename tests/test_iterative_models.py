@@ -20,8 +20,10 @@ from postlens.models.passive_aggressive import PassiveAggressive, fit_passive_ag
 from postlens.models.rounds import SAVE_SECONDS_SETTING, train, trained_model
 from postlens.operators import metrics
 from postlens.operators.features import TrainingSet
+from postlens.operators.holdout import stratified_fold, stratified_folds
 from postlens.operators.recipes import LOWERCASE, NO_REPOSTS, STANDARD
 from postlens.plans.lookup import BROADCAST_LIMIT_SETTING
+from postlens.plans.staging import materialize
 from postlens.queries import models as queries
 from tests import dense
 from tests.support import assert_same_rows, checkpoints, frame, rows
@@ -338,3 +340,30 @@ def test_a_large_menu_holds_one_kind_of_features_at_a_time(spark, corpus, monkey
     monkeypatch.delitem(compare.FEATURE_KINDS, "tfidf")
     assert compare.run_feature_model_menu(corpus, str(tmp_path)).count() == 8
     assert n_held == [1, 1]
+
+
+def shuffles_on_disk(spark):
+    folders = spark.sparkContext._jsc.sc().env().blockManager().getLocalDiskDirs()
+    return {file.name.split("_")[1] for folder in folders for file in Path(folder).glob("*/shuffle_*.data")}
+
+
+def test_a_materialized_table_leaves_no_shuffle_behind(spark):
+    before, table = shuffles_on_disk(spark), spark.range(100).repartition(3)
+    assert len(materialize(table).collect()) == 100
+    assert not shuffles_on_disk(spark) - before
+
+
+def test_all_turns_of_a_search_share_one_copy_of_the_blocks(spark, monkeypatch):
+    training = tiny_training_set(spark, *[("aa", "fake"), ("bb", "real")] * 3)
+    frame_type = type(training.bags)
+    monkeypatch.setattr(logistic, "SHARED_ROUND_VALUES", 1)
+    with patch.object(frame_type, "persist", autospec=True, side_effect=frame_type.persist) as persist:
+        logistic.fit_logistic_cv(training, n_folds=3, cs=[0.1, 1])
+    assert persist.call_count == 1
+
+
+@pytest.mark.parametrize("n_folds", [3, 20])
+def test_folds_from_their_beginnings_equal_the_numbered_ones(spark, n_folds):
+    labels = ["fake"] * 7 + ["real"] * 2 + [None]
+    table = frame(spark, "row_id long, label string", [(i * 37 % 101 - 50, labels[i % 10]) for i in range(70)])
+    assert rows(table.withColumn("fold", stratified_fold(table, n_folds))) == rows(stratified_folds(table, n_folds))
