@@ -367,3 +367,11 @@ def test_folds_from_their_beginnings_equal_the_numbered_ones(spark, n_folds):
     labels = ["fake"] * 7 + ["real"] * 2 + [None]
     table = frame(spark, "row_id long, label string", [(i * 37 % 101 - 50, labels[i % 10]) for i in range(70)])
     assert rows(table.withColumn("fold", stratified_fold(table, n_folds))) == rows(stratified_folds(table, n_folds))
+
+
+def test_a_block_is_packed_in_little_memory_and_alike_from_any_batches():
+    table = term_rows_of_a_block()
+    in_batches = pa.Table.from_batches(table.to_batches(9_999))
+    block, peak = with_peak_bytes(lambda: Block.of(in_batches, 50_000, unit_length=True))
+    assert peak < 65 * len(table)
+    np.testing.assert_equal(block, Block.of(table, 50_000, unit_length=True))
