@@ -26,7 +26,7 @@ from postlens.errors import InputError
 from postlens.functions.fields import is_fake
 from postlens.functions.shapes import named
 from postlens.models.blocks import packed, unpacked
-from postlens.operators.features import TrainingSet, Weighting, feature_values
+from postlens.operators.features import TrainingSet, Weighting, feature_values, raw_value, term_rows_by_example
 from postlens.plans.lookup import Lookup
 from postlens.plans.shipping import ship_with_tasks
 from postlens.plans.staging import Scratch, materialize, shuffle_width, single_use
@@ -48,6 +48,8 @@ _CACHED_VALUES = 1 << 14
 # A block's examples per label in one bin of values. The key is the node times the number of terms, plus the term.
 _COUNT = np.dtype([("key", "i8"), ("low", "f8"), ("high", "f8"), ("fake", "i4"), ("real", "i4")])
 _SPLIT = "node long, term long, threshold double, fake long, real long, gain double"
+# Gains are bounded from so many ranges of a term's values: roughly for all terms, then closely for those that remain.
+_BOUNDING_RANGES = (1, 32)
 _GOLDEN_GAMMA = 0x9E3779B97F4A7C15
 
 
@@ -129,10 +131,13 @@ class _Postings(NamedTuple):
     @classmethod
     def of(cls, vectors: pa.ListArray) -> _Postings:
         parts = pc.list_parent_indices(vectors), *vectors.flatten().flatten()
-        examples, terms, values = (part.to_numpy() for part in parts)
+        return cls.of_cells(len(vectors), *(part.to_numpy() for part in parts))
+
+    @classmethod
+    def of_cells(cls, n_examples: int, examples: np.ndarray, terms: np.ndarray, values: np.ndarray) -> _Postings:
         order = _order_by(terms, values)
         distinct, starts = np.unique(terms[order], return_index=True)
-        return cls(len(vectors), distinct, np.append(starts, len(order)), examples[order].astype("i4"), values[order])
+        return cls(n_examples, distinct, np.append(starts, len(order)), examples[order].astype("i4"), values[order])
 
     def leaves(self, nodes: Nodes) -> Iterator[np.ndarray]:
         """For each tree, the leaf of each example. A level reads only the values of the terms that it tests."""
@@ -193,14 +198,11 @@ def _drawn(terms: np.ndarray, examples: np.ndarray, at: np.ndarray, chance: floa
 
 
 def vectors(
-    bags: DataFrame, vocabulary: Lookup, weighting: Weighting, example: tuple[str, ...] = ("row_id",), n_values: int = 0
+    bags: DataFrame, vocabulary: Lookup, weighting: Weighting, example: tuple[str, ...] = ("row_id",)
 ) -> DataFrame:
-    """Replace ``bag`` by a ``vector`` of ``(term_id, value)``. The columns in ``example`` identify an example.
-
-    If the number of values is known, the partitions hold about ``TASK_VALUES`` at most.
-    """
+    """Replace ``bag`` by a ``vector`` of ``(term_id, value)``. The columns in ``example`` identify an example."""
     others = [name for name in bags.columns if name != "bag"]
-    width = max(shuffle_width(bags.sparkSession), ceil(n_values / TASK_VALUES))
+    width = shuffle_width(bags.sparkSession)
     values = feature_values(bags, vocabulary, weighting, example, lambda rows: rows.repartition(width, *example))
     cell = F.when(F.col("value").isNotNull(), F.struct("term_id", "value"))
     return values.groupBy(*others).agg(F.collect_list(cell).alias("vector"))
@@ -237,16 +239,31 @@ def grow(training: TrainingSet, vocabulary: Lookup, growth: Growth = DECISION_TR
 def _blocks(training: TrainingSet, vocabulary: Lookup) -> DataFrame:
     """A ``payload`` per partition, with its examples' draws, whether each is fake, and their postings."""
 
+    weighting = training.kind.weighting
+    unit_length = weighting is Weighting.TFIDF
+
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if batches := list(batches):
-            draws, fakes, cells = (column.combine_chunks() for column in pa.Table.from_batches(batches).columns)
-            block = draws.to_numpy(), fakes.to_numpy(zero_copy_only=False), tuple(_Postings.of(cells))
-            yield pa.record_batch({"payload": packed(block)})
+            yield pa.record_batch({"payload": packed(_block(pa.Table.from_batches(batches), unit_length))})
 
-    bags, n_values = training.bags.select("row_id", "label", "bag"), training.n_values + training.n_examples
-    labelled = vectors(bags, vocabulary, training.kind.weighting, n_values=n_values)
-    examples = labelled.select(*named(draw=F.xxhash64("row_id"), is_fake=is_fake()), "vector")
-    return examples.mapInArrow(pack, "payload binary")
+    bags = training.bags.select(*named(draw=F.xxhash64("row_id"), is_fake=is_fake()), "bag")
+    width = max(shuffle_width(bags.sparkSession), ceil((training.n_values + training.n_examples) / TASK_VALUES))
+    rows = term_rows_by_example(bags, vocabulary, ["draw"], lambda rows: rows.repartition(width, "draw"))
+    rows = rows.select("draw", "is_fake", "term_id", raw_value(weighting).alias("value"))
+    return rows.mapInArrow(pack, "payload binary")
+
+
+def _block(rows: pa.Table, unit_length: bool) -> tuple:
+    """From the term rows of whole examples. Scaling their values here spares Spark two sorts of all of them."""
+    draws, owners = np.unique(rows["draw"].to_numpy(), return_inverse=True)
+    labelled = 2 * owners + rows["is_fake"].to_numpy()
+    occurs, known = np.bincount(labelled) > 0, rows["value"].is_valid()
+    terms, values = (rows[name].filter(known).to_numpy() for name in ("term_id", "value"))
+    owners, examples = owners[known.to_numpy()], (occurs.cumsum() - 1)[labelled[known.to_numpy()]]
+    if unit_length:
+        values = values / np.sqrt(np.bincount(owners, values * values))[owners]
+    owners, fakes = np.divmod(np.flatnonzero(occurs), 2)
+    return draws[owners], fakes.astype(bool), tuple(_Postings.of_cells(len(owners), examples, terms, values))
 
 
 def _roots(blocks: DataFrame, growth: Growth) -> Nodes:
@@ -300,17 +317,45 @@ class _Level(NamedTuple):
         sums = (np.diff(own.cumsum(dtype=np.int64)[np.roll(starts, -1) - 1], prepend=0) for own in labels)
         return keys[starts], low[starts], np.maximum.reduceat(high, starts), *sums
 
+    def _contenders(self, counts: np.ndarray, nodes: Nodes, n_ranges: int) -> np.ndarray:
+        """Without the counts of terms that cannot give their node's best split, which spares sorting most values.
+
+        A threshold sends the higher ranges to the right, with some of the fake and the real examples of its own. Gain
+        is convex in those two numbers, so it is highest with none or all of each. A term is out if even that is less
+        than the node gains from the mere presence of another term.
+        """
+        runs, low = np.flatnonzero(np.diff(counts["key"], prepend=-1)), counts["low"]
+        keys, places = np.unique(counts["key"][runs], return_inverse=True)
+        n_cells, node = len(keys) * n_ranges, keys // self.n_terms
+        if 2 * n_cells > len(counts) or low.min() <= _MIN_GAP:
+            return counts
+        lengths = np.diff(runs, append=len(counts))
+        cells = (places * n_ranges).repeat(lengths)
+        if n_ranges > 1:
+            cells += ((1 - low / low.max()) * (n_ranges - 1)).astype(np.intp)
+        own = [np.bincount(cells, counts[label], n_cells).reshape(-1, n_ranges) for label in ("fake", "real")]
+        fakes, reals = ((sizes.cumsum(axis=1), sizes.cumsum(axis=1) - sizes) for sizes in own)
+        n_fake, n_real = nodes.n_fake[node, None], nodes.n_real[node, None]
+        corners = [_gain(n_fake, n_real, fake, real) for fake in fakes for real in reals]
+        assured = np.zeros(len(nodes.left))
+        np.maximum.at(assured, node, corners[0][:, -1])
+        rounding = 1e-12 * (n_fake + n_real)
+        may_win = (np.maximum.reduce(corners) + rounding >= assured[node, None]).any(axis=1)
+        return counts.compress(may_win[places].repeat(lengths))
+
     def rate(self, counts: np.ndarray) -> pa.RecordBatch:
         """For each node, its first split of the highest worthwhile gain among all the counts of one slice."""
-        nodes, counts = Nodes(*self.shared.value[0]), counts.take(_order_by(counts["key"], counts["low"]))
+        nodes = Nodes(*self.shared.value[0])
+        for n_ranges in _BOUNDING_RANGES:
+            counts = self._contenders(counts, nodes, n_ranges)
+        counts = counts.take(_order_by(counts["key"], counts["low"]))
         keys, low, high, *labels = self._binned(*(counts[name] for name in _COUNT.names))
         is_lowest = np.diff(keys, prepend=-1) != 0
         below = np.where(is_lowest, 0.0, np.roll(high, 1))
         highest = (np.roll(np.flatnonzero(is_lowest), -1) - 1)[np.cumsum(is_lowest) - 1]
         fake, real = (sums[highest] - sums + own for own, sums in zip(labels, map(np.cumsum, labels), strict=True))
         node = keys // self.n_terms
-        n_fake, n_real = nodes.n_fake[node], nodes.n_real[node]
-        gain = _impurity(n_fake, n_real) - _impurity(fake, real) - _impurity(n_fake - fake, n_real - real)
+        gain = _gain(nodes.n_fake[node], nodes.n_real[node], fake, real)
         gain[low - below <= _MIN_GAP] = 0
         most = np.zeros(len(nodes.left))
         np.maximum.at(most, node, gain)
@@ -324,6 +369,11 @@ def _impurity(fake: np.ndarray, real: np.ndarray) -> np.ndarray:
     return 2.0 * fake * real / np.maximum(fake + real, 1)
 
 
+def _gain(n_fake: np.ndarray, n_real: np.ndarray, fake: np.ndarray, real: np.ndarray) -> np.ndarray:
+    """What a node with ``n_fake`` and ``n_real`` examples gains by sending ``fake`` and ``real`` to the right."""
+    return _impurity(n_fake, n_real) - _impurity(fake, real) - _impurity(n_fake - fake, n_real - real)
+
+
 def _best_splits(blocks: DataFrame, level: _Level) -> DataFrame:
     """``(node, term, threshold, fake, real)`` for the nodes worth splitting, with the examples that go right.
 

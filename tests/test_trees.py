@@ -1,6 +1,8 @@
 """Decision trees against a search over all splits of dense matrices, and forests against Naive Bayes."""
 
 from dataclasses import replace
+from types import SimpleNamespace
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -130,3 +132,22 @@ def test_examples_are_stored_once_and_small_tasks_grow_the_same_trees(corpus, mo
     monkeypatch.setattr(trees, "TASK_VALUES", (training.n_values + training.n_examples) // 19, raising=False)
     assert all(map(np.array_equal, expected, trees.grow(training, vocabulary, growth)))
     assert len(stored) == 1 and 19 <= stored[0] < training.n_examples
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_hopeless_terms_are_not_sorted_and_a_best_split_inside_a_term_is_found(seed):
+    draw = np.random.default_rng(seed)
+    fakes = np.arange(4_000) % 2 == 0
+    x = draw.uniform(0.1, 1, (len(fakes), 40)) * (draw.random((len(fakes), 40)) < 0.1)
+    # The presence of term 3 tells a little. That of term 7 tells nothing, but its value tells all.
+    x[:, 3] *= fakes | (draw.random(len(fakes)) < 0.2)
+    x[:, 7] = (x[:, 7] + fakes) / 2 * (x[:, 7] > 0)
+    terms, examples = x.T.nonzero()
+    fields = terms, x[examples, terms], x[examples, terms], fakes[examples], ~fakes[examples]
+    root = trees.Nodes.leaves(np.array([2_000]), np.array([2_000]))
+    level = trees._Level(SimpleNamespace(value=(root, [True])), trees.DECISION_TREE, 1.0, 40, 1)
+    with patch.object(trees, "_order_by", side_effect=trees._order_by) as order_by:
+        (split,) = level.rate(np.asarray(np.rec.fromarrays(fields, dtype=trees._COUNT))).to_pylist()
+    threshold, gain = max(gains(x[:, 7], fakes).items(), key=lambda found: found[1])
+    assert (split["term"], split["threshold"], split["gain"]) == pytest.approx((7, threshold, gain))
+    assert len(order_by.call_args.args[0]) < len(terms) / 10
