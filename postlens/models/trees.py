@@ -41,10 +41,14 @@ MAX_NODES = 1 << 22
 _NONE = -1
 # The chances that a resample holds an example at most 0, 1, 2, ... times: a Poisson distribution of mean 1.
 _RESAMPLING = np.cumsum(np.exp(-1) / np.cumprod([1.0, *range(1, 16)]))
+# The leading bits of a draw nearly always settle that number, and looking them up is faster than a search.
+_PREFIX_BITS = 10
+_PREFIX_EDGES = np.searchsorted(_RESAMPLING, np.linspace(0, 1, 2**_PREFIX_BITS + 1))
+_COPIES_BY_PREFIX = np.where(np.diff(_PREFIX_EDGES) == 0, _PREFIX_EDGES[:-1], _NONE)
 # One task works on about this many feature values, or counts, at a time.
 TASK_VALUES = 1_000_000
-# So many values are hashed at a time, to stay within the processor's cache.
-_CACHED_VALUES = 1 << 14
+# The values of so many examples are hashed at a time, to stay within the processor's cache.
+_CACHED_EXAMPLES = 1 << 11
 # A block's examples per label in one bin of values. The key is the node times the number of terms, plus the term.
 _COUNT = np.dtype([("key", "i8"), ("low", "f8"), ("high", "f8"), ("fake", "i4"), ("real", "i4")])
 _SPLIT = "node long, term long, threshold double, fake long, real long, gain double"
@@ -140,22 +144,35 @@ class _Postings(NamedTuple):
         return cls(n_examples, distinct, np.append(starts, len(order)), examples[order].astype("i4"), values[order])
 
     def leaves(self, nodes: Nodes) -> Iterator[np.ndarray]:
-        """For each tree, the leaf of each example. A level reads only the values of the terms that it tests."""
-        onward = np.where(nodes.left == _NONE, np.arange(len(nodes.left)), nodes.left)
+        """For each tree, the leaf of each example. A level reads only the values of the terms that it tests.
+
+        Most examples go left, so each notes only its last ``turn`` to the right, and ``onward`` where that has led.
+        """
+        onward, tested = np.arange(len(nodes.left)), nodes.term.copy()
+        firsts, ends = (self.starts[self.terms.searchsorted(nodes.term, side)] for side in ("left", "right"))
         for tree in range(nodes.n_trees):
-            at, level = np.full(self.n_examples, tree), np.array([tree])
-            while len(inner := level[nodes.left[level] != _NONE]):
-                terms = np.unique(nodes.term[inner])
-                first, end = (self.starts[self.terms.searchsorted(terms, side)] for side in ("left", "right"))
-                sizes = end - first
-                cells = (end - sizes.cumsum()).repeat(sizes) + np.arange(sizes.sum())
-                cells = cells[nodes.term.take(at.take(self.examples.take(cells))) == terms.repeat(sizes)]
-                tested = self.examples[cells]
-                goes_right = self.values[cells] > nodes.threshold[at[tested]]
-                at = onward.take(at)
-                at[tested] += goes_right
-                level = np.concatenate([nodes.left[inner], nodes.left[inner] + 1])
-            yield at
+            turn, turns = np.full(self.n_examples, tree), np.array([tree])
+            while len(turns := turns[tested[turns] != _NONE]):
+                inner = onward[turns]
+                once = inner[np.unique(tested[turns], return_index=True)[1]]
+                sizes = ends[once] - firsts[once]
+                cells = _ranges(firsts[once], sizes)
+                cells = cells[tested.take(turn.take(self.examples.take(cells))) == nodes.term[once].repeat(sizes)]
+                examples = self.examples.take(cells).astype(np.intp)
+                at = onward.take(turn.take(examples))
+                goes_right = self.values.take(cells) > nodes.threshold.take(at)
+                turn[examples[goes_right]] = nodes.left.take(at[goes_right]) + 1
+                lefts = nodes.left[inner]
+                onward[turns], tested[turns] = lefts, nodes.term[lefts]
+                turns = np.concatenate([turns, lefts + 1])
+            yield onward.take(turn)
+
+
+def _ranges(firsts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """``sizes[i]`` numbers from each ``firsts[i]``, one range after the other."""
+    numbers = (firsts + sizes - sizes.cumsum()).repeat(sizes)
+    numbers += np.arange(len(numbers))
+    return numbers
 
 
 def _order_by(keys: np.ndarray, values: np.ndarray) -> np.ndarray:
@@ -181,20 +198,44 @@ def _copies(draws: np.ndarray, tree: int, growth: Growth) -> np.ndarray:
     if not growth.resampled:
         return np.ones(len(draws), np.int64)
     bits = _mix(draws.astype(np.uint64) + tree * _GOLDEN_GAMMA % 2**64)
-    return np.searchsorted(_RESAMPLING, (bits >> 11).view(np.int64) * 2.0**-53)
+    copies = _COPIES_BY_PREFIX.take((bits >> 64 - _PREFIX_BITS).view(np.int64))
+    unsure = np.flatnonzero(copies == _NONE)
+    copies[unsure] = np.searchsorted(_RESAMPLING, (bits[unsure] >> 11).view(np.int64) * 2.0**-53)
+    return copies
+
 
+class _TermDraws:
+    """Which of a block's values the nodes draw, where a node draws each term with the same ``chance``."""
 
-def _drawn(terms: np.ndarray, examples: np.ndarray, at: np.ndarray, chance: float) -> np.ndarray:
-    """The positions of the values whose term is drawn by the node that their example is ``at``."""
-    if chance >= 1:
-        return np.arange(len(terms))
-    salts, is_drawn = (at + 1).astype(np.uint64) * _GOLDEN_GAMMA, np.empty(len(terms), bool)
-    for first in range(0, len(terms), _CACHED_VALUES):
-        part = slice(first, first + _CACHED_VALUES)
-        bits = salts.take(examples[part], mode="wrap")
-        bits += terms[part].view(np.uint64)
-        is_drawn[part] = _mix(bits) < ceil(chance * 2**53) << 11
-    return np.flatnonzero(is_drawn)
+    def __init__(self, postings: _Postings, terms: np.ndarray, chance: float):
+        self._postings, self._limit = postings, ceil(chance * 2**53) << 11
+        self._by_example = np.sort(postings.examples.astype(np.int64) << 32 | np.arange(len(terms))) & 0xFFFFFFFF
+        self._terms = terms[self._by_example]
+        self._lengths = np.bincount(postings.examples, minlength=postings.n_examples)
+        self._firsts = self._lengths.cumsum() - self._lengths
+
+    def cells(self, at: np.ndarray) -> np.ndarray:
+        """The positions of the values whose term is drawn by the node that their example is ``at``.
+
+        Splits on sparse values leave most examples in one node. It draws once per term, and only the examples of other
+        nodes are gone through value by value. The result is the same whichever node is taken for that one.
+        """
+        postings, crowded = self._postings, np.bincount(at[::64]).argmax(keepdims=True)
+        drawn = np.flatnonzero(self._draws(crowded, len(postings.terms), postings.terms))
+        cells = _ranges(postings.starts[drawn], postings.starts[drawn + 1] - postings.starts[drawn])
+        found, others = [cells[at.take(postings.examples.take(cells)) == crowded]], np.flatnonzero(at != crowded)
+        for first in range(0, len(others), _CACHED_EXAMPLES):
+            examples = others[first : first + _CACHED_EXAMPLES]
+            lengths = self._lengths.take(examples)
+            own = _ranges(self._firsts.take(examples), lengths)
+            found.append(self._by_example[own[self._draws(at.take(examples), lengths, self._terms.take(own))]])
+        return np.concatenate(found)
+
+    def _draws(self, nodes: np.ndarray, lengths: np.ndarray | int, terms: np.ndarray) -> np.ndarray:
+        """Whether each of ``nodes`` draws each of its next ``lengths`` of ``terms``."""
+        bits = ((nodes + 1).astype(np.uint64) * _GOLDEN_GAMMA).repeat(lengths)
+        bits += terms.view(np.uint64)
+        return _mix(bits) < self._limit
 
 
 def vectors(
@@ -292,12 +333,15 @@ class _Level(NamedTuple):
         """A block's ``(slice, payload)``: a ``_COUNT`` for each open node, drawn term and bin of values."""
         nodes, is_open = Nodes(*self.shared.value[0]), self.shared.value[1]
         terms, examples, found = postings.terms.repeat(np.diff(postings.starts)), postings.examples.astype(np.intp), []
+        term_draws = _TermDraws(postings, terms, self.chance) if self.chance < 1 else None
         for tree, at in enumerate(postings.leaves(nodes)):
-            cells = _drawn(terms, examples, at, self.chance)
-            cells = cells[is_open[at[examples[cells]]]]
-            by_node = np.sort(at[examples[cells]] << 32 | cells)
+            cells = term_draws.cells(at) if term_draws else np.arange(len(terms))
+            homes = at.take(examples.take(cells))
+            by_node = np.sort((homes << 32 | cells)[is_open.take(homes)])
             copies = _copies(draws[examples[by_node & 0xFFFFFFFF]], tree, self.growth)
-            by_node, copies = by_node[copies > 0], copies[copies > 0]
+            if not copies.all():
+                sampled = np.flatnonzero(copies > 0)
+                by_node, copies = by_node.take(sampled), copies.take(sampled)
             cells = by_node & 0xFFFFFFFF
             values, fake = postings.values[cells], copies * fakes[examples[cells]]
             bins = self._binned((by_node >> 32) * self.n_terms + terms[cells], values, values, fake, copies - fake)

@@ -5,6 +5,7 @@ from types import SimpleNamespace
 from unittest.mock import patch
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from postlens.corpus import Corpus
@@ -151,3 +152,22 @@ def test_hopeless_terms_are_not_sorted_and_a_best_split_inside_a_term_is_found(s
     threshold, gain = max(gains(x[:, 7], fakes).items(), key=lambda found: found[1])
     assert (split["term"], split["threshold"], split["gain"]) == pytest.approx((7, threshold, gain))
     assert len(order_by.call_args.args[0]) < len(terms) / 10
+
+
+def test_a_crowded_node_draws_once_per_term_and_all_nodes_count_what_they_drew():
+    draw, n_examples, n_terms = np.random.default_rng(0), 3_000, 200
+    present, ids = draw.random((n_examples, n_terms)) < 0.1, np.arange(n_examples)
+    vectors = pa.array([[{"term_id": int(term), "value": 1.0} for term in row.nonzero()[0]] for row in present])
+    split = pa.table({"node": [0], "term": [5], "threshold": [0.5], "fake": [1], "real": [1]})
+    nodes = trees.Nodes.leaves(np.array([9]), np.array([9])).split(split)
+    level = trees._Level(SimpleNamespace(value=(nodes, nodes.left < 0)), trees.RANDOM_FOREST, 1 / 16, n_terms, 1)
+    with patch.object(trees, "_mix", side_effect=trees._mix) as mix:
+        (payload,) = level.count(ids, ids >= 0, trees._Postings.of(vectors))["payload"].to_pylist()
+    assert sum(len(call.args[0]) for call in mix.call_args_list) < present.sum() / 3
+
+    copies, expected = np.searchsorted(trees._RESAMPLING, (trees._mix(ids.astype("u8")) >> 11) * 2.0**-53), {}
+    for node, own in ((1, ~present[:, 5]), (2, present[:, 5])):
+        bits = trees._mix(np.arange(n_terms, dtype="u8") + (node + 1) * trees._GOLDEN_GAMMA % 2**64)
+        sizes = copies[own] @ present[own] * (bits < 2**60)
+        expected |= {node * n_terms + term: sizes[term] for term in sizes.nonzero()[0]}
+    assert {count["key"]: count["fake"] for count in np.frombuffer(payload, trees._COUNT)} == expected != {}
